@@ -56,7 +56,8 @@ def against_simple_rules(predictions: DataFrame, ledger: DataFrame) -> DataFrame
         "last_year": months_earlier("actual", 12),
         "mean_3": F.avg("actual").over(along_series().rangeBetween(-3, -1)),
     }
-    cells = consumption_cells(ledger.where(is_real_month()), "actual").join(latest_predictions(predictions), CELL, "left")
+    actuals = consumption_cells(ledger.where(is_real_month()), "actual")
+    cells = actuals.join(latest_predictions(predictions), CELL, "left")
     errors = (
         F.struct(
             F.lit(method).alias("method"),

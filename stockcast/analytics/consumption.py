@@ -1,6 +1,6 @@
 """Who consumes what: shares, totals, growth, best sellers and seasons."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import is_real_month
@@ -66,36 +66,37 @@ def sales_by_feed(inputs: Inputs) -> DataFrame:
 def totals_cube(ledger: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
     """Cells, distinct products and consumption for all 16 subsets of channel, collection, season and year.
 
+    ``rolled_up`` tells which of the four a row sums over, adding 8, 4, 2 and 1 in that order.
+
     A product has one collection and season, so the cube is built in two steps: over channel and year
     within each product, then over its attributes. The second step counts products by counting rows,
     which avoids a distinct count over 16 copies of the data.
     """
     sums = [F.sum(name).alias(name) for name in ("n_cells", "consumption")]
-    per_product = (
+    finest = (
         consumption_cells(ledger)
-        .withColumn("n_cells", F.lit(1))
         .join(retailer_channels(retailers), "retailer", "left")
-        .groupingSets(
-            [["productsku", *rest] for rest in (["retailer_type", "calendar_year"], ["retailer_type"], ["calendar_year"], [])],
-            "productsku",
-            "retailer_type",
-            "calendar_year",
-        )
-        .agg((8 * F.grouping("retailer_type") + F.grouping("calendar_year")).alias("outer_bits"), *sums)
+        .groupBy("productsku", "retailer_type", "calendar_year")
+        .agg(F.count("*").alias("n_cells"), F.sum("consumption").alias("consumption"))
+    )
+    per_product = _cube_within(finest, ["productsku"], "retailer_type", "calendar_year").agg(
+        (8 * F.grouping("retailer_type") + F.grouping("calendar_year")).alias("first_bits"), *sums
     )
-    outer = ["outer_bits", "retailer_type", "calendar_year"]
-    cube = (
-        per_product.join(product_attributes(products, "collection", "season"), "productsku", "left")
-        .groupingSets(
-            [[*outer, *rest] for rest in (["collection", "season"], ["collection"], ["season"], [])],
-            *outer,
-            "collection",
-            "season",
-        )
-        .agg((4 * F.grouping("collection") + 2 * F.grouping("season")).alias("inner_bits"), F.count("*").alias("n_products"), *sums)
+    described = per_product.join(product_attributes(products, "collection", "season"), "productsku", "left")
+    cube = _cube_within(described, ["first_bits", "retailer_type", "calendar_year"], "collection", "season").agg(
+        (4 * F.grouping("collection") + 2 * F.grouping("season")).alias("second_bits"),
+        F.count("*").alias("n_products"),
+        *sums,
     )
-    rolled_up = (F.col("outer_bits") + F.col("inner_bits")).alias("rolled_up")
-    return cube.select(rolled_up, "retailer_type", "collection", "season", "calendar_year", "n_cells", "n_products", "consumption")
+    rolled_up = (F.col("first_bits") + F.col("second_bits")).alias("rolled_up")
+    dimensions = ["retailer_type", "collection", "season", "calendar_year"]
+    return cube.select(rolled_up, *dimensions, "n_cells", "n_products", "consumption")
+
+
+def _cube_within(rows: DataFrame, fixed: list[str], one: str, other: str) -> GroupedData:
+    """Group by the ``fixed`` columns and each subset of two more."""
+    sets = [[*fixed, *subset] for subset in ([one, other], [one], [other], [])]
+    return rows.groupingSets(sets, *fixed, one, other)
 
 
 def year_over_year(ledger: DataFrame) -> DataFrame:
@@ -130,8 +131,8 @@ def best_sellers(ledger: DataFrame, count: int = 10) -> DataFrame:
     totals = yearly.groupBy(*_PRODUCT_YEAR).agg(F.sum("consumption").alias("total"))
     overall = with_ranks(totals, ["calendar_year"], [F.desc("total"), F.asc("productsku")], "overall_rank", start=1)
     # Spark cuts each partition to its best rows before this shuffle, so a large retailer is no burden.
-    place = F.row_number().over(Window.partitionBy("retailer", "calendar_year").orderBy(F.desc("consumption"), "productsku"))
-    best = yearly.withColumn("retailer_rank", place).where(F.col("retailer_rank") <= count)
+    best_first = Window.partitionBy("retailer", "calendar_year").orderBy(F.desc("consumption"), "productsku")
+    best = yearly.withColumn("retailer_rank", F.row_number().over(best_first)).where(F.col("retailer_rank") <= count)
     return best.join(overall, _PRODUCT_YEAR).select(
         "retailer",
         "calendar_year",
@@ -146,12 +147,9 @@ def best_sellers(ledger: DataFrame, count: int = 10) -> DataFrame:
 def abc_classes(ledger: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Class each year's products by the share of its consumption that the better-selling ones hold."""
     yearly = consumption_cells(ledger).groupBy(*_PRODUCT_YEAR).agg(F.sum("consumption").alias("consumption"))
-    sold, years = checkpoint(yearly.where(F.col("consumption") > 0)), SlicedGroups(["calendar_year"])
-    ranked = years.scan(
-        years.totals(sold, total=F.sum("consumption")),
-        [F.desc("consumption"), F.asc("productsku")],
-        sums={"so_far": F.col("consumption")},
-    )
+    years, best_first = SlicedGroups(["calendar_year"]), [F.desc("consumption"), F.asc("productsku")]
+    running = years.scan(yearly.where(F.col("consumption") > 0), best_first, sums={"so_far": F.col("consumption")})
+    ranked = years.totals(running, total=F.max("so_far"))
     ahead = (F.col("so_far") - F.col("consumption")) / F.col("total")
     return ranked.select(
         *_PRODUCT_YEAR,

@@ -7,9 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcast.functions.logic import array_of
 from stockcast.operators.cells import consumption_cells
-from stockcast.operators.groups import max_group_rows
-from stockcast.operators.joins import broadcast_if_small
 from stockcast.runtime import checkpoint
 from stockcast.schemas import DOUBLE, LONG, MARKET, SERIES, schema_of
 
@@ -17,7 +16,7 @@ _OVERLAP = schema_of(retailer=LONG, peer=LONG, n_shared=LONG, dot=DOUBLE)
 
 
 def closest_peers(
-    ledger: DataFrame, count: int = 5, block_retailers: int = 512, block_products: int = 8_192
+    ledger: DataFrame, count: int = 5, block_retailers: int = 512, block_products: int = 2_048
 ) -> DataFrame:
     """Each retailer's ``count`` nearest peers by the cosine of their consumption per product. Exact.
 
@@ -50,7 +49,8 @@ def _overlaps(entries: DataFrame, block_retailers: int, block_products: int) ->
 
         def matrix(block: int) -> tuple[np.ndarray, np.ndarray]:
             inside = (tile["block"] == block).to_numpy()
-            columns, retailers = pd.factorize(tile["retailer"].to_numpy()[inside])
+            # Sorted, so that a pair within one block comes out the same way around in every band.
+            columns, retailers = pd.factorize(tile["retailer"].to_numpy()[inside], sort=True)
             units = np.zeros((len(products), len(retailers)))
             units[product_rows[inside], columns] = tile["units"].to_numpy()[inside]
             return retailers, units
@@ -58,8 +58,8 @@ def _overlaps(entries: DataFrame, block_retailers: int, block_products: int) ->
         (retailers, left), (peers, right) = matrix(key[0]), matrix(key[1])
         shared = (left > 0).T.astype(np.float32) @ (right > 0).astype(np.float32)
         one, other = np.nonzero(np.triu(shared, 1) if key[0] == key[1] else shared)
-        dots = (left.T @ right)[one, other]
-        return pd.DataFrame({"retailer": retailers[one], "peer": peers[other], "n_shared": shared[one, other].astype(int), "dot": dots})
+        counts, dots = shared[one, other].astype(int), (left.T @ right)[one, other]
+        return pd.DataFrame({"retailer": retailers[one], "peer": peers[other], "n_shared": counts, "dot": dots})
 
     n_retailers, n_products = entries.agg(*map(F.approx_count_distinct, SERIES)).first()
     n_blocks, n_bands = math.ceil((n_retailers + 1) / block_retailers), math.ceil((n_products + 1) / block_products)
@@ -74,31 +74,52 @@ def _overlaps(entries: DataFrame, block_retailers: int, block_products: int) ->
     return parts.groupBy("retailer", "peer").agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
 
 
-def own_levels(ledger: DataFrame, sweeps: int = 10) -> DataFrame:
+def own_levels(ledger: DataFrame, sweeps: int = 10, max_listed_retailers: int = 20_000) -> DataFrame:
     """Each retailer's consumption as an index, raw and adjusted for the markets that it is in.
 
-    Fits ln(1 + consumption) as a market level plus a retailer effect by alternating means. The cells are
-    shuffled by market once; every sweep rereads that shuffle and moves only one number per retailer.
+    Fits ln(1 + consumption) as a market level plus a retailer effect by alternating means: each sweep
+    takes the levels given the effects, then the effects given the levels. Up to ``max_listed_retailers``
+    the effects travel with the tasks as an array; beyond that they are joined.
     """
-    booked = ledger.where(F.col("mtd_consumption") >= 0)
-    n_retailers = booked.select("retailer").distinct().count()
-    cells = consumption_cells(booked).select("retailer", *MARKET, F.log1p("consumption").alias("y"))
-    # A market has at most one cell per retailer.
-    markets_fit_a_task = n_retailers <= max_group_rows(ledger.sparkSession)
-    cells = cells.repartition(*MARKET) if markets_fit_a_task else checkpoint(cells)
-
-    retailers = cells.groupBy("retailer").agg(F.count("*").alias("n_cells"), F.avg("y").alias("mean_y"))
+    booked = consumption_cells(ledger.where(F.col("mtd_consumption") >= 0))
+    cells = checkpoint(booked.select("retailer", *MARKET, F.log1p("consumption").alias("y")))
+    retailers = checkpoint(cells.groupBy("retailer").agg(F.count("*").alias("n_cells"), F.avg("y").alias("mean_y")))
+    overall_mean = F.try_divide(F.sum(F.col("n_cells") * F.col("mean_y")), F.sum("n_cells"))
+    n_retailers, overall = retailers.agg(F.count("*"), overall_mean).first()
+    sweep = _sweep_with_array if 0 < n_retailers <= max_listed_retailers else _sweep_with_joins
+    return sweep(cells, retailers, sweeps).select(
+        "retailer",
+        "n_cells",
+        F.exp(F.col("mean_y") - overall).alias("raw_index"),
+        F.exp("effect").alias("adjusted_index"),
+    )
+
+
+def _sweep_with_array(cells: DataFrame, retailers: DataFrame, sweeps: int) -> DataFrame:
+    """Gather each market's few retailers once. A sweep is then a scan that sums up one number per retailer."""
+    ids, means = zip(*retailers.select("retailer", "mean_y").collect())
+    slots = F.broadcast(cells.sparkSession.range(1).select(F.posexplode(array_of(ids, LONG)).alias("slot", "retailer")))
+    markets = checkpoint(
+        cells.join(slots, "retailer")
+        .groupBy(*MARKET)
+        .agg(F.collect_list("slot").alias("slots"), F.avg("y").alias("y"))
+        .drop(*MARKET)
+    )
+    effects = array_of([0.0] * len(ids), DOUBLE)
+    for _ in range(sweeps):
+        total_effect = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + effects[slot])
+        levels = markets.withColumn("level", F.col("y") - total_effect / F.size("slots"))
+        met = dict(levels.select(F.explode("slots").alias("slot"), "level").groupBy("slot").avg("level").collect())
+        effects = array_of([mean - met[slot] for slot, mean in enumerate(means)], DOUBLE)
+    return retailers.join(slots, "retailer").withColumn("effect", effects[F.col("slot")])
+
+
+def _sweep_with_joins(cells: DataFrame, retailers: DataFrame, sweeps: int) -> DataFrame:
+    """The same sweeps for any number of retailers, at the price of shuffling the cells in each."""
+    level = F.avg(F.col("y") - F.col("effect")).alias("level")
+    effect = F.avg(F.col("y") - F.col("level")).alias("effect")
     effects = retailers.select("retailer", F.lit(0.0).alias("effect"))
-    level = F.avg(F.col("y") - F.col("effect"))
     for _ in range(sweeps):
-        adjusted = cells.join(broadcast_if_small(effects, n_retailers), "retailer")
-        if markets_fit_a_task:
-            levelled = adjusted.withColumn("level", level.over(Window.partitionBy(*MARKET)))
-        else:
-            levelled = cells.join(adjusted.groupBy(*MARKET).agg(level.alias("level")), MARKET)
-        effects = levelled.groupBy("retailer").agg(F.avg(F.col("y") - F.col("level")).alias("effect"))
-
-    overall = cells.select(F.avg("y")).scalar()
-    return retailers.join(effects, "retailer").select(
-        "retailer", "n_cells", F.exp(F.col("mean_y") - overall).alias("raw_index"), F.exp("effect").alias("adjusted_index")
-    )
+        levels = cells.join(effects, "retailer").groupBy(*MARKET).agg(level)
+        effects = checkpoint(cells.join(levels, MARKET).groupBy("retailer").agg(effect))
+    return retailers.join(effects, "retailer")

@@ -104,7 +104,8 @@ def multiplied_cells(inputs: Inputs) -> DataFrame:
         .join(products, "productsku", "left")
         .join(retailers, "retailer", "left")
         .fillna(0, ["product_rows", "retailer_rows"])
-        .select(*CELL, "ledger_rows", "feed_rows", "product_rows", "retailer_rows", (pairs * listings).alias("feature_rows"))
+        .select(*CELL, "ledger_rows", "feed_rows", "product_rows", "retailer_rows")
+        .withColumn("feature_rows", pairs * listings)
         .where(F.col("feature_rows") > 1)
     )
 
@@ -122,7 +123,7 @@ def disagreements(events: DataFrame, ledger: DataFrame, tolerance: float = 0.001
         .when(F.abs(difference) > tolerance, "differs")
     )
     both = live.join(consumption_cells(active, "ledger_units"), CELL, "full")
-    return both.select("*", difference.alias("difference"), finding.alias("finding")).where(F.col("finding").isNotNull())
+    return both.withColumns({"difference": difference, "finding": finding}).where(F.col("finding").isNotNull())
 
 
 def input_drift(features: DataFrame, holdout: Period = HOLDOUT) -> DataFrame:
@@ -135,10 +136,13 @@ def input_drift(features: DataFrame, holdout: Period = HOLDOUT) -> DataFrame:
     def bucket(name: str) -> Column:
         return (F.floor(2 * F.col(name)) if name in NUMERIC_INPUTS else F.col(name)).cast("string").alias(name)
 
-    rows = features.select(is_training(holdout).alias("training"), is_pending().alias("pending"), *map(bucket, MODEL_INPUTS))
-    values = rows.where("training OR pending").unpivot(["training", "pending"], MODEL_INPUTS, "feature", "bucket")
+    sides = {"trained": is_training(holdout), "due": is_pending()}
     buckets = checkpoint(
-        values.groupBy("feature", "bucket").agg(F.count_if("training").alias("trained"), F.count_if("pending").alias("due"))
+        features.where(any_of(sides.values()))
+        .select(*(inside.alias(side) for side, inside in sides.items()), *map(bucket, MODEL_INPUTS))
+        .unpivot(list(sides), MODEL_INPUTS, "feature", "bucket")
+        .groupBy("feature", "bucket")
+        .agg(*(F.count_if(side).alias(side) for side in sides))
     )
     totals = buckets.groupBy("feature").agg(F.sum("trained").alias("n_trained"), F.sum("due").alias("n_due"))
     trained, due = F.try_divide("trained", "n_trained"), F.try_divide("due", "n_due")

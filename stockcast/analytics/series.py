@@ -98,11 +98,13 @@ def lead_correlations(
     def logged(rows: DataFrame, measure: str) -> DataFrame:
         return on_calendar(rows).where(F.col(measure) >= 0).withColumn(measure, F.log1p(measure))
 
-    cells = largest_per_cell(stack([logged(ledger, "mtd_consumption"), logged(feeds, "sales")]), "mtd_consumption", "sales")
+    both = stack([logged(ledger, "mtd_consumption"), logged(feeds, "sales")])
+    cells = largest_per_cell(both, "mtd_consumption", "sales")
     earlier = F.map_from_arrays(F.lit(list(leads)), F.array(*(months_earlier("sales", lead) for lead in leads)))
     pairs = (
         cells.withColumn("earlier", earlier)
-        .select("retailer", F.col("mtd_consumption").alias("consumed"), F.explode("earlier").alias("lead_months", "sold"))
+        .withColumnRenamed("mtd_consumption", "consumed")
+        .select("retailer", "consumed", F.explode("earlier").alias("lead_months", "sold"))
         .dropna()
     )
     # Spark's corr fails on a constant side instead of giving null.

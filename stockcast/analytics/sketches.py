@@ -48,4 +48,5 @@ def heavy_products(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     dated = events.where(all_present(["event_time", "productsku"]))
     orders = dated.select("event_id", *utc_year_and_month(F.col("event_time")), "productsku").distinct()
     counts = orders.groupBy(*MONTH, "productsku").agg(F.count("*").alias("n_events"))
-    return SlicedGroups(MONTH).totals(counts, n_month=F.sum("n_events")).where(F.col("n_events") / F.col("n_month") >= min_share)
+    months = SlicedGroups(MONTH).totals(counts, n_month=F.sum("n_events"))
+    return months.where(F.col("n_events") / F.col("n_month") >= min_share)

@@ -1,0 +1,216 @@
+"""Demand forecasting and stock allocation on Spark."""
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockcast.errors import StockcastError
+from stockcast.functions.calendar import Period
+from stockcast.jobs import monthly, publishing, scoring, training
+from stockcast.model.demand import Boosting
+from stockcast.model.evaluation import errors_by_retailer
+from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry
+from stockcast.operators.splits import HOLDOUT
+from stockcast.plans import documents, features, forecasting, inputs, reports, steps, streams, studies
+from stockcast.plans import publishing as publishing_plans
+from stockcast.runtime import build_session
+from stockcast.schemas import INPUT_NAMES, PREDICTION, REQUEST, RESPONSE
+from stockcast.sources.catalog import Catalog, Source
+from stockcast.sources.tables import Table
+from stockcast.sources.warehouse import Warehouse
+from stockcast.streaming.arrivals import read_arrivals
+from stockcast.streaming.job import StreamJob
+from stockcast.streaming.scorer import newest_version, serve_requests
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: query
+    for module in (inputs, features, steps, forecasting, studies, documents, publishing_plans, reports, streams)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_WRITE_BACK_MODES = {
+    "create": (publishing.write_back, PREDICTION),
+    "append": (publishing.append_responses, publishing.PREDICTION_LOG),
+    "merge": (publishing.merge_responses, publishing.CURRENT_PREDICTIONS),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns the exit status."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("stockcast").setLevel(logging.INFO)
+    try:
+        arguments.command(arguments)
+    except StockcastError as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in sorted(QUERIES.items()):
+        print(f"{name:30} {query.__doc__}")
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    rows = QUERIES[arguments.query](_session(), arguments.data)
+    if arguments.output:
+        rows.write.parquet(arguments.output)
+    else:
+        rows.show()
+
+
+def _train(arguments: argparse.Namespace) -> None:
+    """Train the demand model and store it as the next version."""
+    model, backtest = training.train(_catalog(arguments), _registry(arguments), arguments.model, **_recipe(arguments))
+    print(f"stored version {model.version} of '{arguments.model}', fitted on {model.n_training} rows")
+    errors_by_retailer(backtest, model.mean_label).where("retailer IS NULL").drop("retailer").show()
+
+
+def _forecast(arguments: argparse.Namespace) -> None:
+    """Forecast the pending rows with a stored model and publish them."""
+    forecast = scoring.forecast(_catalog(arguments), _registry(arguments), arguments.model, arguments.version)
+    target = Table(_session(), arguments.target, PREDICTION)
+    publishing.publish(publishing.number_forecast(forecast), target)
+    if arguments.warehouse_table:
+        publishing.publish_to_warehouse(target.read(), Warehouse.from_session(_session()), arguments.warehouse_table)
+
+
+def _monthly(arguments: argparse.Namespace) -> None:
+    """Run or resume the whole cycle, from training to publishing."""
+    target = Table(_session(), arguments.target, PREDICTION)
+    monthly.run_cycle(
+        _catalog(arguments), _registry(arguments), target, arguments.run_folder, arguments.model, **_recipe(arguments)
+    )
+
+
+def _score(arguments: argparse.Namespace) -> None:
+    """Answer a table of JSON requests."""
+    model = _registry(arguments).load(arguments.model, arguments.version)
+    answers = scoring.answer_requests(model, _catalog(arguments).read("scoring_requests"))
+    Table.holding(answers, arguments.target).read().groupBy("status").count().show()
+
+
+def _serve(arguments: argparse.Namespace) -> None:
+    """Answer JSON requests as they arrive in a folder; without --version, with the newest model."""
+    registry = _registry(arguments)
+    pinned = None if arguments.version is None else registry.load(arguments.model, arguments.version)
+    current_model = (lambda: pinned) if pinned else newest_version(registry, arguments.model)
+    trigger = {"availableNow": True} if arguments.once else {"processingTime": arguments.every}
+    with StreamJob(arguments.job_folder, trigger) as job:
+        serve_requests(job, read_arrivals(_session(), arguments.inbox, REQUEST), current_model)
+        job.wait()
+
+
+def _write_back(arguments: argparse.Namespace) -> None:
+    """Store the rows of scorer responses in a prediction table."""
+    job, schema = _WRITE_BACK_MODES[arguments.mode]
+    target, rejects = Table(_session(), arguments.target, schema), Table(_session(), arguments.rejects, RESPONSE)
+    job(_catalog(arguments).read("scoring_responses"), target, rejects)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _registry(arguments: argparse.Namespace) -> ModelRegistry:
+    return ModelRegistry(_session(), arguments.registry)
+
+
+def _recipe(arguments: argparse.Namespace) -> dict:
+    return {
+        "boosting": Boosting(trees=arguments.trees, learning_rate=arguments.learning_rate),
+        "holdout": Period(arguments.holdout_year, tuple(arguments.holdout_months)),
+        "month_offset": arguments.month_offset,
+    }
+
+
+def _catalog(arguments: argparse.Namespace) -> Catalog:
+    """The tables of --data, overridden by those of --config, overridden by those named one by one."""
+    spark, given = _session(), vars(arguments)
+    catalog = Catalog.of_folder(spark, arguments.data) if arguments.data else Catalog(spark, {})
+    config = json.loads(arguments.config.read_text()) if arguments.config else {}
+    named = {name: given[name] for name in arguments.tables if given[name]}
+    fractions = {name: given[f"{name}_fraction"] for name in arguments.tables}
+    catalog = replace(catalog, sources={**catalog.sources, **Catalog.from_config(spark, config).sources, **named})
+    return catalog.with_fractions(**{name: share for name, share in fractions.items() if share is not None})
+
+
+def _table_options(names: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.set_defaults(tables=names)
+    group = parser.add_argument_group("inputs", "A SOURCE is a Parquet path, table:NAME, jdbc:NAME or FORMAT:PATH.")
+    group.add_argument("--data", help="a folder that holds every table as NAME.parquet")
+    group.add_argument("--config", type=Path, help="a JSON file that binds table names to sources")
+    for name in names:
+        flag = f"--{name.replace('_', '-')}"
+        group.add_argument(flag, type=Source.parse, metavar="SOURCE")
+        group.add_argument(f"{flag}-fraction", type=float, metavar="SHARE", help="the share to read (default 1)")
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
+    model = argparse.ArgumentParser(add_help=False)
+    model.add_argument("--registry", required=True, help="the folder of stored models")
+    model.add_argument("--model", default=DEFAULT_MODEL, help="the model's name")
+
+    stored_model = argparse.ArgumentParser(add_help=False, parents=[model])
+    stored_model.add_argument("--version", type=int, help="the model's version (default: the latest)")
+
+    new_model = argparse.ArgumentParser(add_help=False, parents=[model])
+    new_model.add_argument("--trees", type=int, default=Boosting.trees)
+    new_model.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)
+    new_model.add_argument("--holdout-year", type=int, default=HOLDOUT.year)
+    new_model.add_argument("--holdout-months", type=int, nargs="+", default=HOLDOUT.months)
+    new_model.add_argument("--month-offset", type=int, default=0, help="1 to learn from the previous month's feeds")
+
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--target", required=True, help="the folder of the table to write")
+
+    parser = argparse.ArgumentParser(prog="stockcast", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
+        added.set_defaults(command=command)
+        return added
+
+    six_inputs = _table_options(INPUT_NAMES)
+    add("train", _train, six_inputs, new_model)
+
+    forecast = add("forecast", _forecast, six_inputs, stored_model, target)
+    forecast.add_argument("--warehouse-table", help="also insert into this table of the session's warehouse")
+
+    cycle = add("monthly", _monthly, six_inputs, new_model, target)
+    cycle.add_argument("--run-folder", required=True, help="identifies the run; give it again to resume")
+
+    add("score", _score, _table_options(["scoring_requests"]), stored_model, target)
+
+    serve = add("serve", _serve, stored_model)
+    serve.add_argument("--inbox", required=True, help="the folder in which Parquet files of requests arrive")
+    serve.add_argument("--job-folder", required=True, help="keeps the responses and the job's progress")
+    serve.add_argument("--every", default="10 seconds", help="how often to look for new requests")
+    serve.add_argument("--once", action="store_true", help="answer what has arrived, then stop")
+
+    write_back = add("write-back", _write_back, _table_options(["scoring_responses"]), target)
+    write_back.add_argument("--rejects", required=True, help="the folder of the table of unusable responses")
+    write_back.add_argument("--mode", choices=_WRITE_BACK_MODES, default="create")
+
+    run = add("run", _run)
+    run.add_argument("query", choices=QUERIES, metavar="QUERY")
+    run.add_argument("--data", required=True, help="a folder that holds every table as NAME.parquet")
+    run.add_argument("--output", help="a new Parquet folder for the result (default: show its first rows)")
+
+    add("list", _list)
+    return parser

@@ -1,11 +1,13 @@
 """Small helpers for composing expressions."""
 
+import json
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -22,9 +24,9 @@ def ascending(names: Iterable[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, which Spark doesn't ensure in array functions."""
-    return F.transform(F.array(value), body)[0]
+def array_of(values: Sequence, kind: DataType) -> Column:
+    """A constant array. Unlike ``lit``, this takes one call to the JVM however many values there are."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind.simpleString()}>")
 
 
 def computed_once(**columns: Column) -> Column:

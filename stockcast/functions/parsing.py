@@ -1,15 +1,16 @@
-"""Strict readers for numbers, JSON objects and CSV lines. Bad text gives null and never an error."""
+"""Strict readers for numbers, JSON objects and CSV lines. Bad text gives null and never an error.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
+These take and return Spark SQL text instead of columns. A request decoder nests a few thousand
+expressions, and building those one Python call at a time took longer than running them.
+"""
 
-from stockcast.functions.logic import using
-from stockcast.schemas import TEXT, extended, schema_of
+from pyspark.sql.types import DataType, IntegralType, StructType
+
+from stockcast.schemas import TEXT, extended
 
 # Spark's own cast would also accept "12f", "0x1p3" and "Infinity".
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_LARGEST_EXACT_DOUBLE = float(2**53)
+_LARGEST_EXACT_DOUBLE = 2**53
 _BEYOND_64_BITS = 1e19
 
 # One field and its comma. The quantifiers are possessive so that long fields need no stack.
@@ -18,69 +19,76 @@ _PLAIN_FIELD = r'(?:[^,"]++(?:"[^,"]*+"[^,"]*+)*+)?+'
 _NEXT_FIELD = rf"\G({_QUOTED_FIELD}|{_PLAIN_FIELD}),"
 
 
-def to_double(text: Column) -> Column:
+def using(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, evaluated once; Spark won't ensure that in array functions."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def to_double(text: str) -> str:
     """The value of a decimal number, with or without an exponent."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
 
 
-def to_integer(text: Column, kind: DataType, truncate: bool = False) -> Column:
+def to_integer(text: str, kind: DataType, truncate: bool = False) -> str:
     """A whole number that fits ``kind``; 2020.0 is 2020. With ``truncate``, fractions are cut toward zero."""
 
-    def narrowed(number: Column) -> Column:
-        whole = number.try_cast(kind)
-        return whole if truncate else F.when(number % 1 == 0, whole)
+    def narrowed(number: str) -> str:
+        whole = f"try_cast({number} AS {kind.simpleString()})"
+        return whole if truncate else f"if({whole} = {number}, {whole}, NULL)"
 
-    def exactly(number: Column) -> Column:
-        size = F.abs(number)
-        long_form = narrowed(text.try_cast("decimal(38, 18)"))
-        return F.when(size < _LARGEST_EXACT_DOUBLE, narrowed(number)).when(size < _BEYOND_64_BITS, long_form)
+    by_size = f"""CASE
+        WHEN abs(number) < {_LARGEST_EXACT_DOUBLE} THEN {narrowed("number")}
+        WHEN abs(number) < {_BEYOND_64_BITS} THEN {narrowed(f"try_cast({text} AS DECIMAL(38, 18))")} END"""
+    return using("number", to_double(text), by_size)
 
-    return using(to_double(text), exactly)
 
-
-def to_declared(text: Column, kind: DataType) -> Column:
+def to_declared(text: str, kind: DataType) -> str:
     """A cell as the text, integer or measure that its column declares."""
     if kind == TEXT:
         return text
-    return to_integer(text, kind) if isinstance(kind, IntegralType) else to_double(text).cast(kind)
+    return to_integer(text, kind) if isinstance(kind, IntegralType) else to_double(text)
 
 
-def is_missing_number(cell: Column) -> Column:
+def is_missing_number(cell: str) -> str:
     """Whether a JSON cell read as text was null or NaN. Spark puts quotes around a bare NaN."""
-    return cell.isNull() | cell.isin("NaN", '"NaN"')
+    return f"""coalesce({cell} IN ('NaN', '"NaN"'), true)"""
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
+def parse_object(text: str, schema: StructType) -> str:
     """The fields of ``text`` if it is exactly one JSON object that fits ``schema``. Bare NaN is accepted.
 
     ``from_json`` stops after the first value and ignores the rest. So the text is parsed as the first
     item of a list, whose second item is sealed with the text's own hash: anything missing or left over
     keeps the parser from finding that seal in its place.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    envelope = schema_of(items=ArrayType(extended(schema, _seal=TEXT)), _misfit=TEXT)
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_misfit"}
+    seal = f"CAST(xxhash64({text}) AS STRING)"
+    parsed = f"""from_json(
+        concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}'),
+        'items ARRAY<{extended(schema, _seal=TEXT).simpleString()}>, _misfit STRING',
+        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_misfit'))"""
+    is_whole = f"parsed._misfit IS NULL AND get(parsed.items, 1)._seal = {seal}"
+    return using("parsed", parsed, f"if({is_whole}, parsed.items[0], NULL)")
 
-    def unsealed(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["_misfit"].isNull() & (F.get(items, 1)["_seal"] == seal), F.get(items, 0))
 
-    return using(F.from_json(sealed, envelope, options), unsealed)
+def csv_fields(line: str) -> str:
+    """The comma-separated fields of one line, still in their quotes, or null if a quote isn't closed."""
+    matches = f"regexp_extract_all({line} || ',', r'{_NEXT_FIELD}', 1)"
+    quoted = using("found", matches, f"if(array_join(found, ',') = {line}, found, NULL)")
+    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def csv_fields(line: Column) -> Column:
-    """The comma-separated fields of one line, still in their quotes, or null if a quote isn't closed."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return using(fields, lambda found: F.when(F.array_join(found, ",") == line, found))
+def unquoted(field: str) -> str:
+    """The text of a CSV field, null if empty: without enclosing quotes, and doubled quotes made single."""
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length(rtrim({field})) - 2), '""', '"')
+        ELSE {field} END"""
 
 
-def unquoted(field: Column) -> Column:
-    """A CSV field without its enclosing quotes, and with doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def bare(field: str) -> str:
+    """A CSV field that holds a number or a column name, without the blanks and quotes around it."""
+    return _trimmed(unquoted(_trimmed(field)))
 
 
-def bare(field: Column) -> Column:
-    """A CSV field that holds a number or a name, without the blanks and quotes around it."""
-    return F.regexp_replace(field, r'\A[ \t]*+"[ \t]*+([^" \t]*+)[ \t]*+"[ \t]*+\z|\A[ \t]++|[ \t]++\z', "$1")
+def _trimmed(text: str) -> str:
+    return rf"btrim({text}, ' \t')"

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from stockcast.documents.layout import REQUEST_KEYS
 from stockcast.documents.requests import bad_requests, decode_requests, request_inputs, request_table
-from stockcast.documents.responses import EMPTY_RESULT, error_document, pack_results
-from stockcast.jobs.training import load_or_train
+from stockcast.documents.responses import EMPTY_RESULT, decode_responses, error_document, pack_results, result_rows
+from stockcast.jobs.training import ensure_trained
 from stockcast.model.demand import DemandModel
 from stockcast.model.forecast import forecast_pending
-from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry
+from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry, StoredModel
 from stockcast.operators.features import derive_features
-from stockcast.runtime import checkpoint, concurrently, spread
+from stockcast.runtime import checkpoint, concurrently, spread, together
 from stockcast.schemas import CELL, LONG, TEXT, schema_of
 from stockcast.sources.catalog import Catalog
 from stockcast.sources.tables import Table
@@ -21,11 +21,23 @@ ANSWER = schema_of(request_id=LONG, status=TEXT, n_scored=LONG, response=TEXT)
 REJECTS = "rejects"
 
 
+def model_and_features(
+    catalog: Catalog, registry: ModelRegistry, name: str = DEFAULT_MODEL, version: int | None = None
+) -> tuple[StoredModel, DataFrame]:
+    """A stored model, by default the latest, and the inputs' features as that model expects them."""
+    version = ensure_trained(catalog, registry, name) if version is None else version
+    month_offset = registry.describe(name, version)["month_offset"]
+    model, features = together(
+        catalog.spark, lambda: registry.load(name, version), lambda: derive_features(catalog.inputs(), month_offset)
+    )
+    return model, features
+
+
 def forecast(
     catalog: Catalog, registry: ModelRegistry, name: str = DEFAULT_MODEL, version: int | None = None
 ) -> DataFrame:
     """The units to reserve for every row of the inputs that has no request yet."""
-    return forecast_pending(load_or_train(catalog, registry, name, version), derive_features(catalog.inputs()))
+    return forecast_pending(*model_and_features(catalog, registry, name, version))
 
 
 def decoded_once(requests: DataFrame) -> DataFrame:
@@ -40,7 +52,8 @@ def answer_requests(model: DemandModel, requests: DataFrame) -> DataFrame:
     """
     decoded = decoded_once(requests)
     inputs = request_inputs(decoded)
-    results = pack_results(forecast_pending(model, derive_features(inputs), inputs.scope), [*CELL, "prediction"])
+    forecasts = forecast_pending(model, derive_features(inputs, model.month_offset), inputs.scope)
+    results = pack_results(forecasts, [*CELL, "prediction"])
     is_bad = F.col("problem").isNotNull()
     response = F.coalesce(F.when(is_bad, error_document(F.col("problem.message"))), "response", F.lit(EMPTY_RESULT))
     return decoded.join(results, "request_id", "left").select(
@@ -51,9 +64,18 @@ def answer_requests(model: DemandModel, requests: DataFrame) -> DataFrame:
     )
 
 
+def answered_rows(answers: DataFrame) -> DataFrame:
+    """The forecasts inside a table of answers, each with its ``request_id``."""
+    documents = answers.select("request_id", F.col("response").alias("payload"))
+    return result_rows(decode_responses(documents)).drop("row_no")
+
+
 def unpack_requests(requests: DataFrame, folder: str) -> dict[str, Table]:
     """Store the good requests as six typed tables under ``folder``, and the bad ones as ``REJECTS``."""
     decoded = decoded_once(requests)
     contents = {name: request_table(decoded, name) for name in REQUEST_KEYS} | {REJECTS: bad_requests(decoded)}
-    tables = concurrently(requests.sparkSession, lambda name: Table.holding(contents[name], f"{folder}/{name}"), contents)
-    return dict(zip(contents, tables))
+
+    def store(name: str) -> Table:
+        return Table.holding(contents[name], f"{folder}/{name}")
+
+    return dict(zip(contents, concurrently(requests.sparkSession, store, contents)))

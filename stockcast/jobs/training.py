@@ -1,5 +1,8 @@
 """Training the demand model and storing it in the registry."""
 
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from stockcast.functions.calendar import Period
@@ -12,6 +15,13 @@ from stockcast.runtime import checkpoint
 from stockcast.sources.catalog import Catalog
 
 
+class Training(NamedTuple):
+    """A new model as loaded back from the registry, and its predictions for the holdout."""
+
+    model: StoredModel
+    backtest: DataFrame
+
+
 def train(
     catalog: Catalog,
     registry: ModelRegistry,
@@ -19,28 +29,16 @@ def train(
     *,
     boosting: Boosting = Boosting(),
     holdout: Period = HOLDOUT,
+    month_offset: int = 0,
     tag: str | None = None,
-) -> tuple[StoredModel, DataFrame]:
-    """Learn from everything outside the holdout and store the model as the next version of ``name``.
-
-    Returns the model as loaded back from the registry, and its backtest on the holdout.
-    """
-    features = checkpoint(derive_features(catalog.inputs()))
-    version = registry.store(name, fit_model(features.where(is_training(holdout)), boosting), tag)
-    model = registry.load(name, version)
-    return model, backtest(model, features, holdout)
+) -> Training:
+    """Learn from everything outside the holdout and store the model as the next version of ``name``."""
+    features = checkpoint(derive_features(catalog.inputs(), month_offset))
+    fitted = replace(fit_model(features.where(is_training(holdout)), boosting), month_offset=month_offset)
+    model = registry.load(name, registry.store(name, fitted, tag))
+    return Training(model, backtest(model, features, holdout))
 
 
-def load_or_train(
-    catalog: Catalog,
-    registry: ModelRegistry,
-    name: str = DEFAULT_MODEL,
-    version: int | None = None,
-    *,
-    boosting: Boosting = Boosting(),
-) -> StoredModel:
-    """The given version of a model, or else its latest, which is trained first if there is none yet."""
-    if version is None and registry.latest_version(name) == 0:
-        model, _ = train(catalog, registry, name, boosting=boosting)
-        return model
-    return registry.load(name, version)
+def ensure_trained(catalog: Catalog, registry: ModelRegistry, name: str = DEFAULT_MODEL) -> int:
+    """The latest version of a model, which is trained with the default settings if there is none yet."""
+    return registry.latest_version(name) or train(catalog, registry, name).model.version

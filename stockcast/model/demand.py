@@ -1,8 +1,7 @@
 """Gradient-boosted trees that learn ln(1 + consumption) from the feature table."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -10,19 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.errors import NoTrainingRowsError
-from stockcast.functions.measures import finite, repeatable_sum
+from stockcast.functions.measures import finite
 from stockcast.model.encoding import Encoder
-from stockcast.runtime import checkpoint
+from stockcast.runtime import checkpoint, partitions_for
 from stockcast.schemas import LABEL, MODEL_INPUTS
 
 OUTPUT = "output"
 
 _VECTOR = "input_vector"
 
-# Every tree level is one job over all partitions, so tiny partitions only add scheduling time.
-_MIN_PARTITION_ROWS = 20_000
-_MAX_PARTITION_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -42,12 +37,17 @@ QUICK = Boosting(trees=12, learning_rate=0.5)
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Fitted trees together with the categories that they were fitted with."""
+    """Fitted trees together with the categories that they were fitted with.
+
+    Attributes:
+        month_offset: the offset of the features that it learned from, and must be scored on.
+    """
 
     encoder: Encoder
     trees: GBTRegressionModel
     boosting: Boosting
     n_training: int
+    month_offset: int = field(default=0, kw_only=True)
 
     @property
     def mean_label(self) -> float:
@@ -75,10 +75,10 @@ class TrainingSet:
     def of(cls, rows: DataFrame, inputs: Sequence[str] = tuple(MODEL_INPUTS)) -> "TrainingSet":
         """From the labelled ones among ``rows``, which are read three times and should be stored."""
         labelled = rows.where(finite(F.col(LABEL)).isNotNull()).select(LABEL, *inputs)
-        n_rows, total = labelled.agg(F.count("*"), repeatable_sum(F.col(LABEL))).first()
+        n_rows, mean_label = labelled.agg(F.count("*"), F.avg(LABEL)).first()
         if n_rows == 0:
             raise NoTrainingRowsError(f"no training row has a {LABEL} to learn from")
-        encoder = Encoder.fit(labelled, inputs, total / n_rows)
+        encoder = Encoder.fit(labelled, inputs, n_rows, mean_label)
         arranged = _evenly_spread(encoder.encode(labelled).select(LABEL, *encoder.columns), n_rows)
         return cls(encoder, checkpoint(with_vector(arranged, encoder).select(LABEL, _VECTOR)), n_rows)
 
@@ -113,6 +113,4 @@ def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
 
 def _evenly_spread(rows: DataFrame, n_rows: int) -> DataFrame:
     """Equal partitions in a fixed order. Split candidates are sampled by position, so this fixes the fit."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    count = max(min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    return rows.repartition(count).sortWithinPartitions(F.xxhash64(*rows.columns))
+    return rows.repartition(partitions_for(rows.sparkSession, n_rows)).sortWithinPartitions(F.xxhash64(*rows.columns))

@@ -6,14 +6,14 @@ An input with many levels is replaced by each level's smoothed mean label, kept
 levels by mean label is how a tree would search them anyway (Fisher, 1958; Micci-Barreca, 2001).
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.measures import finite, repeatable_sum
+from stockcast.functions.logic import array_of
+from stockcast.functions.measures import finite
 from stockcast.operators.levels import (
     MISSING_MEASURE,
     PRIOR_ROWS,
@@ -28,6 +28,9 @@ from stockcast.schemas import CATEGORICAL_INPUTS, DOUBLE, LABEL, TEXT, schema_of
 # Splits on larger sets of levels were measured to fit noise and to raise the holdout error.
 MAX_CODED_LEVELS = 31
 
+# Rounding keeps the order of the additions from breaking ties between levels.
+_MEAN_DECIMALS = 6
+
 LEVEL_MEANS = schema_of(feature=TEXT, category=TEXT, mean=DOUBLE)
 
 
@@ -49,11 +52,15 @@ class Encoder:
     mean_label: float
 
     @classmethod
-    def fit(cls, training: DataFrame, inputs: Sequence[str], mean_label: float) -> "Encoder":
+    def fit(cls, training: DataFrame, inputs: Sequence[str], n_rows: int, mean_label: float) -> "Encoder":
+        """From the labelled training rows, given their number and mean label."""
         categorical = [name for name in inputs if name in CATEGORICAL_INPUTS]
-        mean = (repeatable_sum(F.col(LABEL)) + PRIOR_ROWS * mean_label) / (F.count("*") + PRIOR_ROWS)
-        levels = checkpoint(as_levels(training, categorical, LABEL).groupBy("feature", "category").agg(mean.alias("mean")))
-        many = {name: size for name, size in sorted(level_sizes(levels).items()) if size[0] > MAX_CODED_LEVELS}
+        mean = F.round((F.sum(LABEL) + PRIOR_ROWS * mean_label) / (F.count("*") + PRIOR_ROWS), _MEAN_DECIMALS)
+        by_level = as_levels(training, categorical, LABEL).groupBy("feature", "category")
+        levels = checkpoint(by_level.agg(mean.alias("mean")))
+        # Each code takes a bin, and Spark allows no more bins than there are rows.
+        limit = min(MAX_CODED_LEVELS, n_rows - 1)
+        many = {name: size for name, size in sorted(level_sizes(levels).items()) if size[0] > limit}
         has_many = F.col("feature").isin(list(many))
         few = dict(levels.where(~has_many).groupBy("feature").agg(F.sort_array(F.collect_list("category"))).collect())
         coded = {name: few.get(name, []) for name in categorical if name not in many}
@@ -71,10 +78,12 @@ class Encoder:
 
     def _encoded(self, name: str, alias: str) -> Column:
         if name in self.mean_sizes:
-            return F.coalesce(f"{name}_mean", F.lit(self.mean_label)).alias(alias)
+            return F.coalesce(f"{name}_mean", F.lit(round(self.mean_label, _MEAN_DECIMALS))).alias(alias)
         if name not in self.coded:
             return F.coalesce(finite(F.col(name)), F.lit(MISSING_MEASURE)).alias(alias)
-        levels = F.from_json(F.lit(json.dumps(self.coded[name])), "array<string>")
+        if not self.coded[name]:
+            return F.lit(0.0).alias(alias)
+        levels = array_of(self.coded[name], TEXT)
         code = F.coalesce(F.array_position(levels, F.col(name).cast("string")), F.lit(0))
-        nominal = {"type": "nominal", "num_vals": max(len(self.coded[name]), 1) + 1}
+        nominal = {"type": "nominal", "num_vals": len(self.coded[name]) + 1}
         return code.cast("double").alias(alias, metadata={"ml_attr": nominal})

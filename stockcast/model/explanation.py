@@ -38,11 +38,11 @@ def explain_pending(model: StoredModel, features: DataFrame) -> DataFrame:
             yield pd.Series(list(forest.contributions(encoded.to_numpy())))
 
     def effect(index: int, name: str) -> Column:
-        part = F.col("contributions")[index]
-        value = F.col(name).cast("string")
-        return F.struct((-F.abs(part)).alias("weight"), F.lit(name).alias("feature"), value.alias("value"), part.alias("part"))
+        part = F.col("contributions")[index].alias("part")
+        value = F.col(name).cast("string").alias("value")
+        return F.struct((-F.abs(part)).alias("weight"), F.lit(name).alias("feature"), value, part)
 
-    pending = with_row_ids(checkpoint(features.where(is_pending())), ascending([*CELL, POSITION]), "forecast_id")
+    pending = with_row_ids(features.where(is_pending()), ascending([*CELL, POSITION]), "forecast_id")
     scored = model.score_encoded(model.encoder.encode(pending))
     explained = scored.withColumn("contributions", contributions(F.struct(*model.encoder.columns)))
     uncapped = predicted_units(F.col(OUTPUT))

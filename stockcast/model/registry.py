@@ -55,6 +55,7 @@ class ModelRegistry:
             "tag": tag,
             "boosting": asdict(model.boosting),
             "n_training": model.n_training,
+            "month_offset": model.month_offset,
             "encoder": {key: value for key, value in vars(encoder).items() if key != "means"},
         }
         journal = self._journal(name)
@@ -63,8 +64,8 @@ class ModelRegistry:
             version += 1
         return version
 
-    def load(self, name: str, version: int | None = None) -> StoredModel:
-        """One version of a model, by default the latest."""
+    def describe(self, name: str, version: int | None = None) -> dict:
+        """What is recorded about one version of a model, by default the latest, without loading its trees."""
         journal = self._journal(name)
         latest = journal.latest()
         version = latest if version is None else version
@@ -72,11 +73,22 @@ class ModelRegistry:
             raise UnknownModelError(f"no model named '{name}' is stored in {self.root}")
         if not 1 <= version <= latest:
             raise UnknownModelError(f"model '{name}' has no version {version}; its versions are 1 to {latest}")
-        entry = journal.read(version)
+        return journal.read(version) | {"version": version}
+
+    def load(self, name: str, version: int | None = None) -> StoredModel:
+        """One version of a model, by default the latest."""
+        entry = self.describe(name, version)
         folder = f"{self.root}/{name}/{entry['folder']}"
         means = self.spark.read.schema(LEVEL_MEANS).parquet(f"{folder}/level_means")
-        encoder, trees = Encoder(means=means, **entry["encoder"]), GBTRegressionModel.load(f"{folder}/trees")
-        return StoredModel(encoder, trees, Boosting(**entry["boosting"]), entry["n_training"], version, folder)
+        return StoredModel(
+            encoder=Encoder(means=means, **entry["encoder"]),
+            trees=GBTRegressionModel.load(f"{folder}/trees"),
+            boosting=Boosting(**entry["boosting"]),
+            n_training=entry["n_training"],
+            month_offset=entry["month_offset"],
+            version=entry["version"],
+            folder=folder,
+        )
 
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.root}/{name}/versions")

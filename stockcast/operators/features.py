@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.operators.groups import WholeGroups, by_group, crowded_among, max_group_rows
+from stockcast.operators.groups import WholeGroups, by_group, crowded_among
+from stockcast.operators.joins import salted_join
 from stockcast.operators.panel import Inputs, postponed, stack, with_products, with_reports, with_retailers
 from stockcast.operators.windows import POSITION, with_logged_lags, with_logged_running_mean
-from stockcast.runtime import checkpoint
+from stockcast.runtime import checkpoint, max_task_rows
 from stockcast.schemas import CELL, FEATURES, MARKET, PRODUCT_ATTRIBUTES, RETAILER_ATTRIBUTES
 
 RAW_ALLOCATION = "raw_allocation"
@@ -54,8 +55,11 @@ def derive_features(inputs: Inputs, month_offset: int = 0) -> DataFrame:
     if crowded is None:
         history = _history_by_product(inputs)
     else:
-        ordinary = _history_by_product(_restricted(inputs, crowded, "left_anti"))
-        history = ordinary.unionByName(_history_spread_out(_restricted(inputs, crowded, "left_semi")))
+        ordinary = inputs.restricted(lambda facts: facts.join(crowded, crowded.columns, "left_anti"))
+        large = inputs.restricted(lambda facts: facts.join(crowded, crowded.columns, "left_semi"))
+        listed = crowded.withColumnRenamed("productsku", "product_id")
+        large = replace(large, products=inputs.products.join(listed, listed.columns, "left_semi"))
+        history = _history_by_product(ordinary).unionByName(_history_spread_out(large))
     return history.withColumnsRenamed(REPORT_NAMES).select(
         *(F.log1p(name).alias(name) if name in _LOGGED else name for name in FEATURES.names),
         F.col("max_allocation").alias(RAW_ALLOCATION),
@@ -81,9 +85,9 @@ def _history_by_product(inputs: Inputs) -> DataFrame:
 
 
 def _history_spread_out(inputs: Inputs) -> DataFrame:
-    """Shuffle each step on its own full key, and slice the groups that are crowded even then."""
+    """Salt the join, shuffle each window on its own full key, and slice the groups that are crowded even then."""
     scope = inputs.scope
-    panel = checkpoint(_described(with_reports(inputs.ledger, inputs.feeds, scope), inputs))
+    panel = checkpoint(_described(salted_join(inputs.ledger, inputs.feeds, [*scope, *CELL]), inputs))
     lagged = checkpoint(by_group(panel, [*scope, *LAG_GROUP], _add_lag))
     return by_group(lagged, [*scope, *MARKET], _add_mean)
 
@@ -92,12 +96,6 @@ def _described(pairs: DataFrame, inputs: Inputs) -> DataFrame:
     return with_retailers(with_products(pairs, inputs.products, inputs.scope), inputs.retailers, inputs.scope)
 
 
-def _restricted(inputs: Inputs, products: DataFrame, how: str) -> Inputs:
-    keys = [*inputs.scope, "productsku"]
-    ledger, feeds = (facts.join(products, keys, how) for facts in (inputs.ledger, inputs.feeds))
-    return replace(inputs, ledger=ledger, feeds=feeds)
-
-
 def _crowded_products(inputs: Inputs) -> DataFrame | None:
     """The products with too many panel rows for one task, estimated before anything is joined.
 
@@ -105,7 +103,7 @@ def _crowded_products(inputs: Inputs) -> DataFrame | None:
     to the limit, so the sample is dense enough to see such a cell about ten times on each side.
     """
     cell, product = [*inputs.scope, *CELL], [*inputs.scope, "productsku"]
-    rate = min(1.0, 10 / max_group_rows(inputs.ledger.sparkSession) ** 0.5)
+    rate = min(1.0, 10 / max_task_rows(inputs.ledger.sparkSession) ** 0.5)
     sampled = stack(
         facts.select(*cell, F.lit(1 / rate).alias(side)).sample(rate, seed)
         for seed, (side, facts) in enumerate({"booked": inputs.ledger, "reported": inputs.feeds}.items())

@@ -9,16 +9,13 @@ every group down the right path. The choice affects only the cost, never the res
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.logic import ascending
 from stockcast.operators.joins import broadcast_if_small, join_groups
 from stockcast.operators.ordering import PLACE, SLICE, sorted_slices
-from stockcast.runtime import checkpoint
-
-MAX_GROUP_ROWS = "spark.stockcast.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+from stockcast.runtime import checkpoint, max_task_rows
 
 # A group of the largest ordinary size shows up about this often in the sample that looks for crowds.
 _SAMPLE_HITS = 1_000
@@ -73,8 +70,9 @@ class SlicedGroups:
         lags: Lags | None = None,
         sums: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        sliced = sorted_slices(rows, [*ascending(self.keys), *order])
-        scanned = WholeGroups([*self.keys, SLICE]).scan(sliced, [F.col(PLACE)], lags=lags, sums=sums)
+        sliced, n_slices = sorted_slices(rows, [*ascending(self.keys), *order])
+        apart = sliced.repartitionById(n_slices, SLICE)
+        scanned = WholeGroups([*self.keys, SLICE]).scan(apart, [F.col(PLACE)], lags=lags, sums=sums)
         if lags:
             scanned = self._carry_lags(scanned, lags)
         if sums:
@@ -110,14 +108,9 @@ class SlicedGroups:
 Groups = WholeGroups | SlicedGroups
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows beyond which a group counts as crowded."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
 def crowded_among(sizes: DataFrame, size: Column, keys: Sequence[str]) -> DataFrame | None:
     """The keys whose estimated ``size`` is beyond the limit, or None if there are none."""
-    crowded = sizes.where(size > max_group_rows(sizes.sparkSession)).select(*keys)
+    crowded = sizes.where(size > max_task_rows(sizes.sparkSession)).select(*keys)
     if crowded.isEmpty():
         return None
     crowded = checkpoint(crowded)
@@ -126,7 +119,7 @@ def crowded_among(sizes: DataFrame, size: Column, keys: Sequence[str]) -> DataFr
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the crowded groups, found from a sample of the key columns."""
-    rate = min(1.0, _SAMPLE_HITS / max_group_rows(rows.sparkSession))
+    rate = min(1.0, _SAMPLE_HITS / max_task_rows(rows.sparkSession))
     hits = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
     return crowded_among(hits, F.col("count") / rate, keys)
 

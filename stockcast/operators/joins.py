@@ -1,10 +1,13 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Joins that stay safe at any size: broadcasts behind a size check, and salting for repeated keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.runtime import checkpoint, concurrently, max_task_rows, partitions_for
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
@@ -24,3 +27,32 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     aliases = {key: f"_group_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that shares out the pairs of a key evenly, however often either side repeats it.
+
+    The pairs of such a key are cut into a grid of tiles, each small enough for a task. A left row takes
+    one grid row and is copied along it; a right row does the same with a grid column. So every pair
+    meets in exactly one tile, and the rows of ordinary keys aren't copied at all.
+    """
+    spark = left.sparkSession
+    tile_side = math.isqrt(max_task_rows(spark))
+    left, right = concurrently(
+        spark, lambda side: checkpoint(side.withColumn("_serial", F.monotonically_increasing_id())), [left, right]
+    )
+    counts = [side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((left, "_left"), (right, "_right"))]
+    sizes = checkpoint(counts[0].join(counts[1], list(keys)))
+    is_large = F.greatest("_left", "_right") > tile_side
+    n_pairs, n_large = sizes.agg(F.sum(F.col("_left") * F.col("_right")), F.count_if(is_large)).first()
+    large = broadcast_if_small(sizes.where(is_large), n_large)
+    tile = [*keys, "_left", "_right"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.coalesce(name, F.lit(1)) / tile_side) for name in (own, other))
+        placed = side.join(large, list(keys), "left").withColumn(own, F.pmod(F.xxhash64("_serial"), n_own))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+        return copied.drop("_serial").repartition(partitions_for(spark, n_pairs or 0), *tile)
+
+    pairs = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
+    return pairs.drop("_left", "_right")

@@ -11,7 +11,7 @@ from stockcast.operators.joins import broadcast_if_small
 from stockcast.operators.ordering import with_ranks
 from stockcast.operators.splits import HOLDOUT, is_training
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CATEGORICAL_INPUTS, CELL, LABEL, MARKET, MODEL_INPUTS, MONTH
+from stockcast.schemas import CATEGORICAL_INPUTS, CELL, FEATURES, LABEL, MARKET, MODEL_INPUTS, MONTH
 
 # Stands in for a missing logged measure; it lies below the logarithm of any quantity that isn't negative.
 MISSING_MEASURE = -1.0
@@ -38,9 +38,9 @@ def level_sizes(levels: DataFrame) -> LevelSizes:
 def with_level_values(rows: DataFrame, levels: DataFrame, sizes: LevelSizes, value: str) -> DataFrame:
     """Add ``<feature>_<value>`` for each feature in ``sizes``, null where the row's level isn't listed."""
     for feature, (n_levels, text_bytes) in sizes.items():
-        own = levels.where(F.col("feature") == feature).select("category", F.col(value).alias(f"{feature}_{value}"))
-        same = F.col(feature).cast("string") == F.col("category")
-        rows = rows.join(broadcast_if_small(own, n_levels, text_bytes), same, "left").drop("category")
+        level = F.col("category").try_cast(FEATURES[feature].dataType).alias(feature)
+        own = levels.where(F.col("feature") == feature).select(level, F.col(value).alias(f"{feature}_{value}"))
+        rows = rows.join(broadcast_if_small(own, n_levels, text_bytes), feature, "left")
     return rows
 
 
@@ -54,8 +54,7 @@ def number_levels(features: DataFrame, holdout: Period = HOLDOUT) -> DataFrame:
         F.count("*").alias("n_rows"), F.count_if("training").alias("n_training")
     )
     number = F.when(F.col("feature").isin(CELL), F.col("category").try_cast("long"))
-    sortable = checkpoint(counted.withColumn("number", number))
-    coded = with_ranks(sortable, ["feature"], ascending(["number", "category"]), "code")
+    coded = with_ranks(counted.withColumn("number", number), ["feature"], ascending(["number", "category"]), "code")
     return coded.select("feature", "category", "code", "n_rows", "n_training")
 
 

@@ -6,9 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.logic import ascending
+from stockcast.functions.logic import array_of, ascending
 from stockcast.operators.joins import join_groups
-from stockcast.runtime import checkpoint
+from stockcast.runtime import checkpoint, partitions_for
+from stockcast.schemas import LONG
 
 SLICE = "_slice"
 PLACE = "_place"
@@ -17,33 +18,38 @@ PLACE = "_place"
 _PLACE_MASK = (1 << 33) - 1
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort into slices of even size, adding each row's ``SLICE`` and its ``PLACE`` there, from 0.
+def sorted_slices(rows: DataFrame, order: Sequence[Column], from_files: bool = False) -> tuple[DataFrame, int]:
+    """Sort into slices of even size, adding each row's ``SLICE`` and its ``PLACE`` there, both from 0.
 
-    The partition that a row came from breaks ties, so even a flood of identical rows is spread over
-    many slices. Slice bounds come from a sample and differ between runs; the checkpoint makes every
-    reader, and every retried task, see the same ones.
+    A serial number breaks ties, so even a flood of identical rows is spread over many slices. Serial
+    numbers and slice bounds differ between runs; the checkpoints make every reader, and every retried
+    task, see the same ones.
+
+    Args:
+        from_files: the rows come straight from files, whose order is fixed. This saves a checkpoint.
+
+    Returns:
+        The rows and the number of slices.
     """
-    return checkpoint(
-        rows.withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(*order, F.col(SLICE))
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
-        )
-    )
+    serial = rows.withColumn(PLACE, F.monotonically_increasing_id())
+    serial = serial if from_files else checkpoint(serial)
+    n_slices = partitions_for(rows.sparkSession, serial.count())
+    ranged = serial.repartitionByRange(n_slices, *order, F.col(PLACE)).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    return checkpoint(ranged.withColumns({SLICE: F.spark_partition_id(), PLACE: place})), n_slices
 
 
-def with_row_ids(rows: DataFrame, order: Sequence[Column], name: str = "id", start: int = 0) -> DataFrame:
+def with_row_ids(
+    rows: DataFrame, order: Sequence[Column], name: str = "id", start: int = 0, from_files: bool = False
+) -> DataFrame:
     """Put first a column that numbers the rows in ``order`` from ``start``, without gaps.
 
     The result's partitions are in that order too. Only one count per slice is collected.
     """
-    sliced = sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_ids = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")
-    return sliced.select((first_ids[F.col(SLICE)] + F.col(PLACE)).alias(name), *rows.columns)
+    sliced, n_slices = sorted_slices(rows, order, from_files)
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if n_slices > 1 else {}
+    starts = list(accumulate((sizes.get(index, 0) for index in range(n_slices - 1)), initial=start))
+    return sliced.select((array_of(starts, LONG)[F.col(SLICE)] + F.col(PLACE)).alias(name), *rows.columns)
 
 
 def with_ranks(

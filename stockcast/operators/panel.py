@@ -1,14 +1,14 @@
 """The monthly panel: ledger rows with their feed reports, product attributes and retailer."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import is_real_month, month_index, year_and_month
-from stockcast.schemas import MARKET, MONTH
+from stockcast.schemas import MONTH
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,10 @@ class Inputs:
     feeds: DataFrame
     scope: Sequence[str] = ()
 
+    def restricted(self, keep: Callable[[DataFrame], DataFrame]) -> "Inputs":
+        """These inputs with only the ledger and feed rows that ``keep`` lets through."""
+        return replace(self, ledger=keep(self.ledger), feeds=keep(self.feeds))
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, aligned by column name. A column that a table lacks is null there."""
@@ -57,4 +61,4 @@ def postponed(feeds: DataFrame, months: int) -> DataFrame:
 
 def with_reports(ledger: DataFrame, feeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Pair each ledger row with every feed report on its cell; unpaired rows drop out."""
-    return ledger.join(feeds, [*scope, *MARKET, "retailer"])
+    return ledger.join(feeds, [*scope, "productsku", "retailer", *MONTH])

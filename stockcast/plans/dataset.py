@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.jobs.training import load_or_train
-from stockcast.model.registry import ModelRegistry, StoredModel
+from stockcast.jobs.scoring import model_and_features
+from stockcast.jobs.training import ensure_trained
+from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry, StoredModel
 from stockcast.operators.features import derive_features
 from stockcast.runtime import new_run_folder, shared_folder
 from stockcast.schemas import INPUT_NAMES
@@ -30,7 +31,11 @@ class Dataset(Catalog):
 
     def model(self) -> StoredModel:
         """The latest stored demand model, trained first if there is none."""
-        return load_or_train(self, self.registry())
+        registry = self.registry()
+        return registry.load(DEFAULT_MODEL, ensure_trained(self, registry))
+
+    def model_and_features(self) -> tuple[StoredModel, DataFrame]:
+        return model_and_features(self, self.registry())
 
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:

@@ -25,9 +25,12 @@ def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good requests as six typed tables, and return all their rows in one."""
-    tables = unpack_requests(dataset(spark, data_dir).read("scoring_requests"), new_run_folder(spark, "unpacked_requests"))
+    folder = new_run_folder(spark, "unpacked_requests")
+    tables = unpack_requests(dataset(spark, data_dir).read("scoring_requests"), folder)
     keys = {"product_id": "productsku", "retail_id": "retailer"}
-    rows = stack(tables[name].read().withColumnsRenamed(keys).withColumn("table_name", F.lit(name)) for name in INPUT_NAMES)
+    rows = stack(
+        tables[name].read().withColumnsRenamed(keys).withColumn("table_name", F.lit(name)) for name in INPUT_NAMES
+    )
     values = [*MONTH, *LEDGER_MEASURES, "inventory", "sales", *PRODUCT_ATTRIBUTES, *RETAILER_ATTRIBUTES]
     return rows.select("request_id", "table_name", "row_no", "productsku", "retailer", *values)
 

@@ -28,8 +28,9 @@ from stockcast.schemas import (
 def enrich_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row with its product's attributes and its retailer's name and channel."""
     ledger, products, retailers = dataset(spark, data_dir).read_all("distributor", "product", "retailer_dim")
-    enriched = with_retailers(with_products(ledger, products), retailers)
-    return enriched.select("productsku", "retailer", *RETAILER_ATTRIBUTES, *MONTH, *LEDGER_MEASURES, *PRODUCT_ATTRIBUTES)
+    return with_retailers(with_products(ledger, products), retailers).select(
+        "productsku", "retailer", *RETAILER_ATTRIBUTES, *MONTH, *LEDGER_MEASURES, *PRODUCT_ATTRIBUTES
+    )
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

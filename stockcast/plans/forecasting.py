@@ -14,8 +14,7 @@ from stockcast.schemas import CELL
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model, store it as the next version and return its backtest."""
     data = dataset(spark, data_dir)
-    _, backtest = train(data, data.registry())
-    return backtest
+    return train(data, data.registry()).backtest
 
 
 def allocation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,20 +25,18 @@ def allocation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's uncapped prediction for every feature row, past or pending."""
-    data = dataset(spark, data_dir)
-    return data.model().score(data.features()).select(*CELL, prediction())
+    model, features = dataset(spark, data_dir).model_and_features()
+    return model.score(features).select(*CELL, prediction())
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast several months ahead, each month's forecast serving as the next month's lag."""
-    data = dataset(spark, data_dir)
-    return forecast_recursively(data.model(), data.features())
+    return forecast_recursively(*dataset(spark, data_dir).model_and_features())
 
 
 def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the 17 inputs raised or lowered every pending forecast."""
-    data = dataset(spark, data_dir)
-    return explain_pending(data.model(), data.features())
+    return explain_pending(*dataset(spark, data_dir).model_and_features())
 
 
 def reservation_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,4 +74,4 @@ def merge_distributor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole ledger in the order of its cells, with a dense row id."""
     order = ascending([*CELL, "mtd_consumption", "max_allocation", "inventory_requested"])
-    return stored(with_row_ids(dataset(spark, data_dir).read("distributor"), order), "sorted_ledger")
+    return stored(with_row_ids(dataset(spark, data_dir).read("distributor"), order, from_files=True), "sorted_ledger")

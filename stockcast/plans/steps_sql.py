@@ -19,7 +19,7 @@ FROM distributor"""
 
 JOIN_FEEDS = f"""
 WITH {LEDGER}, {FEEDS}
-SELECT productsku, calendar_year, calendar_month, retailer, max_allocation, inventory_requested,
+SELECT productsku, retailer, calendar_year, calendar_month, max_allocation, inventory_requested,
        mtd_consumption, feed, inventory, sales
 FROM ledger JOIN feeds USING ({CELL})"""
 

@@ -1,10 +1,11 @@
 """What the jobs need from the Spark application: a session, a shared folder and concurrent jobs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,12 @@ from stockcast.errors import ConfigurationError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_TASK_ROWS = "spark.stockcast.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+_MIN_TASK_ROWS = 20_000
+
 # No result depends on these settings; they only make the jobs cheaper.
 SESSION_SETTINGS = {
     # Lets the feed join reuse the partitioning by product, which saves one shuffle of the panel.
@@ -60,6 +65,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a group or partition is too much for one task."""
+    return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough partitions to use the cores and keep tasks in bounds, and no more than the rows are worth.
+
+    Spark sizes partitions by their compressed bytes, and repeated rows compress to almost nothing.
+    Where repeats may abound, the jobs therefore count rows and ask for this many partitions.
+    """
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
+    return max(worthwhile, math.ceil(n_rows / max_task_rows(spark)), 1)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table of few files to all cores, ahead of work that is heavy for its compressed size."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -71,3 +91,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Like :func:`concurrently`, for jobs of different kinds."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Self
 
 from pyspark.errors import AnalysisException
@@ -11,13 +12,15 @@ from pyspark.sql.types import StructField, StructType
 from stockcast.errors import InputError
 from stockcast.operators.panel import Inputs, stack_feeds
 from stockcast.operators.sampling import take_fraction
-from stockcast.runtime import concurrently
+from stockcast.runtime import concurrently, together
 from stockcast.schemas import FEED, TABLES, TEXT
 from stockcast.sources.conform import conform, match_columns
 from stockcast.sources.warehouse import Warehouse
 
 FEED_PREFIX = "feed"
 
+_FORMATS = ("table", "jdbc", "parquet", "orc", "csv", "json")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -35,6 +38,12 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     fraction: float = 1.0
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """From ``format:location``, such as 'table:sales.ledger' or 'csv:/in/feed', or from a Parquet path."""
+        prefix, _, location = text.partition(":")
+        return cls(location, prefix) if location and prefix in _FORMATS else cls(text)
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -91,7 +100,8 @@ class Catalog:
 
     def inputs(self) -> Inputs:
         """The ledger, both dimensions and the feeds."""
-        return Inputs(*self.read_all("distributor", "product", "retailer_dim"), self.feeds())
+        reads = (partial(self.read, name) for name in ("distributor", "product", "retailer_dim"))
+        return Inputs(*together(self.spark, *reads, self.feeds))
 
     def _source(self, name: str) -> Source:
         if name not in self.sources:

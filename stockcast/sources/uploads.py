@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from stockcast.functions.logic import any_of, computed_once
+from stockcast.functions.logic import any_of
 from stockcast.functions.parsing import bare, csv_fields, to_declared, unquoted
 from stockcast.schemas import FEED, RETAILER, TEXT, WAREHOUSE_NAMES
 
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_END = r"\r?\n"
 
 
@@ -35,23 +35,20 @@ def parse_uploads(uploads: DataFrame, layout: Layout) -> DataFrame:
     a single row with the reason 'bad_header'.
     """
     schema = layout.schema
-    lines = _lines(uploads.where(F.col("view_name") == layout.view_name), layout.header)
-    split = lines.withColumn("fields", csv_fields(F.col("line")))
-    texts = split.withColumns(
-        {
-            _text_of(field): (unquoted if field.dataType == TEXT else bare)(F.get("fields", index))
-            for index, field in enumerate(schema)
-        }
-    )
-    typed = texts.withColumns({field.name: to_declared(F.col(_text_of(field)), field.dataType) for field in schema})
+    texts = {
+        _text_of(field): F.expr((unquoted if field.dataType == TEXT else bare)(f"get(fields, {index})"))
+        for index, field in enumerate(schema)
+    }
+    values = {field.name: F.expr(to_declared(_text_of(field), field.dataType)) for field in schema}
     reason = (
         F.when(F.col("line_no") == 1, "bad_header")
         .when(F.col("fields").isNull(), "open_quote")
         .when(F.size("fields") != len(schema), "bad_width")
         .when(any_of(_is_unreadable(field) for field in schema if field.dataType != TEXT), "bad_value")
     )
-    values = {name: F.col(name) for name in schema.names}
-    return typed.select("file_id", "line_no", "line", computed_once(reason=reason, **values))
+    lines = _lines(uploads.where(F.col("view_name") == layout.view_name), layout.header)
+    typed = lines.withColumn("fields", F.expr(csv_fields("line"))).withColumns(texts).withColumns(values)
+    return typed.select("file_id", "line_no", "line", reason.alias("reason"), *schema.names)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -66,7 +63,7 @@ def _lines(uploads: DataFrame, header: Sequence[str]) -> DataFrame:
     """The data lines of files with the right header, and the first line of all others."""
     content = F.regexp_replace(F.coalesce("content", F.lit("")), _BYTE_ORDER_MARK, "")
     split = uploads.select("file_id", F.split(content, _LINE_END).alias("lines"))
-    names = F.transform(csv_fields(F.get("lines", 0)), lambda field: F.lower(bare(field)))
+    names = F.expr(f"transform({csv_fields('lines[0]')}, name -> lower({bare('name')}))")
     checked = split.withColumn("accepted", names.eqNullSafe(F.lit([name.lower() for name in header])))
     kept = F.when(F.col("accepted"), F.col("lines")).otherwise(F.slice("lines", 1, 1))
     return (
@@ -85,4 +82,4 @@ def _is_unreadable(field: StructField) -> Column:
     failed = F.col(field.name).isNull()
     if isinstance(field.dataType, IntegralType):
         return failed
-    return failed & ~F.col(_text_of(field)).isin("", "NaN")
+    return failed & (F.col(_text_of(field)) != "NaN")

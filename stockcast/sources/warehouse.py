@@ -10,9 +10,10 @@ from dataclasses import dataclass, field, replace
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from stockcast.errors import ConfigurationError, InputError
+from stockcast.errors import ConfigurationError, InputError, IntegrityError
 from stockcast.runtime import checkpoint
 from stockcast.schemas import DOUBLE, FLOAT, INT, LONG
 from stockcast.sources.conform import conform, match_columns
@@ -107,17 +108,26 @@ class Warehouse:
 
         An executor lost just after its commit makes Spark repeat the task, which the primary key
         refuses. The next attempt then finds those rows present and carries on with the rest.
+
+        Raises:
+            IntegrityError: if a key is there with other values. Nothing is inserted then.
         """
         for attempt in range(1, _INSERT_ATTEMPTS + 1):
-            stored = self.read(table, StructType([rows.schema[primary_key]]))
-            missing = rows.join(stored, primary_key, "left_anti")
-            missing = checkpoint(missing.repartition(self.connections, primary_key))
+            missing = self._missing(rows, table, primary_key)
             try:
                 return self.append(missing, table)
             except (Py4JJavaError, PySparkException):
                 if attempt == _INSERT_ATTEMPTS:
                     raise
 
+    def _missing(self, rows: DataFrame, table: str, primary_key: str) -> DataFrame:
+        stored = self.read(table, rows.schema).select(primary_key, F.struct(*rows.columns).alias("stored"))
+        compared = checkpoint(rows.join(stored, primary_key, "left").repartition(self.connections, primary_key))
+        clash = compared.where(F.col("stored") != F.struct(*rows.columns)).agg(F.min(primary_key)).first()[0]
+        if clash is not None:
+            raise IntegrityError(f"table '{table}' already holds other values under {primary_key} {clash}")
+        return compared.where(F.col("stored").isNull()).select(*rows.columns)
+
     def _slices(self, table: str, keys: Sequence[str]) -> list[str]:
         columns = [self._quoted(key) for key in keys]
         extremes = ", ".join(f"MIN({name}) AS lo{i}, MAX({name}) AS hi{i}" for i, name in enumerate(columns))

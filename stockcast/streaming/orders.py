@@ -1,7 +1,8 @@
 """Live views of the online retailers' orders.
 
 An order counts once however often and however late it is delivered. No watermark can promise that,
-so the ids that were seen stay in Spark's state store; use the RocksDB provider for long histories.
+so by default the ids that were seen stay in Spark's state store. The jobs that keep such state accept
+a ``horizon`` to bound it; see :func:`first_deliveries`.
 """
 
 from datetime import timedelta
@@ -28,11 +29,21 @@ from stockcast.streaming.job import StreamJob
 ALERT = extended(CELL_KEY, max_allocation=DOUBLE, event_id=LONG, event_time=TIME, running_total=DOUBLE)
 
 
-def cell_totals(events: DataFrame) -> DataFrame:
+def first_deliveries(events: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each order once.
+
+    With a ``horizon`` such as '60 days', ids are forgotten that long after they were sent, and an order
+    that is delivered even later is ignored.
+    """
+    if horizon is None:
+        return events.dropDuplicates(["event_id"])
+    return events.withWatermark("sent_at", horizon).dropDuplicates(["event_id", "sent_at"])
+
+
+def cell_totals(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each cell's number of orders, their net quantity and the time of the last. For a stream or a table."""
     return (
-        events_in_cells(events)
-        .dropDuplicates(["event_id"])
+        first_deliveries(events_in_cells(events), horizon)
         .groupBy(*CELL)
         .agg(
             F.count("*").alias("n_events"),
@@ -42,10 +53,10 @@ def cell_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def track_month_to_date(job: StreamJob, events: DataFrame) -> KeyedTable:
+def track_month_to_date(job: StreamJob, events: DataFrame, horizon: str | None = None) -> KeyedTable:
     """Keep :func:`cell_totals` current. Orders without a time, product or quantity go to ``ignored``."""
     job.set_aside(events.where(~is_countable_event()), "ignored")
-    return job.keep_current(cell_totals(events), "month_to_date", CELL)
+    return job.keep_current(cell_totals(events, horizon), "month_to_date", CELL)
 
 
 def compare_live(totals: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -64,12 +75,15 @@ def compare_live(totals: DataFrame, forecasts: DataFrame) -> DataFrame:
     return months.withColumn("used_share", F.try_divide("consumed", "predicted"))
 
 
-def track_forecast_use(job: StreamJob, events: DataFrame, predictions: DataFrame) -> KeyedTable:
+def track_forecast_use(
+    job: StreamJob, events: DataFrame, predictions: DataFrame, horizon: str | None = None
+) -> KeyedTable:
     """Keep :func:`compare_live` current, redoing only the retailer-months that a batch touches."""
-    spark, changes = events.sparkSession, cell_totals(events)
+    spark, changes = events.sparkSession, cell_totals(events, horizon)
     forecasts = checkpoint(latest_predictions(predictions))
     totals = KeyedTable(spark, job.path("month_to_date"), changes.schema, CELL)
-    comparison = KeyedTable(spark, job.path("comparison"), compare_live(totals.read(), forecasts).schema, RETAILER_MONTH)
+    schema = compare_live(totals.read(), forecasts).schema
+    comparison = KeyedTable(spark, job.path("comparison"), schema, RETAILER_MONTH)
 
     def refresh(batch: DataFrame, _: int) -> None:
         touched = totals.upsert(batch).select(*RETAILER_MONTH).distinct()
@@ -121,6 +135,7 @@ def track_channel_windows(
     retailers: DataFrame,
     days: int = 7,
     allowed_delay: timedelta = timedelta(hours=72),
+    horizon: str | None = None,
 ) -> KeyedTable:
     """Keep each channel's orders and returns current for windows of ``days`` from every UTC midnight.
 
@@ -131,8 +146,7 @@ def track_channel_windows(
     dated = events.where(all_present(["event_time", "quantity"]))
     too_late = F.unix_micros("sent_at") - F.unix_micros("event_time") > allowed_delay // timedelta(microseconds=1)
     windows = (
-        dated.where(~too_late)
-        .dropDuplicates(["event_id"])
+        first_deliveries(dated.where(~too_late), horizon)
         .join(checkpoint(retailer_channels(retailers)), "retailer", "left")
         .groupBy(F.window("event_time", f"{days} days", "1 day")["start"].alias("window_start"), "retailer_type")
         .agg(
@@ -141,5 +155,5 @@ def track_channel_windows(
             sum_where(quantity < 0, -quantity).alias("returned"),
         )
     )
-    job.set_aside(dated.where(too_late).dropDuplicates(["event_id"]), "too_late")
+    job.set_aside(first_deliveries(dated.where(too_late), horizon), "too_late")
     return job.keep_current(windows, "windows", ["window_start", "retailer_type"])

@@ -17,7 +17,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
@@ -49,8 +49,9 @@ def _flat(table: pa.Table) -> pa.Table:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    """Sorted by the exact columns first, then by the floats without their last digits."""
+    """Sorted by the exact columns, then by the floats, whose last digits decide only when nothing else does."""
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in floats}
     keys |= {name: np.round(table[name].to_numpy().astype(float), 7) for name in floats}
+    keys |= {f"{name} in full": table[name] for name in floats}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
