@@ -70,3 +70,25 @@ def against_simple_rules(predictions: DataFrame, ledger: DataFrame) -> DataFrame
     )
     covered = cells.withColumns(forecasts).dropna(subset=list(forecasts))
     return covered.groupBy(*MONTH).agg(F.array(*errors).alias("errors")).select(*MONTH, F.inline("errors"))
+
+
+def revision_gains(predictions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per month, whether scoring a cell again brought its last prediction closer to the actual than its first."""
+    runs = (
+        predictions.where(F.col("prediction").isNotNull())
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.min_by("prediction", "id").alias("first"),
+            F.max_by("prediction", "id").alias("last"),
+        )
+    )
+    revised = runs.where(F.col("n_runs") > 1).join(consumption_cells(ledger, "actual"), CELL)
+    first, last = F.abs(_error("first")), F.abs(_error("last"))
+    return revised.groupBy(*MONTH).agg(
+        F.count("*").alias("n_revised"),
+        F.count_if(last < first).alias("n_improved"),
+        F.count_if(last > first).alias("n_worsened"),
+        F.avg(first).alias("first_mae"),
+        F.avg(last).alias("last_mae"),
+    )

@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import Period, is_real_month
 from stockcast.functions.logic import all_present, any_of
 from stockcast.functions.measures import zero_if_missing
-from stockcast.operators.cells import consumption_cells, events_in_cells
+from stockcast.operators.cells import consumption_cells, events_in_cells, on_calendar
 from stockcast.operators.panel import Inputs, stack
 from stockcast.operators.splits import HOLDOUT, is_pending, is_training
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CELL, DOUBLE, MODEL_INPUTS, NUMERIC_INPUTS, RETAILER_MONTH
+from stockcast.schemas import CELL, DOUBLE, MODEL_INPUTS, NUMERIC_INPUTS, RETAILER_MONTH, SERIES
 
+_MICROSECONDS_PER_HOUR = 3_600_000_000
 _DIMENSION_KEYS = {"product": ["product_id"], "retailer_dim": ["retail_id"]}
 _PROBLEMS = [
     "null_key_rows",
@@ -126,6 +127,35 @@ def disagreements(events: DataFrame, ledger: DataFrame, tolerance: float = 0.001
     return both.withColumns({"difference": difference, "finding": finding}).where(F.col("finding").isNotNull())
 
 
+def implausible_bookings(ledger: DataFrame, factor: float = 10, min_months: int = 6) -> DataFrame:
+    """The cells booked at ``factor`` times their series' median or more, as when cases are entered as units.
+
+    A median below 1 counts as 1, and series with fewer than ``min_months`` cells aren't judged.
+    """
+    series = Window.partitionBy(*SERIES)
+    usual = {"n_months": F.count("*").over(series), "typical": F.median("consumption").over(series)}
+    return (
+        consumption_cells(on_calendar(ledger))
+        .withColumns(usual)
+        .withColumn("multiple", F.col("consumption") / F.greatest("typical", F.lit(1.0)))
+        .where((F.col("n_months") >= min_months) & (F.col("multiple") >= factor))
+    )
+
+
+def reporting_delays(events: DataFrame, allowed_hours: float = 72) -> DataFrame:
+    """Per retailer, how often its live orders are delivered twice, and how long after the fact it sends them."""
+    hours = (F.unix_micros("sent_at") - F.unix_micros("event_time")) / _MICROSECONDS_PER_HOUR
+    orders = events.groupBy("event_id", "retailer", hours.alias("hours")).agg(F.count("*").alias("deliveries"))
+    return orders.groupBy("retailer").agg(
+        F.count("*").alias("n_orders"),
+        F.count_if(F.col("deliveries") > 1).alias("n_repeated"),
+        F.count_if(F.col("hours") > allowed_hours).alias("n_late"),
+        F.count_if(F.col("hours") < 0).alias("n_sent_early"),
+        F.avg("hours").alias("mean_delay_hours"),
+        F.max("hours").alias("max_delay_hours"),
+    )
+
+
 def input_drift(features: DataFrame, holdout: Period = HOLDOUT) -> DataFrame:
     """For each model input, the total variation distance between the training and the pending rows.
 

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import month_index, year_and_month
-from stockcast.functions.measures import floor_at_zero, ratio_if_positive
+from stockcast.functions.measures import cap_at, floor_at_zero, ratio_if_positive
 from stockcast.operators.cells import along_series, consumption_cells, largest_per_cell, months_earlier, on_calendar
 from stockcast.operators.panel import stack
-from stockcast.schemas import SERIES
+from stockcast.operators.splits import is_pending
+from stockcast.schemas import CELL, LEDGER_MEASURES, SERIES
 
 
 def gapless_calendar(ledger: DataFrame) -> DataFrame:
@@ -90,6 +91,21 @@ def trend_forecast(ledger: DataFrame, level_weight: float = 0.3, trend_weight: f
     return series.withColumn("forecast", forecast).drop("values")
 
 
+def unreported_forecast(ledger: DataFrame, feeds: DataFrame, recent_months: int = 6) -> DataFrame:
+    """A stand-in forecast for the cells without a request that the model skips for want of a feed report.
+
+    It is the series' mean consumption in the months just before, floored and capped like the model's,
+    and null where none of them has a figure.
+    """
+    reported = on_calendar(feeds).select(*CELL, F.lit(True).alias("reported"))
+    cells = largest_per_cell(stack([on_calendar(ledger), reported]), *LEDGER_MEASURES, "reported")
+    recent = along_series().rangeBetween(-recent_months, -1)
+    history = {"n_months": F.count("mtd_consumption").over(recent), "mean": F.avg("mtd_consumption").over(recent)}
+    skipped = cells.withColumns(history).where(F.col("reported").isNull() & is_pending())
+    capped = cap_at(floor_at_zero(F.col("mean")), F.col("max_allocation"))
+    return skipped.select(*CELL, "n_months", capped.alias("prediction"))
+
+
 def lead_correlations(
     ledger: DataFrame, feeds: DataFrame, leads: Sequence[int] = (0, 1, 2, 3), min_pairs: int = 10
 ) -> DataFrame:

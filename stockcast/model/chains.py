@@ -1,0 +1,92 @@
+"""The part of a recursive forecast that runs inside a task: following chains through sorted batches."""
+
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+from stockcast.model.forest import Forest
+from stockcast.operators.features import RAW_ALLOCATION
+from stockcast.operators.levels import MISSING_MEASURE
+from stockcast.operators.ordering import SLICE
+
+# Tasks receive this module with their closure, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class Chains:
+    """Rescores each row marked ``chained`` with the prediction of the row before it as its lag.
+
+    Attributes:
+        columns: the encoded inputs.
+        lag_input: the place of the consumption lag among them.
+    """
+
+    forest: Forest
+    columns: Sequence[str]
+    lag_input: int
+
+    def follow(self, batches: Iterator[pd.DataFrame], entries: Mapping[int, tuple]) -> Iterator[pd.DataFrame]:
+        """Set ``depth``, ``lag_used`` and ``prediction``, advancing all chains of a batch in step.
+
+        Args:
+            entries: for a task that holds a slice, the depth and prediction of the row before that slice.
+        """
+        last = None
+        for rows in batches:
+            last_depth, last_prediction = last or (entries[rows[SLICE].iloc[0]] if entries else (0, 0.0))
+            inputs, caps = rows[self.columns].to_numpy(), rows[RAW_ALLOCATION].to_numpy()
+            lags = rows["lag_used"].to_numpy(copy=True)
+            # Slot 0 holds the row before the batch, so slot i is the predecessor of row i.
+            predictions = np.append(last_prediction, rows["prediction"])
+            slots = np.arange(1, len(rows) + 1)
+            heads = np.maximum.accumulate(np.where(rows["chained"], 0, slots))
+            steps = slots - heads
+            for step in range(1, steps.max() + 1):
+                due = np.flatnonzero(steps == step)
+                lags[due] = _as_lags(predictions[due])
+                predictions[due + 1] = self._predict(inputs[due], lags[due], caps[due])
+            depths = steps + np.where(heads == 0, last_depth, 0)
+            last = depths[-1], predictions[-1]
+            yield rows.assign(depth=depths, lag_used=lags, prediction=predictions[1:])
+
+    def exits(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sum up a slice whose predecessor is still unknown, in one row.
+
+        ``predictions`` has its last prediction for each :meth:`interval` that the predecessor's may lie
+        in. ``depth`` is its last depth, to be added to the predecessor's if the slice is ``unbroken``.
+        """
+        lags, depth, unbroken, rows = self._interval_ends(), 0, True, None
+        for rows in batches:
+            inputs, caps = rows[self.columns].to_numpy(), rows[RAW_ALLOCATION].to_numpy()
+            head = np.flatnonzero(~rows["chained"]).max(initial=-1)
+            if head >= 0:
+                predictions, depth, unbroken = np.full(len(lags), rows["prediction"].iloc[head]), 0, False
+                lags = _as_lags(predictions)
+            for row in range(head + 1, len(rows)):
+                distinct, outcome = np.unique(lags, return_inverse=True)
+                predictions = self._predict(inputs[[row] * len(distinct)], distinct, caps[row])[outcome]
+                lags, depth = _as_lags(predictions), depth + 1
+        if rows is not None:
+            yield rows.tail(1)[[SLICE]].assign(unbroken=unbroken, depth=depth, predictions=[predictions])
+
+    def interval(self, prediction: float) -> int:
+        """The trees compare a lag with a few thresholds only, so all that matters is between which it lies."""
+        lag = np.nan_to_num(_as_lags(np.array(prediction)), nan=MISSING_MEASURE)
+        return int(np.searchsorted(self._interval_ends()[:-1], lag))
+
+    def _interval_ends(self) -> np.ndarray:
+        thresholds = self.forest.thresholds_on(self.lag_input)
+        return np.append(thresholds, thresholds.max(initial=0) + 1)
+
+    def _predict(self, inputs: np.ndarray, lags: np.ndarray, caps: np.ndarray) -> np.ndarray:
+        inputs[:, self.lag_input] = np.where(np.isnan(lags), MISSING_MEASURE, lags)
+        return np.fmin(np.maximum(np.expm1(self.forest.outputs(inputs)), 0), caps)
+
+
+def _as_lags(predictions: np.ndarray) -> np.ndarray:
+    return np.log1p(np.where(predictions > -1, predictions, np.nan))

@@ -1,6 +1,5 @@
 """What the model's forecasts rest on: each input's part in one forecast, and its worth overall."""
 
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -9,17 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stockcast.functions.logic import ascending
-from stockcast.functions.measures import cap_at, predicted_units, repeatable_sum
+from stockcast.functions.measures import repeatable_sum
 from stockcast.model.demand import OUTPUT, DemandModel
+from stockcast.model.forecast import capped_prediction, prediction
 from stockcast.model.registry import StoredModel
-from stockcast.operators.features import RAW_ALLOCATION
 from stockcast.operators.ordering import with_row_ids
 from stockcast.operators.splits import is_labelled, is_pending
 from stockcast.operators.windows import POSITION
-from stockcast.runtime import checkpoint
+from stockcast.runtime import checkpoint, partitions_for
 from stockcast.schemas import CELL, DOUBLE, LABEL
 
-_ROWS_PER_RING = 10_000
+# Spark adds the partition number to a seed, so independent draws need seeds that lie far apart.
+_OTHER_SEED = 1 << 32
 
 
 def explain_pending(model: StoredModel, features: DataFrame) -> DataFrame:
@@ -45,12 +45,11 @@ def explain_pending(model: StoredModel, features: DataFrame) -> DataFrame:
     pending = with_row_ids(features.where(is_pending()), ascending([*CELL, POSITION]), "forecast_id")
     scored = model.score_encoded(model.encoder.encode(pending))
     explained = scored.withColumn("contributions", contributions(F.struct(*model.encoder.columns)))
-    uncapped = predicted_units(F.col(OUTPUT))
     ranked = explained.select(
         "forecast_id",
         *CELL,
-        cap_at(uncapped, F.col(RAW_ALLOCATION)).alias("prediction"),
-        uncapped.alias("uncapped_prediction"),
+        capped_prediction(),
+        prediction(name="uncapped_prediction"),
         F.lit(forest.base).alias("base_output"),
         F.posexplode(F.sort_array(F.array(*map(effect, range(len(inputs)), inputs)))).alias("place", "effect"),
     )
@@ -100,8 +99,9 @@ def _with_donors(stored: DataFrame, columns: list[str], seed: int) -> DataFrame:
     Rows are dealt at random into rings, in which each takes from the next. They must be stored, so
     that a retried task draws the same random numbers.
     """
-    n_rings = math.ceil(stored.count() / _ROWS_PER_RING)
-    dealt = stored.withColumns({"ring": F.floor(F.rand(seed) * n_rings), "seat": F.rand(~seed)})
+    n_rings = partitions_for(stored.sparkSession, stored.count() * len(columns))
+    seats = {"ring": (F.rand(seed) * n_rings).cast("int"), "seat": F.rand(seed + _OTHER_SEED)}
+    dealt = stored.withColumns(seats).repartitionById(n_rings, "ring")
     ring = Window.partitionBy("ring").orderBy("seat")
     values = F.struct(*columns)
     return dealt.withColumn("donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))

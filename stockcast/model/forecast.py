@@ -25,18 +25,22 @@ def prediction(output: str = OUTPUT, name: str = "prediction") -> Column:
     return predicted_units(F.col(output)).alias(name)
 
 
+def capped_prediction() -> Column:
+    """The model's output in units: floored at 0, then capped at the row's allocation.
+
+    The cap is the raw allocation, because a trip through the logarithm turns 100 into 100.00000000000003.
+    """
+    return cap_at(predicted_units(F.col(OUTPUT)), F.col(RAW_ALLOCATION)).alias("prediction")
+
+
 def backtest(model: DemandModel, features: DataFrame, holdout: Period = HOLDOUT) -> DataFrame:
     """Actual and predicted units for every holdout row. Uncapped, so that it shows the model's own error."""
     return model.score(features.where(holdout.contains())).select(*CELL, actual_units(), prediction())
 
 
 def forecast_pending(model: DemandModel, features: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The units to reserve for every row without a request: floored at 0, then capped at its allocation.
-
-    The cap is the raw allocation, because a trip through the logarithm turns 100 into 100.00000000000003.
-    """
-    capped = cap_at(predicted_units(F.col(OUTPUT)), F.col(RAW_ALLOCATION))
-    return model.score(features.where(is_pending())).select(*scope, *CELL, capped.alias("prediction"))
+    """The units to reserve for every row without a request, within its allocation."""
+    return model.score(features.where(is_pending())).select(*scope, *CELL, capped_prediction())
 
 
 def plan_reservations(ledger: DataFrame, forecast: DataFrame) -> DataFrame:

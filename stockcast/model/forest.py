@@ -61,6 +61,10 @@ class Forest:
         """The output before any input has been looked at."""
         return float(self.value[self.roots].sum())
 
+    def thresholds_on(self, feature: int) -> np.ndarray:
+        """The ascending values at which any tree splits a numeric input. There are fewer than it has bins."""
+        return np.unique(self.threshold[(self.feature == feature) & ~np.isnan(self.threshold)])
+
     def outputs(self, inputs: np.ndarray) -> np.ndarray:
         """The model's output for each row of encoded inputs."""
         *_, leaves = self._paths(inputs)

@@ -1,61 +1,67 @@
 """Forecasts several months ahead, each month's forecast serving as the next month's consumption lag."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stockcast.functions.logic import ascending
-from stockcast.functions.measures import cap_at, predicted_units
-from stockcast.model.demand import OUTPUT
+from stockcast.model.chains import Chains
+from stockcast.model.forecast import capped_prediction
 from stockcast.model.registry import StoredModel
 from stockcast.operators.features import LAG_GROUP, RAW_ALLOCATION, RAW_CONSUMPTION
-from stockcast.operators.groups import WholeGroups
-from stockcast.operators.levels import MISSING_MEASURE
+from stockcast.operators.groups import Groups, SlicedGroups, by_group
+from stockcast.operators.ordering import SLICE, sorted_slices
 from stockcast.operators.splits import is_pending
 from stockcast.operators.windows import POSITION
-from stockcast.schemas import CELL, CELL_KEY, DOUBLE, INT, extended
+from stockcast.runtime import checkpoint
+from stockcast.schemas import CELL, DOUBLE, FLAG, INT, schema_of
 
 _LAG = "mtd_consumption_lag_1"
-_RESULT = extended(CELL_KEY, depth=INT, lag_used=DOUBLE, prediction=DOUBLE)
+_EXIT = schema_of(**{SLICE: INT}, unbroken=FLAG, depth=INT, predictions=ArrayType(DOUBLE))
 
 
 def forecast_recursively(model: StoredModel, features: DataFrame) -> DataFrame:
     """Forecast the pending rows, feeding a forecast forward wherever no consumption is booked.
 
     A row is chained to the row that its lag comes from if that one is pending and has no consumption.
-    ``depth`` counts the forecasts that a row rests on. Chains are followed inside the tasks, all
-    chains of a batch in step, so their length costs neither further shuffles nor memory.
+    ``depth`` counts the forecasts that a row rests on. Chains are followed inside the tasks, so their
+    length costs neither further shuffles nor memory.
     """
-    forest, columns, names = model.forest(), model.encoder.columns, _RESULT.names
-    lag_column = model.encoder.inputs.index(_LAG)
-
-    def follow_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_depth, last_prediction = 0, 0.0
-        for rows in batches:
-            inputs, caps = rows[columns].to_numpy(), rows[RAW_ALLOCATION].to_numpy()
-            lags = rows[_LAG].to_numpy(copy=True)
-            # Slot 0 holds the last row of the batch before, so slot i is the predecessor of row i.
-            predictions = np.append(last_prediction, rows["prediction"])
-            slots = np.arange(1, len(rows) + 1)
-            heads = np.maximum.accumulate(np.where(rows["chained"], 0, slots))
-            steps = slots - heads
-            for step in range(1, steps.max() + 1):
-                due = np.flatnonzero(steps == step)
-                lags[due] = np.log1p(np.where(predictions[due] > -1, predictions[due], np.nan))
-                inputs[due, lag_column] = np.nan_to_num(lags[due], nan=MISSING_MEASURE)
-                predictions[due + 1] = np.fmin(np.expm1(forest.outputs(inputs[due])).clip(min=0), caps[due])
-            depths = steps + np.where(heads == 0, last_depth, 0)
-            last_depth, last_prediction = depths[-1], predictions[-1]
-            yield rows.assign(depth=depths, lag_used=lags, prediction=predictions[1:])[names]
-
-    pending = features.where(is_pending())
-    capped = cap_at(predicted_units(F.col(OUTPUT)), F.col(RAW_ALLOCATION))
-    feeds_into = F.when(F.col(RAW_CONSUMPTION).isNull(), F.col(POSITION) + 1)
-    scored = model.score_encoded(model.encoder.encode(pending)).select(
-        *CELL, *columns, _LAG, RAW_ALLOCATION, POSITION, capped.alias("prediction"), feeds_into.alias("feeds_into")
+    chains = Chains(model.forest(), model.encoder.columns, model.encoder.inputs.index(_LAG))
+
+    def followed(rows: DataFrame, years: Groups) -> DataFrame:
+        linked = years.scan(rows, ascending([POSITION]), lags={"fed": ("feeds_into", 1)})
+        linked = linked.withColumn("chained", F.col("fed").eqNullSafe(F.col(POSITION))).drop("fed", "feeds_into")
+        if isinstance(years, SlicedGroups):
+            in_order, _ = sorted_slices(linked, ascending([*LAG_GROUP, POSITION]))
+            entries = _slice_entries(chains, in_order)
+        else:
+            in_order, entries = linked.sortWithinPartitions(*LAG_GROUP, POSITION), {}
+        rescored = in_order.mapInPandas(lambda batches: chains.follow(batches, entries), in_order.schema)
+        return rescored.select(*CELL, "depth", "lag_used", "prediction")
+
+    scored = model.score_encoded(model.encoder.encode(features.where(is_pending()))).select(
+        *CELL,
+        *chains.columns,
+        RAW_ALLOCATION,
+        POSITION,
+        F.lit(0).alias("depth"),
+        F.col(_LAG).alias("lag_used"),
+        capped_prediction(),
+        F.when(F.col(RAW_CONSUMPTION).isNull(), F.col(POSITION) + 1).alias("feeds_into"),
     )
-    linked = WholeGroups(LAG_GROUP).scan(scored, ascending([POSITION]), lags={"fed": ("feeds_into", 1)})
-    return linked.withColumn("chained", F.col("fed").eqNullSafe(F.col(POSITION))).mapInPandas(follow_chains, _RESULT)
+    return by_group(checkpoint(scored), LAG_GROUP, followed)
+
+
+def _slice_entries(chains: Chains, sliced: DataFrame) -> dict[int, tuple[int, float]]:
+    """The depth and prediction with which a chain enters each slice.
+
+    All slices work out, side by side, how they would end for every way of being entered. Linking those
+    summaries, one small row per slice, then gives the exact entries without one task waiting for another.
+    """
+    entries, depth, prediction = {}, 0, 0.0
+    for summary in sorted(sliced.mapInPandas(chains.exits, _EXIT).collect()):
+        entries[summary[SLICE]] = depth, prediction
+        depth = summary.depth + (depth if summary.unbroken else 0)
+        prediction = summary.predictions[chains.interval(prediction)]
+    return entries

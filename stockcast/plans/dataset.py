@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockcast import __version__
 from stockcast.jobs.scoring import model_and_features
 from stockcast.jobs.training import ensure_trained
 from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry, StoredModel
@@ -26,7 +27,7 @@ class Dataset(Catalog):
         root = self.spark.conf.get(MODEL_FOLDER, None)
         if root is None:
             identity = files.fingerprint(self.spark, (self.sources[name].location for name in INPUT_NAMES))
-            root = f"{shared_folder(self.spark)}/stockcast/models/{identity}"
+            root = f"{shared_folder(self.spark)}/stockcast/models/{__version__}-{identity}"
         return ModelRegistry(self.spark, root)
 
     def model(self) -> StoredModel:

@@ -62,6 +62,16 @@ def reconcile_live_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.disagreements(*dataset(spark, data_dir).read_all("live_consumption", "distributor"))
 
 
+def suspect_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells whose consumption is ten times what is typical of their series, and probably a typing error."""
+    return quality.implausible_bookings(dataset(spark, data_dir).read("distributor"))
+
+
+def order_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often each retailer sends its live orders, to choose the streams' lateness limits."""
+    return quality.reporting_delays(dataset(spark, data_dir).read("live_consumption"))
+
+
 def merge_distributor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger and bring it up to date with new requests, corrections and withdrawals."""
     rows, updates = dataset(spark, data_dir).read_all("distributor", "distributor_updates")

@@ -103,6 +103,23 @@ SELECT {CELL}, live_units, units AS ledger_units, coalesce(live_units, 0) - coal
             ELSE 'differs' END AS finding
 FROM live FULL JOIN booked USING ({CELL}) WHERE coalesce(abs(live_units - units) > 0.001, true)"""
 
+SUSPECT_BOOKINGS = f"""
+WITH {CELLS},
+months AS (SELECT * FROM cells WHERE calendar_month BETWEEN 1 AND 12),
+series AS (SELECT retailer, productsku, count(*) AS n_months, median(units) AS typical FROM months GROUP BY ALL)
+SELECT {CELL}, units AS consumption, n_months, typical, units / greatest(typical, 1) AS multiple
+FROM months JOIN series USING (retailer, productsku) WHERE n_months >= 6 AND multiple >= 10"""
+
+ORDER_DELAYS = """
+WITH delays AS (
+    SELECT DISTINCT event_id, retailer, (epoch_us(sent_at) - epoch_us(event_time)) / 3600e6 AS delay,
+           count(*) OVER (PARTITION BY event_id) AS copies
+    FROM live_consumption)
+SELECT retailer, count(*) AS n_orders, count(*) FILTER (copies > 1) AS n_repeated,
+       count(*) FILTER (delay > 72) AS n_late, count(*) FILTER (delay < 0) AS n_sent_early,
+       avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+FROM delays GROUP BY 1"""
+
 MERGE_DISTRIBUTOR_UPDATES = f"WITH {MERGED_LEDGER} SELECT * FROM merged"
 
 SORT_PANEL = f"""

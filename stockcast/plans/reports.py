@@ -21,6 +21,11 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.against_simple_rules(*dataset(spark, data_dir).read_all("past_predictions", "distributor"))
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, whether scoring cells a second time improved their forecasts."""
+    return accuracy.revision_gains(*dataset(spark, data_dir).read_all("past_predictions", "distributor"))
+
+
 def cap_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions under today's allocations, without scoring them again."""
     return allocation.apply_allocations(*dataset(spark, data_dir).read_all("past_predictions", "distributor"))
@@ -91,6 +96,12 @@ def smoothed_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.trend_forecast(dataset(spark, data_dir).read("distributor"))
 
 
+def fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast from recent consumption for the pending cells that no feed reports on."""
+    data = dataset(spark, data_dir)
+    return series.unreported_forecast(data.read("distributor"), data.feeds())
+
+
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months each retailer's stock of a product will last, and its sell-through."""
     return series.months_of_cover(dataset(spark, data_dir).feeds())

@@ -65,6 +65,16 @@ SELECT *, mae / nullif(
     max(mae) FILTER (method = 'last_month') OVER (PARTITION BY calendar_year, calendar_month), 0) AS relative_mae
 FROM errors"""
 
+FORECAST_REVISIONS = f"""
+WITH {CELLS}, {PREDICTIONS},
+revised AS (
+    SELECT {CELL}, list(abs(prediction::DOUBLE - units) ORDER BY id) AS misses
+    FROM predictions JOIN cells USING ({CELL}) WHERE prediction IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+SELECT calendar_year, calendar_month, count(*) AS n_revised,
+       count(*) FILTER (misses[-1] < misses[1]) AS n_improved, count(*) FILTER (misses[-1] > misses[1]) AS n_worsened,
+       avg(misses[1]) AS first_mae, avg(misses[-1]) AS last_mae
+FROM revised GROUP BY ALL"""
+
 CAP_ALLOCATION = f"""
 WITH {_LARGEST}, {PREDICTIONS},
 floored AS (SELECT *, if(prediction < 0, 0, prediction::DOUBLE) AS wanted FROM predictions)
@@ -221,6 +231,17 @@ SELECT retailer, productsku, step::INT AS n_months, calendar_year AS latest_year
        calendar_month AS latest_month, greatest(level + trend, 0) AS forecast
 FROM smoothing QUALIFY step = max(step) OVER (PARTITION BY retailer, productsku)"""
 
+FALLBACK_FORECAST = f"""
+WITH {_TIMELINE}, {FEEDS},
+skipped AS (
+    SELECT {CELL}, {MONTH_INDEX} AS month, max(max_allocation) AS cap FROM ledger ANTI JOIN feeds USING ({CELL})
+    WHERE {ON_CALENDAR} GROUP BY ALL HAVING count(inventory_requested) = 0)
+SELECT s.retailer, s.productsku, s.calendar_year, s.calendar_month, count(units) AS n_months,
+       CASE WHEN count(units) > 0 THEN least(greatest(avg(units), 0), max(cap)) END AS prediction
+FROM skipped s LEFT JOIN timeline t
+  ON t.retailer = s.retailer AND t.productsku = s.productsku AND s.month - t.month BETWEEN 1 AND 6
+GROUP BY 1, 2, 3, 4"""
+
 STOCK_COVER = f"""
 WITH {_REPORTS},
 recent AS (

@@ -80,10 +80,10 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / max_task_rows(spark)), 1)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table of few files to all cores, ahead of work that is heavy for its compressed size."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of few partitions out to all cores, ahead of work that is heavy for its compressed size."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -15,11 +15,12 @@ from stockcast.operators.sampling import take_fraction
 from stockcast.runtime import concurrently, together
 from stockcast.schemas import FEED, TABLES, TEXT
 from stockcast.sources.conform import conform, match_columns
+from stockcast.sources.tables import Table
 from stockcast.sources.warehouse import Warehouse
 
 FEED_PREFIX = "feed"
 
-_FORMATS = ("table", "jdbc", "parquet", "orc", "csv", "json")
+_FORMATS = ("table", "jdbc", "stored", "parquet", "orc", "csv", "json")
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,9 @@ class Source:
 
     Attributes:
         location: a path, or a table name for the formats 'table' and 'jdbc'.
-        format: 'table' for the Spark catalog, 'jdbc' for the warehouse, or any Spark file format.
+        format: 'table' for the Spark catalog, 'jdbc' for the warehouse, 'stored' for a table that one
+            of this library's jobs wrote, or any Spark file format. JSON lines have no header, so a
+            column that they lack is null rather than an error.
         options: reader options for that format.
         fraction: the share of rows to read, for cheaper trial runs.
     """
@@ -112,6 +115,8 @@ class Catalog:
         if source.format == "jdbc":
             warehouse = (self.warehouse or Warehouse.from_session(self.spark)).with_options(source.options)
             return warehouse.read(source.location, schema)
+        if source.format == "stored":
+            return Table.open(self.spark, source.location).read()
         reader = self.spark.read
         if source.format == "table":
             return reader.options(**source.options).table(source.location)

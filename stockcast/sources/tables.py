@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockcast.errors import ConcurrentWriteError, IntegrityError
+from stockcast.errors import ConcurrentWriteError, InputError, IntegrityError
 from stockcast.schemas import FLAG, LONG, extended
 from stockcast.sources import files
 from stockcast.sources.journal import Journal
@@ -43,6 +43,16 @@ class Table:
         table.replace(rows)
         return table
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the schema and partitioning that it was written with."""
+        journal = Journal(spark, f"{path}/journal")
+        if not journal.has(1):
+            raise InputError(f"there is no stored table at {path}")
+        entry = journal.read(1)
+        schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in entry["columns"].items()))
+        return cls(spark, path, schema, entry["partition_by"])
+
     def version(self) -> int:
         """How many writes have been committed."""
         return self._journal.latest()
@@ -59,6 +69,12 @@ class Table:
         folders = self._entry(self.version())["folders"]
         return self._scan([folder for folder in folders if _lies_in(folder, partitions)])
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that hold no current row. Nothing here deletes them; an operator may, between writes."""
+        current = {folder.split("/")[1] for folder in self._entry(self.version())["folders"]}
+        names = files.subfolders(self.spark, f"{self.path}/data") if self.exists() else []
+        return [f"{self.path}/data/{name}" for name in names if name not in current]
+
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows without touching the old ones. Returns the added rows as stored."""
         return self._commit(rows, replaced=(), batch=batch)
@@ -93,7 +109,8 @@ class Table:
         version = self.version()
         kept = [folder for folder in self._entry(version)["folders"] if not _lies_in(folder, replaced)]
         added = self._write(rows.select(*self.schema.names))
-        entry = {"columns": _columns(self.schema), "folders": kept + added, "batch": batch}
+        layout = {"columns": _columns(self.schema), "partition_by": self.partition_by}
+        entry = layout | {"folders": kept + added, "batch": batch}
         if not self._journal.add(version + 1, entry):
             raise ConcurrentWriteError(f"table {self.path} was changed by another writer; run the job again")
         return self._scan(added)

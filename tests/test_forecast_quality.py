@@ -8,14 +8,21 @@ from stockcast.model.forecast import forecast_pending
 from stockcast.operators.splits import is_pending
 from stockcast.operators.windows import POSITION
 from stockcast.plans import forecasting, studies
-from stockcast.plans.dataset import dataset
+from stockcast.plans.dataset import MODEL_FOLDER, dataset
 from stockcast.plans.features_sql import FEATURE_TABLE, PRIOR_MONTH_FEATURES
 from stockcast.schemas import CELL, LABEL, MODEL_INPUTS, NUMERIC_INPUTS
+from tests.builders import setting
 from tests.comparison import assert_same_rows, run_sql
 
 IS_HOLDOUT = "calendar_year == 2020 and 10 <= calendar_month <= 12"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def own_registry(spark, tmp_path_factory):
+    with setting(spark, MODEL_FOLDER, tmp_path_factory.mktemp("models")):
+        yield
+
+
 @pytest.fixture(scope="module")
 def features(medium_dir):
     return run_sql(FEATURE_TABLE, medium_dir).to_pandas()

@@ -18,7 +18,7 @@ from stockcast.model.registry import ModelRegistry
 from stockcast.operators import joins
 from stockcast.operators.features import derive_features
 from stockcast.operators.splits import is_pending, is_training
-from stockcast.runtime import checkpoint
+from stockcast.runtime import MAX_TASK_ROWS, checkpoint
 from stockcast.schemas import CELL_KEY, DOUBLE, LABEL, LEDGER, extended
 from stockcast.sources.journal import Journal
 from tests.builders import SHOP, frame, inputs_of, listed, setting
@@ -155,6 +155,23 @@ def test_chains_run_through_open_months_and_end_with_the_year(spark, small_model
     assert lags == pytest.approx((0, *np.log1p(predictions[:3]), None, math.log(41), 0, 0))
 
 
+def test_chain_too_long_for_one_task_is_followed_across_slices(spark, registry, features):
+    lag_only = fit_model(features, Boosting(trees=1, max_depth=7, min_leaf_rows=1), ["fit", "mtd_consumption_lag_1"])
+    model = registry.load("m", registry.store("m", lag_only))
+    copies = [[1, 2021, 1 + copy % 3, [None, 4 + copy, -1][copy % 7 % 3], None, None, 11] for copy in range(90)]
+    document = SHOP | {
+        "dist_data": [*copies, [1, 2021, 2, None, None, 300, 11], [1, 2022, 1, None, None, None, 11]],
+        "retailer1_data": [[1, year, month, 50, 30, 11] for year in (2021, 2022) for month in (1, 2, 3)],
+    }
+    pending = checkpoint(derive_features(inputs_of(spark, document)))
+    in_one_task = forecast_recursively(model, pending).toArrow()
+    # January's 30 rows lead up to the booked February row, the other 60 start afresh, and 2022 stands alone.
+    assert sorted(in_one_task["depth"].to_pylist()) == sorted([*range(31), *range(60), 0])
+    assert len(in_one_task["prediction"].unique()) > 5
+    with setting(spark, MAX_TASK_ROWS, 5), setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        assert_same_rows(forecast_recursively(model, pending), in_one_task)
+
+
 def test_reservations_count_each_cell_once(spark):
     ledger = [
         (1, 2021, 1, 10, 30, None, 11),

@@ -10,6 +10,7 @@ from stockcast.plans.inputs import scan_fraction
 from stockcast.schemas import FEED, MONTH
 from stockcast.sources.catalog import Catalog, Source
 from stockcast.sources.conform import conform
+from stockcast.sources.tables import Table
 from tests.builders import SHOP, frame, inputs_of, listed
 from tests.comparison import assert_same_rows
 
@@ -31,6 +32,11 @@ def test_catalog_view_with_warehouse_column_names(spark):
     assert listed(catalog.read("retailer_dim")) == [(7, "Clicks", "Online")]
 
 
+def test_stored_table_serves_as_an_input(spark, tmp_path):
+    Table.holding(frame(spark, REPORTS, FEED).withColumn("file_id", F.lit(1)), str(tmp_path))
+    assert listed(Catalog(spark, {"feed4": Source.parse(f"stored:{tmp_path}")}).read("feed4")) == REPORTS
+
+
 def test_float_keys_become_integers_and_nan_becomes_null(spark):
     floats = spark.sql("VALUES (4100000000D, 2020D, double('NaN'), double('NaN'), 1D, 11D)").toDF(*FEED.names)
     assert listed(conform(floats, FEED, "feed")) == [(4100000000, 2020, None, None, 1.0, 11)]

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.errors import ConcurrentWriteError, ConfigurationError, IntegrityError
+from stockcast.errors import ConcurrentWriteError, ConfigurationError, InputError, IntegrityError
 from stockcast.runtime import shared_folder
 from stockcast.schemas import INT, LONG, TEXT, schema_of
 from stockcast.sources import tables
@@ -39,6 +39,15 @@ def test_append_and_replace_leave_earlier_readers_alone(table, rows):
     table.replace(table.read().where("key = 2"))
     assert listed(table.read()) == [(2, 2020, "b")]
     assert listed(first) == [(1, 2020, "a")]
+    assert len(table.superseded_folders()) == 2
+    assert not any(folder in file for folder in table.superseded_folders() for file in table.read().inputFiles())
+
+
+def test_table_is_opened_by_its_path_alone(spark, tmp_path, rows):
+    with pytest.raises(InputError):
+        Table.open(spark, str(tmp_path))
+    written = Table.holding(rows((1, 2020, "a")), str(tmp_path), partition_by="year")
+    assert Table.open(spark, str(tmp_path)) == written
 
 
 def test_failed_write_changes_nothing(table, rows):
