@@ -32,9 +32,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 3)
     points = profiles.withColumn("point", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
-        # The default block solver fails when there are fewer distinct points than clusters.
-        learner = KMeans(featuresCol="point", predictionCol="found", k=clusters, seed=seed, maxIter=30, solver="row")
-        return learner.fit(points)
+        return KMeans(
+            featuresCol="point",
+            predictionCol="found",
+            k=clusters,
+            seed=seed,
+            maxIter=30,
+            initSteps=clusters,
+            # The default block solver fails when there are fewer distinct points than clusters.
+            solver="row",
+        ).fit(points)
 
     best = min(concurrently(profiles.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     assigned = best.transform(points)

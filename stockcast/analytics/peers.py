@@ -98,7 +98,7 @@ def own_levels(ledger: DataFrame, sweeps: int = 10, max_listed_retailers: int =
 def _sweep_with_array(cells: DataFrame, retailers: DataFrame, sweeps: int) -> DataFrame:
     """Gather each market's few retailers once. A sweep is then a scan that sums up one number per retailer."""
     ids, means = zip(*retailers.select("retailer", "mean_y").collect())
-    slots = F.broadcast(cells.sparkSession.range(1).select(F.posexplode(array_of(ids, LONG)).alias("slot", "retailer")))
+    slots = F.broadcast(cells.sparkSession.tvf.posexplode(array_of(ids, LONG)).toDF("slot", "retailer"))
     markets = checkpoint(
         cells.join(slots, "retailer")
         .groupBy(*MARKET)

@@ -189,5 +189,5 @@ def input_drift(features: DataFrame, holdout: Period = HOLDOUT) -> DataFrame:
             share_of_pending(F.col("bucket").isNull()).alias("null_share"),
         )
     )
-    every_input = features.sparkSession.range(1).select(F.explode(F.lit(MODEL_INPUTS)).alias("feature"))
+    every_input = features.sparkSession.tvf.explode(F.lit(MODEL_INPUTS)).toDF("feature")
     return every_input.join(drift, "feature", "left")

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockcast.operators.features import feature_columns
 from stockcast.operators.merging import apply_updates, deciding_updates
@@ -37,9 +38,11 @@ def update_features(features: Table, inputs: Inputs, updates: DataFrame) -> None
     """
     years = _years(updates)
     touched = updates.select(*_REACH_OF_UPDATE).distinct()
-    ledger = apply_updates(inputs.ledger.join(touched, _REACH_OF_UPDATE, "left_semi"), deciding_updates(updates))
-    feeds = inputs.feeds.join(touched, _REACH_OF_UPDATE, "left_semi")
-    ledger, feeds = concurrently(features.spark, checkpoint, [ledger, feeds])
+    reached = inputs.restricted(
+        lambda facts: facts.where(F.col("calendar_year").isin(years)).join(touched, _REACH_OF_UPDATE, "left_semi")
+    )
+    merged = apply_updates(reached.ledger, deciding_updates(updates))
+    ledger, feeds = concurrently(features.spark, checkpoint, [merged, reached.feeds])
     fresh = feature_columns(replace(inputs, ledger=ledger, feeds=feeds))
     features.replace(features.read(years).join(touched, _REACH_OF_UPDATE, "left_anti").unionByName(fresh), years)
 

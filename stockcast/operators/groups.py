@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.logic import ascending
-from stockcast.operators.joins import broadcast_if_small, join_groups
+from stockcast.functions.logic import array_of, ascending
+from stockcast.operators.joins import join_groups
 from stockcast.operators.ordering import PLACE, SLICE, sorted_slices
 from stockcast.runtime import checkpoint, max_task_rows
 
 # A group of the largest ordinary size shows up about this often in the sample that looks for crowds.
 _SAMPLE_HITS = 1_000
+_MAX_LISTED_KEYS = 10_000
 
 Lags = Mapping[str, tuple[str, int]]
 """New column name to source column and number of rows back."""
@@ -109,12 +110,16 @@ Groups = WholeGroups | SlicedGroups
 
 
 def crowded_among(sizes: DataFrame, size: Column, keys: Sequence[str]) -> DataFrame | None:
-    """The keys whose estimated ``size`` is beyond the limit, or None if there are none."""
+    """The keys whose estimated ``size`` is beyond the limit, or None if there are none.
+
+    An estimate may change when it is computed again, so the keys are pinned down: as a broadcast list if
+    they are few, and otherwise in a checkpoint.
+    """
     crowded = sizes.where(size > max_task_rows(sizes.sparkSession)).select(*keys)
-    if crowded.isEmpty():
-        return None
-    crowded = checkpoint(crowded)
-    return broadcast_if_small(crowded, crowded.count())
+    found = [row.asDict() for row in crowded.take(_MAX_LISTED_KEYS + 1)]
+    if len(found) > _MAX_LISTED_KEYS:
+        return checkpoint(crowded)
+    return F.broadcast(sizes.sparkSession.tvf.inline(array_of(found, crowded.schema))) if found else None
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -1,13 +1,17 @@
 """How every streaming job here starts its queries and where it keeps their files."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockcast.sources.tables import KeyedTable, Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+
 
 @dataclass
 class StreamJob:
@@ -16,10 +20,13 @@ class StreamJob:
     Attributes:
         folder: holds the job's tables, side outputs and progress.
         trigger: arguments of Spark's ``trigger``, such as ``{"availableNow": True}``.
+        partitions: how many shuffle and state partitions the queries use, by default the session's number.
+            Spark doesn't adapt it for state, and keeps the number of a folder's first start.
     """
 
     folder: str
     trigger: dict = field(default_factory=lambda: {"processingTime": "0 seconds"})
+    partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def __enter__(self) -> "StreamJob":
@@ -34,7 +41,7 @@ class StreamJob:
 
     def each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass each batch's new or changed rows to ``handle``. After a stop it may get the last one again."""
-        self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name)
+        self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), name)
 
     def keep_current(self, changes: DataFrame, name: str, keys: Sequence[str]) -> KeyedTable:
         """Mirror a streaming aggregate in a stored table."""
@@ -53,7 +60,7 @@ class StreamJob:
 
     def set_aside(self, rows: DataFrame, name: str) -> None:
         """Write rows that the job cannot use, exactly once, to the Parquet folder ``name``."""
-        self._start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
+        self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.path(name)), name)
 
     def catch_up(self) -> None:
         """Wait until everything that has arrived is processed. Raises what a query failed with."""
@@ -65,6 +72,13 @@ class StreamJob:
         while not all([query.awaitTermination(poll_seconds) for query in self.queries]):
             pass
 
-    def _start(self, writer: DataStreamWriter, name: str) -> None:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", self.path(f"progress/{name}")).trigger(**self.trigger)
-        self.queries.append(writer.start())
+        # A query copies the session's settings as it starts, so the change can be undone at once.
+        with _SETTINGS_LOCK:
+            usual = spark.conf.get(_PARTITIONS)
+            spark.conf.set(_PARTITIONS, self.partitions or usual)
+            try:
+                self.queries.append(writer.start())
+            finally:
+                spark.conf.set(_PARTITIONS, usual)

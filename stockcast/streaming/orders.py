@@ -7,7 +7,7 @@ a ``horizon`` to bound it; see :func:`first_deliveries`.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import month_index
@@ -22,7 +22,7 @@ from stockcast.operators.cells import (
 )
 from stockcast.operators.groups import Groups, by_group
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CELL, CELL_KEY, DOUBLE, LONG, RETAILER_MONTH, TIME, extended
+from stockcast.schemas import CELL, CELL_KEY, DOUBLE, LONG, MONTH, RETAILER_MONTH, TIME, extended
 from stockcast.sources.tables import DELETED, KeyedTable, Table
 from stockcast.streaming.job import StreamJob
 
@@ -59,11 +59,11 @@ def track_month_to_date(job: StreamJob, events: DataFrame, horizon: str | None =
     return job.keep_current(cell_totals(events, horizon), "month_to_date", CELL)
 
 
-def compare_live(totals: DataFrame, forecasts: DataFrame) -> DataFrame:
+def compare_live(totals: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per retailer and month, what was forecast, how much of it is used up, and what came unplanned."""
     live, predicted = F.col("mtd_consumption"), F.col("prediction").cast("double")
     months = (
-        totals.join(forecasts, CELL, "full")
+        totals.join(latest_predictions(predictions), CELL, "full")
         .groupBy(*RETAILER_MONTH)
         .agg(
             sum_where(predicted.isNotNull(), predicted).alias("predicted"),
@@ -80,14 +80,16 @@ def track_forecast_use(
 ) -> KeyedTable:
     """Keep :func:`compare_live` current, redoing only the retailer-months that a batch touches."""
     spark, changes = events.sparkSession, cell_totals(events, horizon)
-    forecasts = checkpoint(latest_predictions(predictions))
     totals = KeyedTable(spark, job.path("month_to_date"), changes.schema, CELL)
-    schema = compare_live(totals.read(), forecasts).schema
+    schema = compare_live(totals.read(), predictions).schema
     comparison = KeyedTable(spark, job.path("comparison"), schema, RETAILER_MONTH)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        touched = totals.upsert(batch).select(*RETAILER_MONTH).distinct()
-        live, planned = (rows.join(touched, RETAILER_MONTH, "left_semi") for rows in (totals.read(), forecasts))
+        changed = totals.upsert(batch)
+        months, touched = _in_months(_months_of(changed)), changed.select(*RETAILER_MONTH).distinct()
+        live, planned = (
+            rows.where(months).join(touched, RETAILER_MONTH, "left_semi") for rows in (totals.read(), predictions)
+        )
         comparison.upsert(compare_live(live, planned))
 
     job.each_batch(changes, "comparison", refresh)
@@ -114,15 +116,16 @@ def track_alerts(job: StreamJob, events: DataFrame, ledger: DataFrame) -> KeyedT
     """
     spark = events.sparkSession
     orders = events_in_cells(events).select(*CELL, "event_id", "event_time", "quantity", month_index().alias("month"))
-    allocations = checkpoint(largest_per_cell(ledger.where(F.col("max_allocation").isNotNull()), "max_allocation"))
     history = Table(spark, job.path("orders"), orders.schema, partition_by="month")
     alerts = KeyedTable(spark, job.path("alerts"), ALERT, CELL)
 
     def refresh(batch: DataFrame, _: int) -> None:
         arrived = history.append(batch)
-        months = [month for (month,) in arrived.select("month").distinct().collect()]
-        touched = checkpoint(allocations.join(arrived.select(*CELL).distinct(), CELL, "left_semi"))
-        verdicts = touched.select(*CELL).join(first_breaches(history.read(months), touched), CELL, "left")
+        months = _months_of(arrived)
+        booked = ledger.where(_in_months(months)).join(arrived.select(*CELL).distinct(), CELL, "left_semi")
+        allocations = checkpoint(largest_per_cell(booked, "max_allocation"))
+        breaches = first_breaches(history.read([month.month for month in months]), allocations)
+        verdicts = allocations.select(*CELL).join(breaches, CELL, "left")
         alerts.upsert(verdicts.withColumn(DELETED, F.col("event_id").isNull()))
 
     job.each_batch(orders, "alerts", refresh)
@@ -157,3 +160,13 @@ def track_channel_windows(
     )
     job.set_aside(first_deliveries(dated.where(too_late), horizon), "too_late")
     return job.keep_current(windows, "windows", ["window_start", "retailer_type"])
+
+
+def _months_of(batch: DataFrame) -> list[Row]:
+    return batch.select(*MONTH, month_index().alias("month")).distinct().collect()
+
+
+def _in_months(months: list[Row]) -> Column:
+    """A coarse filter that reaches the scans, so that a batch doesn't read the years that it leaves alone."""
+    years, numbers = ({month[name] for month in months} for name in MONTH)
+    return F.col("calendar_year").isin(years) & F.col("calendar_month").isin(numbers)

@@ -50,7 +50,9 @@ def test_lags_reach_across_slices_shorter_than_the_lag(spark, rows):
         assert_same_rows(history(few, SlicedGroups(["key"])), history(few, WholeGroups(["key"])))
 
 
-def test_only_crowded_groups_are_sliced(rows):
+@pytest.mark.parametrize("max_listed_keys", [1, 100])
+def test_only_crowded_groups_are_sliced(rows, monkeypatch, max_listed_keys):
+    monkeypatch.setattr("stockcast.operators.groups._MAX_LISTED_KEYS", max_listed_keys)
     assert listed(crowded_keys(rows, ["key"])) == [(0,), (None,)]
     assert crowded_keys(rows.where("key > 0"), ["key"]) is None
     assert_same_rows(by_group(rows, ["key"], history), history(rows, WholeGroups(["key"])))

@@ -43,6 +43,7 @@ def test_feed_lines(spark):
     expected = {
         "4100000000.0,2020.0,13,-1.5,.5,11": (4100000000, 2020, 13, -1.5, 0.5, 11),
         ' 1 , "2020" ,1,NaN, ,11': (1, 2020, 1, None, None, 11),
+        '1,2020,1,""," ",11': (1, 2020, 1, None, None, 11),
         "1,2020,1,n/a,1,11": "bad_value",
         '1,2020,1,"1,5",1,11': "bad_value",
         "1,2020,1,12f,1,11": "bad_value",
