@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockcast.operators.features import feature_columns
 from stockcast.operators.merging import apply_updates, deciding_updates
 from stockcast.operators.panel import Inputs
-from stockcast.runtime import checkpoint, concurrently, spread
+from stockcast.runtime import checkpoint, concurrently
 from stockcast.schemas import FEATURES, LEDGER
 from stockcast.sources.tables import Table
 from stockcast.sources.uploads import Layout, bad_lines, good_lines, parse_uploads
@@ -53,7 +53,7 @@ def load_uploads(uploads: DataFrame, layout: Layout, folder: str) -> tuple[Table
     Each table skips the files that it already holds, so loading a file again adds nothing.
     """
     spark = uploads.sparkSession
-    parsed = checkpoint(parse_uploads(spread(uploads), layout))
+    parsed = checkpoint(parse_uploads(uploads, layout))
     contents = {"rows": good_lines(parsed), "rejects": bad_lines(parsed)}
 
     def load(name: str) -> Table:

@@ -113,4 +113,4 @@ def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
 
 def _evenly_spread(rows: DataFrame, n_rows: int) -> DataFrame:
     """Equal partitions in a fixed order. Split candidates are sampled by position, so this fixes the fit."""
-    return rows.repartition(partitions_for(rows.sparkSession, n_rows)).sortWithinPartitions(F.xxhash64(*rows.columns))
+    return rows.repartition(partitions_for(rows.sparkSession, n_rows)).sortWithinPartitions(*rows.columns)

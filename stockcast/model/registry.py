@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
@@ -82,7 +83,7 @@ class ModelRegistry:
         means = self.spark.read.schema(LEVEL_MEANS).parquet(f"{folder}/level_means")
         return StoredModel(
             encoder=Encoder(means=means, **entry["encoder"]),
-            trees=GBTRegressionModel.load(f"{folder}/trees"),
+            trees=_load_trees(self.spark.sparkContext.applicationId, f"{folder}/trees"),
             boosting=Boosting(**entry["boosting"]),
             n_training=entry["n_training"],
             month_offset=entry["month_offset"],
@@ -92,3 +93,9 @@ class ModelRegistry:
 
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.root}/{name}/versions")
+
+
+@lru_cache(maxsize=8)
+def _load_trees(application_id: str, path: str) -> GBTRegressionModel:
+    """Stored trees never change and take several Spark jobs to read, so an application reads them once."""
+    return GBTRegressionModel.load(path)

@@ -39,9 +39,7 @@ _LOGGED = [*REPORT_NAMES.values(), "max_allocation", "mtd_consumption"]
 
 _add_lag = partial(with_logged_lags, order=_LAG_ORDER, columns=["mtd_consumption"], offsets=[1])
 # Ordering by the lag's position makes both features walk identical rows in the same order.
-_add_mean = partial(
-    with_logged_running_mean, order=["retailer", POSITION], column="sales", name="last_mo_sales_avg"
-)
+_add_mean = partial(with_logged_running_mean, order=["retailer", POSITION], column="sales", name="last_mo_sales_avg")
 
 
 def derive_features(inputs: Inputs, month_offset: int = 0) -> DataFrame:
@@ -79,6 +77,7 @@ def _history_by_product(inputs: Inputs) -> DataFrame:
     scope = inputs.scope
     product = [*scope, "productsku"]
     ledger, feeds = inputs.ledger.repartition(*product), inputs.feeds.repartition(*product)
+    # This last repartition costs nothing where the session lets the join keep that of its inputs.
     pairs = with_reports(ledger, feeds.hint("merge"), scope).repartition(*product)
     lagged = _add_lag(_described(pairs, inputs), WholeGroups([*scope, *LAG_GROUP]))
     return _add_mean(lagged, WholeGroups([*scope, *MARKET]))
@@ -104,12 +103,10 @@ def _crowded_products(inputs: Inputs) -> DataFrame | None:
     """
     cell, product = [*inputs.scope, *CELL], [*inputs.scope, "productsku"]
     rate = min(1.0, 10 / max_task_rows(inputs.ledger.sparkSession) ** 0.5)
-    sampled = stack(
-        facts.select(*cell, F.lit(1 / rate).alias(side)).sample(rate, seed)
-        for seed, (side, facts) in enumerate({"booked": inputs.ledger, "reported": inputs.feeds}.items())
-    )
+    booked = inputs.ledger.select(*cell, F.lit(1 / rate).alias("booked"))
+    reported = inputs.feeds.select(*cell, F.lit(1 / rate).alias("reported"))
     pairs = F.coalesce(F.sum("booked"), F.lit(1)) * F.coalesce(F.sum("reported"), F.lit(1))
-    cells = sampled.groupBy(*cell).agg(pairs.alias("pairs"))
+    cells = stack([booked, reported]).sample(rate, seed=0).groupBy(*cell).agg(pairs.alias("pairs"))
     listings = inputs.products.select(*inputs.scope, F.col("product_id").alias("productsku"))
     n_listings = F.greatest(F.count_if(F.col("pairs").isNull()), F.lit(1))
     sizes = stack([cells, listings]).groupBy(*product).agg((F.sum("pairs") * n_listings).alias("size"))

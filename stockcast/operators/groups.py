@@ -122,11 +122,11 @@ def crowded_among(sizes: DataFrame, size: Column, keys: Sequence[str]) -> DataFr
     return F.broadcast(sizes.sparkSession.tvf.inline(array_of(found, crowded.schema))) if found else None
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> DataFrame | None:
     """The keys of the crowded groups, found from a sample of the key columns."""
-    rate = min(1.0, _SAMPLE_HITS / max_task_rows(rows.sparkSession))
+    rate = min(1.0, _SAMPLE_HITS * row_cost / max_task_rows(rows.sparkSession))
     hits = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-    return crowded_among(hits, F.col("count") / rate, keys)
+    return crowded_among(hits, F.col("count") * row_cost / rate, keys)
 
 
 def by_group(
@@ -134,13 +134,15 @@ def by_group(
     keys: Sequence[str],
     derive: Callable[[DataFrame, Groups], DataFrame],
     sized_by: DataFrame | None = None,
+    row_cost: int = 1,
 ) -> DataFrame:
     """Apply ``derive`` to the ordinary groups as they are and to the crowded ones in slices.
 
     Args:
         sized_by: a table that is cheaper to scan than ``rows`` and whose groups are no smaller.
+        row_cost: how many times the work of a window ``derive`` spends on a row.
     """
-    crowded = crowded_keys(rows if sized_by is None else sized_by, keys)
+    crowded = crowded_keys(rows if sized_by is None else sized_by, keys, row_cost)
     if crowded is None:
         return derive(rows, WholeGroups(keys))
     ordinary = derive(join_groups(rows, crowded, keys, "left_anti"), WholeGroups(keys))

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from stockcast.functions.logic import any_of
 from stockcast.functions.parsing import bare, csv_fields, to_declared, unquoted
+from stockcast.runtime import spread
 from stockcast.schemas import FEED, RETAILER, TEXT, WAREHOUSE_NAMES
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -46,7 +47,7 @@ def parse_uploads(uploads: DataFrame, layout: Layout) -> DataFrame:
         .when(F.size("fields") != len(schema), "bad_width")
         .when(any_of(_is_unreadable(field) for field in schema if field.dataType != TEXT), "bad_value")
     )
-    lines = _lines(uploads.where(F.col("view_name") == layout.view_name), layout.header)
+    lines = spread(_lines(uploads.where(F.col("view_name") == layout.view_name), layout.header))
     typed = lines.withColumn("fields", F.expr(csv_fields("line"))).withColumns(texts).withColumns(values)
     return typed.select("file_id", "line_no", "line", reason.alias("reason"), *schema.names)
 
