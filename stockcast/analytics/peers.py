@@ -12,6 +12,8 @@ from stockcast.operators.cells import consumption_cells
 from stockcast.runtime import checkpoint
 from stockcast.schemas import DOUBLE, LONG, MARKET, SERIES, schema_of
 
+_TILE = ["lower", "upper", "band"]
+_TILES_PER_TASK = 64
 _OVERLAP = schema_of(retailer=LONG, peer=LONG, n_shared=LONG, dot=DOUBLE)
 
 
@@ -62,7 +64,10 @@ def _overlaps(entries: DataFrame, block_retailers: int, block_products: int) ->
         return pd.DataFrame({"retailer": retailers[one], "peer": peers[other], "n_shared": counts, "dot": dots})
 
     n_retailers, n_products = entries.agg(*map(F.approx_count_distinct, SERIES)).first()
-    n_blocks, n_bands = math.ceil((n_retailers + 1) / block_retailers), math.ceil((n_products + 1) / block_products)
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_retailers / block_retailers), 1)
+    n_block_pairs = math.comb(n_blocks + 1, 2)
+    n_bands = math.ceil(max(n_products / block_products, cores / n_block_pairs))
     placed = entries.select(
         "*",
         F.pmod(F.xxhash64("retailer"), F.lit(n_blocks)).alias("block"),
@@ -70,7 +75,9 @@ def _overlaps(entries: DataFrame, block_retailers: int, block_products: int) ->
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("partner"),
     )
     tiled = placed.withColumns({"lower": F.least("block", "partner"), "upper": F.greatest("block", "partner")})
-    parts = tiled.groupBy("lower", "upper", "band").applyInPandas(multiply, _OVERLAP)
+    # A tile is a few kilobytes to shuffle but much more to multiply, so its bytes must not size the tasks.
+    n_tasks = max(n_block_pairs * n_bands // _TILES_PER_TASK, cores)
+    parts = tiled.repartition(n_tasks, *_TILE).groupBy(*_TILE).applyInPandas(multiply, _OVERLAP)
     return parts.groupBy("retailer", "peer").agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
 
 

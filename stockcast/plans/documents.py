@@ -51,6 +51,11 @@ def response_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.pack_stored_predictions(dataset(spark, data_dir).read("past_predictions"))
 
 
+def response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions as result documents of at most a hundred rows each."""
+    return responses.pack_pages(dataset(spark, data_dir).read("past_predictions"))
+
+
 def response_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows inside the usable responses, typed, each with its position."""
     return responses.result_rows(_decoded_responses(spark, data_dir)).drop("received_at")

@@ -27,6 +27,11 @@ SESSION_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Splits a skewed join even where a later step would have liked to keep its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps the ids of all orders ever seen on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -15,7 +15,7 @@ from stockcast.operators.sampling import take_fraction
 from stockcast.runtime import concurrently, together
 from stockcast.schemas import FEED, TABLES, TEXT
 from stockcast.sources.conform import conform, match_columns
-from stockcast.sources.tables import Table
+from stockcast.sources.keyed import read_stored
 from stockcast.sources.warehouse import Warehouse
 
 FEED_PREFIX = "feed"
@@ -116,7 +116,7 @@ class Catalog:
             warehouse = (self.warehouse or Warehouse.from_session(self.spark)).with_options(source.options)
             return warehouse.read(source.location, schema)
         if source.format == "stored":
-            return Table.open(self.spark, source.location).read()
+            return read_stored(self.spark, source.location)
         reader = self.spark.read
         if source.format == "table":
             return reader.options(**source.options).table(source.location)

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockcast.errors import ConcurrentWriteError, InputError, IntegrityError
-from stockcast.schemas import FLAG, LONG, extended
 from stockcast.sources import files
 from stockcast.sources.journal import Journal
 
-DELETED = "deleted"
-
 _PARTITION = "part"
-_VERSION = "written_in"
-_CHANGES_BETWEEN_COMPACTIONS = 16
 
 
 @dataclass(frozen=True)
@@ -128,43 +123,6 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
-class KeyedTable:
-    """A table with one row per key that takes many small changes cheaply.
-
-    A change is appended, so its cost doesn't grow with the table, and reading picks each key's last
-    one. Every so often the changes are folded together to keep reading fast.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self.schema = schema
-        self.keys = keys
-        self._changes = Table(spark, path, extended(schema, **{DELETED: FLAG, _VERSION: LONG}))
-
-    def exists(self) -> bool:
-        return self._changes.exists()
-
-    def read(self) -> DataFrame:
-        values = [*(name for name in self.schema.names if name not in self.keys), DELETED]
-        latest = (F.max_by(name, _VERSION).alias(name) for name in values)
-        current = self._changes.read().groupBy(*self.keys).agg(*latest)
-        return current.where(~F.col(DELETED)).select(*self.schema.names)
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Insert or replace one row per key, or remove it where a ``DELETED`` column is true.
-
-        Applying the last changes a second time has no effect. Returns the changes as stored.
-        """
-        version = self._changes.version() + 1
-        stored = self._changes.append(self._stamped(changes, version))
-        if version % _CHANGES_BETWEEN_COMPACTIONS == 0:
-            self._changes.replace(self._stamped(self.read(), version))
-        return stored.drop(_VERSION)
-
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        return rows.select(*self.schema.names, deleted.alias(DELETED), F.lit(version).cast(LONG).alias(_VERSION))
-
-
 def _columns(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 

@@ -12,7 +12,7 @@ from stockcast.operators.cells import largest_per_cell
 from stockcast.operators.merging import deciding_updates, winning_predictions
 from stockcast.operators.splits import is_pending
 from stockcast.schemas import CELL, CELL_KEY, DOUBLE, LONG, extended
-from stockcast.sources.tables import DELETED, KeyedTable
+from stockcast.sources.keyed import DELETED, KeyedTable
 from stockcast.streaming.job import StreamJob
 
 PENDING_CELL = extended(CELL_KEY, max_allocation=DOUBLE, update_id=LONG)

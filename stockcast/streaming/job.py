@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stockcast.sources.tables import KeyedTable, Table
+from stockcast.sources.keyed import KeyedTable
+from stockcast.sources.tables import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.Lock()

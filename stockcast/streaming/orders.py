@@ -23,7 +23,8 @@ from stockcast.operators.cells import (
 from stockcast.operators.groups import Groups, by_group
 from stockcast.runtime import checkpoint
 from stockcast.schemas import CELL, CELL_KEY, DOUBLE, LONG, MONTH, RETAILER_MONTH, TIME, extended
-from stockcast.sources.tables import DELETED, KeyedTable, Table
+from stockcast.sources.keyed import DELETED, WRITES_BETWEEN_COMPACTIONS, KeyedTable
+from stockcast.sources.tables import Table
 from stockcast.streaming.job import StreamJob
 
 ALERT = extended(CELL_KEY, max_allocation=DOUBLE, event_id=LONG, event_time=TIME, running_total=DOUBLE)
@@ -124,8 +125,10 @@ def track_alerts(job: StreamJob, events: DataFrame, ledger: DataFrame) -> KeyedT
         months = _months_of(arrived)
         booked = ledger.where(_in_months(months)).join(arrived.select(*CELL).distinct(), CELL, "left_semi")
         allocations = checkpoint(largest_per_cell(booked, "max_allocation"))
-        breaches = first_breaches(history.read([month.month for month in months]), allocations)
-        verdicts = allocations.select(*CELL).join(breaches, CELL, "left")
+        partitions = [month.month for month in months]
+        if history.version() % WRITES_BETWEEN_COMPACTIONS == 0:
+            history.replace(history.read(partitions).distinct(), partitions)
+        verdicts = allocations.select(*CELL).join(first_breaches(history.read(partitions), allocations), CELL, "left")
         alerts.upsert(verdicts.withColumn(DELETED, F.col("event_id").isNull()))
 
     job.each_batch(orders, "alerts", refresh)

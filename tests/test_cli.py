@@ -1,13 +1,16 @@
 import json
 
-from stockcast.cli import QUERIES, main
-from stockcast.jobs.publishing import PREDICTION_LOG
+import pytest
+
+from stockcast.cli import main
 from stockcast.model.registry import ModelRegistry
 from stockcast.operators.features import derive_features
 from stockcast.operators.splits import is_pending, is_training
-from stockcast.schemas import INPUT_NAMES, PREDICTION
-from stockcast.sources.tables import Table
-from stockcast.streaming.scorer import VERSIONED_ANSWER
+from stockcast.plans import features_sql, inputs_sql, publishing_sql, streams_sql
+from stockcast.plans.index import QUERIES
+from stockcast.schemas import INPUT_NAMES
+from stockcast.sources.keyed import read_stored
+from tests.comparison import assert_same_rows, run_sql
 
 
 def run(command):
@@ -25,17 +28,34 @@ def test_train_then_forecast_and_serve(spark, small, small_dir, tmp_path):
 
     assert run(f"forecast --data {small_dir} {model} --version 1 --target {tmp_path}/out") == 0
     pending = derive_features(small.inputs()).where(is_pending())
-    assert Table(spark, f"{tmp_path}/out", PREDICTION).read().count() == pending.count()
+    assert read_stored(spark, f"{tmp_path}/out").count() == pending.count()
 
     small.read("scoring_requests").write.parquet(f"{tmp_path}/inbox")
     assert run(f"serve {model} --inbox {tmp_path}/inbox --job-folder {tmp_path}/job --once") == 0
-    responses = Table(spark, f"{tmp_path}/job/responses", VERSIONED_ANSWER).read()
-    assert responses.count() == small.read("scoring_requests").count()
+    assert read_stored(spark, f"{tmp_path}/job/responses").count() == small.read("scoring_requests").count()
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "sql"),
+    [
+        ("write-back --rejects {folder}/rejects", "target", publishing_sql.PUBLISH_RESPONSES),
+        ("load-uploads feed", "target/rows", inputs_sql.LOAD_FEED_FILES),
+        ("merge-updates", "target", inputs_sql.MERGE_DISTRIBUTOR_UPDATES),
+        ("refresh-features", "target", features_sql.REFRESH_FEATURES),
+    ],
+    ids=["write-back", "load-uploads", "merge-updates", "refresh-features"],
+)
+def test_batch_command_fills_its_target(spark, small_dir, tmp_path, command, table, sql):
+    assert run(f"{command.format(folder=tmp_path)} --data {small_dir} --target {tmp_path}/target") == 0
+    assert_same_rows(read_stored(spark, f"{tmp_path}/{table}"), run_sql(sql, small_dir))
 
 
-def test_write_back_appends_to_a_new_table(spark, small_dir, tmp_path):
-    assert run(f"write-back --data {small_dir} --mode append --target {tmp_path}/log --rejects {tmp_path}/bad") == 0
-    assert Table(spark, f"{tmp_path}/log", PREDICTION_LOG).read().where("id = 0").count() == 1
+def test_live_view_is_tracked_over_files_in_any_order(spark, small, small_dir, tmp_path):
+    small.read("distributor_updates").repartition(2).write.parquet(f"{tmp_path}/inbox")
+    stream = f"--inbox {tmp_path}/inbox --job-folder {tmp_path}/job --batch-files 1 --once"
+    assert run(f"track pending-cells --data {small_dir} {stream}") == 0
+    expected = run_sql(streams_sql.STREAM_PENDING_CELLS, small_dir)
+    assert_same_rows(read_stored(spark, f"{tmp_path}/job/pending"), expected)
 
 
 def test_ready_made_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):

@@ -9,9 +9,10 @@ import pytest
 from stockcast.documents.layout import REQUEST_KEYS
 from stockcast.documents.requests import bad_requests, decode_requests, pack_requests, request_table
 from stockcast.documents.responses import decode_responses, result_rows, summarise_responses
-from stockcast.plans.documents import request_errors, request_pack, response_pack
+from stockcast.plans.documents import request_errors, request_pack, response_pack, response_pages
+from stockcast.runtime import MAX_TASK_ROWS
 from stockcast.schemas import CELL, INT, LONG, TABLES, TEXT
-from tests.builders import NAN, SHOP, inputs_of, listed, requests_of, responses_of
+from tests.builders import NAN, SHOP, inputs_of, listed, requests_of, responses_of, setting
 
 GOOD = json.dumps(SHOP)
 LEDGER_ROW = [1, 2020, 1, 9, 9, 9, 11]
@@ -153,6 +154,19 @@ def test_packed_responses_hold_every_prediction_in_order(spark, rough, rough_dir
     assert all(row.n_rows == len(expected[row.request_id]) for row in packed)
 
 
+def test_pages_join_up_to_the_whole_responses(spark, rough_dir):
+    with setting(spark, MAX_TASK_ROWS, 250):
+        pages = sorted(response_pages(spark, rough_dir).collect())
+    joined = {}
+    for request_id, page, n_rows, response in pages:
+        rows = joined.setdefault(request_id, [])
+        assert len(rows) == 100 * page and 0 < n_rows <= 100
+        rows += strict_json(response)["result"]
+    whole = response_pack(spark, rough_dir).collect()
+    assert joined == {row.request_id: strict_json(row.response)["result"] for row in whole}
+    assert max(row.n_rows for row in whole) > 250
+
+
 def test_response_keys_are_cut_toward_zero(spark):
     result = [[11.9, "4100000000", 2020.0, -1.9, "2.5"], [11, 2**63 - 1, 2020, 1, NAN]]
     rows = result_rows(decode_responses(responses_of(spark, [{"result": result}])))

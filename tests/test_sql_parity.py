@@ -2,8 +2,8 @@
 
 import pytest
 
-from stockcast.cli import QUERIES
 from stockcast.plans import documents_sql, features_sql, inputs_sql, publishing_sql, reports_sql, steps_sql, streams_sql
+from stockcast.plans.index import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 from tests.rough_data import write_empty_copy
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from stockcast.errors import ConcurrentWriteError, ConfigurationError, InputError, IntegrityError
 from stockcast.runtime import shared_folder
 from stockcast.schemas import INT, LONG, TEXT, schema_of
-from stockcast.sources import tables
 from stockcast.sources.journal import Journal
-from stockcast.sources.tables import DELETED, KeyedTable, Table
+from stockcast.sources.keyed import DELETED, KeyedTable, read_stored
+from stockcast.sources.tables import Table
 from tests.builders import frame, listed
 
 SCHEMA = schema_of(key=LONG, year=INT, note=TEXT)
@@ -89,7 +89,7 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path, row
 
 
 def test_keyed_table_inserts_replaces_removes_and_compacts(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "_CHANGES_BETWEEN_COMPACTIONS", 3)
+    monkeypatch.setattr("stockcast.sources.keyed.WRITES_BETWEEN_COMPACTIONS", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows((1, 2020, "a"), (2, 2020, "b"), (None, 2020, "c")))
     table.upsert(rows((1, 2021, None), (None, 2021, "d")))
@@ -97,7 +97,7 @@ def test_keyed_table_inserts_replaces_removes_and_compacts(spark, tmp_path, rows
     assert listed(table.read()) == [(1, 2021, None), (None, 2021, "d")]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     table.upsert(rows((1, 2022, "e"), (2, 2022, "f")))
-    assert listed(table.read()) == [(1, 2022, "e"), (2, 2022, "f"), (None, 2021, "d")]
+    assert listed(read_stored(spark, str(tmp_path))) == [(1, 2022, "e"), (2, 2022, "f"), (None, 2021, "d")]
 
 
 def test_journal_finds_its_last_entry_and_never_overwrites(spark, tmp_path):
