@@ -35,7 +35,7 @@ def closest_peers(
         halves.select(mirrored, "n_shared", "dot")
         .join(norms, "retailer")
         .join(norms.toDF("peer", "peer_norm"), "peer")
-        .withColumn("similarity", F.col("dot") / (F.col("norm") * F.col("peer_norm")))
+        .withColumn("similarity", F.try_divide("dot", F.col("norm") * F.col("peer_norm")))
     )
     # Rounding keeps the order of the additions from deciding between equally close peers.
     nearest_first = Window.partitionBy("retailer").orderBy(F.round("similarity", 9).desc(), "peer")

@@ -27,7 +27,7 @@ def feature_store(spark: SparkSession, path: str) -> Table:
 
 def merge_updates(ledger: Table, updates: DataFrame) -> None:
     """Apply inserts, replacements and withdrawals to a :func:`ledger_store`, rewriting only their years."""
-    years = _years(updates)
+    ledger, years = ledger.pinned(), _years(updates)
     ledger.replace(apply_updates(ledger.read(years), deciding_updates(updates)), years)
 
 
@@ -36,7 +36,7 @@ def update_features(features: Table, inputs: Inputs, updates: DataFrame) -> None
 
     It makes no difference whether ``inputs.ledger`` already shows the updates.
     """
-    years = _years(updates)
+    features, years = features.pinned(), _years(updates)
     touched = updates.select(*_REACH_OF_UPDATE).distinct()
     reached = inputs.restricted(
         lambda facts: facts.where(F.col("calendar_year").isin(years)).join(touched, _REACH_OF_UPDATE, "left_semi")

@@ -31,8 +31,8 @@ class Boosting:
     seed: int = 0
 
 
-# For studies that fit many models: a few large steps get close to the full model's error.
-QUICK = Boosting(trees=12, learning_rate=0.5)
+# For studies that fit many models. Spark gives the first tree full weight, so a few get close to the full model.
+QUICK = Boosting(trees=12)
 
 
 @dataclass(frozen=True)

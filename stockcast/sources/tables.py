@@ -19,17 +19,19 @@ _PARTITION = "part"
 class Table:
     """Parquet folders under ``<path>/data``, and a journal that says which of them are current.
 
-    A table has one writer at a time. A write fails if another one was committed while it ran.
+    A write fails if another one was committed while it ran.
 
     Attributes:
         partition_by: a column of a few integers or plain words. Rows are filed by it, so that a
             change rewrites only the partitions that it touches.
+        as_of: the version to read and to build the next write on; by default the latest.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    as_of: int | None = None
 
     @classmethod
     def holding(cls, rows: DataFrame, path: str, partition_by: str | None = None) -> "Table":
@@ -50,10 +52,14 @@ class Table:
 
     def version(self) -> int:
         """How many writes have been committed."""
-        return self._journal.latest()
+        return self._journal.latest() if self.as_of is None else self.as_of
+
+    def pinned(self) -> "Table":
+        """The table as it is now, for one write that depends on what is read. It fails if the table moves on."""
+        return Table(self.spark, self.path, self.schema, self.partition_by, self.version())
 
     def exists(self) -> bool:
-        return self._journal.has(1)
+        return self.version() > 0
 
     def last_batch(self) -> int | None:
         """The ``batch`` of the last write, by which a restarted stream recognises a repeat."""
@@ -76,9 +82,10 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose ``key`` the table doesn't hold yet."""
-        if self.exists():
-            rows = rows.join(self.read().select(key).distinct(), key, "left_anti")
-        return self.append(rows)
+        table = self.pinned()
+        if table.exists():
+            rows = rows.join(table.read().select(key).distinct(), key, "left_anti")
+        return table.append(rows)
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Put rows in the place of all old ones, or of some partitions. Returns the new rows as stored."""
@@ -93,6 +100,8 @@ class Table:
             return {"folders": [], "batch": None}
         entry = self._journal.read(version)
         self._require_columns(entry["columns"], "the stored rows")
+        if entry["partition_by"] != self.partition_by:
+            raise IntegrityError(f"table {self.path} is filed by {entry['partition_by']}, not by {self.partition_by}")
         return entry
 
     def _require_columns(self, found: dict[str, str], owner: str) -> None:

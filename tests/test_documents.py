@@ -1,6 +1,7 @@
 """The broken payloads here are made up for the tests."""
 
 import json
+import random
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,15 @@ def test_stored_requests_are_judged_as_by_hand(spark, rough, rough_dir):
     assert found == {request_id: reason for request_id, reason in verdicts.items() if reason}
 
 
+def test_randomly_damaged_requests_are_judged_as_by_hand(spark):
+    draw, splinters = random.Random(0), [*'[]{},:"\\ -+.0\n\x00', "null", "NaN", "true", "[]", '""', "", ""]
+    places = [draw.randrange(len(GOOD)) for _ in range(1_500)]
+    payloads = [GOOD[:place] + draw.choice(splinters) + GOOD[place + draw.randrange(4) :] for place in places]
+    bad = bad_requests(decode_requests(requests_of(spark, payloads)))
+    expected = [(number, reason) for number, reason in enumerate(map(reason_by_hand, payloads)) if reason]
+    assert listed(bad.select("request_id", "reason")) == expected
+
+
 def test_cells_are_typed_and_text_is_left_alone(spark):
     products = [["7", "NaN", NAN, '"NaN"', " é\n", "", None, "a\\b"], [2**63 - 1, *"abcdefg"]]
     decoded = decode_requests(requests_of(spark, [SHOP | {"product_data": products}]))

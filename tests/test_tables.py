@@ -71,12 +71,24 @@ def test_second_writer_is_refused(table, rows, monkeypatch):
     assert listed(table.read()) == [(2, 2020, "faster")]
 
 
+def test_write_based_on_an_outdated_read_is_refused(table, rows):
+    table.append(rows((1, 2020, "a")))
+    outdated = table.pinned()
+    table.append(rows((2, 2020, "b")))
+    assert listed(outdated.read()) == [(1, 2020, "a")]
+    with pytest.raises(ConcurrentWriteError):
+        outdated.replace(outdated.read())
+    assert table.read().count() == 2
+
+
 def test_other_columns_or_types_are_refused(spark, table, rows):
     with pytest.raises(IntegrityError, match="the new rows"):
         table.append(rows((1, 2020, "a")).withColumn("year", F.lit(2020.5)))
     table.append(rows((1, 2020, "a")).select("note", "year", "key"))
     with pytest.raises(IntegrityError, match="the stored rows"):
         Table(spark, table.path, schema_of(key=LONG)).read()
+    with pytest.raises(IntegrityError, match="not by year"):
+        Table(spark, table.path, SCHEMA, partition_by="year").read([2020])
 
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path, rows):
