@@ -17,8 +17,8 @@ class Period:
 
     def contains(self) -> Column:
         """Whether a row lies in the period. Never null, so its negation is the exact complement."""
-        inside = (F.col("calendar_year") == self.year) & F.col("calendar_month").isin(*self.months)
-        return inside.eqNullSafe(True)
+        year, month = F.col("calendar_year"), F.col("calendar_month")
+        return year.isNotNull() & month.isNotNull() & (year == self.year) & month.isin(*self.months)
 
     def is_ahead(self) -> Column:
         """Whether the period has yet to begin in a row's month."""

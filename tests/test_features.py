@@ -8,7 +8,7 @@ from stockcast.functions.calendar import Period
 from stockcast.operators.features import feature_columns
 from stockcast.operators.ordering import SLICE
 from stockcast.operators.panel import stack_feeds
-from stockcast.operators.splits import assign_sets, is_training
+from stockcast.operators.splits import HOLDOUT, assign_sets, is_training
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
 from stockcast.schemas import CELL, FEATURES, FEED
 from tests.builders import SHOP, frame, inputs_of, listed, setting
@@ -115,7 +115,7 @@ def test_large_product_table_adds_no_shuffle_of_the_facts(small, capsys):
     assert plan_of(feature_columns(inputs), capsys).count("Exchange hashpartitioning") == 3
 
 
-def test_year_filter_reaches_every_fact_scan(spark, small, capsys):
+def test_holdout_reads_only_its_year_of_every_fact_table(spark, small, capsys):
     with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
-        plan = plan_of(feature_columns(small.inputs()).where("calendar_year = 2021"), capsys)
-    assert plan.count("EqualTo(calendar_year,2021)") == 4
+        plan = plan_of(feature_columns(small.inputs()).where(HOLDOUT.contains()), capsys)
+    assert plan.count("EqualTo(calendar_year,2020)") == 4
