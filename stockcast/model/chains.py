@@ -1,8 +1,9 @@
 """The part of a recursive forecast that runs inside a task: following chains through sorted batches."""
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,10 @@ from stockcast.operators.ordering import SLICE
 # Tasks receive this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Only repeated rows make a chain longer than this.
+_SHORT_CHAIN = 12
+_BLOCK_ROWS = 64
+
 
 @dataclass(frozen=True)
 class Chains:
@@ -31,7 +36,7 @@ class Chains:
     lag_input: int
 
     def follow(self, batches: Iterator[pd.DataFrame], entries: Mapping[int, tuple]) -> Iterator[pd.DataFrame]:
-        """Set ``depth``, ``lag_used`` and ``prediction``, advancing all chains of a batch in step.
+        """Set ``depth``, ``lag_used`` and ``prediction``, taking the short chains of a batch in step.
 
         Args:
             entries: for a task that holds a slice, the depth and prediction of the row before that slice.
@@ -46,10 +51,15 @@ class Chains:
             slots = np.arange(1, len(rows) + 1)
             heads = np.maximum.accumulate(np.where(rows["chained"], 0, slots))
             steps = slots - heads
-            for step in range(1, steps.max() + 1):
+            for step in range(1, min(steps.max(), _SHORT_CHAIN) + 1):
                 due = np.flatnonzero(steps == step)
                 lags[due] = _as_lags(predictions[due])
                 predictions[due + 1] = self._predict(inputs[due], lags[due], caps[due])
+            walk = self._walker(inputs, caps)
+            for start in np.flatnonzero(steps == _SHORT_CHAIN + 1):
+                stop = np.searchsorted(heads, heads[start], side="right")
+                predictions[start + 1 : stop + 1] = walk(start, stop, self.intervals(predictions[start]))
+                lags[start:stop] = _as_lags(predictions[start:stop])
             depths = steps + np.where(heads == 0, last_depth, 0)
             last = depths[-1], predictions[-1]
             yield rows.assign(depth=depths, lag_used=lags, prediction=predictions[1:])
@@ -57,27 +67,49 @@ class Chains:
     def exits(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sum up a slice whose predecessor is still unknown, in one row.
 
-        ``predictions`` has its last prediction for each :meth:`interval` that the predecessor's may lie
-        in. ``depth`` is its last depth, to be added to the predecessor's if the slice is ``unbroken``.
+        ``predictions`` has its last prediction for each of the :meth:`intervals` that the predecessor's may
+        lie in. ``depth`` is its last depth, to be added to the predecessor's if the slice is ``unbroken``.
         """
-        lags, depth, unbroken, rows = self._interval_ends(), 0, True, None
+        entering, depth, unbroken, rows = np.arange(len(self._interval_ends())), 0, True, None
         for rows in batches:
-            inputs, caps = rows[self.columns].to_numpy(), rows[RAW_ALLOCATION].to_numpy()
             head = np.flatnonzero(~rows["chained"]).max(initial=-1)
             if head >= 0:
-                predictions, depth, unbroken = np.full(len(lags), rows["prediction"].iloc[head]), 0, False
-                lags = _as_lags(predictions)
-            for row in range(head + 1, len(rows)):
-                distinct, outcome = np.unique(lags, return_inverse=True)
-                predictions = self._predict(inputs[[row] * len(distinct)], distinct, caps[row])[outcome]
-                lags, depth = _as_lags(predictions), depth + 1
+                predictions, depth, unbroken = np.full(len(entering), rows["prediction"].iloc[head]), 0, False
+                entering = self.intervals(predictions)
+            if head + 1 < len(rows):
+                walk = self._walker(rows[self.columns].to_numpy(), rows[RAW_ALLOCATION].to_numpy())
+                distinct, outcome = np.unique(entering, return_inverse=True)
+                predictions = np.array([walk(head + 1, len(rows), interval)[-1] for interval in distinct])[outcome]
+                entering, depth = self.intervals(predictions), depth + len(rows) - head - 1
         if rows is not None:
             yield rows.tail(1)[[SLICE]].assign(unbroken=unbroken, depth=depth, predictions=[predictions])
 
-    def interval(self, prediction: float) -> int:
+    def intervals(self, predictions: np.ndarray | float) -> np.ndarray:
         """The trees compare a lag with a few thresholds only, so all that matters is between which it lies."""
-        lag = np.nan_to_num(_as_lags(np.array(prediction)), nan=MISSING_MEASURE)
-        return int(np.searchsorted(self._interval_ends()[:-1], lag))
+        lags = np.nan_to_num(_as_lags(np.asarray(predictions)), nan=MISSING_MEASURE)
+        return np.searchsorted(self._interval_ends()[:-1], lags)
+
+    def _walker(self, inputs: np.ndarray, caps: np.ndarray) -> Callable[[int, int, int], list[float]]:
+        """A function that predicts a run of chained rows, given the interval of its first row's lag.
+
+        A long chain keeps to a few intervals, so rows are scored ahead, a block at a time, for each it visits.
+        """
+        lags = self._interval_ends()
+
+        @cache
+        def scored(block: int, interval: int) -> list[tuple[float, int]]:
+            rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+            predictions = self._predict(inputs[rows].copy(), lags[interval], caps[rows])
+            return list(zip(predictions.tolist(), self.intervals(predictions).tolist()))
+
+        def walk(start: int, stop: int, interval: int) -> list[float]:
+            path = []
+            for row in range(start, stop):
+                prediction, interval = scored(row // _BLOCK_ROWS, interval)[row % _BLOCK_ROWS]
+                path.append(prediction)
+            return path
+
+        return walk
 
     def _interval_ends(self) -> np.ndarray:
         thresholds = self.forest.thresholds_on(self.lag_input)

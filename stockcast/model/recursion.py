@@ -17,8 +17,6 @@ from stockcast.runtime import checkpoint
 from stockcast.schemas import CELL, DOUBLE, FLAG, INT, schema_of
 
 _LAG = "mtd_consumption_lag_1"
-# The rows of one chain cannot be scored together, which makes each about this much dearer than in a window.
-_COST_OF_A_LINK = 50
 _EXIT = schema_of(**{SLICE: INT}, unbroken=FLAG, depth=INT, predictions=ArrayType(DOUBLE))
 
 
@@ -52,7 +50,7 @@ def forecast_recursively(model: StoredModel, features: DataFrame) -> DataFrame:
         capped_prediction(),
         F.when(F.col(RAW_CONSUMPTION).isNull(), F.col(POSITION) + 1).alias("feeds_into"),
     )
-    return by_group(checkpoint(scored), LAG_GROUP, followed, row_cost=_COST_OF_A_LINK)
+    return by_group(checkpoint(scored), LAG_GROUP, followed)
 
 
 def _slice_entries(chains: Chains, sliced: DataFrame) -> dict[int, tuple[int, float]]:
@@ -65,5 +63,5 @@ def _slice_entries(chains: Chains, sliced: DataFrame) -> dict[int, tuple[int, fl
     for summary in sorted(sliced.mapInPandas(chains.exits, _EXIT).collect()):
         entries[summary[SLICE]] = depth, prediction
         depth = summary.depth + (depth if summary.unbroken else 0)
-        prediction = summary.predictions[chains.interval(prediction)]
+        prediction = summary.predictions[chains.intervals(prediction)]
     return entries

@@ -78,10 +78,11 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Enough partitions to use the cores and keep tasks in bounds, and no more than the rows are worth.
 
     Spark sizes partitions by their compressed bytes, and repeated rows compress to almost nothing.
-    Where repeats may abound, the jobs therefore count rows and ask for this many partitions.
+    Where repeats may abound, the jobs therefore count rows and ask for this many partitions. There are
+    at least two, so that a small trial run takes the same plan as the real one.
     """
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
-    return max(worthwhile, math.ceil(n_rows / max_task_rows(spark)), 1)
+    return max(worthwhile, math.ceil(n_rows / max_task_rows(spark)), 2)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
 import hashlib
+import threading
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -8,6 +9,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local file system replaces it.
+_MOVE_LOCK = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,7 +31,8 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 def move(spark: SparkSession, origin: str, destination: str) -> bool:
     """Rename a file or folder unless the destination is taken. Tells whether it was moved."""
     system, target = _locate(spark, destination)
-    return not system.exists(target) and system.rename(_locate(spark, origin)[1], target)
+    with _MOVE_LOCK:
+        return not system.exists(target) and system.rename(_locate(spark, origin)[1], target)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

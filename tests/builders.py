@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,6 +87,11 @@ def nulls_last(row: Sequence) -> list[tuple]:
     return [(value is None, value) for value in row]
 
 
+def plan_of(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
+    rows.explain()
+    return capsys.readouterr().out
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     before = spark.conf.get(key, None)

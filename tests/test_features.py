@@ -11,7 +11,7 @@ from stockcast.operators.panel import stack_feeds
 from stockcast.operators.splits import HOLDOUT, assign_sets, is_training
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
 from stockcast.schemas import CELL, FEATURES, FEED
-from tests.builders import SHOP, frame, inputs_of, listed, setting
+from tests.builders import SHOP, frame, inputs_of, listed, plan_of, setting
 from tests.comparison import assert_same_rows
 
 HISTORY = ["last_mo_sales", "last_mo_sales_avg", "mtd_consumption_lag_1"]
@@ -21,11 +21,6 @@ def in_units(features, names=HISTORY):
     return listed(features.select(*CELL, *(F.round(F.expm1(name), 9) for name in names)))
 
 
-def plan_of(rows, capsys):
-    rows.explain()
-    return capsys.readouterr().out
-
-
 @pytest.fixture(scope="module")
 def features(spark):
     return checkpoint(feature_columns(inputs_of(spark, SHOP)))

@@ -16,8 +16,9 @@ from stockcast.model.forecast import forecast_pending, plan_reservations
 from stockcast.model.recursion import forecast_recursively
 from stockcast.model.registry import ModelRegistry
 from stockcast.operators import joins
-from stockcast.operators.features import derive_features
+from stockcast.operators.features import RAW_ALLOCATION, RAW_CONSUMPTION, derive_features
 from stockcast.operators.splits import is_pending, is_training
+from stockcast.operators.windows import POSITION
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
 from stockcast.schemas import CELL_KEY, DOUBLE, LABEL, LEDGER, extended
 from stockcast.sources.journal import Journal
@@ -155,7 +156,21 @@ def test_chains_run_through_open_months_and_end_with_the_year(spark, small_model
     assert lags == pytest.approx((0, *np.log1p(predictions[:3]), None, math.log(41), 0, 0))
 
 
-def test_chain_too_long_for_one_task_is_followed_across_slices(spark, registry, features):
+def row_by_row(model, pending):
+    """The recursive predictions for one series of pending rows, by a plain loop. The lag is the last input."""
+    forest, previous, predictions = model.forest(), None, []
+    for row in model.encoder.encode(pending).orderBy("calendar_year", POSITION).collect():
+        inputs = [row[name] for name in model.encoder.columns]
+        if row[POSITION] > 1 and previous[RAW_CONSUMPTION] is None:
+            inputs[-1] = math.log1p(predictions[-1]) if predictions[-1] > -1 else -1
+        units = max(math.expm1(forest.outputs(np.array([inputs]))[0]), 0)
+        predictions.append(units if row[RAW_ALLOCATION] is None else min(units, row[RAW_ALLOCATION]))
+        previous = row
+    return predictions
+
+
+def test_chain_too_long_for_one_task_is_followed_across_slices(spark, registry, features, monkeypatch):
+    monkeypatch.setattr("stockcast.model.chains._BLOCK_ROWS", 7)
     lag_only = fit_model(features, Boosting(trees=1, max_depth=7, min_leaf_rows=1), ["fit", "mtd_consumption_lag_1"])
     model = registry.load("m", registry.store("m", lag_only))
     copies = [[1, 2021, 1 + copy % 3, [None, 4 + copy, -1][copy % 7 % 3], None, None, 11] for copy in range(90)]
@@ -168,6 +183,7 @@ def test_chain_too_long_for_one_task_is_followed_across_slices(spark, registry,
     # January's 30 rows lead up to the booked February row, the other 60 start afresh, and 2022 stands alone.
     assert sorted(in_one_task["depth"].to_pylist()) == sorted([*range(31), *range(60), 0])
     assert len(in_one_task["prediction"].unique()) > 5
+    assert sorted(in_one_task["prediction"].to_pylist()) == pytest.approx(sorted(row_by_row(model, pending)))
     with setting(spark, MAX_TASK_ROWS, 5), setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
         assert_same_rows(forecast_recursively(model, pending), in_one_task)
 

@@ -1,9 +1,12 @@
 """Every query that has a SQL twin must return the same rows as that SQL."""
 
+import re
+
 import pytest
 
 from stockcast.plans import documents_sql, features_sql, inputs_sql, publishing_sql, reports_sql, steps_sql, streams_sql
 from stockcast.plans.index import QUERIES
+from tests.builders import plan_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.rough_data import write_empty_copy
 
@@ -14,6 +17,8 @@ SQL = {
     if name.lower() in QUERIES
 }
 
+STEPS_THAT_DO_NOT_SCALE = re.compile(r"Cartesian|NestedLoop|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition")
+
 
 @pytest.fixture(scope="module")
 def empty_dir(small_dir, tmp_path_factory):
@@ -21,10 +26,11 @@ def empty_dir(small_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, rough_dir, name):
-    expected = run_sql(SQL[name], rough_dir)
+def test_query_matches_its_sql(spark, rough_dir, name, capsys):
+    rows, expected = QUERIES[name](spark, rough_dir), run_sql(SQL[name], rough_dir)
+    assert not STEPS_THAT_DO_NOT_SCALE.search(plan_of(rows, capsys))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, rough_dir), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize(
