@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.errors import ConfigurationError
+from stockcast.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -69,6 +70,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet folder in the shared folder, and read them from there.
+
+    Unlike with a checkpoint, readers skip the columns and row groups that they don't need, but the
+    partitioning is lost. The folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, name)
+    rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def max_task_rows(spark: SparkSession) -> int:
     """The number of rows beyond which a group or partition is too much for one task."""
     return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))

@@ -40,6 +40,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(located)
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application has just written removed when the application ends."""
+    system, located = _locate(spark, folder)
+    system.deleteOnExit(located)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     with closing(system.open(located)) as stream:
