@@ -11,9 +11,14 @@ REPEAT_WINDOW = 5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
+_MAX_SEARCHED_HASHES = 32
+
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``, found without a regular expression, which is faster."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def counts_of(text: Column, words: Column) -> dict[str, Column]:
@@ -41,29 +46,52 @@ def share(part: Column | str, whole: Column | str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW))))
+    """Hashes show cheaply which windows may repeat, in most texts none. Only those are spelled out and compared."""
+
+    def window_hashes(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW)
+        return F.transform(starts, lambda start: F.xxhash64(*_window(hashes, start)))
+
+    def covered(hashes: Column) -> Column:
+        has_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_twins, _covered_words(words, _suspect_starts(hashes))).otherwise(0)
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes), covered)
+
 
-    def covered(found: Column) -> Column:
-        # Most texts repeat no window, and are spared the sort.
-        return F.when(F.size(F.array_distinct(found)) < F.size(found), _covered_words(found)).otherwise(0)
+def _window(items: Column, start: Column) -> list[Column]:
+    return [items[start], *(items[start + step] for step in range(1, REPEAT_WINDOW))]
 
-    return let(windows, covered)
 
+def _suspect_starts(hashes: Column) -> Column:
+    """The positions of the hashes that occur twice; or all positions, if there are too many to search for."""
 
-def _covered_words(windows: Column) -> Column:
+    def starts(twins: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(hashes) - 1)
+        some = F.filter(every, lambda start: F.array_contains(twins, hashes[start]))
+        return F.when(F.size(twins) > _MAX_SEARCHED_HASHES, every).otherwise(some)
+
+    def repeated(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda value, index: value == F.get(ordered, index - 1)))
+
+    return let(let(F.sort_array(hashes), repeated), starts)
+
+
+def _covered_words(words: Column, starts: Column) -> Column:
     """Sorting puts equal windows side by side; the words that they cover are then added up in text order."""
-    placed = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at"))))
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
             before, after = (F.get(ordered, index + step)["words"] for step in (-1, 1))
             return (window["words"] == before) | (window["words"] == after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def total(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
+    def total(found: Column) -> Column:
+        fresh = F.transform(found, lambda start, index: F.least(start - F.get(found, index - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda so_far, more: so_far + more)
 
-    return let(let(placed, repeated_starts), total)
+    return let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), total)
