@@ -235,9 +235,9 @@ def _candidates(members: pa.Table, queries: pa.Table, quantiser: Quantiser) -> I
 
 
 def _core_findings(indexed: DataFrame) -> DataFrame:
-    core = indexed.where("is_core").select("home", "node", "copies")
-    totals = staged(core.groupBy("home").agg(F.min("node").alias("other"), F.sum("copies").alias("total")), "cores")
-    return looked_up(core, totals, "home").select("node", "other", (F.col("total") - F.col("copies")).alias("n_links"))
+    core = indexed.where("is_core").select(digest("home", F.size("vector")).alias("core"), "node", "copies")
+    totals = staged(core.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("total")), "cores")
+    return looked_up(core, totals, "core").select("node", "other", (F.col("total") - F.col("copies")).alias("n_links"))
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
