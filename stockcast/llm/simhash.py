@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stockcast.errors import ConfigurationError
+from stockcast.functions.logic import array_of
 from stockcast.llm.columns import boxed, document_key, unboxed
 from stockcast.llm.components import LINK, Forest, component_labels
 from stockcast.llm.gray_index import BITS, GrayIndex
 from stockcast.llm.lookups import looked_up
 from stockcast.llm.workers import per_text
+from stockcast.operators.panel import stack
 from stockcast.runtime import staged
+from stockcast.schemas import LONG
 
 SEED = 42
 MAX_CELL = 65_536
@@ -102,7 +105,7 @@ def split_masks(size: int, ones: list[int], n_masks: int, target: float) -> list
     so a crowd of near copies is split on the few bits in which its members differ.
     """
     masks, largest = [0] * n_masks, [float(size)] * n_masks
-    majority = [max(count, size - count) / size for count in ones]
+    majority = [max(count, size - count) / size if size else 1 for count in ones]
     for turn, bit in enumerate(sorted(range(BITS), key=majority.__getitem__)):
         at = turn % n_masks
         if majority[bit] < 1 and (not masks[at] or largest[at] > target):
@@ -117,22 +120,21 @@ def _cells(fingerprints: DataFrame, n_masks: int, max_cell: int) -> DataFrame:
     Such a pair agrees under at least one of any ``n_masks`` disjoint masks. So a crowded cell can be replaced
     by one cell for each mask and each value under it, again and again until none is crowded.
     """
-    choose = F.udf(partial(split_masks, n_masks=n_masks, target=max_cell / _HEADROOM), "array<long>")
-    ones = F.array(*(F.sum(F.getbit("node", F.lit(bit))) for bit in range(BITS)))
+    choose = partial(split_masks, n_masks=n_masks, target=max_cell / _HEADROOM)
+    tally = F.count("*"), F.array(*(F.count_if(F.getbit("node", F.lit(bit)) == 1) for bit in range(BITS)))
     child = F.xxhash64("cell", "mask", F.col("node").bitwiseAND(F.col("mask")))
-    crowded = fingerprints.select(F.lit(0).cast("long").alias("cell"), "node")
-    settled = crowded.limit(0)
+    first_masks = array_of(choose(*fingerprints.agg(*tally).first()), LONG)
+    crowded, settled = fingerprints.select(F.lit(0).alias("cell"), "node", first_masks.alias("masks")), []
     while True:
-        tallies = crowded.groupBy("cell").agg(F.count("*").alias("size"), ones.alias("ones"))
-        plans = staged(tallies.select("cell", choose("size", "ones").alias("masks")), "cell_masks")
-        masked = looked_up(crowded, plans, "cell", F.lit(8 * n_masks)).withColumn("mask", F.explode("masks"))
-        dealt = staged(masked.select(child.alias("cell"), "node"), "cells")
+        dealt = staged(crowded.withColumn("mask", F.explode("masks")).select(child.alias("cell"), "node"), "cells")
         overfull = staged(dealt.groupBy("cell").count().where(F.col("count") > max_cell), "overfull_cells")
         if overfull.isEmpty():
-            return settled.unionByName(dealt)
+            return stack([*settled, dealt])
         sized = looked_up(dealt, overfull, "cell")
-        settled = settled.unionByName(sized.where(F.col("count").isNull()).drop("count"))
-        crowded = sized.where(F.col("count").isNotNull()).drop("count")
+        settled.append(sized.where(F.col("count").isNull()).drop("count"))
+        rest = sized.where(F.col("count").isNotNull())
+        plans = staged(rest.groupBy("cell").agg(F.udf(choose, "array<long>")(*tally).alias("masks")), "cell_masks")
+        crowded = looked_up(rest, plans, "cell", F.lit(8 * n_masks))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, max_cell: int) -> DataFrame:
