@@ -10,8 +10,15 @@ from stockcast.schemas import TEXT, extended
 
 # Spark's own cast would also accept "12f", "0x1p3" and "Infinity".
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_LARGEST_EXACT_DOUBLE = 2**53
-_BEYOND_64_BITS = 1e19
+_PLAIN_INTEGER = r"\A-?+\d++(?:\.0*+)?+\z"
+
+# A JSON array item whose digits a double may not keep: one with an exponent or of 16 or more characters.
+_FRAGILE_NUMBER = (
+    r"(?=[\d.-]{16}|[\d.-]++[eE])-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,\]])"
+)
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_HARMLESS_JSON = rf'(?:[^"I:\d-]++|(?!{_FRAGILE_NUMBER})[\d-][\d.eE+-]*+|{_JSON_STRING}|:\s*+[\d.eE+-]*+)*+'
+_NEXT_TO_QUOTE = rf"(?s)\G({_HARMLESS_JSON})({_FRAGILE_NUMBER}|I(?=[nN]))"
 
 # One field and its comma. The quantifiers are possessive so that long fields need no stack.
 _QUOTED_FIELD = r'[ \t]*+"[^"]*+(?:""[^"]*+)*+"[ \t]*+'
@@ -30,16 +37,22 @@ def to_double(text: str) -> str:
 
 
 def to_integer(text: str, kind: DataType, truncate: bool = False) -> str:
-    """A whole number that fits ``kind``; 2020.0 is 2020. With ``truncate``, fractions are cut toward zero."""
-
-    def narrowed(number: str) -> str:
-        whole = f"try_cast({number} AS {kind.simpleString()})"
-        return whole if truncate else f"if({whole} = {number}, {whole}, NULL)"
+    """A whole number that fits ``kind``; 2020.0 is 2020. With ``truncate``, fractions are cut toward zero.
 
-    by_size = f"""CASE
-        WHEN abs(number) < {_LARGEST_EXACT_DOUBLE} THEN {narrowed("number")}
-        WHEN abs(number) < {_BEYOND_64_BITS} THEN {narrowed(f"try_cast({text} AS DECIMAL(38, 18))")} END"""
-    return using("number", to_double(text), by_size)
+    This works on the digits, so it is exact however many there are.
+    """
+    mantissa = rf"regexp_extract({text}, r'[\d.]+', 0)"
+    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE](.+)', 1) AS DOUBLE), 0)"
+    decimals = rf"length(regexp_extract({text}, r'\.(\d+)', 1))"
+    # Of the digits from the first that isn't 0, n_whole lie before the point.
+    is_whole = "true" if truncate else "n_whole >= length(trim(TRAILING '0' FROM digits))"
+    written_out = f"if(startswith({text}, '-'), '-0', '0') || rpad(digits, CAST(greatest(n_whole, 0) AS INT), '0')"
+    cases = f"CASE WHEN digits = '' THEN '0' WHEN n_whole <= 19 AND {is_whole} THEN {written_out} END"
+    shifted = using("n_whole", f"length(digits) - {decimals} + {exponent}", cases)
+    general = using("digits", f"trim(LEADING '0' FROM replace({mantissa}, '.', ''))", shifted)
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN substring_index({text}, '.', 1)
+        WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN {general} END AS {kind.simpleString()})"""
 
 
 def to_declared(text: str, kind: DataType) -> str:
@@ -60,10 +73,14 @@ def parse_object(text: str, schema: StructType) -> str:
     ``from_json`` stops after the first value and ignores the rest. So the text is parsed as the first
     item of a list, whose second item is sealed with the text's own hash: anything missing or left over
     keeps the parser from finding that seal in its place.
+
+    ``from_json`` also reads long numbers as doubles, and accepts Infinity along with NaN. So the long numbers
+    in arrays are put in quotes, which keeps their digits, and so is the I of a bare infinity, which spoils it.
     """
+    strict = f"""regexp_replace({text}, r'{_NEXT_TO_QUOTE}', '$1"$2"')"""
     seal = f"CAST(xxhash64({text}) AS STRING)"
     parsed = f"""from_json(
-        concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}'),
+        concat('{{"items":[', {strict}, ',{{"_seal":"', {seal}, '"}}]}}'),
         'items ARRAY<{extended(schema, _seal=TEXT).simpleString()}>, _misfit STRING',
         map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_misfit'))"""
     is_whole = f"parsed._misfit IS NULL AND get(parsed.items, 1)._seal = {seal}"
@@ -79,10 +96,9 @@ def csv_fields(line: str) -> str:
 
 def unquoted(field: str) -> str:
     """The text of a CSV field, null if empty: without enclosing quotes, and doubled quotes made single."""
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length(rtrim({field})) - 2), '""', '"')
-        ELSE {field} END"""
+    is_quoted = rf"""contains({field}, '"') AND {field} RLIKE r'\A{_QUOTED_FIELD}\z'"""
+    inside = f"""replace(substr({_trimmed(field)}, 2, length({_trimmed(field)}) - 2), '""', '"')"""
+    return using("content", f"if({is_quoted}, {inside}, {field})", "if(content = '', NULL, content)")
 
 
 def bare(field: str) -> str:

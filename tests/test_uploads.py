@@ -27,6 +27,9 @@ def test_retailer_lines(spark):
         '6,"' + LONG_NAME.replace('"', '""') + '",x': (6, LONG_NAME, "x"),
         "9223372036854775807.0,a,b": (2**63 - 1, "a", "b"),
         "9223372036854775808,a,b": "bad_value",
+        '8,"a"\t,"" ': (8, "a", None),
+        "9007199254740993.0,a,b": (2**53 + 1, "a", "b"),
+        "4503599627370496.5,a,b": "bad_value",
         "7.5,a,b": "bad_value",
         ",a,b": "bad_value",
         "#8,a,b": "bad_value",
