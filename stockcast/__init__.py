@@ -1,3 +1,3 @@
 """Demand forecasting and stock allocation on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -22,13 +22,19 @@ REJECTS = "rejects"
 
 
 def model_and_features(
-    catalog: Catalog, registry: ModelRegistry, name: str = DEFAULT_MODEL, version: int | None = None
+    catalog: Catalog,
+    registry: ModelRegistry,
+    name: str = DEFAULT_MODEL,
+    version: int | None = None,
+    year: int | None = None,
 ) -> tuple[StoredModel, DataFrame]:
-    """A stored model, by default the latest, and the inputs' features as that model expects them."""
+    """A stored model, by default the latest, and the features of all years or of one, as that model expects them."""
     version = ensure_trained(catalog, registry, name) if version is None else version
     month_offset = registry.describe(name, version)["month_offset"]
     model, features = together(
-        catalog.spark, lambda: registry.load(name, version), lambda: derive_features(catalog.inputs(), month_offset)
+        catalog.spark,
+        lambda: registry.load(name, version),
+        lambda: derive_features(catalog.inputs(), month_offset, year),
     )
     return model, features
 
@@ -53,7 +59,7 @@ def answer_requests(model: DemandModel, requests: DataFrame) -> DataFrame:
     decoded = decoded_once(requests)
     inputs = request_inputs(decoded)
     forecasts = forecast_pending(model, derive_features(inputs, model.month_offset), inputs.scope)
-    results = pack_results(forecasts, [*CELL, "prediction"])
+    results = pack_results(checkpoint(forecasts), [*CELL, "prediction"])
     is_bad = F.col("problem").isNotNull()
     response = F.coalesce(F.when(is_bad, error_document(F.col("problem.message"))), "response", F.lit(EMPTY_RESULT))
     return decoded.join(results, "request_id", "left").select(

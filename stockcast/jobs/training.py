@@ -11,7 +11,7 @@ from stockcast.model.forecast import backtest
 from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry, StoredModel
 from stockcast.operators.features import derive_features
 from stockcast.operators.splits import HOLDOUT, is_training
-from stockcast.runtime import checkpoint
+from stockcast.runtime import staged
 from stockcast.sources.catalog import Catalog
 
 
@@ -33,7 +33,7 @@ def train(
     tag: str | None = None,
 ) -> Training:
     """Learn from everything outside the holdout and store the model as the next version of ``name``."""
-    features = checkpoint(derive_features(catalog.inputs(), month_offset))
+    features = staged(derive_features(catalog.inputs(), month_offset), "features")
     fitted = replace(fit_model(features.where(is_training(holdout)), boosting), month_offset=month_offset)
     model = registry.load(name, registry.store(name, fitted, tag))
     return Training(model, backtest(model, features, holdout))

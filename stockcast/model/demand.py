@@ -1,5 +1,6 @@
 """Gradient-boosted trees that learn ln(1 + consumption) from the feature table."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -8,7 +9,6 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.errors import NoTrainingRowsError
 from stockcast.functions.measures import finite
 from stockcast.model.encoding import Encoder
 from stockcast.runtime import checkpoint, partitions_for
@@ -31,10 +31,6 @@ class Boosting:
     seed: int = 0
 
 
-# For studies that fit many models. Spark gives the first tree full weight, so a few get close to the full model.
-QUICK = Boosting(trees=12)
-
-
 @dataclass(frozen=True)
 class DemandModel:
     """Fitted trees together with the categories that they were fitted with.
@@ -46,13 +42,21 @@ class DemandModel:
     encoder: Encoder
     trees: GBTRegressionModel
     boosting: Boosting
-    n_training: int
     month_offset: int = field(default=0, kw_only=True)
 
     @property
     def mean_label(self) -> float:
         return self.encoder.mean_label
 
+    @property
+    def n_training(self) -> int:
+        return self.encoder.n_rows
+
+    def thresholds_on(self, name: str) -> list[float]:
+        """The ascending values at which any tree splits an input. There are fewer than it has bins."""
+        splits = re.findall(r"If \(feature (\d+) <= (\S+)\)", self.trees.toDebugString)
+        return sorted({float(value) for index, value in splits if self.encoder.inputs[int(index)] == name})
+
     def score(self, rows: DataFrame, name: str = OUTPUT) -> DataFrame:
         """Add the model's output, on the ln(1 + x) scale, to every row."""
         return self.score_encoded(self.encoder.encode(rows), name).select(*rows.columns, name)
@@ -69,18 +73,14 @@ class TrainingSet:
 
     encoder: Encoder
     examples: DataFrame
-    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, inputs: Sequence[str] = tuple(MODEL_INPUTS)) -> "TrainingSet":
-        """From the labelled ones among ``rows``, which are read three times and should be stored."""
+        """From the labelled ones among ``rows``, which are read twice and should be stored."""
         labelled = rows.where(finite(F.col(LABEL)).isNotNull()).select(LABEL, *inputs)
-        n_rows, mean_label = labelled.agg(F.count("*"), F.avg(LABEL)).first()
-        if n_rows == 0:
-            raise NoTrainingRowsError(f"no training row has a {LABEL} to learn from")
-        encoder = Encoder.fit(labelled, inputs, n_rows, mean_label)
-        arranged = _evenly_spread(encoder.encode(labelled).select(LABEL, *encoder.columns), n_rows)
-        return cls(encoder, checkpoint(with_vector(arranged, encoder).select(LABEL, _VECTOR)), n_rows)
+        encoder = Encoder.fit(labelled, inputs)
+        arranged = _evenly_spread(encoder.encode(labelled).select(LABEL, *encoder.columns), encoder.n_rows)
+        return cls(encoder, checkpoint(with_vector(arranged, encoder).select(LABEL, _VECTOR)))
 
     def fit(self, boosting: Boosting) -> DemandModel:
         learner = GBTRegressor(
@@ -96,7 +96,7 @@ class TrainingSet:
             maxBins=boosting.bins,
             seed=boosting.seed,
         )
-        return DemandModel(self.encoder, learner.fit(self.examples), boosting, self.n_rows)
+        return DemandModel(self.encoder, learner.fit(self.examples), boosting)
 
 
 def fit_model(

@@ -1,37 +1,30 @@
 """Turns feature rows into the numbers that trees split on, for any number of category levels.
 
 Spark's ``StringIndexer`` gathers every level in one process, and its trees need a bin for each, so
-neither suits product ids. Here an input with few levels is coded and split on as an unordered set.
-An input with many levels is replaced by each level's smoothed mean label, kept in a table; ordering
-levels by mean label is how a tree would search them anyway (Fisher, 1958; Micci-Barreca, 2001).
+neither suits product ids. Here every categorical input, whatever its number of levels, is replaced by
+its level's smoothed mean label, kept in a table. Ordering levels by mean label is how a tree would search
+them anyway (Fisher, 1958; Micci-Barreca, 2001).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.logic import array_of
+from stockcast.errors import NoTrainingRowsError
 from stockcast.functions.measures import finite
-from stockcast.operators.levels import (
-    MISSING_MEASURE,
-    PRIOR_ROWS,
-    LevelSizes,
-    as_levels,
-    level_sizes,
-    with_level_values,
-)
+from stockcast.operators.levels import MISSING_MEASURE, PRIOR_ROWS, LevelSizes, as_levels, with_level_values
 from stockcast.runtime import checkpoint
 from stockcast.schemas import CATEGORICAL_INPUTS, DOUBLE, LABEL, TEXT, schema_of
 
-# Splits on larger sets of levels were measured to fit noise and to raise the holdout error.
-MAX_CODED_LEVELS = 31
+LEVEL_MEANS = schema_of(feature=TEXT, category=TEXT, mean=DOUBLE)
 
 # Rounding keeps the order of the additions from breaking ties between levels.
 _MEAN_DECIMALS = 6
 
-LEVEL_MEANS = schema_of(feature=TEXT, category=TEXT, mean=DOUBLE)
+# An input with a single level, by which the pass over the levels also counts and sums all rows.
+_ALL_ROWS = "all_rows"
 
 
 @dataclass(frozen=True)
@@ -39,51 +32,53 @@ class Encoder:
     """What was learned about the categorical inputs from the training rows.
 
     Attributes:
-        coded: the levels of each input that has few. They are coded from 1; 0 is null or unseen.
-        means: the mean label per level of the other inputs, as ``LEVEL_MEANS`` rows.
+        means: the mean label per level, as ``LEVEL_MEANS`` rows.
         mean_sizes: the size of each input's part of ``means``, which decides how it is joined.
-        mean_label: the overall mean, which stands in for a null or unseen level of those inputs.
+        mean_label: the overall mean, which stands in for a null or unseen level.
+        n_rows: the number of training rows.
     """
 
     inputs: Sequence[str]
-    coded: Mapping[str, Sequence[str]]
     means: DataFrame
     mean_sizes: LevelSizes
     mean_label: float
+    n_rows: int
 
     @classmethod
-    def fit(cls, training: DataFrame, inputs: Sequence[str], n_rows: int, mean_label: float) -> "Encoder":
-        """From the labelled training rows, given their number and mean label."""
+    def fit(cls, training: DataFrame, inputs: Sequence[str]) -> "Encoder":
+        """From one pass over labelled rows. Raises :class:`NoTrainingRowsError` without any."""
         categorical = [name for name in inputs if name in CATEGORICAL_INPUTS]
-        mean = F.round((F.sum(LABEL) + PRIOR_ROWS * mean_label) / (F.count("*") + PRIOR_ROWS), _MEAN_DECIMALS)
-        by_level = as_levels(training, categorical, LABEL).groupBy("feature", "category")
-        levels = checkpoint(by_level.agg(mean.alias("mean")))
-        # Each code takes a bin, and Spark allows no more bins than there are rows.
-        limit = min(MAX_CODED_LEVELS, n_rows - 1)
-        many = {name: size for name, size in sorted(level_sizes(levels).items()) if size[0] > limit}
-        has_many = F.col("feature").isin(list(many))
-        few = dict(levels.where(~has_many).groupBy("feature").agg(F.sort_array(F.collect_list("category"))).collect())
-        coded = {name: few.get(name, []) for name in categorical if name not in many}
-        return cls(inputs, coded, levels.where(has_many), many, mean_label)
+        levels = as_levels(training.withColumn(_ALL_ROWS, F.lit("")), [*categorical, _ALL_ROWS], LABEL)
+        sums = checkpoint(levels.groupBy("feature", "category").agg(F.count("*").alias("n"), F.sum(LABEL).alias("sum")))
+        figures = sums.groupBy("feature").agg(F.count("*"), F.sum(F.octet_length("category")), F.sum("n"), F.sum("sum"))
+        by_input = {row.feature: row[1:] for row in figures.collect()}
+        if not by_input:
+            raise NoTrainingRowsError(f"no training row has a {LABEL} to learn from")
+        *_, n_rows, total = by_input[_ALL_ROWS]
+        mean = F.round((F.col("sum") + PRIOR_ROWS * total / n_rows) / (F.col("n") + PRIOR_ROWS), _MEAN_DECIMALS)
+        means = sums.where(F.col("feature") != _ALL_ROWS).select("feature", "category", mean.alias("mean"))
+        sizes = {name: by_input.get(name, (0, 0))[:2] for name in categorical}
+        return cls(inputs, means, sizes, total / n_rows, n_rows)
 
     @property
     def columns(self) -> list[str]:
         """The names of the columns that :meth:`encode` adds, in the order of the inputs."""
-        return [f"{name}_encoded" for name in self.inputs]
+        return [encoded_name(name) for name in self.inputs]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add one finite number per input. Every row is kept, whatever is missing or new in it."""
         joined = with_level_values(rows, self.means, self.mean_sizes, "mean")
-        return joined.select(*rows.columns, *map(self._encoded, self.inputs, self.columns))
+        return joined.select(*rows.columns, *(self._encoded(name).alias(encoded_name(name)) for name in self.inputs))
 
-    def _encoded(self, name: str, alias: str) -> Column:
+    def _encoded(self, name: str) -> Column:
         if name in self.mean_sizes:
-            return F.coalesce(f"{name}_mean", F.lit(round(self.mean_label, _MEAN_DECIMALS))).alias(alias)
-        if name not in self.coded:
-            return F.coalesce(finite(F.col(name)), F.lit(MISSING_MEASURE)).alias(alias)
-        if not self.coded[name]:
-            return F.lit(0.0).alias(alias)
-        levels = array_of(self.coded[name], TEXT)
-        code = F.coalesce(F.array_position(levels, F.col(name).cast("string")), F.lit(0))
-        nominal = {"type": "nominal", "num_vals": len(self.coded[name]) + 1}
-        return code.cast("double").alias(alias, metadata={"ml_attr": nominal})
+            return F.coalesce(f"{name}_mean", F.lit(round(self.mean_label, _MEAN_DECIMALS)))
+        return encoded_measure(F.col(name))
+
+
+def encoded_name(name: str) -> str:
+    return f"{name}_encoded"
+
+
+def encoded_measure(value: Column) -> Column:
+    return F.coalesce(finite(value), F.lit(MISSING_MEASURE))

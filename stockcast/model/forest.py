@@ -1,4 +1,4 @@
-"""Fitted trees as NumPy arrays, for the two jobs that need more of them than a prediction per row."""
+"""Fitted trees as NumPy arrays, to trace a forecast back to its inputs, which Spark ML cannot do."""
 
 import sys
 from collections.abc import Iterator, Sequence
@@ -18,15 +18,13 @@ class Forest:
 
     Attributes:
         value: a node's mean label or gradient, times its tree's weight.
-        threshold: numbers up to it go left. It is NaN for a node that splits on categories.
-        left_codes: for each node and category code, whether that code goes left.
+        threshold: numbers up to it go left.
     """
 
     roots: np.ndarray
     value: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    left_codes: np.ndarray
     children: np.ndarray
     depth: int
 
@@ -35,13 +33,6 @@ class Forest:
         """From the node rows that Spark ML saves for a tree ensemble."""
         nodes = sorted(nodes, key=lambda node: (node.treeID, node.id))
         number = {(node.treeID, node.id): index for index, node in enumerate(nodes)}
-        threshold = np.full(len(nodes), np.nan)
-        left_codes = np.zeros((len(nodes), max(1, *(node.split.numCategories for node in nodes))), dtype=bool)
-        for index, node in enumerate(nodes):
-            if node.split.numCategories > 0:
-                left_codes[index, np.array(node.split.leftCategoriesOrThreshold, dtype=int)] = True
-            elif node.leftChild >= 0:
-                threshold[index] = node.split.leftCategoriesOrThreshold[0]
         children = [
             [number.get((node.treeID, child), index) for child in (node.leftChild, node.rightChild)]
             for index, node in enumerate(nodes)
@@ -50,8 +41,7 @@ class Forest:
             roots=np.array([number[tree, 0] for tree in range(len(weights))]),
             value=np.array([node.prediction * weights[node.treeID] for node in nodes]),
             feature=np.array([max(node.split.featureIndex, 0) for node in nodes]),
-            threshold=threshold,
-            left_codes=left_codes,
+            threshold=np.array([(node.split.leftCategoriesOrThreshold or [0.0])[0] for node in nodes]),
             children=np.array(children),
             depth=depth,
         )
@@ -61,15 +51,6 @@ class Forest:
         """The output before any input has been looked at."""
         return float(self.value[self.roots].sum())
 
-    def thresholds_on(self, feature: int) -> np.ndarray:
-        """The ascending values at which any tree splits a numeric input. There are fewer than it has bins."""
-        return np.unique(self.threshold[(self.feature == feature) & ~np.isnan(self.threshold)])
-
-    def outputs(self, inputs: np.ndarray) -> np.ndarray:
-        """The model's output for each row of encoded inputs."""
-        *_, leaves = self._paths(inputs)
-        return self.value[leaves].sum(axis=1)
-
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """For each row and input, how far the splits on that input moved the output from the base."""
         first_slot = np.arange(0, inputs.size, inputs.shape[1])[:, None]
@@ -86,7 +67,5 @@ class Forest:
         yield nodes
         for _ in range(self.depth):
             values = np.take_along_axis(inputs, self.feature[nodes], axis=1)
-            codes = values.astype(int).clip(0, self.left_codes.shape[1] - 1)
-            goes_left = (values <= self.threshold[nodes]) | self.left_codes[nodes, codes]
-            nodes = self.children[nodes, np.where(goes_left, 0, 1)]
+            nodes = self.children[nodes, np.where(values <= self.threshold[nodes], 0, 1)]
             yield nodes

@@ -1,67 +1,110 @@
 """Forecasts several months ahead, each month's forecast serving as the next month's consumption lag."""
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import replace
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from stockcast.functions.logic import ascending
-from stockcast.model.chains import Chains
+from stockcast.functions.logic import array_of, ascending
+from stockcast.model.demand import DemandModel
+from stockcast.model.encoding import encoded_measure, encoded_name
 from stockcast.model.forecast import capped_prediction
-from stockcast.model.registry import StoredModel
 from stockcast.operators.features import LAG_GROUP, RAW_ALLOCATION, RAW_CONSUMPTION
-from stockcast.operators.groups import Groups, SlicedGroups, by_group
-from stockcast.operators.ordering import SLICE, sorted_slices
+from stockcast.operators.groups import Groups, by_group
+from stockcast.operators.joins import BYTES_PER_FIELD, broadcast_if_small
+from stockcast.operators.panel import stack
 from stockcast.operators.splits import is_pending
+from stockcast.operators.states import entering_states
 from stockcast.operators.windows import POSITION
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CELL, DOUBLE, FLAG, INT, schema_of
+from stockcast.schemas import CELL, DOUBLE
 
 _LAG = "mtd_consumption_lag_1"
-_EXIT = schema_of(**{SLICE: INT}, unbroken=FLAG, depth=INT, predictions=ArrayType(DOUBLE))
+_CHAIN = [*LAG_GROUP, "chain"]
+
+# A year has no more months to chain; only repeated rows go deeper.
+_CALENDAR_DEPTH = 12
 
 
-def forecast_recursively(model: StoredModel, features: DataFrame) -> DataFrame:
+def forecast_recursively(model: DemandModel, features: DataFrame) -> DataFrame:
     """Forecast the pending rows, feeding a forecast forward wherever no consumption is booked.
 
     A row is chained to the row that its lag comes from if that one is pending and has no consumption.
-    ``depth`` counts the forecasts that a row rests on. Chains are followed inside the tasks, so their
-    length costs neither further shuffles nor memory.
+    ``depth`` counts the forecasts that a row rests on. Chains of any length are followed.
     """
-    chains = Chains(model.forest(), model.encoder.columns, model.encoder.inputs.index(_LAG))
-
-    def followed(rows: DataFrame, years: Groups) -> DataFrame:
-        linked = years.scan(rows, ascending([POSITION]), lags={"fed": ("feeds_into", 1)})
-        linked = linked.withColumn("chained", F.col("fed").eqNullSafe(F.col(POSITION))).drop("fed", "feeds_into")
-        if isinstance(years, SlicedGroups):
-            in_order, _ = sorted_slices(linked, ascending([*LAG_GROUP, POSITION]))
-            entries = _slice_entries(chains, in_order)
-        else:
-            in_order, entries = linked.sortWithinPartitions(*LAG_GROUP, POSITION), {}
-        rescored = in_order.mapInPandas(lambda batches: chains.follow(batches, entries), in_order.schema)
-        return rescored.select(*CELL, "depth", "lag_used", "prediction")
-
-    scored = model.score_encoded(model.encoder.encode(features.where(is_pending()))).select(
+    others = [name for name in model.encoder.columns if name != encoded_name(_LAG)]
+    pending = model.encoder.encode(features.where(is_pending())).select(
         *CELL,
-        *chains.columns,
-        RAW_ALLOCATION,
         POSITION,
-        F.lit(0).alias("depth"),
         F.col(_LAG).alias("lag_used"),
-        capped_prediction(),
+        F.struct(*others, RAW_ALLOCATION).alias("inputs"),
         F.when(F.col(RAW_CONSUMPTION).isNull(), F.col(POSITION) + 1).alias("feeds_into"),
     )
-    return by_group(checkpoint(scored), LAG_GROUP, followed)
+    rows = checkpoint(by_group(checkpoint(pending), LAG_GROUP, _in_chains))
+    deepest = rows.agg(F.max("depth")).first()[0] or 0
+    is_deep = F.col("depth") > _CALENDAR_DEPTH
+    levels = _depth_by_depth(model, rows.where(~is_deep), min(deepest, _CALENDAR_DEPTH))
+    if deepest > _CALENDAR_DEPTH:
+        levels.append(_all_depths_at_once(model, rows.where(is_deep), levels[-1]))
+    return stack(level.select(*CELL, "depth", "lag_used", "prediction") for level in levels)
+
+
+def _in_chains(rows: DataFrame, years: Groups) -> DataFrame:
+    order = ascending([POSITION])
+    linked = years.scan(rows, order, lags={"fed": ("feeds_into", 1)})
+    numbered = years.scan(linked, order, sums={"chain": (~F.col("fed").eqNullSafe(F.col(POSITION))).cast("long")})
+    placed = replace(years, keys=_CHAIN).totals(numbered, head=F.min(POSITION))
+    depth = (F.col(POSITION) - F.col("head")).cast("int").alias("depth")
+    return placed.select(*CELL, "chain", depth, "lag_used", "inputs")
+
+
+def _scored(model: DemandModel, rows: DataFrame, lag: Column) -> DataFrame:
+    encoded = rows.select("*", "inputs.*", encoded_measure(lag).alias(encoded_name(_LAG)))
+    return model.score_encoded(encoded).select(*rows.columns, capped_prediction())
 
 
-def _slice_entries(chains: Chains, sliced: DataFrame) -> dict[int, tuple[int, float]]:
-    """The depth and prediction with which a chain enters each slice.
+def _depth_by_depth(model: DemandModel, rows: DataFrame, deepest: int) -> list[DataFrame]:
+    """The scored rows of each depth. A chain's rows wait in an array beside it, so no depth needs a shuffle."""
+    waiting = F.sort_array(F.collect_list(F.struct("depth", "calendar_month", "lag_used", "inputs")))
+    chains, levels = rows.groupBy(*_CHAIN).agg(waiting.alias("waiting")), []
+    for depth in range(deepest + 1):
+        row = F.col("waiting")[0]
+        row = row.withField("lag_used", F.log1p("prediction")) if depth else row
+        rest = F.slice("waiting", 2, _CALENDAR_DEPTH).alias("waiting")
+        due = chains.where(F.size("waiting") > 0).select(*_CHAIN, rest, row.alias("row"))
+        chains = checkpoint(_scored(model, due.select(*_CHAIN, "waiting", "row.*"), F.col("lag_used")).drop("inputs"))
+        levels.append(chains)
+    return levels
 
-    All slices work out, side by side, how they would end for every way of being entered. Linking those
-    summaries, one small row per slice, then gives the exact entries without one task waiting for another.
+
+def _all_depths_at_once(model: DemandModel, rows: DataFrame, before: DataFrame) -> DataFrame:
+    """Score the rest of the chains that go on after the rows ``before``, without a job for each depth.
+
+    The trees compare a lag with a few thresholds only, so all that matters is between which of them it lies.
+    Scoring a row once per interval tells which interval it hands on for each that it may be handed. Those
+    tables make a chain a state machine, which many tasks can run side by side.
     """
-    entries, depth, prediction = {}, 0, 0.0
-    for summary in sorted(sliced.mapInPandas(chains.exits, _EXIT).collect()):
-        entries[summary[SLICE]] = depth, prediction
-        depth = summary.depth + (depth if summary.unbroken else 0)
-        prediction = summary.predictions[chains.intervals(prediction)]
-    return entries
+    ends = model.thresholds_on(_LAG) or [0.0]
+    typical_lags = array_of([*ends, ends[-1] + 1], DOUBLE)
+    splits = [-math.inf, *(math.nextafter(end, math.inf) for end in ends), math.inf]
+
+    def handing_on(scored: DataFrame) -> DataFrame:
+        lagged = scored.withColumn("next_lag", encoded_measure(F.log1p("prediction")))
+        bucketed = Bucketizer(splits=splits, inputCol="next_lag", outputCol="interval").transform(lagged)
+        return bucketed.withColumn("interval", F.col("interval").cast("int"))
+
+    trials = rows.select("inputs").distinct().select("inputs", F.posexplode(typical_lags).alias("state", "lag"))
+    moves = F.sort_array(F.collect_list(F.struct("state", "interval")))["interval"].alias("moves")
+    tables = checkpoint(handing_on(_scored(model, trials, F.col("lag"))).groupBy("inputs").agg(moves))
+    n_tables = tables.count()
+    table_bytes = n_tables * (len(splits) + len(model.encoder.inputs)) * BYTES_PER_FIELD
+    starts = handing_on(before).withColumn("moves", F.array_repeat("interval", len(ends) + 1))
+    steps = stack([starts, rows.join(broadcast_if_small(tables, n_tables, table_bytes), "inputs")])
+
+    place = [*_CHAIN, "depth"]
+    entered = rows.join(entering_states(steps, _CHAIN, "depth"), place)
+    scored = checkpoint(_scored(model, entered, typical_lags[F.col("state")]).drop("inputs", "lag_used"))
+    lags = stack([before, scored]).select(*_CHAIN, F.col("depth") + 1, F.log1p("prediction"))
+    return scored.join(lags.toDF(*place, "lag_used"), place)

@@ -15,6 +15,9 @@ from stockcast.sources.journal import Journal
 
 DEFAULT_MODEL = "demand"
 
+# Raised whenever stored trees would misread the inputs as they are encoded now.
+_FORMAT = 2
+
 
 @dataclass(frozen=True)
 class StoredModel(DemandModel):
@@ -52,6 +55,7 @@ class ModelRegistry:
         model.trees.save(f"{self.root}/{name}/{folder}/trees")
         encoder.means.write.parquet(f"{self.root}/{name}/{folder}/level_means")
         entry = {
+            "format": _FORMAT,
             "folder": folder,
             "tag": tag,
             "boosting": asdict(model.boosting),
@@ -79,13 +83,14 @@ class ModelRegistry:
     def load(self, name: str, version: int | None = None) -> StoredModel:
         """One version of a model, by default the latest."""
         entry = self.describe(name, version)
+        if entry.get("format") != _FORMAT:
+            raise UnknownModelError(f"version {entry['version']} of '{name}' has an older format; train it again")
         folder = f"{self.root}/{name}/{entry['folder']}"
         means = self.spark.read.schema(LEVEL_MEANS).parquet(f"{folder}/level_means")
         return StoredModel(
             encoder=Encoder(means=means, **entry["encoder"]),
             trees=_load_trees(self.spark.sparkContext.applicationId, f"{folder}/trees"),
             boosting=Boosting(**entry["boosting"]),
-            n_training=entry["n_training"],
             month_offset=entry["month_offset"],
             version=entry["version"],
             folder=folder,

@@ -42,21 +42,24 @@ _add_lag = partial(with_logged_lags, order=_LAG_ORDER, columns=["mtd_consumption
 _add_mean = partial(with_logged_running_mean, order=["retailer", POSITION], column="sales", name="last_mo_sales_avg")
 
 
-def derive_features(inputs: Inputs, month_offset: int = 0) -> DataFrame:
+def derive_features(inputs: Inputs, month_offset: int = 0, year: int | None = None) -> DataFrame:
     """The 20 feature columns, followed by ``RAW_ALLOCATION``, ``RAW_CONSUMPTION`` and ``POSITION``.
 
     There is one row for each combination of a ledger row, a feed report from ``month_offset`` months
     earlier, and the listings of its product and retailer, so repeated keys multiply.
+
+    Args:
+        year: gives only that year's rows. No feature looks beyond its year, so the others aren't even
+            read in the search for crowded products.
     """
     inputs = replace(inputs, feeds=postponed(inputs.feeds, month_offset))
+    if year is not None:
+        inputs = inputs.restricted(lambda facts: facts.where(F.col("calendar_year") == year))
     crowded = _crowded_products(inputs)
     if crowded is None:
         history = _history_by_product(inputs)
     else:
-        ordinary = inputs.restricted(lambda facts: facts.join(crowded, crowded.columns, "left_anti"))
-        large = inputs.restricted(lambda facts: facts.join(crowded, crowded.columns, "left_semi"))
-        listed = crowded.withColumnRenamed("productsku", "product_id")
-        large = replace(large, products=inputs.products.join(listed, listed.columns, "left_semi"))
+        ordinary, large = _divided(inputs, crowded)
         history = _history_by_product(ordinary).unionByName(_history_spread_out(large))
     return history.withColumnsRenamed(REPORT_NAMES).select(
         *(F.log1p(name).alias(name) if name in _LOGGED else name for name in FEATURES.names),
@@ -67,9 +70,27 @@ def derive_features(inputs: Inputs, month_offset: int = 0) -> DataFrame:
     )
 
 
-def feature_columns(inputs: Inputs, month_offset: int = 0) -> DataFrame:
+def feature_columns(inputs: Inputs, month_offset: int = 0, year: int | None = None) -> DataFrame:
     """The feature table as it is stored: the scope and the 20 feature columns."""
-    return derive_features(inputs, month_offset).select(*inputs.scope, *FEATURES.names)
+    return derive_features(inputs, month_offset, year).select(*inputs.scope, *FEATURES.names)
+
+
+def paired_evenly(inputs: Inputs) -> DataFrame:
+    """Each ledger row with every feed report on its cell, the pairs of crowded products spread over many tasks."""
+    crowded = _crowded_products(inputs)
+    if crowded is None:
+        return with_reports(inputs.ledger, inputs.feeds, inputs.scope)
+    ordinary, large = _divided(inputs, crowded)
+    spread_out = salted_join(large.ledger, large.feeds, [*inputs.scope, *CELL])
+    return with_reports(ordinary.ledger, ordinary.feeds, inputs.scope).unionByName(spread_out)
+
+
+def _divided(inputs: Inputs, crowded: DataFrame) -> tuple[Inputs, Inputs]:
+    """The inputs without the crowded products, and with only those."""
+    ordinary = inputs.restricted(lambda facts: facts.join(crowded, crowded.columns, "left_anti"))
+    large = inputs.restricted(lambda facts: facts.join(crowded, crowded.columns, "left_semi"))
+    listed = crowded.withColumnRenamed("productsku", "product_id")
+    return ordinary, replace(large, products=inputs.products.join(listed, listed.columns, "left_semi"))
 
 
 def _history_by_product(inputs: Inputs) -> DataFrame:

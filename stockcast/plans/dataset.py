@@ -7,7 +7,7 @@ from stockcast.jobs.scoring import model_and_features
 from stockcast.jobs.training import ensure_trained
 from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry, StoredModel
 from stockcast.operators.features import derive_features
-from stockcast.runtime import new_run_folder, shared_folder
+from stockcast.runtime import new_run_folder, shared_folder, staged
 from stockcast.schemas import INPUT_NAMES
 from stockcast.sources import files
 from stockcast.sources.catalog import Catalog
@@ -22,6 +22,10 @@ class Dataset(Catalog):
     def features(self, month_offset: int = 0) -> DataFrame:
         return derive_features(self.inputs(), month_offset)
 
+    def staged_features(self, month_offset: int = 0) -> DataFrame:
+        """The features stored once, for work that reads parts of them many times."""
+        return staged(self.features(month_offset), "features")
+
     def registry(self) -> ModelRegistry:
         """The registry that ``MODEL_FOLDER`` names, or else one in the shared folder for exactly these files."""
         root = self.spark.conf.get(MODEL_FOLDER, None)
@@ -35,8 +39,8 @@ class Dataset(Catalog):
         registry = self.registry()
         return registry.load(DEFAULT_MODEL, ensure_trained(self, registry))
 
-    def model_and_features(self) -> tuple[StoredModel, DataFrame]:
-        return model_and_features(self, self.registry())
+    def model_and_features(self, year: int | None = None) -> tuple[StoredModel, DataFrame]:
+        return model_and_features(self, self.registry(), year=year)
 
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:

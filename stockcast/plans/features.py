@@ -13,7 +13,7 @@ from stockcast.operators.panel import with_products, with_retailers
 from stockcast.operators.splits import HOLDOUT, assign_sets, is_training, summarise_sets
 from stockcast.operators.windows import POSITION, with_logged_lags, with_logged_running_mean
 from stockcast.plans.dataset import dataset, stored
-from stockcast.runtime import checkpoint, new_run_folder
+from stockcast.runtime import new_run_folder, staged
 from stockcast.schemas import (
     CATEGORICAL_INPUTS,
     CELL,
@@ -23,6 +23,9 @@ from stockcast.schemas import (
     RETAILER_ATTRIBUTES,
     SERIES,
 )
+from stockcast.sources.tables import Table
+
+CODES_TABLE = "category_codes"
 
 
 def enrich_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +89,14 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's cell with the codes of its twelve categorical inputs among the training levels."""
-    coded = with_codes(*_features_and_training_levels(spark, data_dir))
+    coded = with_codes(*_features_and_training_levels(spark, data_dir, new_run_folder(spark, CODES_TABLE)))
     return coded.select(*CELL, *(f"{name}_code" for name in CATEGORICAL_INPUTS))
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row's label and 17 numeric inputs; the category codes are stored for later scoring."""
-    return design_matrix(*_features_and_training_levels(spark, data_dir))
+def assemble_features(spark: SparkSession, data_dir: str, codes_path: str | None = None) -> DataFrame:
+    """Each feature row's label and 17 numeric inputs; the codes are stored, by default in the model registry."""
+    codes_path = codes_path or f"{dataset(spark, data_dir).registry().root}/{CODES_TABLE}"
+    return design_matrix(*_features_and_training_levels(spark, data_dir, codes_path))
 
 
 def target_encode_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +109,6 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_drift(dataset(spark, data_dir).features())
 
 
-def _features_and_training_levels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    features = checkpoint(feature_table(spark, data_dir))
-    return features, stored(number_levels(features.where(is_training())), "category_codes")
+def _features_and_training_levels(spark: SparkSession, data_dir: str, codes_path: str) -> tuple[DataFrame, DataFrame]:
+    features = staged(feature_table(spark, data_dir), "features")
+    return features, Table.holding(number_levels(features.where(is_training())), codes_path).read()

@@ -7,9 +7,9 @@ from stockcast.functions.calendar import month_index, year_and_month
 from stockcast.functions.logic import ascending
 from stockcast.functions.measures import floor_at_zero, zero_if_missing
 from stockcast.model.forecast import actual_units
-from stockcast.operators.features import REPORT_NAMES
+from stockcast.operators.features import REPORT_NAMES, feature_columns, paired_evenly
 from stockcast.operators.ordering import with_row_ids
-from stockcast.operators.panel import with_products, with_reports, with_retailers
+from stockcast.operators.panel import with_products, with_retailers
 from stockcast.operators.splits import HOLDOUT, is_pending
 from stockcast.plans.dataset import dataset
 from stockcast.plans.features import feature_table
@@ -35,8 +35,7 @@ def derive_previous_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger row paired with every feed report on its cell."""
-    data = dataset(spark, data_dir)
-    return with_reports(data.read("distributor"), data.feeds())
+    return paired_evenly(dataset(spark, data_dir).inputs())
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the holdout months."""
-    return feature_table(spark, data_dir).where(HOLDOUT.contains())
+    return feature_columns(dataset(spark, data_dir).inputs(), year=HOLDOUT.year).where(HOLDOUT.contains())
 
 
 def filter_training(spark: SparkSession, data_dir: str) -> DataFrame:

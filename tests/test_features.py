@@ -5,12 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import Period
-from stockcast.operators.features import feature_columns
+from stockcast.operators.features import feature_columns, paired_evenly
+from stockcast.operators.levels import design_matrix
 from stockcast.operators.ordering import SLICE
-from stockcast.operators.panel import stack_feeds
+from stockcast.operators.panel import stack_feeds, with_reports
 from stockcast.operators.splits import HOLDOUT, assign_sets, is_training
+from stockcast.plans.features import assemble_features
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
 from stockcast.schemas import CELL, FEATURES, FEED
+from stockcast.sources.keyed import read_stored
 from tests.builders import SHOP, frame, inputs_of, listed, plan_of, setting
 from tests.comparison import assert_same_rows
 
@@ -114,3 +117,24 @@ def test_holdout_reads_only_its_year_of_every_fact_table(spark, small, capsys):
     with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
         plan = plan_of(feature_columns(small.inputs()).where(HOLDOUT.contains()), capsys)
     assert plan.count("EqualTo(calendar_year,2020)") == 4
+
+
+def test_one_year_alone_has_the_same_features_even_from_last_decembers_reports(spark):
+    inputs = inputs_of(spark, SHOP)
+    alone = feature_columns(inputs, month_offset=1, year=2020)
+    assert_same_rows(alone, feature_columns(inputs, month_offset=1).where("calendar_year = 2020"))
+    assert not alone.where("calendar_month = 1").isEmpty()
+
+
+def test_pairs_of_a_much_repeated_cell_are_the_same_when_spread_out(spark):
+    inputs = inputs_of(spark, SHOP | {key: SHOP[key] + SHOP[key][:1] * 12 for key in ("dist_data", "retailer1_data")})
+    with setting(spark, MAX_TASK_ROWS, 25):
+        pairs = paired_evenly(inputs)
+    assert_same_rows(pairs, with_reports(inputs.ledger, inputs.feeds))
+    assert pairs.where("calendar_year = 2019").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_stored_category_codes_encode_later_rows_alike(spark, small, small_dir, tmp_path):
+    assembled = assemble_features(spark, small_dir, str(tmp_path))
+    later = design_matrix(feature_columns(small.inputs(), year=2021), read_stored(spark, str(tmp_path)))
+    assert_same_rows(later, assembled.where("calendar_year = 2021"))

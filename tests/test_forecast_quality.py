@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockcast.model.demand import Boosting
 from stockcast.model.forecast import forecast_pending
 from stockcast.operators.splits import is_pending
 from stockcast.operators.windows import POSITION
@@ -16,6 +17,9 @@ from tests.comparison import assert_same_rows, run_sql
 
 IS_HOLDOUT = "calendar_year == 2020 and 10 <= calendar_month <= 12"
 
+# The studies fit many models each. They must meet their bounds even with so few trees.
+FEW_TREES = Boosting(trees=12)
+
 
 @pytest.fixture(scope="module", autouse=True)
 def own_registry(spark, tmp_path_factory):
@@ -112,13 +116,13 @@ def test_importance_is_highest_for_a_measure_and_nil_for_a_constant(spark, mediu
 
 
 def test_errors_fall_as_trees_are_added(spark, medium_dir):
-    curve = studies.model_fit(spark, medium_dir).toPandas().sort_values("n_trees")
+    curve = studies.model_fit(spark, medium_dir, FEW_TREES).toPandas().sort_values("n_trees")
     assert curve.training_log_rmse.is_monotonic_decreasing
     assert curve.holdout_log_rmse.iloc[-1] < curve.holdout_log_rmse.iloc[0]
 
 
 def test_both_versions_beat_their_own_baseline(spark, medium_dir, features, training):
-    rows = studies.compare_model_versions(spark, medium_dir).toPandas()
+    rows = studies.compare_model_versions(spark, medium_dir, FEW_TREES).toPandas()
     assert cells(rows) == cells(features.query(IS_HOLDOUT))
     assert share_of_baseline_error(rows, "prediction_v1", training.query("calendar_year < 2020")) <= 0.7
     assert share_of_baseline_error(rows, "prediction_v2", training) <= 0.7
@@ -126,7 +130,7 @@ def test_both_versions_beat_their_own_baseline(spark, medium_dir, features, trai
 
 
 def test_rolling_backtest_learns_from_the_past_only(spark, medium_dir):
-    rows = studies.rolling_backtest(spark, medium_dir).toPandas()
+    rows = studies.rolling_backtest(spark, medium_dir, FEW_TREES).toPandas()
     features = run_sql(PRIOR_MONTH_FEATURES, medium_dir).to_pandas()
     assert cells(rows) == cells(features.query(IS_HOLDOUT))
     for month, own in rows.groupby("calendar_month"):
@@ -148,7 +152,7 @@ def test_tuning_chooses_and_stores_the_best_candidate(spark, medium_dir, trainin
 
 
 def test_intervals_are_narrow_and_cover_four_in_five(spark, medium_dir, features, training):
-    rows = studies.forecast_intervals(spark, medium_dir).toPandas()
+    rows = studies.forecast_intervals(spark, medium_dir, FEW_TREES).toPandas()
     assert cells(rows.query("0 <= low <= prediction <= high")) == cells(features.query(IS_HOLDOUT))
     labelled = rows.dropna()
     assert labelled[LABEL].between(labelled.low, labelled.high).mean() == pytest.approx(0.8, abs=0.06)
@@ -156,7 +160,7 @@ def test_intervals_are_narrow_and_cover_four_in_five(spark, medium_dir, features
 
 
 def test_large_channels_get_a_model_of_their_own(spark, medium_dir, features, training):
-    rows = studies.channel_models(spark, medium_dir).toPandas()
+    rows = studies.channel_models(spark, medium_dir, FEW_TREES).toPandas()
     sizes = training.retailer_type.value_counts()
     assert cells(rows) == cells(features.query(IS_HOLDOUT))
     assert rows.own_model.equals(rows.retailer_type.isin(sizes[sizes >= 500].index))
@@ -166,7 +170,7 @@ def test_large_channels_get_a_model_of_their_own(spark, medium_dir, features, tr
 
 
 def test_products_are_forecast_without_their_history(spark, medium_dir, features):
-    rows, labelled = studies.cold_start_backtest(spark, medium_dir).toPandas(), features.dropna(subset=LABEL)
+    rows, labelled = studies.cold_start_backtest(spark, medium_dir, FEW_TREES).toPandas(), features.dropna(subset=LABEL)
     assert cells(rows) == cells(labelled)
     for fold, own in rows.groupby("fold"):
         assert (own.productsku % 3 == fold).all()

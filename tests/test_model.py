@@ -11,18 +11,18 @@ from stockcast.functions.measures import cap_at, predicted_units
 from stockcast.jobs.scoring import forecast
 from stockcast.jobs.training import train
 from stockcast.model.demand import OUTPUT, Boosting, fit_model
-from stockcast.model.encoding import MAX_CODED_LEVELS
+from stockcast.model.encoding import Encoder
 from stockcast.model.forecast import forecast_pending, plan_reservations
 from stockcast.model.recursion import forecast_recursively
 from stockcast.model.registry import ModelRegistry
-from stockcast.operators import joins
+from stockcast.operators import joins, states
 from stockcast.operators.features import RAW_ALLOCATION, RAW_CONSUMPTION, derive_features
 from stockcast.operators.splits import is_pending, is_training
 from stockcast.operators.windows import POSITION
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
-from stockcast.schemas import CELL_KEY, DOUBLE, LABEL, LEDGER, extended
+from stockcast.schemas import CATEGORICAL_INPUTS, CELL_KEY, DOUBLE, LABEL, LEDGER, extended
 from stockcast.sources.journal import Journal
-from tests.builders import SHOP, frame, inputs_of, listed, setting
+from tests.builders import SHOP, frame, inputs_of, listed, plan_of, setting
 from tests.comparison import assert_same_rows
 
 STUMP = Boosting(trees=1, max_depth=2)
@@ -57,12 +57,24 @@ def test_floor_comes_before_the_cap(spark, output, allocation, expected):
 def test_holdout_and_unlabelled_rows_stay_out_of_the_fit(small_model, features):
     n_rows, mean_label = features.where(is_training()).agg(F.count("*"), F.avg(LABEL)).first()
     assert (small_model.n_training, small_model.mean_label) == (n_rows, pytest.approx(mean_label))
-    assert small_model.encoder.coded["calendar_year"] == ["2018", "2019", "2020"]
+    years = small_model.encoder.means.where("feature = 'calendar_year'").select("category")
+    assert listed(years) == [("2018",), ("2019",), ("2020",)]
+    assert set(small_model.encoder.mean_sizes) == set(CATEGORICAL_INPUTS)
 
 
-def test_only_short_lists_of_levels_are_kept_in_memory(small_model):
-    assert "retailer" in small_model.encoder.mean_sizes
-    assert all(len(levels) <= MAX_CODED_LEVELS for levels in small_model.encoder.coded.values())
+@pytest.mark.parametrize("n_levels", [1, 31, 32, 300])
+def test_any_number_of_levels_is_encoded_by_smoothed_mean_labels(spark, n_levels):
+    rows = spark.range(n_levels).selectExpr("CAST(id AS STRING) AS color", f"CAST(id AS DOUBLE) AS {LABEL}")
+    encoded = listed(Encoder.fit(rows, ["color"]).encode(rows).select(LABEL, "color_encoded"))
+    expected = [(label + 20 * (n_levels - 1) / 2) / 21 for label in range(n_levels)]
+    assert [value for _, value in encoded] == pytest.approx(expected, abs=1e-6)
+
+
+def test_backtest_reads_only_the_holdout_and_its_columns_from_the_staged_features(spark, small, registry, capsys):
+    with setting(spark, "spark.sql.maxMetadataStringLength", 5_000):
+        plan = plan_of(train(small, registry, boosting=STUMP).backtest, capsys)
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "/features-" in line)
+    assert "EqualTo(calendar_year,2020)" in scan and "retailer_name" not in scan
 
 
 def test_fit_is_repeatable_and_survives_storage(small_model, features):
@@ -128,12 +140,12 @@ def test_model_is_scored_with_the_month_offset_it_learned_from(small, registry):
 def test_trees_as_arrays_agree_with_spark(small_model, features):
     scored = small_model.score_encoded(small_model.encoder.encode(features)).toPandas()
     forest, inputs = small_model.forest(), scored[small_model.encoder.columns].to_numpy()
-    np.testing.assert_allclose(forest.outputs(inputs), scored[OUTPUT], atol=1e-12)
     np.testing.assert_allclose(forest.base + forest.contributions(inputs).sum(axis=1), scored[OUTPUT], atol=1e-12)
 
 
-@pytest.mark.parametrize("batch_rows", [2, 10_000])
-def test_chains_run_through_open_months_and_end_with_the_year(spark, small_model, batch_rows):
+@pytest.mark.parametrize("stepwise_depth", [1, 12])
+def test_chains_run_through_open_months_and_end_with_the_year(spark, small_model, stepwise_depth, monkeypatch):
+    monkeypatch.setattr("stockcast.model.recursion._CALENDAR_DEPTH", stepwise_depth)
     months = [
         (2021, 1, 500, None, None),
         (2021, 2, 3, None, None),
@@ -149,8 +161,7 @@ def test_chains_run_through_open_months_and_end_with_the_year(spark, small_model
         "dist_data": [[1, *month, 11] for month in months],
         "retailer1_data": [[1, year, month, 50, 30, 11] for year, month in {month[:2] for month in months}],
     }
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
-        rows = listed(forecast_recursively(small_model, derive_features(inputs_of(spark, document))))
+    rows = listed(forecast_recursively(small_model, derive_features(inputs_of(spark, document))))
     depths, lags, predictions = zip(*(row[4:] for row in rows))
     assert depths == (0, 1, 2, 3, 4, 0, 0, 0)
     assert lags == pytest.approx((0, *np.log1p(predictions[:3]), None, math.log(41), 0, 0))
@@ -163,14 +174,14 @@ def row_by_row(model, pending):
         inputs = [row[name] for name in model.encoder.columns]
         if row[POSITION] > 1 and previous[RAW_CONSUMPTION] is None:
             inputs[-1] = math.log1p(predictions[-1]) if predictions[-1] > -1 else -1
-        units = max(math.expm1(forest.outputs(np.array([inputs]))[0]), 0)
+        units = max(math.expm1(forest.base + forest.contributions(np.array([inputs])).sum()), 0)
         predictions.append(units if row[RAW_ALLOCATION] is None else min(units, row[RAW_ALLOCATION]))
         previous = row
     return predictions
 
 
 def test_chain_too_long_for_one_task_is_followed_across_slices(spark, registry, features, monkeypatch):
-    monkeypatch.setattr("stockcast.model.chains._BLOCK_ROWS", 7)
+    monkeypatch.setattr(states, "BLOCK_STEPS", 7)
     lag_only = fit_model(features, Boosting(trees=1, max_depth=7, min_leaf_rows=1), ["fit", "mtd_consumption_lag_1"])
     model = registry.load("m", registry.store("m", lag_only))
     copies = [[1, 2021, 1 + copy % 3, [None, 4 + copy, -1][copy % 7 % 3], None, None, 11] for copy in range(90)]
@@ -184,10 +195,23 @@ def test_chain_too_long_for_one_task_is_followed_across_slices(spark, registry,
     assert sorted(in_one_task["depth"].to_pylist()) == sorted([*range(31), *range(60), 0])
     assert len(in_one_task["prediction"].unique()) > 5
     assert sorted(in_one_task["prediction"].to_pylist()) == pytest.approx(sorted(row_by_row(model, pending)))
-    with setting(spark, MAX_TASK_ROWS, 5), setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+    with setting(spark, MAX_TASK_ROWS, 5):
         assert_same_rows(forecast_recursively(model, pending), in_one_task)
 
 
+def test_state_machines_that_never_forget_their_start_are_run_exactly(spark, monkeypatch):
+    monkeypatch.setattr(states, "BLOCK_STEPS", 5)
+    draw, steps, expected = np.random.default_rng(0), [], []
+    for key, places in enumerate([range(1), range(12, 110)]):
+        state = 0
+        for place in places:
+            steps.append((key, place, draw.permutation(4).tolist()))
+            expected.append((key, place, state))
+            state = steps[-1][2][state]
+    rows = spark.createDataFrame(steps, "key int, place int, moves array<int>")
+    assert listed(states.entering_states(rows, ["key"], "place")) == expected
+
+
 def test_reservations_count_each_cell_once(spark):
     ledger = [
         (1, 2021, 1, 10, 30, None, 11),

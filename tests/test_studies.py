@@ -1,14 +1,18 @@
 """The model studies on inputs that leave them little or nothing to learn from."""
 
+import inspect
+
 import pytest
 from pyspark.sql import functions as F
 
+from stockcast.errors import NoTrainingRowsError
 from stockcast.model import evaluation
 from stockcast.model.demand import Boosting
 from stockcast.model.explanation import explain_pending, permutation_importance
 from stockcast.model.recursion import forecast_recursively
 from stockcast.operators.features import derive_features
 from stockcast.operators.splits import HOLDOUT, is_pending
+from stockcast.plans.index import QUERIES
 from stockcast.runtime import checkpoint
 from stockcast.schemas import LABEL, MODEL_INPUTS
 from tests.builders import SHOP, inputs_of, listed
@@ -44,6 +48,16 @@ def test_holdout_labels_have_no_part_in_the_intervals(small):
     assert_same_rows(after.drop(LABEL), before.drop(LABEL))
 
 
+def test_intervals_need_rows_both_to_fit_and_to_calibrate(shop):
+    with pytest.raises(NoTrainingRowsError):
+        evaluation.prediction_intervals(shop.where("calendar_year = 2019"), boosting=STUMP)
+
+
+def test_ready_made_studies_fit_the_full_model_by_default():
+    parameters = (inspect.signature(query).parameters for query in QUERIES.values())
+    assert {named["boosting"].default for named in parameters if "boosting" in named} == {Boosting()}
+
+
 def test_equal_errors_choose_shallow_trees_with_large_leaves(shop):
     candidates = [Boosting(trees=1, max_depth=depth, min_leaf_rows=rows) for depth in (3, 2) for rows in (20, 100)]
     model, trials = evaluation.tune(shop, HOLDOUT, candidates)
