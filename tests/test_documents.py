@@ -3,13 +3,16 @@
 import json
 import random
 from collections import Counter
+from decimal import Decimal, InvalidOperation
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stockcast.documents.layout import REQUEST_KEYS
+from stockcast.documents.layout import REQUEST_KEYS, in_runs
 from stockcast.documents.requests import bad_requests, decode_requests, pack_requests, request_table
 from stockcast.documents.responses import decode_responses, result_rows, summarise_responses
+from stockcast.errors import IntegrityError
+from stockcast.functions.parsing import to_integer
 from stockcast.plans.documents import request_errors, request_pack, response_pack, response_pages
 from stockcast.runtime import MAX_TASK_ROWS
 from stockcast.schemas import CELL, INT, LONG, TABLES, TEXT
@@ -23,6 +26,9 @@ def with_cell(index, value):
     return SHOP | {"dist_data": [LEDGER_ROW[:index] + [value] + LEDGER_ROW[index + 1 :]]}
 
 
+OPEN_PLACES = [with_cell(3, "?"), SHOP | {"extra": "?"}, SHOP | {"retailer_data": [[11, "?", "webshop"]]}]
+
+
 def strict_json(text):
     return json.loads(text, parse_constant=pytest.fail)
 
@@ -30,9 +36,9 @@ def strict_json(text):
 def reason_by_hand(payload):
     """What is wrong with a request, worked out with Python's own JSON parser."""
     try:
-        document = json.loads(payload)
+        document = json.loads(payload, parse_float=Decimal, parse_constant={"NaN": None}.__getitem__)
         tables = {name: document.get(key) for name, key in REQUEST_KEYS.items()}
-    except (TypeError, ValueError, AttributeError):
+    except (TypeError, ValueError, AttributeError, KeyError):
         return "malformed"
     present = [rows for rows in tables.values() if rows is not None]
     if not all(isinstance(rows, list) and all(isinstance(row, list) for row in rows) for rows in present):
@@ -50,12 +56,21 @@ def fits(cell, kind):
     if kind == TEXT or cell is None:
         return True
     try:
-        number = float(cell)
-    except (TypeError, ValueError):
+        number = Decimal(str(cell))
+    except InvalidOperation:
         return False
     bits = {INT: 31, LONG: 63}.get(kind)
-    in_range = bits is None or np.isnan(number) or (number.is_integer() and -(2**bits) <= number < 2**bits)
-    return in_range and not isinstance(cell, bool)
+    if not number.is_finite():
+        return number.is_nan()
+    return bits is None or (number == number.to_integral_value() and -(2**bits) <= number < 2**bits)
+
+
+def spelled(document, *numbers):
+    """A document as JSON, with each "?" in it replaced by the next of the bare ``numbers``."""
+    text = json.dumps(document)
+    for number in numbers:
+        text = text.replace('"?"', number, 1)
+    return text
 
 
 def test_each_kind_of_bad_request_gets_its_reason(spark):
@@ -66,6 +81,8 @@ def test_each_kind_of_bad_request_gets_its_reason(spark):
             SHOP | {"caller": {"nested": [1]}, "_seal": 1, "_misfit": "x"},
             dict.fromkeys(SHOP, []),
             *(with_cell(1, year) for year in (2020.0, "2020", "2.02e3", None, NAN, "NaN")),
+            *(spelled(with_cell(0, "?"), product) for product in ("9223372036854775807.0", "-92233720368547758.08e2")),
+            SHOP | {"note": 'Infinity, \\" -INF [1.00000000000000000001]'},
             SHOP | {"product_data": [[1, 5, True, NAN, None, [], {}, ""]]},
         ],
         "malformed": [
@@ -73,6 +90,8 @@ def test_each_kind_of_bad_request_gets_its_reason(spark):
             *(GOOD + rest for rest in ("x", GOOD, f",{GOOD}", "]}", ',{"_seal":"1"}]}')),
             *(SHOP | {"dist_data": rows} for rows in (5, "", "[]", {}, [5], [None], [{}], [LEDGER_ROW, "x"])),
             {"product_data": 5},
+            *(spelled(place, token) for place in OPEN_PLACES for token in ("Infinity", "-Infinity", "+INF", "I")),
+            *(spelled(with_cell(3, "?"), number) for number in ("01.00000000000000001", "+1e3", ".10000000000000001")),
         ],
         "missing_table": [{}, SHOP | {"retailer3_data": None}, GOOD.replace("dist_data", "DIST_DATA")],
         "bad_width": [
@@ -84,6 +103,8 @@ def test_each_kind_of_bad_request_gets_its_reason(spark):
             *(with_cell(3, measure) for measure in ("n/a", "1,5", "12d", "0x10", "", True, [1], {})),
             *(with_cell(2, month) for month in (6.5, 1e-30, 2**31)),
             *(with_cell(0, product) for product in (2**63, 1e300)),
+            *(spelled(with_cell(0, "?"), product) for product in ("4503599627370496.5", "1e-400", f"1.{'0' * 50}1")),
+            with_cell(2, "1.00000000000000000001"),
             SHOP | {"retailer_data": [["eleven", "North", "storefront"]]},
         ],
     }
@@ -124,9 +145,41 @@ def test_cells_are_typed_and_text_is_left_alone(spark):
     ]
 
 
-def test_packed_requests_hold_exactly_their_products_rows(spark, rough, rough_dir):
+def test_long_ids_keep_their_digits_in_every_table_and_in_responses(spark):
+    request = with_cell(0, "?") | {"product_data": [["?", *"abcdefg"]]}
+    for spelling in ("9007199254740993.0", "9.007199254740993E15"):
+        decoded = decode_requests(requests_of(spark, [spelled(request, spelling, spelling)])).first()
+        assert decoded.distributor[0].productsku == decoded.product[0].product_id == 2**53 + 1
+    response = spelled({"result": [["?", "?", 2020, 1, 5]]}, "9007199254740993.0", "-9007199254740992.9999999999999999999")
+    (row,) = decode_responses(responses_of(spark, [response])).first().result
+    assert row[:2] == (2**53 + 1, -(2**53))
+
+
+def test_integers_are_read_as_exact_decimals_are(spark):
+    signs, exponents = ["", "-", "+"], ["", "e0", "E2", "e-1", "e+17", "e-25", "e400"]
+    digits = ["0", "007", "12.", ".5", "0.000", "120.00", "9223372036854775807", "9223372036854775808", f"1.{'9' * 45}"]
+    texts = [sign + mantissa + exponent for sign in signs for mantissa in digits for exponent in exponents]
+    both = (to_integer("text", LONG, truncate) for truncate in (False, True))
+    for text, whole, cut in spark.range(1).select(F.explode(F.lit(texts)).alias("text")).selectExpr("text", *both).collect():
+        expected = int(Decimal(text)) if -(2**63) <= int(Decimal(text)) < 2**63 else None
+        assert (whole, cut) == (expected if expected == Decimal(text) else None, expected), text
+
+
+def test_crowded_document_is_joined_by_several_tasks_or_refused_by_name(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -7, id) AS request_id", "id", "string(id) AS text")
+    with setting(spark, MAX_TASK_ROWS, 60):
+        runs = in_runs(rows, ["request_id"], ["id"], rows).where("request_id = -7").orderBy("id").collect()
+        assert len(runs) == 5 and ",".join(run.text for run in runs) == ",".join(map(str, range(0, 900, 3)))
+        monkeypatch.setattr("stockcast.documents.layout.MAX_DOCUMENT_BYTES", 1_000)
+        with pytest.raises(IntegrityError, match="'request_id': -7"):
+            in_runs(rows, ["request_id"], ["id"], rows)
+
+
+@pytest.mark.parametrize("task_rows", [2_000, 1_000_000])
+def test_packed_requests_hold_exactly_their_products_rows(spark, rough, rough_dir, task_rows):
     tables = {name: list(map(tuple, rough.read(name).collect())) for name in REQUEST_KEYS}
-    packed = request_pack(spark, rough_dir).collect()
+    with setting(spark, MAX_TASK_ROWS, task_rows):
+        packed = request_pack(spark, rough_dir).collect()
     assert {row.request_id for row in packed} == {row[0] // 100 for row in tables["distributor"]}
     for request_id, n_rows, payload in packed:
         expected = {
@@ -155,11 +208,13 @@ def test_extreme_values_survive_packing_and_unpacking(spark):
     ]
 
 
-def test_packed_responses_hold_every_prediction_in_order(spark, rough, rough_dir):
+@pytest.mark.parametrize("task_rows", [100, 1_000_000])
+def test_packed_responses_hold_every_prediction_in_order(spark, rough, rough_dir, task_rows):
     expected = {}
     for row in rough.read("past_predictions").orderBy(*CELL, "id").collect():
         expected.setdefault(row.productsku // 100, []).append(list(row[1:]))
-    packed = response_pack(spark, rough_dir).collect()
+    with setting(spark, MAX_TASK_ROWS, task_rows):
+        packed = response_pack(spark, rough_dir).collect()
     assert {row.request_id: strict_json(row.response)["result"] for row in packed} == expected
     assert all(row.n_rows == len(expected[row.request_id]) for row in packed)
 
@@ -191,6 +246,7 @@ def test_one_bad_row_spoils_its_response_only(spark):
     bad_rows = [row[:4], row + [1], [None, *row[1:]], [NAN, *row[1:]], [11, 1, 2**31, 1, 5], [*row[:4], "x"], None, 5]
     unusable = [None, "", "[]", {}, {"error": 5}, {"error": None}, '{"result": []} x', {"result": {}}]
     unusable += [{"result": [row, bad]} for bad in bad_rows]
+    unusable += ['{"result": [], "x": Infinity}', '{"error": "x", "y": [-INF]}', '{"error": 1e0, "x": 1}']
     others = {
         ("ok", 3, 2, None): {"result": [row, [*row[:4], None], [*row[:4], NAN]]},
         ("ok", 0, 0, None): {"result": []},

@@ -1,22 +1,25 @@
 """Requests get the same answers in a batch, in a stream and in the monthly cycle as the tables would."""
 
 import json
+import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockcast.documents.requests import decode_requests, pack_requests, request_table
 from stockcast.errors import IntegrityError
 from stockcast.jobs import monthly
 from stockcast.jobs.publishing import number_forecast
 from stockcast.jobs.scoring import answer_requests, answered_rows, forecast
-from stockcast.model.demand import Boosting
+from stockcast.model.demand import OUTPUT, Boosting
 from stockcast.model.forecast import forecast_pending
 from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry
 from stockcast.operators.features import derive_features
-from stockcast.plans import documents, publishing, streams, studies
+from stockcast.plans import documents, forecasting, publishing, streams, studies
 from stockcast.plans.dataset import MODEL_FOLDER
 from stockcast.runtime import MAX_TASK_ROWS
-from stockcast.schemas import CELL, PREDICTION
+from stockcast.schemas import CELL, LABEL, LEDGER, PREDICTION
 from stockcast.sources.tables import Table
 from tests.builders import SHOP, inputs_of, listed, requests_of, setting
 from tests.comparison import assert_same_rows
@@ -62,7 +65,7 @@ def test_stream_gives_the_answers_of_the_batch(spark, small_dir, serving):
 
 
 def test_rollover_answers_every_request_once_and_later_ones_with_the_new_version(spark, small, small_dir, serving):
-    answers = streams.stream_model_rollover(spark, small_dir)
+    answers = streams.stream_model_rollover(spark, small_dir, FEW_TREES)
     requests = small.read("scoring_requests")
     assert_same_rows(answers.select("request_id"), requests.select("request_id"))
     versions = [row.model_version for row in answers.join(requests, "request_id").orderBy("received_at").collect()]
@@ -82,7 +85,7 @@ def test_promoted_model_predicts_the_same(spark, small_dir, serving):
 
 
 def test_cycle_resumes_after_each_stage_without_repeating_any(small, registry, target, tmp_path, monkeypatch):
-    stages, started = ["train", "pack_requests", "answer_requests", "publish"], []
+    stages, started = ["train", "pack_in_parts", "answer_requests", "publish"], []
 
     def stopping_once(name, stage):
         def run(*arguments, **options):
@@ -107,20 +110,60 @@ def test_cycle_resumes_after_each_stage_without_repeating_any(small, registry, t
 
 
 def test_cycle_publishes_nothing_if_a_request_fails(small, small_model, registry, target, tmp_path, monkeypatch):
-    def pack_and_cut_off(*arguments, pack=monthly.pack_requests):
+    def pack_and_cut_off(*arguments, pack=monthly.pack_in_parts):
         return pack(*arguments).withColumn("payload", F.substring("payload", 1, 20))
 
     registry.store(DEFAULT_MODEL, small_model, tag=str(tmp_path))
-    monkeypatch.setattr(monthly, "pack_requests", pack_and_cut_off)
+    monkeypatch.setattr(monthly, "pack_in_parts", pack_and_cut_off)
     with pytest.raises(IntegrityError, match="nothing is published"):
         monthly.run_cycle(small, registry, target, str(tmp_path))
     assert not target.exists()
 
 
-def test_products_too_large_for_a_document_are_forecast_anyway(spark, small, small_model, registry, target, tmp_path):
+@pytest.mark.parametrize(
+    ("spoil", "count"), [(lambda rows: rows.offset(1), 0), (lambda rows: rows.union(rows), 2)], ids=["lost", "doubled"]
+)
+def test_cycle_needs_one_response_per_request(small, small_model, registry, target, tmp_path, monkeypatch, spoil, count):
     registry.store(DEFAULT_MODEL, small_model, tag=str(tmp_path))
-    with setting(spark, MAX_TASK_ROWS, 2_000):
+    monkeypatch.setattr(monthly, "answer_requests", lambda *arguments: spoil(answer_requests(*arguments)))
+    with pytest.raises(IntegrityError, match=f"1 requests and {count} responses"):
+        monthly.run_cycle(small, registry, target, str(tmp_path))
+    assert not target.exists()
+
+
+def test_large_product_ranges_travel_in_parts(spark, small, small_model, registry, target, tmp_path):
+    registry.store(DEFAULT_MODEL, small_model, tag=str(tmp_path))
+    with setting(spark, MAX_TASK_ROWS, 500):
         monthly.run_cycle(small, registry, target, str(tmp_path))
     packed = Table(spark, f"{tmp_path}/requests", monthly.PACKED_REQUEST).read()
-    assert 0 < packed.count() < monthly.pack_requests(small.inputs()).count()
+    assert packed.count() > pack_requests(small.inputs()).count()
+    sent = request_table(decode_requests(packed), "distributor")
+    assert_same_rows(sent.select(*LEDGER.names), small.read("distributor"))
     assert_same_rows(target.read().select(*CELL, "prediction"), number_forecast(forecast(small, registry)).drop("id"))
+
+
+def test_ready_made_cycle_publishes_the_forecast_of_its_new_model(spark, small, small_dir, registry, serving):
+    published = publishing.monthly_forecast_run(spark, small_dir, FEW_TREES)
+    assert registry.load(DEFAULT_MODEL).boosting == FEW_TREES
+    assert_same_rows(published, number_forecast(forecasting.allocation_forecast(spark, small_dir)))
+
+
+def test_predictions_and_backtest_are_the_models_uncapped_units(spark, small, small_dir, small_model, serving):
+    scored = small_model.score(derive_features(small.inputs()))
+    units = scored.select(*CELL, F.expm1(LABEL).alias(LABEL), F.greatest(F.expm1(OUTPUT), F.lit(0)).alias("prediction"))
+    assert_same_rows(forecasting.model_predict(spark, small_dir), units.drop(LABEL))
+    holdout = units.where("calendar_year = 2020 AND calendar_month BETWEEN 10 AND 12")
+    assert_same_rows(studies.holdout_backtest(spark, small_dir), holdout)
+
+
+def test_reservation_plan_adds_the_forecasts_of_cells_without_a_request(spark, small, small_dir, registry, serving):
+    requested = set(listed(small.read("distributor").dropna(subset="inventory_requested").select(*CELL)))
+    largest = {row[:4]: row[4] for row in listed(forecast(small, registry)) if row[:4] not in requested}
+    by_market = defaultdict(list)
+    for cell, units in largest.items():
+        by_market[cell[1:]].append(units)
+    plan = {row[:3]: row for row in forecasting.reservation_plan(spark, small_dir).collect()}
+    assert by_market and set(by_market) <= set(plan)
+    for market, row in plan.items():
+        assert (row.n_forecast, row.forecast_units) == pytest.approx((len(by_market[market]), sum(by_market[market])))
+        assert math.isclose(row.total_units, row.requested_units + row.forecast_units)
