@@ -2,11 +2,14 @@
 
 import json
 from argparse import Namespace
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockcast.errors import ConfigurationError
 from stockcast.functions.calendar import Period
 from stockcast.jobs import maintenance, publishing, scoring, training
 from stockcast.jobs.monthly import run_cycle
@@ -28,11 +31,15 @@ from stockcast.streaming.scorer import newest_version, serve_requests
 
 UPLOAD_KINDS = {layout.view_name: layout for layout in (FEED_FILES, RETAILER_FILES)}
 
-# The job, and the schema of the table that it writes.
+# The job, the table that it writes, and how that table's rows reach the warehouse, which takes no changes.
 WRITE_BACK_MODES = {
-    "create": (publishing.write_back, PREDICTION),
-    "append": (publishing.append_responses, publishing.PREDICTION_LOG),
-    "merge": (publishing.merge_responses, publishing.CURRENT_PREDICTIONS),
+    "create": (publishing.write_back, partial(Table, schema=PREDICTION), publishing.append_to_warehouse),
+    "append": (
+        publishing.append_responses,
+        partial(Table, schema=publishing.PREDICTION_LOG),
+        publishing.publish_to_warehouse,
+    ),
+    "merge": (publishing.merge_responses, publishing.prediction_store, None),
 }
 
 # The job, the schema of its stream, and the tables that it needs beside the stream.
@@ -58,14 +65,14 @@ def forecast(arguments: Namespace) -> None:
     rows = scoring.forecast(_catalog(arguments), _registry(arguments), arguments.model, arguments.version)
     target = Table(_session(), arguments.target, PREDICTION)
     publishing.publish(publishing.number_forecast(rows), target)
-    if arguments.warehouse_table:
-        publishing.publish_to_warehouse(target.read(), Warehouse.from_session(_session()), arguments.warehouse_table)
+    _deliver(arguments, target, publishing.append_to_warehouse)
 
 
 def monthly(arguments: Namespace) -> None:
     """Run or resume the whole cycle, from training to publishing."""
     catalog, target = _catalog(arguments), Table(_session(), arguments.target, PREDICTION)
     run_cycle(catalog, _registry(arguments), target, arguments.run_folder, arguments.model, **_recipe(arguments))
+    _deliver(arguments, target, publishing.append_to_warehouse)
 
 
 def score(arguments: Namespace) -> None:
@@ -96,9 +103,12 @@ def track(arguments: Namespace) -> None:
 
 def write_back(arguments: Namespace) -> None:
     """Store the rows of scorer responses in a prediction table."""
-    job, schema = WRITE_BACK_MODES[arguments.mode]
-    target, rejects = Table(_session(), arguments.target, schema), Table(_session(), arguments.rejects, RESPONSE)
+    job, table_at, send = WRITE_BACK_MODES[arguments.mode]
+    if arguments.warehouse_table and send is None:
+        raise ConfigurationError(f"--mode {arguments.mode} changes rows, but a warehouse table is only added to")
+    target, rejects = table_at(_session(), arguments.target), Table(_session(), arguments.rejects, RESPONSE)
     job(_catalog(arguments).read("scoring_responses"), target, rejects)
+    _deliver(arguments, target, send)
 
 
 def load_uploads(arguments: Namespace) -> None:
@@ -117,7 +127,7 @@ def merge_updates(arguments: Namespace) -> None:
 
 
 def refresh_features(arguments: Namespace) -> None:
-    """Apply updates to a stored feature table. The ledger must show all updates before these."""
+    """Apply updates to a stored feature table, which starts as that of the inputs."""
     catalog, features = _catalog(arguments), maintenance.feature_store(_session(), arguments.target)
     inputs = catalog.inputs()
     if not features.exists():
@@ -144,6 +154,11 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _deliver(arguments: Namespace, target: Table, send: Callable[[DataFrame, Warehouse, str], int]) -> None:
+    if arguments.warehouse_table:
+        send(target.read().select(*PREDICTION.names), Warehouse.from_session(_session()), arguments.warehouse_table)
+
+
 def _registry(arguments: Namespace) -> ModelRegistry:
     return ModelRegistry(_session(), arguments.registry)
 

@@ -26,10 +26,9 @@ def command_line() -> ArgumentParser:
 
     add("train", commands.train, _tables(*INPUT_NAMES), _new_model())
 
-    forecast = add("forecast", commands.forecast, _tables(*INPUT_NAMES), _stored_model(), _target())
-    forecast.add_argument("--warehouse-table", help="also insert into this table of the session's warehouse")
+    add("forecast", commands.forecast, _tables(*INPUT_NAMES), _stored_model(), _prediction_target())
 
-    monthly = add("monthly", commands.monthly, _tables(*INPUT_NAMES), _new_model(), _target())
+    monthly = add("monthly", commands.monthly, _tables(*INPUT_NAMES), _new_model(), _prediction_target())
     monthly.add_argument("--run-folder", required=True, help="identifies the run; give it again to resume")
 
     add("score", commands.score, _tables("scoring_requests"), _stored_model(), _target())
@@ -38,7 +37,7 @@ def command_line() -> ArgumentParser:
     track = add("track", commands.track, _tables("distributor", "retailer_dim", "past_predictions"), _stream())
     track.add_argument("view", choices=commands.LIVE_VIEWS)
 
-    write_back = add("write-back", commands.write_back, _tables("scoring_responses"), _target())
+    write_back = add("write-back", commands.write_back, _tables("scoring_responses"), _prediction_target())
     write_back.add_argument("--rejects", required=True, help="the folder of the table of unusable responses")
     write_back.add_argument("--mode", choices=commands.WRITE_BACK_MODES, default="create")
 
@@ -99,6 +98,12 @@ def _target() -> ArgumentParser:
     return options
 
 
+def _prediction_target() -> ArgumentParser:
+    options = _target()
+    options.add_argument("--warehouse-table", help="also add the predictions to this table of the session's warehouse")
+    return options
+
+
 def _stream() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")

@@ -6,45 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.operators.features import feature_columns
-from stockcast.operators.merging import apply_updates, deciding_updates
-from stockcast.operators.panel import Inputs
+from stockcast.operators.merging import UPDATE_ORDER, apply_updates, deciding_updates
+from stockcast.operators.panel import Inputs, stack
 from stockcast.runtime import checkpoint, concurrently
-from stockcast.schemas import FEATURES, LEDGER
-from stockcast.sources.tables import Table
+from stockcast.schemas import CELL, FEATURES, LEDGER, extended
+from stockcast.sources.layered import LayeredTable
+from stockcast.sources.tables import DELETED, Table
 from stockcast.sources.uploads import Layout, bad_lines, good_lines, parse_uploads
 
 # Neither history feature looks beyond one product and year, so that is all an update can affect.
 _REACH_OF_UPDATE = ["productsku", "calendar_year"]
 
 
-def ledger_store(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, LEDGER, partition_by="calendar_year")
+def ledger_store(spark: SparkSession, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, extended(LEDGER, **UPDATE_ORDER), CELL, list(UPDATE_ORDER), "calendar_year")
 
 
-def feature_store(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, FEATURES, partition_by="calendar_year")
+def feature_store(spark: SparkSession, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, FEATURES, _REACH_OF_UPDATE, filed_by="calendar_year")
 
 
-def merge_updates(ledger: Table, updates: DataFrame) -> None:
-    """Apply inserts, replacements and withdrawals to a :func:`ledger_store`, rewriting only their years."""
-    ledger, years = ledger.pinned(), _years(updates)
-    ledger.replace(apply_updates(ledger.read(years), deciding_updates(updates)), years)
+def merge_updates(ledger: LayeredTable, updates: DataFrame) -> None:
+    """Apply inserts, replacements and withdrawals to a :func:`ledger_store`, writing only the changed cells.
+
+    The store remembers each cell's deciding update, so it doesn't matter how updates are spread over runs.
+    """
+    ledger = ledger.pinned()
+    ledger.change(ledger.news_among(deciding_updates(updates)).withColumnRenamed("withdrawn", DELETED))
 
 
-def update_features(features: Table, inputs: Inputs, updates: DataFrame) -> None:
-    """Derive a :func:`feature_store` again for just the products and years that the updates touch.
+def update_features(features: LayeredTable, inputs: Inputs, updates: DataFrame) -> None:
+    """Derive a :func:`feature_store` again, and write it, for just the products and years that the updates touch.
 
-    It makes no difference whether ``inputs.ledger`` already shows the updates.
+    The updates are logged beside the store and applied along with those of earlier runs. So it doesn't matter
+    how they are spread over runs, or which of them ``inputs.ledger`` already shows.
     """
-    features, years = features.pinned(), _years(updates)
-    touched = updates.select(*_REACH_OF_UPDATE).distinct()
-    reached = inputs.restricted(
-        lambda facts: facts.where(F.col("calendar_year").isin(years)).join(touched, _REACH_OF_UPDATE, "left_semi")
-    )
-    merged = apply_updates(reached.ledger, deciding_updates(updates))
-    ledger, feeds = concurrently(features.spark, checkpoint, [merged, reached.feeds])
+    features, deciding = features.pinned(), deciding_updates(updates)
+    log = Table(features.spark, f"{features.path}/updates", deciding.schema)
+    touched = log.append(deciding).select(*_REACH_OF_UPDATE).distinct()
+    log.compact(deciding_updates)
+    in_years = F.col("calendar_year").isin(_years(touched))
+
+    def in_reach(rows: DataFrame) -> DataFrame:
+        return rows.where(in_years).join(touched, _REACH_OF_UPDATE, "left_semi")
+
+    merged = apply_updates(in_reach(inputs.ledger), deciding_updates(in_reach(log.read())))
+    ledger, feeds = concurrently(features.spark, checkpoint, [merged, in_reach(inputs.feeds)])
     fresh = feature_columns(replace(inputs, ledger=ledger, feeds=feeds))
-    features.replace(features.read(years).join(touched, _REACH_OF_UPDATE, "left_anti").unionByName(fresh), years)
+    features.change(stack([fresh.withColumn(DELETED, F.lit(False)), touched.withColumn(DELETED, F.lit(True))]))
 
 
 def load_uploads(uploads: DataFrame, layout: Layout, folder: str) -> tuple[Table, Table]:

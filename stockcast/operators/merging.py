@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.logic import ascending
 from stockcast.operators.ordering import with_row_ids
-from stockcast.schemas import CELL, LEDGER, LEDGER_MEASURES
+from stockcast.runtime import checkpoint
+from stockcast.schemas import CELL, INT, LEDGER, LEDGER_MEASURES, LONG, TIME
+
+# The columns that tell which of two updates to a cell, or of two predictions for it, is the later.
+UPDATE_ORDER = {"changed_at": TIME, "update_id": LONG}
+RESULT_ORDER = {"received_at": TIME, "response_id": LONG, "row_no": INT}
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
     """Each cell's last update by time, then id. Order and repeats don't matter, so it also streams."""
-    latest = F.max(F.struct("changed_at", "update_id", "withdrawn", *LEDGER_MEASURES))
+    latest = F.max(F.struct(*UPDATE_ORDER, "withdrawn", *LEDGER_MEASURES))
     return updates.groupBy(*CELL).agg(latest.alias("latest")).select(*CELL, "latest.*")
 
 
@@ -26,12 +31,12 @@ def winning_predictions(results: DataFrame) -> DataFrame:
     Last means by time of receipt, then response id, then position. Missing predictions don't count.
     """
     stored = F.col("prediction").cast("float").alias("prediction")
-    latest = F.max(F.struct("received_at", "response_id", "row_no", stored))
+    latest = F.max(F.struct(*RESULT_ORDER, stored))
     return (
         results.where(F.col("prediction").isNotNull())
         .groupBy(*CELL)
         .agg(latest.alias("latest"), F.count("*").alias("n_versions"))
-        .select(*CELL, "latest.prediction", "latest.response_id", "n_versions")
+        .select(*CELL, "latest.*", "n_versions")
     )
 
 
@@ -41,13 +46,9 @@ def next_id(predictions: DataFrame) -> int:
     return 0 if greatest is None else greatest + 1
 
 
-def merge_predictions(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """Both tables, one row per cell in each, merged; ``change_type`` tells what happened to a row."""
-    fresh = winners.select(*CELL, F.col("prediction").alias("fresh"))
-    change = F.when(F.col("fresh").isNull(), "kept").otherwise("updated")
-    old = current.join(fresh, CELL, "left").select(
-        "id", *CELL, F.coalesce("fresh", "prediction").alias("prediction"), change.alias("change_type")
-    )
-    unknown = winners.join(current, CELL, "left_anti").select(*CELL, "prediction")
-    new = with_row_ids(unknown, ascending(CELL), start=next_id(current))
-    return old.unionByName(new.withColumn("change_type", F.lit("inserted")))
+def prediction_changes(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners with an ``id`` and a ``change_type``: 'updated' under their cell's id, or else 'inserted'."""
+    matched = checkpoint(winners.join(current.select(*CELL, "id"), CELL, "left"))
+    old, unknown = matched.where(F.col("id").isNotNull()), matched.where(F.col("id").isNull()).drop("id")
+    new = with_row_ids(unknown, ascending(CELL), start=next_id(current), from_files=True)
+    return old.withColumn("change_type", F.lit("updated")).unionByName(new.withColumn("change_type", F.lit("inserted")))

@@ -26,7 +26,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column], from_files: bool = F
     task, see the same ones.
 
     Args:
-        from_files: the rows come straight from files, whose order is fixed. This saves a checkpoint.
+        from_files: the rows come from files or a checkpoint without a shuffle, so their order is fixed.
+            This saves a checkpoint.
 
     Returns:
         The rows and the number of slices.

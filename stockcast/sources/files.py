@@ -28,6 +28,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located) if entry.isDirectory())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def move(spark: SparkSession, origin: str, destination: str) -> bool:
     """Rename a file or folder unless the destination is taken. Tells whether it was moved."""
     system, target = _locate(spark, destination)

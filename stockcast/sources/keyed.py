@@ -1,49 +1,54 @@
 """Stored tables with one row per key, for streams that change a few rows at a time."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockcast.schemas import FLAG, LONG, extended
+from stockcast.schemas import FLAG, LONG, TEXT, extended
 from stockcast.sources import files
-from stockcast.sources.tables import Table
+from stockcast.sources.layered import LAYOUT_FILE, LayeredTable
+from stockcast.sources.tables import DELETED, WRITTEN_IN, Table
 
-DELETED = "deleted"
-WRITES_BETWEEN_COMPACTIONS = 16
+BUCKET = "bucket"
 
-_VERSION = "written_in"
 _KEYS_FILE = "keys.json"
 
 
 class KeyedTable:
     """A change is appended, so its cost doesn't grow with the table, and reading picks each key's last one.
 
-    Every so often the changes are folded together to keep reading fast.
+    Changes that have piled up are folded together, without rewriting the larger files before them.
+
+    Args:
+        bucket: an expression of the keys by which rows are filed, so that a part can be read alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], bucket: Column | None = None
+    ) -> None:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self._changes = Table(spark, path, extended(schema, **{DELETED: FLAG, _VERSION: LONG}))
+        self._bucket = bucket
+        filing = {} if bucket is None else {BUCKET: TEXT}
+        self._changes = Table(spark, path, extended(schema, **{DELETED: FLAG, WRITTEN_IN: LONG}, **filing), *filing)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """An existing table, with the schema and keys that it was written with."""
-        fields = [field for field in Table.open(spark, path).schema if field.name not in (DELETED, _VERSION)]
-        return cls(spark, path, StructType(fields), json.loads(files.read_text(spark, f"{path}/{_KEYS_FILE}")))
+        """An existing table to read, with the schema and keys that it was written with."""
+        stored = Table.open(spark, path)
+        fields = [field for field in stored.schema if field.name not in (DELETED, WRITTEN_IN, stored.partition_by)]
+        keys = json.loads(files.read_text(spark, f"{path}/{_KEYS_FILE}"))
+        return cls(spark, path, StructType(fields), keys, F.col(BUCKET) if stored.partition_by else None)
 
     def exists(self) -> bool:
         return self._changes.exists()
 
-    def read(self) -> DataFrame:
-        values = [*(name for name in self.schema.names if name not in self.keys), DELETED]
-        latest = (F.max_by(name, _VERSION).alias(name) for name in values)
-        current = self._changes.read().groupBy(*self.keys).agg(*latest)
-        return current.where(~F.col(DELETED)).select(*self.schema.names)
+    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
+        return self._last_written(self._changes.read(buckets)).where(~F.col(DELETED)).select(*self.schema.names)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace one row per key, or remove it where a ``DELETED`` column is true.
@@ -53,17 +58,24 @@ class KeyedTable:
         version = self._changes.version() + 1
         if version == 1:
             files.create_text(changes.sparkSession, f"{self.path}/{_KEYS_FILE}", json.dumps(self.keys))
-        stored = self._changes.append(self._stamped(changes, version))
-        if version % WRITES_BETWEEN_COMPACTIONS == 0:
-            self._changes.replace(self._stamped(self.read(), version))
-        return stored.drop(_VERSION)
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        rows = changes.select(*self.schema.names, deleted.alias(DELETED), F.lit(version).cast(LONG).alias(WRITTEN_IN))
+        stored = self._changes.append(rows if self._bucket is None else in_buckets(rows, self._bucket))
+        self._changes.compact(self._last_written)
+        return stored.select(*self.schema.names, DELETED)
+
+    def _last_written(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self.keys]
+        return changes.groupBy(*self.keys).agg(*(F.max_by(name, WRITTEN_IN).alias(name) for name in values))
+
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        return rows.select(*self.schema.names, deleted.alias(DELETED), F.lit(version).cast(LONG).alias(_VERSION))
+def in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """Add ``BUCKET`` and bring each bucket's rows together, so that it gets few files. Large ones are split."""
+    return rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a batch or streaming job keeps at ``path``."""
-    kind = KeyedTable if files.exists(spark, f"{path}/{_KEYS_FILE}") else Table
+    kinds = {_KEYS_FILE: KeyedTable, LAYOUT_FILE: LayeredTable}
+    kind = next((kind for name, kind in kinds.items() if files.exists(spark, f"{path}/{name}")), Table)
     return kind.open(spark, path).read()

@@ -1,8 +1,10 @@
 """Parquet tables whose changes take effect whole or not at all."""
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,12 @@ from stockcast.errors import ConcurrentWriteError, InputError, IntegrityError
 from stockcast.sources import files
 from stockcast.sources.journal import Journal
 
+# Columns of the tables that record changes: whether a row removes its key, and the version that wrote it.
+DELETED = "deleted"
+WRITTEN_IN = "written_in"
+
+MIN_FOLDERS_TO_MERGE = 8
+
 _PARTITION = "part"
 
 
@@ -70,6 +78,10 @@ class Table:
         folders = self._entry(self.version())["folders"]
         return self._scan([folder for folder in folders if _lies_in(folder, partitions)])
 
+    def partition_bytes(self) -> dict[str, int]:
+        """The stored size of each partition that has files."""
+        return {name: sum(sizes.values()) for name, sizes in self._partitions().items()}
+
     def superseded_folders(self) -> list[str]:
         """The data folders that hold no current row. Nothing here deletes them; an operator may, between writes."""
         current = {folder.split("/")[1] for folder in self._entry(self.version())["folders"]}
@@ -78,7 +90,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows without touching the old ones. Returns the added rows as stored."""
-        return self._commit(rows, replaced=(), batch=batch)
+        return self._commit(rows, lambda _: False, batch)
 
     def append_new(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose ``key`` the table doesn't hold yet."""
@@ -89,7 +101,25 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Put rows in the place of all old ones, or of some partitions. Returns the new rows as stored."""
-        return self._commit(rows, replaced=partitions, batch=None)
+        return self._commit(rows, lambda folder: _lies_in(folder, partitions), None)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Where small folders have piled up in a partition, write what ``merge`` makes of their rows as one.
+
+        A folder is rewritten only with at least its own size in newer ones. So the number of folders, and the
+        times that a row is rewritten, grow only with the logarithm of the number of appends.
+        """
+        table = self.pinned()
+        if due := {folder for sizes in table._partitions().values() for folder in _due_to_merge(sizes)}:
+            rows = merge(table._scan(due)).hint("rebalance", *filter(None, [self.partition_by]))
+            table._commit(rows, due.__contains__, table.last_batch())
+
+    def _partitions(self) -> dict[str, dict[str, int]]:
+        """For each partition, the bytes of its folders from the oldest to the newest."""
+        partitions = defaultdict(dict)
+        for folder, n_bytes in _sizes(self._entry(self.version())).items():
+            partitions[_partition_of(folder)][folder] = n_bytes
+        return partitions
 
     @property
     def _journal(self) -> Journal:
@@ -108,13 +138,14 @@ class Table:
         if found != _columns(self.schema):
             raise IntegrityError(f"table {self.path} declares {_columns(self.schema)}, but {owner} have {found}")
 
-    def _commit(self, rows: DataFrame, replaced: Collection | None, batch: int | None) -> DataFrame:
+    def _commit(self, rows: DataFrame, is_replaced: Callable[[str], bool], batch: int | None) -> DataFrame:
         self._require_columns(_columns(rows.schema), "the new rows")
         version = self.version()
-        kept = [folder for folder in self._entry(version)["folders"] if not _lies_in(folder, replaced)]
+        kept = {folder: n_bytes for folder, n_bytes in _sizes(self._entry(version)).items() if not is_replaced(folder)}
         added = self._write(rows.select(*self.schema.names))
+        sizes = kept | {folder: files.size(self.spark, f"{self.path}/{folder}") for folder in added}
         layout = {"columns": _columns(self.schema), "partition_by": self.partition_by}
-        entry = layout | {"folders": kept + added, "batch": batch}
+        entry = layout | {"folders": list(sizes), "bytes": list(sizes.values()), "batch": batch}
         if not self._journal.add(version + 1, entry):
             raise ConcurrentWriteError(f"table {self.path} was changed by another writer; run the job again")
         return self._scan(added)
@@ -128,7 +159,7 @@ class Table:
         rows.withColumn(_PARTITION, F.col(self.partition_by)).write.partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{name}" for name in files.subfolders(self.spark, path)]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
@@ -136,5 +167,23 @@ def _columns(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _sizes(entry: dict) -> dict[str, int]:
+    return dict(zip_longest(entry["folders"], entry.get("bytes", ()), fillvalue=0))
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]
+
+
 def _lies_in(folder: str, partitions: Collection | None) -> bool:
-    return partitions is None or any(folder.endswith(f"/{_PARTITION}={value}") for value in partitions)
+    return partitions is None or _partition_of(folder) in map(str, partitions)
+
+
+def _due_to_merge(sizes: Mapping[str, int]) -> list[str]:
+    """The folders from the first that is no larger than all newer ones together, if they are enough."""
+    folders, newer = list(sizes), sum(sizes.values())
+    for index, folder in enumerate(folders[: 1 - MIN_FOLDERS_TO_MERGE]):
+        newer -= sizes[folder]
+        if sizes[folder] <= newer:
+            return folders[index:]
+    return []

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -58,7 +59,9 @@ class Warehouse:
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty database in this JVM's memory, for trials. Other processes cannot see it."""
+        """A new, empty database in this JVM's memory, for trials. Refused on a cluster, which couldn't see it."""
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
         silence = "java.io.OutputStream.nullOutputStream"
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", silence)
         return cls(spark, f"jdbc:derby:memory:stockcast_{uuid.uuid4().hex};create=true")
@@ -121,7 +124,9 @@ class Warehouse:
                     raise
 
     def _missing(self, rows: DataFrame, table: str, primary_key: str) -> DataFrame:
-        stored = self.read(table, rows.schema).select(primary_key, F.struct(*rows.columns).alias("stored"))
+        bounds = rows.agg(F.min(primary_key), F.max(primary_key)).first()
+        nearby = self.read(table, rows.schema).where(F.col(primary_key).between(*bounds))
+        stored = nearby.select(primary_key, F.struct(*rows.columns).alias("stored"))
         compared = checkpoint(rows.join(stored, primary_key, "left").repartition(self.connections, primary_key))
         clash = compared.where(F.col("stored") != F.struct(*rows.columns)).agg(F.min(primary_key)).first()[0]
         if clash is not None:

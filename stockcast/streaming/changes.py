@@ -12,7 +12,8 @@ from stockcast.operators.cells import largest_per_cell
 from stockcast.operators.merging import deciding_updates, winning_predictions
 from stockcast.operators.splits import is_pending
 from stockcast.schemas import CELL, CELL_KEY, DOUBLE, LONG, extended
-from stockcast.sources.keyed import DELETED, KeyedTable
+from stockcast.sources.keyed import KeyedTable
+from stockcast.sources.tables import DELETED
 from stockcast.streaming.job import StreamJob
 
 PENDING_CELL = extended(CELL_KEY, max_allocation=DOUBLE, update_id=LONG)
@@ -33,4 +34,5 @@ def track_latest_predictions(job: StreamJob, responses: DataFrame) -> KeyedTable
     """Keep each cell's latest prediction current. Unusable responses go to ``rejects``."""
     decoded = decode_responses(responses)
     job.set_aside(unusable_responses(decoded), "rejects")
-    return job.keep_current(winning_predictions(result_rows(decoded)), "predictions", CELL)
+    winners = winning_predictions(result_rows(decoded)).select(*CELL, "prediction", "response_id", "n_versions")
+    return job.keep_current(winners, "predictions", CELL)

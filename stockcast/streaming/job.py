@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockcast.sources import files
 from stockcast.sources.keyed import KeyedTable
 from stockcast.sources.tables import Table
 
@@ -23,11 +24,14 @@ class StreamJob:
         trigger: arguments of Spark's ``trigger``, such as ``{"availableNow": True}``.
         partitions: how many shuffle and state partitions the queries use, by default the session's number.
             Spark doesn't adapt it for state, and keeps the number of a folder's first start.
+        buckets: into how many parts a job files each month of what it must look up again. The more there
+            are, the less a small batch reads. Here too a folder keeps the number of its first start.
     """
 
     folder: str
     trigger: dict = field(default_factory=lambda: {"processingTime": "0 seconds"})
     partitions: int | None = None
+    buckets: int = 16
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def __enter__(self) -> "StreamJob":
@@ -40,6 +44,12 @@ class StreamJob:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def buckets_per_month(self, spark: SparkSession) -> int:
+        record = self.path("buckets.txt")
+        if not files.exists(spark, record):
+            files.create_text(spark, record, str(self.buckets))
+        return int(files.read_text(spark, record))
+
     def each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass each batch's new or changed rows to ``handle``. After a stop it may get the last one again."""
         self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), name)
@@ -56,6 +66,7 @@ class StreamJob:
         def handle(batch: DataFrame, number: int) -> None:
             if table.last_batch() != number:
                 table.append(derive(batch), number)
+                table.compact()
 
         self.each_batch(rows, name, handle)
 

@@ -1,16 +1,14 @@
 """Live views of the online retailers' orders.
 
 An order counts once however often and however late it is delivered. No watermark can promise that,
-so by default the ids that were seen stay in Spark's state store. The jobs that keep such state accept
-a ``horizon`` to bound it; see :func:`first_deliveries`.
+so the ids that were seen stay in Spark's state store.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.calendar import month_index
 from stockcast.functions.logic import all_present, ascending
 from stockcast.functions.measures import sum_where
 from stockcast.operators.cells import (
@@ -22,29 +20,24 @@ from stockcast.operators.cells import (
 )
 from stockcast.operators.groups import Groups, by_group
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CELL, CELL_KEY, DOUBLE, LONG, MONTH, RETAILER_MONTH, TIME, extended
-from stockcast.sources.keyed import DELETED, WRITES_BETWEEN_COMPACTIONS, KeyedTable
-from stockcast.sources.tables import Table
+from stockcast.schemas import CELL, CELL_KEY, DOUBLE, LONG, RETAILER_MONTH, SERIES, TIME, extended
+from stockcast.sources.keyed import BUCKET, KeyedTable, in_buckets
+from stockcast.sources.tables import DELETED, Table
+from stockcast.streaming.buckets import BucketedCopy, buckets_of, monthly_bucket
 from stockcast.streaming.job import StreamJob
 
 ALERT = extended(CELL_KEY, max_allocation=DOUBLE, event_id=LONG, event_time=TIME, running_total=DOUBLE)
 
 
-def first_deliveries(events: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each order once.
-
-    With a ``horizon`` such as '60 days', ids are forgotten that long after they were sent, and an order
-    that is delivered even later is ignored.
-    """
-    if horizon is None:
-        return events.dropDuplicates(["event_id"])
-    return events.withWatermark("sent_at", horizon).dropDuplicates(["event_id", "sent_at"])
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each order once."""
+    return events.dropDuplicates(["event_id"])
 
 
-def cell_totals(events: DataFrame, horizon: str | None = None) -> DataFrame:
+def cell_totals(events: DataFrame) -> DataFrame:
     """Each cell's number of orders, their net quantity and the time of the last. For a stream or a table."""
     return (
-        first_deliveries(events_in_cells(events), horizon)
+        first_deliveries(events_in_cells(events))
         .groupBy(*CELL)
         .agg(
             F.count("*").alias("n_events"),
@@ -54,10 +47,10 @@ def cell_totals(events: DataFrame, horizon: str | None = None) -> DataFrame:
     )
 
 
-def track_month_to_date(job: StreamJob, events: DataFrame, horizon: str | None = None) -> KeyedTable:
+def track_month_to_date(job: StreamJob, events: DataFrame) -> KeyedTable:
     """Keep :func:`cell_totals` current. Orders without a time, product or quantity go to ``ignored``."""
     job.set_aside(events.where(~is_countable_event()), "ignored")
-    return job.keep_current(cell_totals(events, horizon), "month_to_date", CELL)
+    return job.keep_current(cell_totals(events), "month_to_date", CELL)
 
 
 def compare_live(totals: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -76,21 +69,22 @@ def compare_live(totals: DataFrame, predictions: DataFrame) -> DataFrame:
     return months.withColumn("used_share", F.try_divide("consumed", "predicted"))
 
 
-def track_forecast_use(
-    job: StreamJob, events: DataFrame, predictions: DataFrame, horizon: str | None = None
-) -> KeyedTable:
-    """Keep :func:`compare_live` current, redoing only the retailer-months that a batch touches."""
-    spark, changes = events.sparkSession, cell_totals(events, horizon)
-    totals = KeyedTable(spark, job.path("month_to_date"), changes.schema, CELL)
+def track_forecast_use(job: StreamJob, events: DataFrame, predictions: DataFrame) -> KeyedTable:
+    """Keep :func:`compare_live` current, redoing only the retailer-months that a batch touches.
+
+    Totals and predictions are filed by month and retailer, and a batch reads only its own buckets of each.
+    """
+    spark, changes = events.sparkSession, cell_totals(events)
+    bucket = monthly_bucket(["retailer"], job.buckets_per_month(spark))
+    totals = KeyedTable(spark, job.path("month_to_date"), changes.schema, CELL, bucket)
+    forecasts = BucketedCopy(predictions, bucket)
     schema = compare_live(totals.read(), predictions).schema
     comparison = KeyedTable(spark, job.path("comparison"), schema, RETAILER_MONTH)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        changed = totals.upsert(batch)
-        months, touched = _in_months(_months_of(changed)), changed.select(*RETAILER_MONTH).distinct()
-        live, planned = (
-            rows.where(months).join(touched, RETAILER_MONTH, "left_semi") for rows in (totals.read(), predictions)
-        )
+        touched = totals.upsert(batch).select(*RETAILER_MONTH).distinct()
+        buckets = buckets_of(touched, bucket)
+        live, planned = (rows.read(buckets).join(touched, RETAILER_MONTH, "left_semi") for rows in (totals, forecasts))
         comparison.upsert(compare_live(live, planned))
 
     job.each_batch(changes, "comparison", refresh)
@@ -113,22 +107,21 @@ def track_alerts(job: StreamJob, events: DataFrame, ledger: DataFrame) -> KeyedT
     """Keep :func:`first_breaches` current, moving or lifting an alert when an earlier order turns up late.
 
     That needs all of a cell's orders, which may be too many for one state entry. They are kept in a
-    table by month instead, and each batch replays only the cells that it touches.
+    table by month and series instead, and each batch replays only the cells that it touches, from their buckets.
     """
     spark = events.sparkSession
-    orders = events_in_cells(events).select(*CELL, "event_id", "event_time", "quantity", month_index().alias("month"))
-    history = Table(spark, job.path("orders"), orders.schema, partition_by="month")
+    bucket = monthly_bucket(SERIES, job.buckets_per_month(spark))
+    orders = events_in_cells(events).select(*CELL, "event_id", "event_time", "quantity")
+    history = Table(spark, job.path("orders"), orders.withColumn(BUCKET, bucket).schema, partition_by=BUCKET)
+    limits = BucketedCopy(largest_per_cell(ledger, "max_allocation"), bucket)
     alerts = KeyedTable(spark, job.path("alerts"), ALERT, CELL)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        arrived = history.append(batch)
-        months = _months_of(arrived)
-        booked = ledger.where(_in_months(months)).join(arrived.select(*CELL).distinct(), CELL, "left_semi")
-        allocations = checkpoint(largest_per_cell(booked, "max_allocation"))
-        partitions = [month.month for month in months]
-        if history.version() % WRITES_BETWEEN_COMPACTIONS == 0:
-            history.replace(history.read(partitions).distinct(), partitions)
-        verdicts = allocations.select(*CELL).join(first_breaches(history.read(partitions), allocations), CELL, "left")
+        touched = history.append(in_buckets(batch, bucket)).select(*CELL).distinct()
+        history.compact(lambda rows: rows.distinct())
+        buckets = buckets_of(touched, bucket)
+        allocations = checkpoint(limits.read(buckets).join(touched, CELL, "left_semi"))
+        verdicts = allocations.select(*CELL).join(first_breaches(history.read(buckets), allocations), CELL, "left")
         alerts.upsert(verdicts.withColumn(DELETED, F.col("event_id").isNull()))
 
     job.each_batch(orders, "alerts", refresh)
@@ -141,7 +134,6 @@ def track_channel_windows(
     retailers: DataFrame,
     days: int = 7,
     allowed_delay: timedelta = timedelta(hours=72),
-    horizon: str | None = None,
 ) -> KeyedTable:
     """Keep each channel's orders and returns current for windows of ``days`` from every UTC midnight.
 
@@ -152,7 +144,7 @@ def track_channel_windows(
     dated = events.where(all_present(["event_time", "quantity"]))
     too_late = F.unix_micros("sent_at") - F.unix_micros("event_time") > allowed_delay // timedelta(microseconds=1)
     windows = (
-        first_deliveries(dated.where(~too_late), horizon)
+        first_deliveries(dated.where(~too_late))
         .join(checkpoint(retailer_channels(retailers)), "retailer", "left")
         .groupBy(F.window("event_time", f"{days} days", "1 day")["start"].alias("window_start"), "retailer_type")
         .agg(
@@ -161,15 +153,5 @@ def track_channel_windows(
             sum_where(quantity < 0, -quantity).alias("returned"),
         )
     )
-    job.set_aside(first_deliveries(dated.where(too_late), horizon), "too_late")
+    job.set_aside(first_deliveries(dated.where(too_late)), "too_late")
     return job.keep_current(windows, "windows", ["window_start", "retailer_type"])
-
-
-def _months_of(batch: DataFrame) -> list[Row]:
-    return batch.select(*MONTH, month_index().alias("month")).distinct().collect()
-
-
-def _in_months(months: list[Row]) -> Column:
-    """A coarse filter that reaches the scans, so that a batch doesn't read the years that it leaves alone."""
-    years, numbers = ({month[name] for month in months} for name in MONTH)
-    return F.col("calendar_year").isin(years) & F.col("calendar_month").isin(numbers)

@@ -8,8 +8,8 @@ from stockcast.errors import ConcurrentWriteError, ConfigurationError, InputErro
 from stockcast.runtime import shared_folder
 from stockcast.schemas import INT, LONG, TEXT, schema_of
 from stockcast.sources.journal import Journal
-from stockcast.sources.keyed import DELETED, KeyedTable, read_stored
-from stockcast.sources.tables import Table
+from stockcast.sources.keyed import KeyedTable, read_stored
+from stockcast.sources.tables import DELETED, Table
 from tests.builders import frame, listed
 
 SCHEMA = schema_of(key=LONG, year=INT, note=TEXT)
@@ -17,7 +17,7 @@ SCHEMA = schema_of(key=LONG, year=INT, note=TEXT)
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: frame(spark, values, SCHEMA)
+    return lambda *values: frame(spark, values, SCHEMA).coalesce(1)
 
 
 @pytest.fixture
@@ -101,7 +101,7 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path, row
 
 
 def test_keyed_table_inserts_replaces_removes_and_compacts(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("stockcast.sources.keyed.WRITES_BETWEEN_COMPACTIONS", 3)
+    monkeypatch.setattr("stockcast.sources.tables.MIN_FOLDERS_TO_MERGE", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows((1, 2020, "a"), (2, 2020, "b"), (None, 2020, "c")))
     table.upsert(rows((1, 2021, None), (None, 2021, "d")))
@@ -112,6 +112,28 @@ def test_keyed_table_inserts_replaces_removes_and_compacts(spark, tmp_path, rows
     assert listed(read_stored(spark, str(tmp_path))) == [(1, 2022, "e"), (2, 2022, "f"), (None, 2021, "d")]
 
 
+def test_many_small_appends_keep_the_journal_short_and_leave_a_large_folder_alone(spark, table, rows):
+    table.append(spark.range(100, 50_000).selectExpr("id AS key", "2020 AS year", "md5(string(id)) AS note"))
+    large = set(table.read().inputFiles())
+    for batch in range(24):
+        table.append(rows((batch, 2021, "a")), batch)
+        table.compact()
+        assert table.last_batch() == batch
+    journal = Journal(spark, f"{table.path}/journal")
+    assert max(len(journal.read(number + 1)["folders"]) for number in range(journal.latest())) <= 9
+    assert large < set(table.read().inputFiles())
+    assert listed(table.read().where("key < 100")) == [(batch, 2021, "a") for batch in range(24)]
+
+
+def test_bucket_of_a_keyed_table_is_read_alone(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], (F.col("key") % 3).cast("string"))
+    table.upsert(rows(*((key, 2020, "a") for key in range(6))))
+    table.upsert(rows((4, 2021, "b")))
+    assert listed(table.read(["1"])) == [(1, 2020, "a"), (4, 2021, "b")]
+    assert {Path(file).parent.name for file in table.read(["1"]).inputFiles()} == {"part=1"}
+    assert listed(read_stored(spark, str(tmp_path))) == listed(table.read())
+
+
 def test_journal_finds_its_last_entry_and_never_overwrites(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(1, 19):

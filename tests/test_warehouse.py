@@ -1,6 +1,7 @@
 """JDBC reads and writes against a database inside the test's own process."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -9,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockcast.errors import ConfigurationError, InputError, IntegrityError
-from stockcast.jobs.publishing import publish_to_warehouse
+from stockcast.jobs.publishing import append_to_warehouse, publish_to_warehouse
 from stockcast.schemas import FEED, LEDGER, PREDICTION
 from stockcast.sources.catalog import Catalog, Source
 from stockcast.sources.warehouse import SETTINGS_PREFIX, Warehouse, range_predicates
+from tests.builders import frame, listed
 from tests.comparison import assert_same_rows
 
 
@@ -77,6 +79,26 @@ def test_insert_survives_a_task_repeated_after_its_commit(small, warehouse, monk
     assert_same_rows(warehouse.read("predictions", PREDICTION), small.read("past_predictions"))
 
 
+def test_months_are_appended_with_ids_that_carry_on_and_only_once(spark, warehouse, monkeypatch):
+    def month(number):
+        return frame(spark, [(place, 11 + place, 1, 2021, number, 2.5) for place in range(3)], PREDICTION)
+
+    append_to_warehouse(month(1), warehouse, "predictions")
+    with monkeypatch.context() as interrupted:
+        interrupted.setattr(Warehouse, "insert_missing", lambda *_, **__: None)
+        append_to_warehouse(month(2), warehouse, "predictions")
+    for rows in (month(3), month(2), month(1), month(4).limit(0)):
+        append_to_warehouse(rows, warehouse, "predictions")
+    expected = [(number, 11 + number % 3, 1, 2021, 1 + number // 3, 2.5) for number in range(9)]
+    assert listed(warehouse.read("predictions", PREDICTION)) == expected
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_gets_no_trial_database(master):
+    with pytest.raises(ConfigurationError, match="every executor can reach"):
+        Warehouse.configured_or_trial(SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master)))
+
+
 def test_settings_come_from_the_session_and_stay_out_of_print(spark):
     session = spark.newSession()
     with pytest.raises(ConfigurationError):
