@@ -52,6 +52,7 @@ class PieceCodec:
                 self._matcher.add_word(piece, (ids[piece], len(piece)))
         self._matcher.make_automaton()
         self._surfaces = pa.array([_surface(entry, model.trainer_spec.unk_surface) for entry in model.pieces])
+        self._is_control = np.array([entry.type == entry.CONTROL for entry in model.pieces])
         self._trims_first_space = model.normalizer_spec.add_dummy_prefix
         self._trims_all_spaces = model.normalizer_spec.remove_extra_whitespaces
         self._histories, self._pairs = Memo(self._history), Memo(self._compatible, capacity=250_000)
@@ -63,8 +64,13 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``. Each byte that isn't part of a UTF-8 character becomes U+FFFD."""
+        # The bytes of a character can't reach across a control id.
+        runs = np.split(ids, np.flatnonzero(self._is_control[ids]))
+        return "".join(map(self._spelled, runs))[self._added_spaces(ids) :]
+
+    def _spelled(self, ids: np.ndarray) -> str:
         surfaces = self._surfaces.take(ids)
-        joined = surfaces.buffers()[2].to_pybytes()[self._added_spaces(ids) : surfaces.total_values_length]
+        joined = surfaces.buffers()[2].to_pybytes()[: surfaces.total_values_length]
         try:
             return joined.decode()
         except UnicodeDecodeError:
@@ -121,7 +127,7 @@ class PieceCodec:
             piece = self._pieces[token]
             if piece == SPACE and self._trims_all_spaces:
                 count += 1
-            elif self._surfaces[token].as_py():
+            elif not self._is_control[token]:
                 return count + (piece.startswith(SPACE) and (self._trims_first_space or self._trims_all_spaces))
         return count
 

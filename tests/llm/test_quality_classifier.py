@@ -3,12 +3,11 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from stockcast.llm.quality_classifier import STATISTICS, RuleEnsemble, fit_classifier, score_documents
 from stockcast.llm.queries import quality_scores
-from stockcast.llm.rule_fitting import fit_rules, holds, lasso_logistic
+from stockcast.llm.rule_fitting import fit_rules, holds, lasso_logistic, tree_paths
 from tests.builders import plan_of
 from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, prose, with_clashes
 
@@ -37,7 +36,7 @@ def test_rules_find_a_conjunction_and_compile_to_the_same_scores(spark):
     intercept, rules = fit_rules(statistics[:2500], noisy[:2500], n_trees=40, depth=3, penalty=0.002)
     expected = 1 / (1 + np.exp(-margins(intercept, rules, statistics[2500:])))
     assert ((expected > 0.5) == truth[2500:]).mean() > 0.97
-    assert len(rules) < 40
+    assert len(rules) < len(set(tree_paths(statistics[:2500], noisy[:2500], n_trees=40, depth=3))) / 5
     ensemble, rows = RuleEnsemble(intercept, rules), spark.createDataFrame(statistics[2500:].tolist(), STATISTICS)
     np.testing.assert_allclose(rows.select(ensemble.score(F.struct(*STATISTICS))).toArrow()[0], expected)
     assert STATISTICS[1] in ensemble.describe()[0]

@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2
 
@@ -49,6 +49,7 @@ def test_words_glued_from_the_whole_vocabulary(codec, library):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 270) | st.sampled_from([0, 1, 2, 28705]) | st.integers(0, 31_999), max_size=12))
+@example([197, 1, 131])
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
     assert codec.decode(np.array(ids, np.int32)) == library.decode(ids)
 
