@@ -1,18 +1,17 @@
 """Fair comparisons between retailers: who sells a similar mix, and who takes more of the same goods."""
 
 import math
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcast.analytics.overlaps import BLOCK_PAIR, TILE, closest_of_block_pairs, pairs_of_tile
 from stockcast.functions.logic import array_of
 from stockcast.operators.cells import consumption_cells
 from stockcast.runtime import checkpoint
 from stockcast.schemas import DOUBLE, LONG, MARKET, SERIES, schema_of
 
-_TILE = ["lower", "upper", "band"]
 _TILES_PER_TASK = 64
 _OVERLAP = schema_of(retailer=LONG, peer=LONG, n_shared=LONG, dot=DOUBLE)
 
@@ -28,7 +27,7 @@ def closest_peers(
     """
     totals = consumption_cells(ledger).groupBy(*SERIES).agg(F.sum("consumption").alias("units"))
     entries = checkpoint(totals.where(F.col("units") > 0))
-    halves = _overlaps(entries, block_retailers, block_products)
+    halves = _overlaps(entries, count, block_retailers, block_products)
     mirrored = F.stack(F.lit(2), "retailer", "peer", "peer", "retailer").alias("retailer", "peer")
     norms = entries.groupBy("retailer").agg(F.sqrt(F.sum(F.col("units") ** 2)).alias("norm"))
     cosines = (
@@ -43,26 +42,12 @@ def closest_peers(
     return ranked.where(F.col("peer_rank") <= count).select("retailer", "peer_rank", "peer", "n_shared", "similarity")
 
 
-def _overlaps(entries: DataFrame, block_retailers: int, block_products: int) -> DataFrame:
-    """The dot product and number of common products of every two retailers that have any, once per pair."""
-
-    def multiply(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        product_rows, products = pd.factorize(tile["productsku"])
-
-        def matrix(block: int) -> tuple[np.ndarray, np.ndarray]:
-            inside = (tile["block"] == block).to_numpy()
-            # Sorted, so that a pair within one block comes out the same way around in every band.
-            columns, retailers = pd.factorize(tile["retailer"].to_numpy()[inside], sort=True)
-            units = np.zeros((len(products), len(retailers)))
-            units[product_rows[inside], columns] = tile["units"].to_numpy()[inside]
-            return retailers, units
-
-        (retailers, left), (peers, right) = matrix(key[0]), matrix(key[1])
-        shared = (left > 0).T.astype(np.float32) @ (right > 0).astype(np.float32)
-        one, other = np.nonzero(np.triu(shared, 1) if key[0] == key[1] else shared)
-        counts, dots = shared[one, other].astype(int), (left.T @ right)[one, other]
-        return pd.DataFrame({"retailer": retailers[one], "peer": peers[other], "n_shared": counts, "dot": dots})
+def _overlaps(entries: DataFrame, count: int, block_retailers: int, block_products: int) -> DataFrame:
+    """The dot product and number of common products, once, of at least each retailer and its closest peers.
 
+    If the pairs of blocks can fill the cluster, a task takes all products of its pair and passes on only the
+    closest. A few blocks are shared out by products as well, and then all their pairs are summed afterwards.
+    """
     n_retailers, n_products = entries.agg(*map(F.approx_count_distinct, SERIES)).first()
     cores = entries.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_retailers / block_retailers), 1)
@@ -77,7 +62,10 @@ def _overlaps(entries: DataFrame, block_retailers: int, block_products: int) ->
     tiled = placed.withColumns({"lower": F.least("block", "partner"), "upper": F.greatest("block", "partner")})
     # A tile is a few kilobytes to shuffle but much more to multiply, so its bytes must not size the tasks.
     n_tasks = max(n_block_pairs * n_bands // _TILES_PER_TASK, cores)
-    parts = tiled.repartition(n_tasks, *_TILE).groupBy(*_TILE).applyInPandas(multiply, _OVERLAP)
+    if n_block_pairs >= cores:
+        in_order = tiled.repartition(n_tasks, *BLOCK_PAIR).sortWithinPartitions(*TILE)
+        return in_order.mapInPandas(partial(closest_of_block_pairs, count=count), _OVERLAP)
+    parts = tiled.repartition(n_tasks, *TILE).groupBy(*TILE).applyInPandas(pairs_of_tile, _OVERLAP)
     return parts.groupBy("retailer", "peer").agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
 
 
