@@ -78,7 +78,7 @@ def track_forecast_use(job: StreamJob, events: DataFrame, predictions: DataFrame
     bucket = monthly_bucket(["retailer"], job.buckets_per_month(spark))
     totals = KeyedTable(spark, job.path("month_to_date"), changes.schema, CELL, bucket)
     forecasts = BucketedCopy(predictions, bucket)
-    schema = compare_live(totals.read(), predictions).schema
+    schema = compare_live(totals.read([]), predictions).schema
     comparison = KeyedTable(spark, job.path("comparison"), schema, RETAILER_MONTH)
 
     def refresh(batch: DataFrame, _: int) -> None:
