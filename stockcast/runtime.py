@@ -64,6 +64,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/stockcast/runs/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    return files.new_scratch_folder(spark, f"{shared_folder(spark)}/stockcast/scratch/{name}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -71,15 +76,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a new Parquet folder in the shared folder, and read them from there.
+    """Compute ``rows`` once into Parquet files in a :func:`scratch_folder`, and read them from there.
 
     Unlike with a checkpoint, readers skip the columns and row groups that they don't need, but the
-    partitioning is lost. The folder is removed when the application ends.
+    partitioning is lost.
     """
     spark = rows.sparkSession
-    folder = new_run_folder(spark, name)
-    rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
+    folder = scratch_folder(spark, name)
+    rows.write.parquet(folder, "append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

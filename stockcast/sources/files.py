@@ -46,10 +46,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(located)
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this application has just written removed when the application ends."""
+def new_scratch_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a folder with a fresh random name after ``prefix``. It is removed when the application ends."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     system, located = _locate(spark, folder)
+    system.mkdirs(located)
     system.deleteOnExit(located)
+    return folder
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import Period
 from stockcast.functions.logic import any_of
-from stockcast.runtime import new_run_folder
+from stockcast.runtime import scratch_folder
 from stockcast.schemas import MONTH
 from stockcast.sources.keyed import BUCKET, in_buckets
 from stockcast.sources.tables import Table
@@ -28,7 +28,7 @@ class BucketedCopy:
     def __init__(self, rows: DataFrame, bucket: Column) -> None:
         spark, schema = rows.sparkSession, in_buckets(rows, bucket).schema
         self._rows, self._bucket, self._months = rows, bucket, set()
-        self._copy = Table(spark, new_run_folder(spark, "bucketed"), schema, BUCKET)
+        self._copy = Table(spark, scratch_folder(spark, "bucketed"), schema, BUCKET)
 
     def read(self, buckets: Collection[str]) -> DataFrame:
         needed = {Period(int(year), (int(month),)) for year, month, _ in (name.split("_") for name in buckets)}
