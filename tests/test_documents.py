@@ -150,7 +150,7 @@ def test_long_ids_keep_their_digits_in_every_table_and_in_responses(spark):
     for spelling in ("9007199254740993.0", "9.007199254740993E15"):
         decoded = decode_requests(requests_of(spark, [spelled(request, spelling, spelling)])).first()
         assert decoded.distributor[0].productsku == decoded.product[0].product_id == 2**53 + 1
-    response = spelled({"result": [["?", "?", 2020, 1, 5]]}, "9007199254740993.0", "-9007199254740992.9999999999999999999")
+    response = spelled({"result": [["?", "?", 2020, 1, 5]]}, "9007199254740993.0", f"-{2**53}.{'9' * 19}")
     (row,) = decode_responses(responses_of(spark, [response])).first().result
     assert row[:2] == (2**53 + 1, -(2**53))
 
@@ -160,7 +160,8 @@ def test_integers_are_read_as_exact_decimals_are(spark):
     digits = ["0", "007", "12.", ".5", "0.000", "120.00", "9223372036854775807", "9223372036854775808", f"1.{'9' * 45}"]
     texts = [sign + mantissa + exponent for sign in signs for mantissa in digits for exponent in exponents]
     both = (to_integer("text", LONG, truncate) for truncate in (False, True))
-    for text, whole, cut in spark.range(1).select(F.explode(F.lit(texts)).alias("text")).selectExpr("text", *both).collect():
+    rows = spark.range(1).select(F.explode(F.lit(texts)).alias("text"))
+    for text, whole, cut in rows.selectExpr("text", *both).collect():
         expected = int(Decimal(text)) if -(2**63) <= int(Decimal(text)) < 2**63 else None
         assert (whole, cut) == (expected if expected == Decimal(text) else None, expected), text
 

@@ -123,7 +123,7 @@ def test_cycle_publishes_nothing_if_a_request_fails(small, small_model, registry
 @pytest.mark.parametrize(
     ("spoil", "count"), [(lambda rows: rows.offset(1), 0), (lambda rows: rows.union(rows), 2)], ids=["lost", "doubled"]
 )
-def test_cycle_needs_one_response_per_request(small, small_model, registry, target, tmp_path, monkeypatch, spoil, count):
+def test_each_request_needs_one_response(small, small_model, registry, target, tmp_path, monkeypatch, spoil, count):
     registry.store(DEFAULT_MODEL, small_model, tag=str(tmp_path))
     monkeypatch.setattr(monthly, "answer_requests", lambda *arguments: spoil(answer_requests(*arguments)))
     with pytest.raises(IntegrityError, match=f"1 requests and {count} responses"):
