@@ -34,7 +34,9 @@ _STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, 0), (1, -1)}
 _UNDISGUISE = str.maketrans("@4310$57!" + ascii_lowercase.upper(), "aaeiossti" + ascii_lowercase)
 
 _DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
-_DATE = re.compile(rf"{_DAY}([-./_]?){_MONTH}\1{_YEAR}|{_MONTH}([-./_]?){_DAY}\2{_YEAR}|{_YEAR}([-./_]?){_MONTH}\3{_DAY}")
+_DATE = re.compile(
+    rf"{_DAY}([-./_]?){_MONTH}\1{_YEAR}|{_MONTH}([-./_]?){_DAY}\2{_YEAR}|{_YEAR}([-./_]?){_MONTH}\3{_DAY}"
+)
 _FULL_YEAR = re.compile("(?:19|20)[0-9]{2}")
 
 # The attacker must also guess the kind of each segment after the first.

@@ -30,7 +30,8 @@ class Chunker:
     """Cuts before a line if the rolling hash of the ``window`` lines up to it is a multiple of ``divisor``.
 
     Chunks have at least ``min_lines`` lines, and ``min_lines + divisor - 1`` on average. Blank lines
-    neither count nor cause cuts; they go with the line before them.
+    neither count nor cause cuts; they go with the line before them. Fewer ``hash_bits`` mean more byte
+    comparisons, never another result.
     """
 
     window: int = 2
@@ -58,7 +59,8 @@ class Chunker:
             position += len(line) + 1
         # Too few lines at the end join the chunk before them.
         bounds = [*(cuts if n_lines >= self.min_lines else cuts[:-1]), len(text)]
-        return [(start, end, xxh64_intdigest(text[start:end]) >> 64 - self.hash_bits) for start, end in pairwise(bounds)]
+        unused_bits = 64 - self.hash_bits
+        return [(start, end, xxh64_intdigest(text[start:end]) >> unused_bits) for start, end in pairwise(bounds)]
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), report: bool = False) -> DataFrame:

@@ -16,7 +16,6 @@ from stockcast.llm.columns import let, text_or_empty
 from stockcast.llm.lookups import bounded_sample
 from stockcast.llm.rule_fitting import Condition, Path, fit_rules
 from stockcast.llm.text_statistics import counts_of, share, words_of
-from stockcast.runtime import staged
 
 # Each statistic is the first count divided by the second.
 _RATIOS = {

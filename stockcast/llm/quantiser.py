@@ -38,10 +38,10 @@ class Quantiser:
 
     def encode(self, points: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each point's residual, and how far each point lies from what they spell."""
-        parts = _subspaces(points - self.centroids[homes])
-        codes = np.stack([nearest(part, book) for part, book in zip(parts, self.codebooks)], axis=1)
-        squared = sum(((part - book[code]) ** 2).sum(axis=1) for part, book, code in zip(parts, self.codebooks, codes.T))
-        return codes.astype(np.uint8), np.sqrt(squared)
+        residuals = points - self.centroids[homes]
+        codes = [nearest(part, book) for part, book in zip(_subspaces(residuals), self.codebooks)]
+        spelled = np.hstack([book[code] for book, code in zip(self.codebooks, codes)])
+        return np.stack(codes, axis=1).astype(np.uint8), np.linalg.norm(residuals - spelled, axis=1)
 
     def tables(self, queries: np.ndarray, home: int) -> list[np.ndarray]:
         """Per subspace, the squared distance from every code to every query's unquantised residual."""

@@ -33,7 +33,8 @@ WITH split AS (
             WHEN correlation > 0 THEN least(greatest(1 / correlation - 1, 2), 10000) ELSE 10000 END AS strength
     FROM hosts
 ), verdicts AS (
-    SELECT host, (rate * n_docs + mean * strength) / (n_docs + strength) AS shrunk, least(shrunk, rate) > 0.5 AS rejected
+    SELECT host, (rate * n_docs + mean * strength) / (n_docs + strength) AS shrunk,
+        least(shrunk, rate) > 0.5 AS rejected
     FROM hosts, prior
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,

@@ -78,5 +78,5 @@ def test_query_equals_brute_force(spark, small_dir):
     ids, vectors = zip(*listed(read_table(spark, small_dir, "embeddings").select("vec_id", "embedding")))
     links = links_by_hand(np.array(vectors))
     firsts = components_by_hand(len(ids), zip(*np.nonzero(links)))
-    expected = [(own, count, ids[first], own == ids[first]) for own, count, first in zip(ids, links.sum(axis=1), firsts)]
+    expected = [(own, n, ids[first], own == ids[first]) for own, n, first in zip(ids, links.sum(axis=1), firsts)]
     assert listed(embedding_components(spark, small_dir)) == expected

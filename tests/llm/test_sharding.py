@@ -68,6 +68,7 @@ def test_odd_rows_all_get_a_place(spark):
 
 def test_too_few_rows(spark):
     assert assign_shards(documents(spark, []), ["n_chars"], n_shards=4).count() == 0
-    assert listed(assign_shards(documents(spark, [(1, None)]), ["lang"], n_shards=4).select("shard", "slot")) == [(0, 0)]
+    alone = assign_shards(documents(spark, [(1, None)]), ["lang"], n_shards=4)
+    assert listed(alone.select("shard", "slot")) == [(0, 0)]
     with pytest.raises(ConfigurationError):
         assign_shards(documents(spark, []), ["lang"])
