@@ -47,9 +47,9 @@ def with_row_ids(
 
     The result's partitions are in that order too. Only one count per slice is collected.
     """
-    sliced, n_slices = sorted_slices(rows, order, from_files)
+    sliced, _ = sorted_slices(rows, order, from_files)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(n_slices - 1)), initial=start))
+    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
     return sliced.select((array_of(starts, LONG)[F.col(SLICE)] + F.col(PLACE)).alias(name), *rows.columns)
 
 
