@@ -11,7 +11,7 @@ inside a source, or a flood of identical rows, that holds a third of the corpus.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -20,7 +20,7 @@ from pyspark.sql.types import NumericType
 
 from stockcast.errors import ConfigurationError
 from stockcast.functions.logic import array_of
-from stockcast.llm.columns import text_or_empty, unboxed
+from stockcast.llm.columns import let, text_or_empty, unboxed
 from stockcast.operators.ordering import with_row_ids
 from stockcast.runtime import partitions_for, staged
 from stockcast.schemas import LONG
@@ -66,6 +66,24 @@ class _Cut:
     n_rows: int
 
 
+@dataclass(frozen=True)
+class _Splits:
+    """The dimension and key of each cut, level by level. Node ``n`` leads to ``2n + 1`` and ``2n + 2``."""
+
+    dimensions: list[int] = field(default_factory=list)
+    keys: list[int] = field(default_factory=list)
+
+    def node_of(self, keys: Column) -> Column:
+        """The place, within the level below the last cuts, of the node that a row with these keys reaches."""
+        dimensions, cuts = array_of(self.dimensions, LONG), array_of(self.keys, LONG)
+
+        def child(node: Column, _: Column) -> Column:
+            return 2 * node + 1 + (keys[dimensions[node]] >= cuts[node]).cast("int")
+
+        levels = F.array_repeat(F.lit(0), len(self.keys).bit_length())
+        return F.aggregate(levels, F.lit(0), child) - len(self.keys)
+
+
 def stored_size() -> Column:
     """The UTF-8 bytes of a row's text, none if it is null, plus ``ROW_OVERHEAD``."""
     return F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD
@@ -101,18 +119,19 @@ def assign_shards(
     n_bytes, n_rows = rows.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
     n_shards = n_shards or max(math.ceil(n_bytes / target_bytes), 1)
 
-    nodes = [_Node(0, n_shards, n_bytes, n_rows)]
-    placed = rows.withColumns({"keys": _keys(rows, names), "node": F.lit(0)})
+    keys = _keys(rows, names)
+    points = staged(rows.select(keys.alias("keys"), "bytes"), "shard_keys")
+    nodes, tree = [_Node(0, n_shards, n_bytes, n_rows)], _Splits()
     while not all(node.is_leaf for node in nodes):
+        placed = points.withColumn("node", tree.node_of(F.col("keys")))
         widest, ranges = _widest_dimensions(placed, len(nodes), len(names))
-        keyed = placed.withColumn("key", F.col("keys")[_of_node(widest).cast("int")])
+        keyed = placed.withColumn("key", F.col("keys")[_of_node(widest)])
         cuts = _median_cuts(keyed, nodes, ranges, tolerance * n_bytes / n_shards)
-        is_upper = F.col("key") >= _of_node([cut.key for cut in cuts])
-        placed = keyed.withColumn("node", 2 * F.col("node") + is_upper.cast("int"))
+        tree = _Splits(tree.dimensions + widest, tree.keys + [cut.key for cut in cuts])
         nodes = [child for node, cut in zip(nodes, cuts) for child in node.children(cut)]
 
-    order = [F.col("node"), F.asc_nulls_last("doc_id")]
-    numbered = with_row_ids(placed.select("doc", "doc_id", "node"), order, "row", from_files=True)
+    placed = rows.select("doc", "doc_id", let(keys, tree.node_of).alias("node"))
+    numbered = with_row_ids(placed, [F.col("node"), F.asc_nulls_last("doc_id")], "row", from_files=True)
     first_row = _of_node(list(accumulate((node.n_rows for node in nodes), initial=0)))
     shard = _of_node([node.first_shard for node in nodes]).cast("int")
     return unboxed(numbered, {"shard": shard, "slot": F.col("row") - first_row})
@@ -173,7 +192,8 @@ def _median_cuts(keyed: DataFrame, nodes: list[_Node], ranges: dict[int, tuple[i
         for index, low, high, n_bytes, n_rows, bytes_through, rows_through in found:
             node = nodes[index]
             before = _Cut(low, bytes_through - n_bytes, rows_through - n_rows)
-            edges = [cut for cut in (before, _Cut(high + 1, bytes_through, rows_through)) if 0 < cut.n_rows < node.n_rows]
+            after = _Cut(high + 1, bytes_through, rows_through)
+            edges = [cut for cut in (before, after) if 0 < cut.n_rows < node.n_rows]
             cuts[index] = min(edges or [before], key=lambda cut: abs(cut.n_bytes - node.goal))
             if low < high and abs(cuts[index].n_bytes - node.goal) > slack:
                 ranges[index] = (low, high)
