@@ -123,10 +123,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, in shards of near-equal bytes that are divided by language, source and size."""
-    measures = [stored_size().alias("size"), F.crc32(text_or_empty()).alias("text_crc32")]
+    """Each document's place in shards of near-equal bytes, cut by language, source and size. Copies stay together."""
+    text = text_or_empty()
+    measures = [stored_size().alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("content")]
     rows = read_table(spark, data_dir).select("doc_id", "lang", "source", *measures)
-    return assign_shards(rows, ["lang", "source", F.log("size")], N_SHARDS, size=F.col("size")).select(
+    return assign_shards(rows, ["lang", "source", F.log("size")], N_SHARDS, size=F.col("size"), group="content").select(
         "doc_id",
         "size",
         "text_crc32",

@@ -5,8 +5,8 @@ most widely, at the median weighted by bytes, until every leaf is one shard. An
 the cut off the middle in proportion. All nodes of a level are split together.
 
 A median is found without sorting: a histogram of the bytes shows which bin holds it, and only that bin is
-divided further. Below its coordinate, a row's key holds hashes of its id and its position. So a cut can fall
-inside a source, or a flood of identical rows, that holds a third of the corpus.
+divided further. Below its coordinate, a row's key holds hashes of its group, its id and its position. So a
+cut can fall inside a source, a group or a flood of identical rows that holds a third of the corpus.
 """
 
 import math
@@ -20,15 +20,17 @@ from pyspark.sql.types import NumericType
 
 from stockcast.errors import ConfigurationError
 from stockcast.functions.logic import array_of
-from stockcast.llm.columns import let, text_or_empty, unboxed
+from stockcast.llm.columns import text_or_empty, unboxed
+from stockcast.llm.lookups import digest, looked_up
 from stockcast.operators.ordering import with_row_ids
 from stockcast.runtime import partitions_for, staged
 from stockcast.schemas import LONG
 
 ROW_OVERHEAD = 16
 
-_COORDINATE_BITS, _ID_BITS, _POSITION_BITS = 20, 22, 20
-_TIE_BITS = _ID_BITS + _POSITION_BITS
+_COORDINATE_BITS, _GROUP_BITS, _ID_BITS, _POSITION_BITS = 14, 16, 14, 18
+_ROW_BITS = _ID_BITS + _POSITION_BITS
+_TIE_BITS = _GROUP_BITS + _ROW_BITS
 _HISTOGRAM_BITS = 12
 _ABOVE_ALL = 1 << 62
 
@@ -95,6 +97,7 @@ def assign_shards(
     n_shards: int | None = None,
     target_bytes: int | None = None,
     size: Column | None = None,
+    group: Column | str | None = None,
     tolerance: float = 0.002,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps in the order of ids.
@@ -107,30 +110,28 @@ def assign_shards(
             values lowest. Any other is ordered by its hash, which keeps equal values, and nulls, together.
         n_shards: the number of shards; or give ``target_bytes`` to have as many as it takes.
         size: a row's bytes, at least 1; by default :func:`stored_size`.
+        group: rows that are equal in this, such as copies of a text, are placed as one whatever their metadata.
+            They share a shard unless a cut falls among them and would have to move by over half the largest row.
         tolerance: the share of a shard by which a cut may miss its median.
     """
     wanted = [value for value in (n_shards, target_bytes) if value is not None]
     if len(wanted) != 1 or wanted[0] < 1 or not dimensions:
         raise ConfigurationError("give some dimensions, and either a positive n_shards or a positive target_bytes")
-    names = [f"dimension_{index}" for index in range(len(dimensions))]
     weight = F.greatest(stored_size() if size is None else size.cast("long"), F.lit(1))
-    rows = docs.select(F.struct("*"), "doc_id", weight, F.monotonically_increasing_id(), *dimensions)
-    rows = staged(rows.toDF("doc", "doc_id", "bytes", "position", *names), "unsharded")
-    n_bytes, n_rows = rows.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
+    points = staged(_points(docs, dimensions, weight, group), "unsharded")
+    n_bytes, n_rows, largest = points.agg(F.sum("bytes"), F.count("*"), F.max("bytes")).fillna(0).first()
     n_shards = n_shards or max(math.ceil(n_bytes / target_bytes), 1)
 
-    keys = _keys(rows, names)
-    points = staged(rows.select(keys.alias("keys"), "bytes"), "shard_keys")
     nodes, tree = [_Node(0, n_shards, n_bytes, n_rows)], _Splits()
     while not all(node.is_leaf for node in nodes):
         placed = points.withColumn("node", tree.node_of(F.col("keys")))
-        widest, ranges = _widest_dimensions(placed, len(nodes), len(names))
+        widest, ranges = _widest_dimensions(placed, len(nodes), len(dimensions))
         keyed = placed.withColumn("key", F.col("keys")[_of_node(widest)])
-        cuts = _median_cuts(keyed, nodes, ranges, tolerance * n_bytes / n_shards)
+        cuts = _median_cuts(keyed, nodes, ranges, tolerance * n_bytes / n_shards, largest / 2)
         tree = _Splits(tree.dimensions + widest, tree.keys + [cut.key for cut in cuts])
         nodes = [child for node, cut in zip(nodes, cuts) for child in node.children(cut)]
 
-    placed = rows.select("doc", "doc_id", let(keys, tree.node_of).alias("node"))
+    placed = points.select("doc", "doc_id", tree.node_of(F.col("keys")).alias("node"))
     numbered = with_row_ids(placed, [F.col("node"), F.asc_nulls_last("doc_id")], "row", from_files=True)
     first_row = _of_node(list(accumulate((node.n_rows for node in nodes), initial=0)))
     shard = _of_node([node.first_shard for node in nodes]).cast("int")
@@ -150,8 +151,25 @@ def _hash_bits(name: str, n_bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(name), 64 - n_bits)
 
 
-def _keys(rows: DataFrame, names: Sequence[str]) -> Column:
-    """One key per dimension: the coordinate in its upper bits, the tie-breakers below."""
+def _points(docs: DataFrame, dimensions: Sequence[Column | str], size: Column, group: Column | str | None) -> DataFrame:
+    """Each row with its ``bytes`` and one key per dimension: the coordinate in its upper bits, tie-breakers below."""
+    names = [f"dimension_{index}" for index in range(len(dimensions))]
+    rows = docs.select(F.struct("*"), "doc_id", size, digest("doc_id" if group is None else group), *dimensions)
+    rows = rows.toDF("doc", "doc_id", "bytes", "group", *names)
+    rows = rows.withColumn("place", _coordinates(rows, names))
+    if group is not None:
+        groups = rows.groupBy("group").agg(F.min("place").alias("shared"), F.max("place").alias("last"))
+        scattered = staged(groups.where(F.col("shared") != F.col("last")).drop("last"), "scattered_groups")
+        rows = looked_up(rows, scattered, "group", F.lit(8 * len(names)))
+        rows = rows.withColumn("place", F.coalesce("shared", "place"))
+    ties = F.lit(0).cast("long")
+    for name, n_bits in (("group", _GROUP_BITS), ("doc_id", _ID_BITS), ("position", _POSITION_BITS)):
+        ties = F.shiftleft(ties, n_bits) + _hash_bits(name, n_bits)
+    keys = F.transform("place", lambda coordinate: F.shiftleft(coordinate, _TIE_BITS) + ties).alias("keys")
+    return rows.withColumn("position", F.monotonically_increasing_id()).select("doc", "doc_id", "bytes", keys)
+
+
+def _coordinates(rows: DataFrame, names: Sequence[str]) -> Column:
     numeric = [name for name in names if isinstance(rows.schema[name].dataType, NumericType)]
     # Halved, so that the difference of two finite values is finite.
     values = {name: F.when(F.abs(value := F.col(name).cast("double")) < math.inf, value / 2) for name in numeric}
@@ -165,8 +183,7 @@ def _keys(rows: DataFrame, names: Sequence[str]) -> Column:
         scaled = F.coalesce(F.try_divide(values[name] - low, high - low), F.lit(0.0))
         return F.floor(scaled * ((1 << _COORDINATE_BITS) - 1))
 
-    ties = F.shiftleft(_hash_bits("doc_id", _ID_BITS), _POSITION_BITS) + _hash_bits("position", _POSITION_BITS)
-    return F.array(*(F.shiftleft(coordinate(name), _TIE_BITS) + ties for name in names))
+    return F.array(*map(coordinate, names))
 
 
 def _widest_dimensions(
@@ -183,8 +200,13 @@ def _widest_dimensions(
     return widest, ranges
 
 
-def _median_cuts(keyed: DataFrame, nodes: list[_Node], ranges: dict[int, tuple[int, int]], slack: float) -> list[_Cut]:
-    """Narrow each node's range of keys around its weighted median, until an edge of it is near enough."""
+def _median_cuts(
+    keyed: DataFrame, nodes: list[_Node], ranges: dict[int, tuple[int, int]], slack: float, group_slack: float
+) -> list[_Cut]:
+    """Narrow each node's range of keys around its weighted median, until an edge of it is within ``slack`` bytes.
+
+    A range that is down to one group may miss by ``group_slack`` instead of being divided.
+    """
     cuts = [_Cut(_ABOVE_ALL, node.n_bytes, node.n_rows) for node in nodes]
     ranges = {index: bounds for index, bounds in ranges.items() if not nodes[index].is_leaf}
     while ranges:
@@ -195,7 +217,8 @@ def _median_cuts(keyed: DataFrame, nodes: list[_Node], ranges: dict[int, tuple[i
             after = _Cut(high + 1, bytes_through, rows_through)
             edges = [cut for cut in (before, after) if 0 < cut.n_rows < node.n_rows]
             cuts[index] = min(edges or [before], key=lambda cut: abs(cut.n_bytes - node.goal))
-            if low < high and abs(cuts[index].n_bytes - node.goal) > slack:
+            allowed = max(slack, group_slack) if low >> _ROW_BITS == high >> _ROW_BITS else slack
+            if low < high and (not edges or abs(cuts[index].n_bytes - node.goal) > allowed):
                 ranges[index] = (low, high)
     return cuts
 

@@ -57,6 +57,15 @@ def test_flood_of_identical_rows_is_split_alike_in_any_partitioning(spark):
     assert Counter(first) == Counter(placed(5))
 
 
+def test_groups_stay_whole_across_their_metadata_unless_they_are_too_large(spark):
+    rows = spark.range(900).selectExpr("id AS doc_id", "string(id % 7) AS source", "if(id < 400, -1, id div 4) AS kin")
+    size = F.when(F.col("doc_id") == 899, 50).otherwise(10)
+    placed = assign_shards(rows, ["source"], n_shards=4, size=size, group="kin").collect()
+    homes = Counter(kin for kin, _ in {(row.kin, row.shard) for row in placed})
+    assert homes.pop(-1) > 1 and set(homes.values()) == {1}
+    assert all(abs(len(members) - 225) <= 8 for members in by_shard(placed).values())
+
+
 def test_odd_rows_all_get_a_place(spark):
     docs = with_clashes(documents(spark, odd_rows()), "shard", "keys", "position")
     wild = F.expr("element_at(array(double('NaN'), double('inf'), -1.7e308, 1.7e308), int(doc_id % 4) + 1)")
