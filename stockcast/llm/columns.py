@@ -25,7 +25,9 @@ def boxed(docs: DataFrame, key: Column) -> DataFrame:
 def unboxed(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of ``doc`` as columns, with ``added`` in place of those of the same name, or after them."""
     own = {name.lower() if name.lower() in added else name: F.col("doc")[name] for name in _fields(rows)}
-    return rows.select(*(column.alias(name) for name, column in (own | dict(added)).items()))
+    columns = own | dict(added)
+    # Named afterwards, since within one select an alias can shadow the working column of the same name.
+    return rows.select(*columns.values()).toDF(*columns)
 
 
 def with_new_text(rows: DataFrame, new_text: Column, added: Mapping[str, Column] | None = None) -> DataFrame:

@@ -67,6 +67,12 @@ def test_equals_brute_force_even_where_hashes_collide(spark, hash_bits, broadcas
     assert sum(map(left.count, BLOCK)) < 0.2 * sum((text or "").count(line) for _, text in rows for line in BLOCK)
 
 
+def test_exactly_one_of_two_texts_under_the_same_id_keeps_their_block(spark):
+    rows = [(7, "\n".join([*BLOCK, *lines(ending, 4)])) for ending in "ab"]
+    found = remove_repeated_chunks(with_clashes(documents(spark, rows), "removed"), report=True).collect()
+    assert sorted((BLOCK[0] in row.text, bool(row.removed)) for row in found) == [(False, True), (True, False)]
+
+
 def test_query_reports_what_it_removes(spark, medium_dir):
     before = dict(read_table(spark, medium_dir).select("doc_id", "text").collect())
     found = listed(deduplicated_lines(spark, medium_dir))
