@@ -52,17 +52,28 @@ _CUES = (b"pass", b"pwd", b"secret", b"token", b"credential", b"key", b"authoriz
 _REFERENCE = re.compile(r"\$\{|\$\(|\$[A-Z_]+$|\{\{|<[\w -]+>?$|[a-z_][a-z_.]+[(\[][a-z_]*$")
 
 _HEX_MAP = bytes(byte in b"0123456789abcdef" for byte in range(256))
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("guess_bits", pa.float64())])
+_PLACES = [(name, pa.int64()) for name in ("start", "end", "value_start")]
+_SPAN = pa.struct([("kind", pa.string()), *_PLACES, ("guess_bits", pa.float64())])
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, the end excluded. Only a ``credential`` has a cost."""
+    """A finding's place in code points, the end excluded.
+
+    Attributes:
+        value_start: where the secret itself begins. An assignment starts earlier, with its name.
+        guess_bits: the cost of guessing a ``credential``.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     guess_bits: float | None = None
 
+    @classmethod
+    def of(cls, kind: str, match: re.Match) -> "Span":
+        return cls(kind, *match.span(), match.start(match.lastindex or 0))
+
 
 class SecretScanner:
     def __init__(self, min_bits: float = MIN_BITS, words: Sequence[str] = COMMON_WORDS) -> None:
@@ -71,11 +82,11 @@ class SecretScanner:
     def spans(self, data: bytes) -> list[Span]:
         """The secrets of a UTF-8 text by start, then in the order of ``KINDS``. Kinds may overlap."""
         text, lowered = data.decode(errors="replace"), data.lower()
-        found = [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
+        found = [Span.of("access", match) for match in _ACCESS.finditer(text)]
         if b"\1" * _MIN_HEX in data.translate(_HEX_MAP):
-            found += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
+            found += [Span.of("hex", match) for match in _HEX.finditer(text)]
         if any(cue in lowered for cue in _CUES):
-            found += [Span("assign", *match.span(2)) for match in _ASSIGN.finditer(text) if len(match[2]) >= _MIN_VALUE]
+            found += [Span.of("assign", match) for match in _ASSIGN.finditer(text) if len(match[2]) >= _MIN_VALUE]
             found += self._credentials(text)
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
@@ -84,10 +95,10 @@ class SecretScanner:
         if not (spans := self.spans(data)):
             return None
         text, parts, done = data.decode(errors="replace"), [], 0
-        for span in spans:
-            if span.start >= done:
-                parts.append(text[done : span.start])
-            done = max(done, span.end)
+        for start, end in sorted((span.value_start, span.end) for span in spans):
+            if start >= done:
+                parts.append(text[done:start])
+            done = max(done, end)
         return mask.join([*parts, text[done:]])
 
     def _credentials(self, text: str) -> Iterator[Span]:
@@ -95,15 +106,15 @@ class SecretScanner:
             value = text[start:end]
             if len(value) >= _MIN_VALUE and not _REFERENCE.match(value):
                 if (bits := self._model.bits(value)) >= self._min_bits:
-                    yield Span("credential", start, end, bits)
+                    yield Span("credential", start, end, start, bits)
 
 
 def find_secrets(docs: DataFrame, min_bits: float = MIN_BITS, words: Sequence[str] = COMMON_WORDS) -> DataFrame:
     """Add ``secrets``, an array of each text's :class:`Span` records; empty for a null or empty text.
 
-    The kinds are ``assign`` (a value of six or more characters assigned to a password, secret, token or API
-    key; the span is the value's), ``access`` (a cloud access key id), ``hex`` (24 or more hex digits) and
-    ``credential``. Rows are scanned one by one, so ids, order and repeats play no part.
+    The kinds are ``assign`` (a password, secret, token or API key, from its name through a value of six or
+    more characters), ``access`` (a cloud access key id), ``hex`` (24 or more hex digits) and ``credential``.
+    Rows are scanned one by one, so ids, order and repeats play no part.
 
     Args:
         min_bits: the guess cost from which a value counts as a ``credential``.
@@ -116,7 +127,7 @@ def find_secrets(docs: DataFrame, min_bits: float = MIN_BITS, words: Sequence[st
 def mask_secrets(
     docs: DataFrame, mask: str = "<SECRET>", min_bits: float = MIN_BITS, words: Sequence[str] = COMMON_WORDS
 ) -> DataFrame:
-    """Every row, with what :func:`find_secrets` finds replaced by ``mask``. Other texts, null too, don't change."""
+    """Every row, the values that :func:`find_secrets` finds replaced by ``mask``. Other texts, null too, stay."""
     scanner = once_per_worker(docs.sparkSession, partial(SecretScanner, min_bits, words))
     masked = per_text(lambda text: scanner().masked(text, mask), pa.string())
     return with_new_text(docs.select(F.struct("*").alias("doc"), masked.alias("masked")), F.col("masked"))
