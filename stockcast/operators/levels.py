@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import Period
 from stockcast.functions.logic import ascending
-from stockcast.operators.joins import broadcast_if_small
+from stockcast.operators.joins import broadcast_if_small, fits_broadcast
 from stockcast.operators.ordering import with_ranks
 from stockcast.operators.splits import HOLDOUT, is_training
 from stockcast.runtime import checkpoint
@@ -36,11 +36,21 @@ def level_sizes(levels: DataFrame) -> LevelSizes:
 
 
 def with_level_values(rows: DataFrame, levels: DataFrame, sizes: LevelSizes, value: str) -> DataFrame:
-    """Add ``<feature>_<value>`` for each feature in ``sizes``, null where the row's level isn't listed."""
+    """Add ``<feature>_<value>`` for each feature in ``sizes``, null where the row's level isn't listed.
+
+    The features that are small enough share one broadcast table, which Spark then builds only once.
+    """
+    small = [name for name, (count, text) in sizes.items() if fits_broadcast(count * len(sizes), 3, text * len(sizes))]
+    listed = levels.where(F.col("feature").isin(small)).select(F.concat_ws(":", "feature", "category"), value)
     for feature, (n_levels, text_bytes) in sizes.items():
-        level = F.col("category").try_cast(FEATURES[feature].dataType).alias(feature)
-        own = levels.where(F.col("feature") == feature).select(level, F.col(value).alias(f"{feature}_{value}"))
-        rows = rows.join(broadcast_if_small(own, n_levels, text_bytes), feature, "left")
+        name = f"{feature}_{value}"
+        if feature in small:
+            level = F.concat(F.lit(f"{feature}:"), F.col(feature).cast("string"))
+            rows = rows.join(F.broadcast(listed.toDF("_level", name)), level == F.col("_level"), "left").drop("_level")
+        else:
+            level = F.col("category").try_cast(FEATURES[feature].dataType).alias(feature)
+            own = levels.where(F.col("feature") == feature).select(level, F.col(value).alias(name))
+            rows = rows.join(broadcast_if_small(own, n_levels, text_bytes), feature, "left")
     return rows
 
 
