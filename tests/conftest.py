@@ -22,6 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, so compiling and describing plans is much of their time.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, to expose any result that depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
