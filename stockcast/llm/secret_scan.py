@@ -30,7 +30,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["'
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(f"[0-9a-f]{{{_MIN_HEX},}}")
 
-_NAME = r"(?:pass(?:word|wd|phrase|code)|(?<![a-z])(?:pass|pwd)|secret|token|credentials?|api-?key|[_-]key)"
+_KEY_NAME = "(?:api|access|auth|private|secret|signing|encryption)[_-]?key"
+_NAME = rf"(?:pass(?:word|wd|phrase|code)|(?<![a-z])(?:pass|pwd)|secret|token|credentials?|{_KEY_NAME})"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`]*[^\s"'`.,;)\]}>]))"""
 
 # The places where a credential stands. The last group that takes part in a match is the value.
