@@ -13,9 +13,9 @@ _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _PLAIN_INTEGER = r"\A-?+\d++(?:\.0*+)?+\z"
 
 # A JSON array item whose digits a double may not keep: one with an exponent or of 16 or more characters.
-_FRAGILE_NUMBER = (
-    r"(?=[\d.-]{16}|[\d.-]++[eE])-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,\]])"
-)
+_FRAGILE_NUMBER = r"(?=[\d.-]{16}|[\d.-]++[eE])-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,\]])"
+
+# From the last match on, whole strings and other numbers are skipped up to such an item or a bare infinity.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _HARMLESS_JSON = rf'(?:[^"I:\d-]++|(?!{_FRAGILE_NUMBER})[\d-][\d.eE+-]*+|{_JSON_STRING}|:\s*+[\d.eE+-]*+)*+'
 _NEXT_TO_QUOTE = rf"(?s)\G({_HARMLESS_JSON})({_FRAGILE_NUMBER}|I(?=[nN]))"
