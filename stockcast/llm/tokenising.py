@@ -11,6 +11,9 @@ from stockcast.llm.workers import Memo
 
 ID_BYTES = 4
 
+# About 120 MB in each worker.
+_REMEMBERED_RUNS = 900_000
+
 # The preparation of the word-level BPE tokenizers, which lower the case and drop all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALISERS = [
@@ -45,7 +48,7 @@ class IdEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._runs = Memo(self._encode_run) if _is_word_level(json.loads(definition)) else None
+        self._runs = Memo(self._encode_run, _REMEMBERED_RUNS) if _is_word_level(json.loads(definition)) else None
 
     def encode(self, text: bytes) -> bytes:
         if self._runs is None:
@@ -57,14 +60,18 @@ class IdEncoder:
 
     def _encode_run(self, run: bytes) -> bytes:
         if run.isalpha():
-            return packed_ids([token.id for token in self._merge(run.lower().decode())])
+            return self._encode_word(run.lower())
         text = run.decode(errors="replace")
         if not _PLAIN.fullmatch(text):
             return self._encode_whole(text)
-        words = _WORDS.findall(text.lower())
-        if not text.isascii():
-            words = [word.encode().decode("latin-1").translate(_BYTE_SPELLING) for word in words]
-        return packed_ids([token.id for word in words for token in self._merge(word)])
+        return b"".join([self._encode_word(word.encode()) for word in _WORDS.findall(text.lower())])
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """A word that is new with a capital or a comma has often been seen without."""
+        if known := self._runs.get(word):
+            return known
+        spelled = word.decode() if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
+        return packed_ids([token.id for token in self._merge(spelled)])
 
 
 def packed_ids(ids: list[int]) -> bytes:
