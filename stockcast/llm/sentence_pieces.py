@@ -9,10 +9,11 @@ table, and the ids are read off from the end backwards. No text is ever merged p
 import math
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -30,10 +31,12 @@ SPACE = "▁"
 
 _IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct([("ids", _IDS), ("decoded", pa.string())])
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 _NO_TOKEN = -1
 
+# About 160 MB in each worker.
+_REMEMBERED_WORDS = 900_000
+
 
 class PieceCodec:
     """Gives the same ids and texts as the sentencepiece library, which only normalises the text here."""
@@ -55,11 +58,12 @@ class PieceCodec:
         self._is_control = np.array([entry.type == entry.CONTROL for entry in model.pieces])
         self._trims_first_space = model.normalizer_spec.add_dummy_prefix
         self._trims_all_spaces = model.normalizer_spec.remove_extra_whitespaces
+        self._split = _word_pattern(self._scores).findall
         self._histories, self._pairs = Memo(self._history), Memo(self._compatible, capacity=250_000)
-        self._words = Memo(self._encode_word, capacity=300_000)
+        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
-        words = _WORD.findall(self._normalise(text))
+        words = self._split(self._normalise(text))
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -186,6 +190,13 @@ def _parsed(model_bytes: bytes) -> "sentencepiece_model_pb2.ModelProto":
     return model
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts only where no piece reaches across: before blanks, and between a word and most punctuation."""
+    after_letters = set(re.findall(r"(?<=[^\W_])[\W_]", SPACE.join(pieces)))
+    marks = re.escape(SPACE + "".join(mark for mark in punctuation if mark not in after_letters))
+    return re.compile(rf"{SPACE}*+[^\W_]++(?=[{marks}])|{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+
+
 def _surface(entry: "sentencepiece_model_pb2.ModelProto.SentencePiece", unknown: str) -> bytes:
     if entry.type == entry.BYTE:
         return bytes([int(entry.piece[1:-1], 16)])

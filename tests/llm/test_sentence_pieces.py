@@ -15,7 +15,7 @@ from stockcast.llm.workers import tokenizer_file
 from tests.builders import listed
 from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, with_clashes
 
-FRAGMENTS = [*" ▁\n=*.aeé漢🙂0", "  ", " " * 7, "--", "the", "ing", "tion", "<s>"]
+FRAGMENTS = [*" ▁\n=*.,_(aeé漢🙂0", "  ", " " * 7, "--", "the", "ing", "tion", "<s>"]
 
 
 @pytest.fixture(scope="module")
