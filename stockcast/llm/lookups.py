@@ -1,5 +1,8 @@
 """Keys, samples and lookups that stay bounded and even, however skewed the rows are."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,12 @@ DEFAULT_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 32
 
+_BLOCK_WORDS = 32
+_BLOCK_BITS = 64 * _BLOCK_WORDS
+_BLOCK_BYTES = 8 * _BLOCK_WORDS + 2 * _BYTES_PER_FIELD
+_FILTER_BITS_PER_KEY = 16
+_MAX_FILTER_HASHES = 4
+
 
 def digest(*columns: Column | str) -> Column:
     """A 128-bit key for the values of ``columns`` that is never null and has a fixed size."""
@@ -29,19 +38,52 @@ def bounded_sample(rows: DataFrame, key: Column, n_rows: int, size: int) -> Data
 def looked_up(rows: DataFrame, table: DataFrame, key: str, extra_bytes: Column | None = None) -> DataFrame:
     """Left-join ``rows`` with a staged ``table`` that has one row per ``key``. Keys are never null.
 
-    The table is measured, and broadcast if it is within ``MAX_BROADCAST_BYTES``. Otherwise only its rows
-    for the most frequent keys are. The rows that have those keys then stay where they are, and the others
-    take an even shuffle.
+    The table is measured, and broadcast if it is within ``MAX_BROADCAST_BYTES``. Otherwise a Bloom filter of
+    its keys is, and so are its rows for the most frequent keys, each within that bound. The rows that the filter
+    rules out or that have a frequent key then stay where they are, and only the others take an even shuffle.
 
     Args:
         extra_bytes: the size of a table row's arrays and strings, if it has any.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
     size = (F.lit(0) if extra_bytes is None else extra_bytes) + len(table.columns) * _BYTES_PER_FIELD
-    total, widest = table.agg(F.sum(size), F.max(size)).first()
+    n_keys, total, widest = table.agg(F.count("*"), F.sum(size), F.max(size)).first()
     if (total or 0) <= limit:
         return rows.join(F.broadcast(table), key, "left")
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(min(_HOT_KEYS, limit // widest))
-    hot_keys = F.broadcast(staged(frequent.select(key), "hot_keys"))
-    hot = rows.join(hot_keys, key, "semi").join(F.broadcast(table.join(hot_keys, key, "semi")), key, "left")
-    return hot.unionByName(rows.join(hot_keys, key, "anti").join(table, key, "left"))
+
+    rows = screened(rows, table, key, n_keys, limit)
+    counts = rows.where("may_match").groupBy(key).count()
+    hot_keys = staged(counts.orderBy(F.desc("count")).limit(min(_HOT_KEYS, limit // widest)).select(key), "hot_keys")
+    hot_table = table.join(F.broadcast(hot_keys), key, "semi")
+    marked = rows.join(F.broadcast(hot_keys.withColumn("is_hot", F.lit(True))), key, "left")
+    must_move = F.col("may_match") & F.col("is_hot").isNull()
+    staying, moving = (marked.where(side).drop("may_match", "is_hot") for side in (~must_move, must_move))
+    return staying.join(F.broadcast(hot_table), key, "left").unionByName(moving.join(table, key, "left"))
+
+
+def screened(rows: DataFrame, table: DataFrame, key: str, n_keys: int, max_bytes: int) -> DataFrame:
+    """Add ``may_match``, which is true for every row whose key is among the table's ``n_keys``, and for few others.
+
+    No row is shuffled. The test is a blocked Bloom filter (Putze, Sanders and Singler, 2007) of at most
+    ``max_bytes``, or else of one block. The more keys share that space, the more rows pass needlessly.
+    """
+    n_blocks = max(min(math.ceil(n_keys * _FILTER_BITS_PER_KEY / _BLOCK_BITS), max_bytes // _BLOCK_BYTES), 1)
+    n_hashes = min(math.ceil(math.log(2) * n_blocks * _BLOCK_BITS / max(n_keys, 1)), _MAX_FILTER_HASHES)
+    # Equal numbers of different types have different hashes.
+    value = F.col(key).cast(table.schema[key].dataType.simpleString())
+
+    def drawn(seed: int, n_choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), value), F.lit(n_choices)).cast("int")
+
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), drawn(seed, 64)) for seed in range(n_hashes))
+    place = {
+        "filter_block": drawn(-1, n_blocks),
+        "filter_word": drawn(-2, _BLOCK_WORDS),
+        "filter_bits": reduce(lambda left, right: left.bitwiseOR(right), single_bits),
+    }
+    word, bits = F.col("filter_word"), F.col("filter_bits")
+    words = F.array(*(F.bit_or(F.when(word == index, bits)) for index in range(_BLOCK_WORDS)))
+    blocks = table.withColumns(place).groupBy("filter_block").agg(words.alias("filter_words"))
+    tested = rows.withColumns(place).join(F.broadcast(blocks), "filter_block", "left")
+    all_set = F.col("filter_words")[word].bitwiseAND(bits).eqNullSafe(bits)
+    return tested.withColumn("may_match", all_set).drop("filter_words", *place)
