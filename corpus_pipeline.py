@@ -11,6 +11,7 @@ from stockcast.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, read_table, t
 from stockcast.llm.secret_scan import mask_secrets
 from stockcast.llm.simhash import distinct_documents
 from stockcast.runtime import staged
+from stockcast.sources import files
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +54,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, run_folder: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays under ``run_folder``, and a later call skips those it finds.
+
+    A result is renamed into place once it is whole, so the folder needs a file system with atomic renames.
+    Results are filed by the corpus's path, size and modification time: a changed corpus starts afresh.
+    Changed stages need a new ``run_folder``.
+    """
+    docs, corpus = read_table(spark, sf_dir), files.fingerprint(spark, [f"{sf_dir}/documents.parquet"])
+    for name, stage in STAGES:
+        result = f"{run_folder}/{corpus}/{name}"
+        if not files.exists(spark, result):
+            draft = files.new_scratch_folder(spark, f"{result}-draft")
+            stage(spark, docs, sf_dir).write.parquet(draft, "append")
+            files.move(spark, draft, result)
+        docs = spark.read.parquet(result)
+    return docs

@@ -60,3 +60,29 @@ def test_run_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.count() == 0 and "sequence_id" in pieces.columns
+
+
+def test_resumed_run_repeats_only_the_unfinished_stages(spark, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where(f"assert_true(doc_id < 3 OR {started.count('second') > 1}, 'stopped') IS NULL")
+
+    def resumed_ids():
+        kept = corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "run"))
+        return sorted(row.doc_id for row in kept.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    corpus = str(tmp_path / "documents.parquet")
+    with_clashes(documents(spark, [(1, "a"), (2, None), (3, "")])).write.parquet(corpus)
+    with pytest.raises(Exception, match="stopped"):
+        resumed_ids()
+    assert resumed_ids() == resumed_ids() == [2, 3]
+    assert started == ["first", "second", "second"]
+    with_clashes(documents(spark, [(4, "new")])).write.parquet(corpus, "append")
+    assert resumed_ids() == [2, 3, 4]
