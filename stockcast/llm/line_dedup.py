@@ -3,13 +3,17 @@
 Texts are cut into chunks where a rolling hash over the hashes of neighbouring lines says so. The cuts
 depend on nearby content only, so a block is cut alike wherever it stands. Hashes find the chunks that may
 repeat; only those are fetched, and they count as copies only if their bytes are equal.
+
+Extracted web text often holds a whole paragraph in one line. Pasted between other lines, it would share no
+chunk with its original, so such a line is also compared as a chunk of its own.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -30,18 +34,25 @@ class Chunker:
     """Cuts before a line if the rolling hash of the ``window`` lines up to it is a multiple of ``divisor``.
 
     Chunks have at least ``min_lines`` lines, and ``min_lines + divisor - 1`` on average. Blank lines
-    neither count nor cause cuts; they go with the line before them. Fewer ``hash_bits`` mean more byte
-    comparisons, never another result.
+    neither count nor cause cuts; they go with the line before them. A line of over ``paragraph_words`` words
+    is a paragraph; with None, no line is. Fewer ``hash_bits`` mean more byte comparisons, never another result.
     """
 
     window: int = 2
     divisor: int = 2
     min_lines: int = 2
     hash_bits: int = 63
+    paragraph_words: int | None = 50
 
     def __post_init__(self) -> None:
         if min(self.window, self.divisor, self.min_lines) < 1 or not 0 <= self.hash_bits <= 63:
             raise ConfigurationError("window, divisor and min_lines must be positive, and hash_bits at most 63")
+        if self.paragraph_words is not None and self.paragraph_words < 0:
+            raise ConfigurationError("paragraph_words can't be negative")
+
+    def candidates(self, text: bytes) -> list[tuple[int, int, int]]:
+        """All that may be removed from a text: its chunks, and the paragraphs inside them."""
+        return sorted({*self.chunks(text), *self.paragraphs(text)})
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
         """Each chunk's byte range and hash, in the text with its last line terminated. A short text has none."""
@@ -59,22 +70,35 @@ class Chunker:
             position += len(line) + 1
         # Too few lines at the end join the chunk before them.
         bounds = [*(cuts if n_lines >= self.min_lines else cuts[:-1]), len(text)]
-        unused_bits = 64 - self.hash_bits
-        return [(start, end, xxh64_intdigest(text[start:end]) >> unused_bits) for start, end in pairwise(bounds)]
+        return [(start, end, self._hash(text[start:end])) for start, end in pairwise(bounds)]
+
+    def paragraphs(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """Each paragraph's byte range and hash, its line break included."""
+        if self.paragraph_words is None:
+            return
+        end = 0
+        for line in text.split(b"\n"):
+            start, end = end, end + len(line) + 1
+            if len(line.split(maxsplit=self.paragraph_words)) > self.paragraph_words:
+                yield start, end, self._hash(line + b"\n")
+
+    def _hash(self, content: bytes) -> int:
+        return xxh64_intdigest(content) >> 64 - self.hash_bits
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), report: bool = False) -> DataFrame:
     """Every row, its text without the chunks that have occurred before, in it or in a document of smaller id.
 
     The first occurrence of each chunk stays, so the corpus loses no content. A text that is all copies
-    becomes empty. Null texts, and texts of fewer than ``min_lines`` lines, don't change. Rows equal in id and
-    text are one document and get the same result; between different texts under one id a hash decides.
-    A column ``n_chars`` follows the text.
+    becomes empty. Null texts don't change, nor do texts of fewer than ``min_lines`` lines without a paragraph.
+    Rows equal in id and text are one document and get the same result; between different texts under one id
+    a hash decides. A column ``n_chars`` follows the text.
 
     Args:
         report: add ``removed``, the ``start`` and ``end`` of each removed chunk in UTF-8 bytes of the old text.
+            The ranges are sorted and don't overlap.
     """
-    copies = staged(_by_document(_later_copies(docs, _suspects(docs, chunker))), "copied_chunks")
+    copies = staged(_by_document(_outermost(_later_copies(docs, _suspects(docs, chunker)))), "copied_chunks")
     rows = looked_up(boxed(docs, document_key()), copies, "key", _SPAN_BYTES * F.size("spans"))
     text, spans = F.col("doc.text"), F.col("spans")
     inside = F.transform(spans, lambda span: span.withField("end", F.least(span["end"], F.octet_length(text))))
@@ -84,7 +108,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), report
 
 def _suspects(docs: DataFrame, chunker: Chunker) -> DataFrame:
     """The ``key``, ``start`` and ``end`` of every chunk whose hash occurs more than once."""
-    listed = docs.select(document_key().alias("key"), per_text(chunker.chunks, _CHUNKS).alias("chunks"))
+    listed = docs.select(document_key().alias("key"), per_text(chunker.candidates, _CHUNKS).alias("chunks"))
     chunks = staged(listed.select("key", F.inline_outer("chunks")), "chunks").where(F.col("hash").isNotNull())
     repeated = staged(chunks.groupBy("hash").count().where(F.col("count") > 1), "repeated_hashes")
     found = looked_up(chunks, repeated, "hash").where(F.col("count").isNotNull())
@@ -108,9 +132,16 @@ def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.transform("spans", cut)
 
     chunks = holders.select("key", "doc_id", F.inline(let(_terminated(F.col("text")), contents)))
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start")
-    firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.key", "first.start")
-    return suspects.distinct().join(firsts, ["key", "start"], "anti")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start", "end")
+    firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.key", "first.start", "first.end")
+    return suspects.distinct().join(firsts, ["key", "start", "end"], "anti")
+
+
+def _outermost(copies: DataFrame) -> DataFrame:
+    """The copies without the paragraphs whose whole chunk goes."""
+    earlier = Window.partitionBy("key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    covered = copies.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    return covered.where(F.col("end") > F.col("covered")).drop("covered")
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:

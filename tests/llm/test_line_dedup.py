@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -6,21 +7,23 @@ from stockcast.llm.line_dedup import Chunker, remove_repeated_chunks
 from stockcast.llm.lookups import MAX_BROADCAST_BYTES
 from stockcast.llm.queries import deduplicated_lines, read_table
 from tests.builders import listed, nulls_last, setting
-from tests.llm.corpus import assert_clashes_survive, documents, lines, odd_rows, with_clashes
+from tests.llm.corpus import assert_clashes_survive, documents, lines, odd_rows, prose, with_clashes
 
 BLOCK = lines("block", 30)
 
 
 def deduplicated_by_hand(rows, chunker=Chunker()):
-    """One pass in the order of ids, remembering every chunk's bytes."""
+    """One pass in the order of ids, remembering the bytes of every chunk and of every line of over 50 words."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=nulls_last):
         data = (text or "").encode()
-        ended, kept = data if data.endswith(b"\n") else data + b"\n", b""
-        for start, end, _ in chunker.chunks(data):
-            kept += b"" if ended[start:end] in seen else ended[start:end]
+        ended, dropped = data if data.endswith(b"\n") else data + b"\n", set()
+        long_lines = [line.span() for line in re.finditer(rb".*\n", ended) if len(line[0].split()) > 50]
+        for start, end, *_ in [*chunker.chunks(data), *long_lines]:
+            dropped.update(range(start, end) if ended[start:end] in seen else ())
             seen.add(ended[start:end])
-        results[doc_id, text] = (kept if ended == data else kept[:-1]).decode() if chunker.chunks(data) else text
+        kept = bytes(byte for at, byte in enumerate(ended) if at not in dropped)
+        results[doc_id, text] = (kept if ended == data else kept[:-1]).decode() if dropped else text
     return sorted(((doc_id, results[doc_id, text]) for doc_id, text in rows), key=nulls_last)
 
 
@@ -73,6 +76,25 @@ def test_exactly_one_of_two_texts_under_the_same_id_keeps_their_block(spark):
     assert sorted((BLOCK[0] in row.text, bool(row.removed)) for row in found) == [(False, True), (True, False)]
 
 
+@pytest.mark.parametrize("hash_bits", [63, 1])
+def test_a_copied_paragraph_goes_whatever_surrounds_it(spark, hash_bits):
+    paragraph, sentence = prose("paragraph", 51), prose("sentence", 50)
+    own = {number: [*lines(number, 3), sentence, *lines(-number, 3)] for number in range(1, 8)} | {8: []}
+    pages = {number: "\n".join([*page[:number], paragraph, *page[number:]]) for number, page in own.items()}
+    pages[2] = f"{paragraph}\n{pages[2]}"
+    expected = {number: "\n".join(page) for number, page in own.items()} | {1: pages[1], 9: ""}
+    docs = documents(spark, [*pages.items(), (9, pages[1])])
+    found = {row.doc_id: row for row in remove_repeated_chunks(docs, Chunker(hash_bits=hash_bits), True).collect()}
+    assert {doc_id: row.text for doc_id, row in found.items()} == expected
+    copy = pages[1].encode()
+    assert found[9].removed == [(start, min(end, len(copy))) for start, end, _ in Chunker().chunks(copy)]
+
+
+def test_paragraphs_can_be_left_to_their_chunks():
+    text = "\n".join([prose("paragraph", 200), *BLOCK]).encode()
+    assert Chunker(paragraph_words=None).candidates(text) == Chunker().chunks(text) != Chunker().candidates(text)
+
+
 def test_query_reports_what_it_removes(spark, medium_dir):
     before = dict(read_table(spark, medium_dir).select("doc_id", "text").collect())
     found = listed(deduplicated_lines(spark, medium_dir))
