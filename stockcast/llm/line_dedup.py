@@ -4,10 +4,12 @@ Texts are cut into chunks where a rolling hash over the hashes of neighbouring l
 depend on nearby content only, so a block is cut alike wherever it stands. Hashes find the chunks that may
 repeat; only those are fetched, and they count as copies only if their bytes are equal.
 
-Extracted web text often holds a whole paragraph in one line. Pasted between other lines, it would share no
-chunk with its original, so such a line is also compared as a chunk of its own.
+A passage of one or a few lines, pasted between other lines, may share no chunk with its original. So every line
+also starts and ends a paragraph, the shortest run of whole lines with enough words, which is compared like a
+chunk. The paragraphs inside a passage of that many words cover all its lines, whatever surrounds it.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -27,6 +29,8 @@ _MODULUS = (1 << 61) - 1
 _BASE = 0x9E3779B97F4A7C15 % _MODULUS
 _CHUNKS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64())]))
 _SPAN_BYTES = 32
+_PACKED_SPAN_BYTES = 8
+_SPANS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -34,8 +38,9 @@ class Chunker:
     """Cuts before a line if the rolling hash of the ``window`` lines up to it is a multiple of ``divisor``.
 
     Chunks have at least ``min_lines`` lines, and ``min_lines + divisor - 1`` on average. Blank lines
-    neither count nor cause cuts; they go with the line before them. A line of over ``paragraph_words`` words
-    is a paragraph; with None, no line is. Fewer ``hash_bits`` mean more byte comparisons, never another result.
+    neither count nor cause cuts; they go with the line before them. A paragraph is a run of lines with over
+    ``paragraph_words`` words; with None, there are none. Fewer ``hash_bits`` mean more byte comparisons, never
+    another result.
     """
 
     window: int = 2
@@ -51,7 +56,7 @@ class Chunker:
             raise ConfigurationError("paragraph_words can't be negative")
 
     def candidates(self, text: bytes) -> list[tuple[int, int, int]]:
-        """All that may be removed from a text: its chunks, and the paragraphs inside them."""
+        """All that may be removed from a text: its chunks and its paragraphs, which may overlap."""
         return sorted({*self.chunks(text), *self.paragraphs(text)})
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
@@ -73,32 +78,45 @@ class Chunker:
         return [(start, end, self._hash(text[start:end])) for start, end in pairwise(bounds)]
 
     def paragraphs(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """Each paragraph's byte range and hash, its line break included."""
-        if self.paragraph_words is None:
+        """The byte range and hash of the shortest paragraph from, and up to, each line that isn't blank.
+
+        The last line break is included.
+        """
+        if (limit := self.paragraph_words) is None:
             return
-        end = 0
-        for line in text.split(b"\n"):
-            start, end = end, end + len(line) + 1
-            if len(line.split(maxsplit=self.paragraph_words)) > self.paragraph_words:
-                yield start, end, self._hash(line + b"\n")
+        text = text if text.endswith(b"\n") else text + b"\n"
+        starts, ends, totals, position = [], [], [0], 0
+        for line in text[:-1].split(b"\n"):
+            if n_words := len(line.split(maxsplit=limit)):
+                starts.append(position)
+                ends.append(position + len(line) + 1)
+                totals.append(totals[-1] + n_words)
+            position += len(line) + 1
+        runs = {(first, bisect_right(totals, total + limit)) for first, total in enumerate(totals)}
+        runs |= {(bisect_left(totals, total - limit) - 1, stop) for stop, total in enumerate(totals)}
+        for first, stop in runs:
+            if first >= 0 and stop <= len(ends):
+                start, end = starts[first], ends[stop - 1]
+                yield start, end, self._hash(text[start:end])
 
     def _hash(self, content: bytes) -> int:
         return xxh64_intdigest(content) >> 64 - self.hash_bits
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), report: bool = False) -> DataFrame:
-    """Every row, its text without the chunks that have occurred before, in it or in a document of smaller id.
+    """Every row, its text without the chunks and paragraphs that occurred before, in it or under a smaller id.
 
-    The first occurrence of each chunk stays, so the corpus loses no content. A text that is all copies
-    becomes empty. Null texts don't change, nor do texts of fewer than ``min_lines`` lines without a paragraph.
+    The first occurrence of each line stays, so the corpus loses no content; lines that repeat in a cycle keep at
+    least one turn of it. A text that is all copies becomes empty. Null texts don't change, nor do texts of fewer
+    than ``min_lines`` lines without a paragraph.
     Rows equal in id and text are one document and get the same result; between different texts under one id
     a hash decides. A column ``n_chars`` follows the text.
 
     Args:
         report: add ``removed``, the ``start`` and ``end`` of each removed chunk in UTF-8 bytes of the old text.
-            The ranges are sorted and don't overlap.
+            Copies that overlap make one range, so the ranges are sorted and don't overlap.
     """
-    copies = staged(_by_document(_outermost(_later_copies(docs, _suspects(docs, chunker)))), "copied_chunks")
+    copies = staged(_by_document(_merged(_later_copies(docs, _suspects(docs, chunker)))), "copied_chunks")
     rows = looked_up(boxed(docs, document_key()), copies, "key", _SPAN_BYTES * F.size("spans"))
     text, spans = F.col("doc.text"), F.col("spans")
     inside = F.transform(spans, lambda span: span.withField("end", F.least(span["end"], F.octet_length(text))))
@@ -121,27 +139,37 @@ def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     Grouping by the bytes is the comparison. Each task reduces a content to its first occurrence before the
     shuffle, so a chunk that stands in a third of all documents is no burden.
     """
-    wanted = staged(_by_document(suspects), "wanted_chunks")
+    # A copied text has a suspect or two per line. As one number, each takes a quarter of a struct's space.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    wanted = staged(suspects.groupBy("key").agg(F.sort_array(F.collect_set(packed)).alias("spans")), "wanted_chunks")
     texts = docs.select(document_key().alias("key"), "doc_id", "text")
-    holders = looked_up(texts, wanted, "key", _SPAN_BYTES * F.size("spans")).where(F.col("spans").isNotNull())
+    holders = looked_up(texts, wanted, "key", _PACKED_SPAN_BYTES * F.size("spans")).where(F.col("spans").isNotNull())
 
     def contents(data: Column) -> Column:
         def cut(span: Column) -> Column:
-            return span.withField("content", data.substr(span["start"] + 1, span["end"] - span["start"]))
+            start, end = F.shiftright(span, 32).cast("int"), span.bitwiseAND(0xFFFFFFFF).cast("int")
+            content = data.substr(start + 1, end - start)
+            return F.struct(start.alias("start"), end.alias("end"), content.alias("content"))
 
-        return F.transform("spans", cut)
+        return F.transform("batch", cut)
 
-    chunks = holders.select("key", "doc_id", F.inline(let(_terminated(F.col("text")), contents)))
+    # Overlapping paragraphs hold a text's bytes many times over, so they are not all cut out at once.
+    offsets = F.sequence(F.lit(1), F.size("spans"), F.lit(_SPANS_AT_ONCE))
+    batches = F.transform(offsets, lambda offset: F.slice("spans", offset, _SPANS_AT_ONCE))
+    batched = holders.select("key", "doc_id", "text", F.explode(batches).alias("batch"))
+    chunks = batched.select("key", "doc_id", F.inline(let(_terminated(F.col("text")), contents)))
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start", "end")
     firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.key", "first.start", "first.end")
     return suspects.distinct().join(firsts, ["key", "start", "end"], "anti")
 
 
-def _outermost(copies: DataFrame) -> DataFrame:
-    """The copies without the paragraphs whose whole chunk goes."""
-    earlier = Window.partitionBy("key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    covered = copies.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    return covered.where(F.col("end") > F.col("covered")).drop("covered")
+def _merged(copies: DataFrame) -> DataFrame:
+    """One range for each run of copies that overlap."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = copies.withColumn("opens", (F.col("start") >= F.coalesce(covered, F.lit(0))).cast("int"))
+    runs = marked.withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:

@@ -12,14 +12,26 @@ from tests.llm.corpus import assert_clashes_survive, documents, lines, odd_rows,
 BLOCK = lines("block", 30)
 
 
+def paragraphs_by_hand(data):
+    """From each line with words, walk forwards and backwards until over 50 words are passed."""
+    filled, found = [line for line in re.finditer(rb".*\n", data) if line[0].split()], set()
+    for ordered in (filled, filled[::-1]):
+        for at, line in enumerate(ordered):
+            n_words = 0
+            for other in ordered[at : at + 51]:
+                if (n_words := n_words + len(other[0].split())) > 50:
+                    found.add((min(line.start(), other.start()), max(line.end(), other.end())))
+                    break
+    return found
+
+
 def deduplicated_by_hand(rows, chunker=Chunker()):
-    """One pass in the order of ids, remembering the bytes of every chunk and of every line of over 50 words."""
+    """One pass in the order of ids, remembering the bytes of every chunk and of every paragraph."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=nulls_last):
         data = (text or "").encode()
         ended, dropped = data if data.endswith(b"\n") else data + b"\n", set()
-        long_lines = [line.span() for line in re.finditer(rb".*\n", ended) if len(line[0].split()) > 50]
-        for start, end, *_ in [*chunker.chunks(data), *long_lines]:
+        for start, end in sorted({chunk[:2] for chunk in chunker.chunks(data)} | paragraphs_by_hand(ended)):
             dropped.update(range(start, end) if ended[start:end] in seen else ())
             seen.add(ended[start:end])
         kept = bytes(byte for at, byte in enumerate(ended) if at not in dropped)
@@ -86,8 +98,27 @@ def test_a_copied_paragraph_goes_whatever_surrounds_it(spark, hash_bits):
     docs = documents(spark, [*pages.items(), (9, pages[1])])
     found = {row.doc_id: row for row in remove_repeated_chunks(docs, Chunker(hash_bits=hash_bits), True).collect()}
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
-    copy = pages[1].encode()
-    assert found[9].removed == [(start, min(end, len(copy))) for start, end, _ in Chunker().chunks(copy)]
+    assert found[9].removed == [(0, len(pages[1].encode()))]
+
+
+@pytest.mark.parametrize("hash_bits", [63, 1])
+def test_a_copied_passage_of_a_few_lines_goes_whole(spark, hash_bits):
+    shapes = [(26, 25), (50, 1), (18, 19, 18), (30, 30, 5), (2, 60, 3), (14, 13, 14, 13), (20, 0, 20, 20, 1), (9,) * 6]
+    pages, expected = [], []
+    for shape in shapes:
+        passage = [prose((shape, at), n_words) for at, n_words in enumerate(shape)]
+        for copy in range(6):
+            before, after = lines((shape, copy, "before"), (copy + 1) % 4), lines((shape, copy, "after"), copy % 3)
+            pages.append("\n".join([*before, *passage, *after]))
+            expected.append("\n".join([*before, *after]) if copy else pages[-1])
+    found = remove_repeated_chunks(documents(spark, enumerate(pages)), Chunker(hash_bits=hash_bits))
+    assert [row.text for row in found.orderBy("doc_id").collect()] == expected
+
+
+def test_copies_within_one_text_leave_their_first_occurrence(spark):
+    cycle, long = [prose(("cycle", at), 20) for at in range(3)], lines("long", 1500)
+    found = remove_repeated_chunks(documents(spark, [(1, "\n".join(cycle * 9)), (2, "\n".join(long * 2))]))
+    assert dict(found.select("doc_id", "text").collect()) == {1: "\n".join(cycle), 2: "\n".join(long)}
 
 
 def test_paragraphs_can_be_left_to_their_chunks():
