@@ -25,6 +25,16 @@ COMMON_WORDS = """
     correct wrong invalid incorrect expired missing valid strong weak long short too not and for with
 """.split()
 
+# The common words but for those that people choose as their real password.
+PLACEHOLDER_WORDS = frozenset(COMMON_WORDS).difference(
+    """
+    welcome letmein qwerty iloveyou dragon monkey football baseball soccer sunshine princess shadow superman
+    batman trustno hunter hello freedom whatever starwars computer internet summer winter spring autumn love
+    angel flower cookie cheese orange banana purple silver golden tiger ninja mustang michael jordan jennifer
+    thomas robert daniel
+    """.split()
+)
+
 # The rows of a US keyboard, plain and shifted. Each row lies half a key to the right of the one above.
 _KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _SHIFTED = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
@@ -69,6 +79,13 @@ class GuessModel:
         segments = self.segment(value)
         return sum(segment.bits for segment in segments) + SEGMENT_BITS * max(len(segments) - 1, 0)
 
+    def is_placeholder(self, value: str) -> bool:
+        """Whether the cheapest segmentation is one walk over letters, or only placeholder words, signs and repeats."""
+        segments = self.segment(value)
+        if value.isalpha() and [segment.kind for segment in segments] == ["walk"]:
+            return True
+        return all(self._is_filler(segment.kind, value[segment.start : segment.end]) for segment in segments)
+
     def segment(self, value: str) -> list[Segment]:
         """The segments, in order, that cover ``value`` at the least cost."""
         best, chosen = [0.0], [Segment("start", 0, 0, 0.0)]
@@ -93,6 +110,12 @@ class GuessModel:
         for found in zip(self._words(value), _dates(value), self._repeats(value), *walks):
             yield [segment for segments in found for segment in segments]
 
+    def _is_filler(self, kind: str, part: str) -> bool:
+        if kind == "repeat":
+            unit = part[: (part + part).index(part, 1)]
+            return len(unit) == 1 or self.is_placeholder(unit)
+        return part.lower() in PLACEHOLDER_WORDS or not any(map(str.isalnum, part))
+
     def _words(self, value: str) -> Iterator[list[Segment]]:
         plain, starts = value.translate(_UNDISGUISE), []
         for end in range(1, len(value) + 1):

@@ -2,10 +2,12 @@
 
 Three base patterns find what looks like a secret by its form. Beyond them, every value that stands in the
 place of a credential is priced by :mod:`stockcast.llm.guess_cost`. One that is costly to guess is a real
-credential, whatever its characters; one that is cheap is a placeholder, a default or plain prose.
+credential, whatever its characters. A cheap one counts too where nothing but a credential can stand, as in a
+URL's login, unless it is made like a placeholder.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -31,18 +33,22 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(f"[0-9a-f]{{{_MIN_HEX},}}")
 
 _KEY_NAME = "(?:api|access|auth|private|secret|signing|encryption)[_-]?key"
-_NAME = rf"(?:pass(?:word|wd|phrase|code)|(?<![a-z])(?:pass|pwd)|secret|token|credentials?|{_KEY_NAME})"
+_CERTAIN_NAME = rf"(?:pass(?:word|wd|phrase|code)|(?<![a-z])pwd|{_KEY_NAME})"
+_NAME = rf"(?:{_CERTAIN_NAME}|(?<![a-z])pass|secret|token|credentials?)"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`]*[^\s"'`.,;)\]}>]))"""
+_ASSIGNED = rf"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}"""
 
-# The places where a credential stands. The last group that takes part in a match is the value.
+# The places where a credential stands, and whether nothing else does: a "token" or a "pass" can be many things.
+# The last group that takes part in a match is the value.
 _CONTEXTS = [
-    re.compile(pattern, _ANY_CASE)
-    for pattern in (
-        rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",
-        rf"--(?:password|passwd|secret|token|api-key)[ \t]+(?!-){_VALUE}",
-        rf"""pass(?:word|phrase|code) (?:is|was):? (?=["']|[a-z]*+[^a-z\s.,;:?)-]){_VALUE}""",
-        r"authorization:[ \t]*(?:bearer|basic)[ \t]+([a-z0-9+/_.~=-]+)",
-        r"://[^\s/:@]*:([^\s/@]+)@",
+    (re.compile(pattern, _ANY_CASE), is_certain)
+    for pattern, is_certain in (
+        (_NAME + _ASSIGNED, False),
+        (_CERTAIN_NAME + _ASSIGNED, True),
+        (rf"--(?:password|passwd|secret|token|api-key)[ \t]+(?!-){_VALUE}", True),
+        (rf"""pass(?:word|phrase|code) (?:is|was):? (?=["']|[a-z]*+[^a-z\s.,;:?)-]){_VALUE}""", True),
+        (r"authorization:[ \t]*(?:bearer|basic)[ \t]+([a-z0-9+/_.~=-]+)", True),
+        (r"://[^\s/:@]*:([^\s/@]+)@", True),
     )
 ]
 
@@ -52,6 +58,9 @@ _CUES = (b"pass", b"pwd", b"secret", b"token", b"credential", b"key", b"authoriz
 # References to a secret that is kept elsewhere: variables, templates, calls and lookups.
 _REFERENCE = re.compile(r"\$\{|\$\(|\$[A-Z_]+$|\{\{|<[\w -]+>?$|[a-z_][a-z_.]+[(\[][a-z_]*$")
 
+# Short values that are prose or code, with the character before them: a bare word or count, a switch, a parameter.
+_PROSE_OR_CODE = re.compile(r"\s(?:[^\W\d]+|\d{1,3})[):?]*|=[01]|.[%$:{]\w+\}?")
+
 _HEX_MAP = bytes(byte in b"0123456789abcdef" for byte in range(256))
 _PLACES = [(name, pa.int64()) for name in ("start", "end", "value_start")]
 _SPAN = pa.struct([("kind", pa.string()), *_PLACES, ("guess_bits", pa.float64())])
@@ -103,10 +112,16 @@ class SecretScanner:
         return mask.join([*parts, text[done:]])
 
     def _credentials(self, text: str) -> Iterator[Span]:
-        for start, end in {match.span(match.lastindex) for context in _CONTEXTS for match in context.finditer(text)}:
+        places: dict[tuple[int, int], bool] = defaultdict(bool)
+        for context, is_certain in _CONTEXTS:
+            for match in context.finditer(text):
+                places[match.span(match.lastindex)] |= is_certain
+        for (start, end), is_certain in places.items():
             value = text[start:end]
-            if len(value) >= _MIN_VALUE and not _REFERENCE.match(value):
-                if (bits := self._model.bits(value)) >= self._min_bits:
+            is_value = len(value) >= _MIN_VALUE or (is_certain and not _PROSE_OR_CODE.fullmatch(text, start - 1, end))
+            if is_value and not _REFERENCE.match(value):
+                bits = self._model.bits(value)
+                if bits >= self._min_bits or (is_certain and not self._model.is_placeholder(value)):
                     yield Span("credential", start, end, start, bits)
 
 
@@ -118,7 +133,8 @@ def find_secrets(docs: DataFrame, min_bits: float = MIN_BITS, words: Sequence[st
     Rows are scanned one by one, so ids, order and repeats play no part.
 
     Args:
-        min_bits: the guess cost from which a value counts as a ``credential``.
+        min_bits: the guess cost from which any value counts as a ``credential``. Where only a credential can
+            stand, a cheaper one counts as well, unless it is a placeholder.
         words: the attacker's dictionary, in lower case and the most common first.
     """
     scanner = once_per_worker(docs.sparkSession, partial(SecretScanner, min_bits, words))
