@@ -32,7 +32,10 @@ _FIELD = 1 << 32
 
 @dataclass(frozen=True)
 class WordPieces:
-    """A vocabulary: the pieces that may start a word, and those that may follow inside one."""
+    """A vocabulary: the pieces that may start a word, and those that may follow inside one.
+
+    An empty initial piece is the bare start of a word. It is the first token of a word that no other one fits.
+    """
 
     initial: frozenset[str]
     following: frozenset[str]
@@ -99,7 +102,9 @@ class PieceCounter:
         return node
 
     def _link(self, ends: set[int]) -> None:
-        """Breadth first, since a failure link always leads to a shorter match."""
+        """Breadth first, since a failure link never leads to a longer match."""
+        if _START in ends:
+            self.failure[_START], self.popped[_START] = _INSIDE, 1
         waiting = deque([_START, _INSIDE])
         while waiting:
             parent = waiting.popleft()

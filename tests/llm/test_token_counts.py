@@ -23,13 +23,16 @@ def greedy_by_hand(word, vocabulary):
 
 
 def library_counts(vocabulary):
-    tokens = ["[UNK]", *vocabulary.initial, *(f"\n{piece}" for piece in vocabulary.following)]
+    """The library can't match an empty piece, so every word and every initial piece begins with a blank here."""
+    initial = (f" {piece}" for piece in vocabulary.initial)
+    tokens = ["[UNK]", *initial, *(f"\n{piece}" for piece in vocabulary.following)]
     numbered = {token: number for number, token in enumerate(tokens)}
     tokenizer = Tokenizer(models.WordPiece(numbered, continuing_subword_prefix="\n", max_input_chars_per_word=10**6))
-    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    splitter = pre_tokenizers.BertPreTokenizer()
 
     def counts(text):
-        encoded = tokenizer.encode(text or "")
+        words = [f" {word}" for word, _ in splitter.pre_tokenize_str(text or "")]
+        encoded = tokenizer.encode(words, is_pretokenized=True)
         return len(encoded.ids), len(set(encoded.word_ids)), encoded.ids.count(0)
 
     return counts
@@ -43,6 +46,19 @@ def test_automaton_equals_greedy_matching(initial, following, words):
         assert [counter.count_word(word) for word in words] == [greedy_by_hand(word, vocabulary) for word in words]
 
 
+@given(PIECES, PIECES, st.lists(st.text("abc", min_size=1, max_size=14), max_size=30))
+def test_bare_word_start_equals_greedy_matching_of_marked_words(initial, following, words):
+    for singles in (frozenset(), frozenset("ab")):
+        counter = PieceCounter(WordPieces(initial | {""}, following | singles))
+        marked = WordPieces(frozenset(f"▁{piece}" for piece in initial | {""}), following | singles)
+        assert [counter.count_word(word) for word in words] == [greedy_by_hand(f"▁{word}", marked) for word in words]
+
+
+def test_numbers_are_counted_in_full():
+    counter = PieceCounter(WordPieces.of_sentencepiece(tokenizer_file(PIECE_MODEL)))
+    assert counter.count_text(b"1234567890") == counter.count_text(b"a1234567890") == (11, 1, 0)
+
+
 def test_failure_pops_several_pieces_at_once():
     counter = PieceCounter(WordPieces.of_tokens(["a", "abcdx", "##b", "##c", "##cdy", "##dz"]))
     assert [counter.count_word(word) for word in ("abcdz", "abcdy", "abcdx", "abcd")] == [4, 3, 1, None]
