@@ -15,8 +15,8 @@ from stockcast.operators.groups import WholeGroups, by_group, crowded_among
 from stockcast.operators.joins import salted_join
 from stockcast.operators.panel import Inputs, postponed, stack, with_products, with_reports, with_retailers
 from stockcast.operators.windows import POSITION, with_logged_lags, with_logged_running_mean
-from stockcast.runtime import checkpoint, max_task_rows
-from stockcast.schemas import CELL, FEATURES, MARKET, PRODUCT_ATTRIBUTES, RETAILER_ATTRIBUTES
+from stockcast.runtime import checkpoint, max_task_rows, partitioned_by
+from stockcast.schemas import CELL, FEATURES, MARKET, MONTH, PRODUCT_ATTRIBUTES, RETAILER_ATTRIBUTES
 
 RAW_ALLOCATION = "raw_allocation"
 RAW_CONSUMPTION = "raw_consumption"
@@ -37,6 +37,8 @@ _LAG_ORDER = [
 REPORT_NAMES = {"inventory": "last_mo_inventory", "sales": "last_mo_sales"}
 _LOGGED = [*REPORT_NAMES.values(), "max_allocation", "mtd_consumption"]
 
+_JOIN_NEEDS_WHOLE_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
+
 _add_lag = partial(with_logged_lags, order=_LAG_ORDER, columns=["mtd_consumption"], offsets=[1])
 # Ordering by the lag's position makes both features walk identical rows in the same order.
 _add_mean = partial(with_logged_running_mean, order=["retailer", POSITION], column="sales", name="last_mo_sales_avg")
@@ -55,12 +57,13 @@ def derive_features(inputs: Inputs, month_offset: int = 0, year: int | None = No
     inputs = replace(inputs, feeds=postponed(inputs.feeds, month_offset))
     if year is not None:
         inputs = inputs.restricted(lambda facts: facts.where(F.col("calendar_year") == year))
-    crowded = _crowded_products(inputs)
+    sizes = checkpoint(_product_sizes(inputs))
+    crowded, n_ordinary = _crowded_products(sizes), _ordinary_rows(sizes)
     if crowded is None:
-        history = _history_by_product(inputs)
+        history = _history_by_product(inputs, n_ordinary)
     else:
         ordinary, large = _divided(inputs, crowded)
-        history = _history_by_product(ordinary).unionByName(_history_spread_out(large))
+        history = _history_by_product(ordinary, n_ordinary).unionByName(_history_spread_out(large))
     return history.withColumnsRenamed(REPORT_NAMES).select(
         *(F.log1p(name).alias(name) if name in _LOGGED else name for name in FEATURES.names),
         F.col("max_allocation").alias(RAW_ALLOCATION),
@@ -77,7 +80,7 @@ def feature_columns(inputs: Inputs, month_offset: int = 0, year: int | None = No
 
 def paired_evenly(inputs: Inputs) -> DataFrame:
     """Each ledger row with every feed report on its cell, the pairs of crowded products spread over many tasks."""
-    crowded = _crowded_products(inputs)
+    crowded = _crowded_products(_product_sizes(inputs))
     if crowded is None:
         return with_reports(inputs.ledger, inputs.feeds, inputs.scope)
     ordinary, large = _divided(inputs, crowded)
@@ -93,13 +96,19 @@ def _divided(inputs: Inputs, crowded: DataFrame) -> tuple[Inputs, Inputs]:
     return ordinary, replace(large, products=inputs.products.join(listed, listed.columns, "left_semi"))
 
 
-def _history_by_product(inputs: Inputs) -> DataFrame:
-    """Partition by product once, for the product join and both windows. No text is shuffled."""
+def _history_by_product(inputs: Inputs, n_rows: int) -> DataFrame:
+    """Partition by product once, for the product join and both windows. No text is shuffled.
+
+    The rows gain their texts after the shuffle and are then sorted twice, so their shuffled bytes say little
+    about a task's memory. The number of partitions therefore follows ``n_rows``.
+    """
     scope = inputs.scope
     product = [*scope, "productsku"]
-    ledger, feeds = inputs.ledger.repartition(*product), inputs.feeds.repartition(*product)
+    needs_whole_key = inputs.ledger.sparkSession.conf.get(_JOIN_NEEDS_WHOLE_KEY).lower() == "true"
+    joined_by = [*scope, "productsku", "retailer", *MONTH] if needs_whole_key else product
+    ledger, feeds = (partitioned_by(facts, joined_by, n_rows) for facts in (inputs.ledger, inputs.feeds))
     # This last repartition costs nothing where the session lets the join keep that of its inputs.
-    pairs = with_reports(ledger, feeds.hint("merge"), scope).repartition(*product)
+    pairs = partitioned_by(with_reports(ledger, feeds.hint("merge"), scope), product, n_rows)
     lagged = _add_lag(_described(pairs, inputs), WholeGroups([*scope, *LAG_GROUP]))
     return _add_mean(lagged, WholeGroups([*scope, *MARKET]))
 
@@ -116,8 +125,19 @@ def _described(pairs: DataFrame, inputs: Inputs) -> DataFrame:
     return with_retailers(with_products(pairs, inputs.products, inputs.scope), inputs.retailers, inputs.scope)
 
 
-def _crowded_products(inputs: Inputs) -> DataFrame | None:
-    """The products with too many panel rows for one task, estimated before anything is joined.
+def _crowded_products(sizes: DataFrame) -> DataFrame | None:
+    """The products with too many rows for one task."""
+    return crowded_among(sizes, F.col("size"), sizes.drop("size").columns)
+
+
+def _ordinary_rows(sizes: DataFrame) -> int:
+    """The rows of all products that aren't crowded."""
+    ordinary = sizes.where(F.col("size") <= max_task_rows(sizes.sparkSession))
+    return int(ordinary.agg(F.sum("size")).first()[0] or 0)
+
+
+def _product_sizes(inputs: Inputs) -> DataFrame:
+    """Each product's ``size`` in ledger, feed and panel rows, estimated before anything is joined.
 
     A cell with the square root of the limit in both the ledger and the feeds already multiplies up
     to the limit, so the sample is dense enough to see such a cell about ten times on each side.
@@ -130,5 +150,4 @@ def _crowded_products(inputs: Inputs) -> DataFrame | None:
     cells = stack([booked, reported]).sample(rate, seed=0).groupBy(*cell).agg(pairs.alias("pairs"))
     listings = inputs.products.select(*inputs.scope, F.col("product_id").alias("productsku"))
     n_listings = F.greatest(F.count_if(F.col("pairs").isNull()), F.lit(1))
-    sizes = stack([cells, listings]).groupBy(*product).agg((F.sum("pairs") * n_listings).alias("size"))
-    return crowded_among(sizes, F.col("size"), product)
+    return stack([cells, listings]).groupBy(*product).agg((F.sum("pairs") * n_listings).alias("size"))

@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -103,6 +103,20 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / max_task_rows(spark)), 2)
 
 
+def partitioned_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by ``keys`` into enough partitions to keep the tasks of a step over ``n_rows`` rows in bounds.
+
+    Spark starts from the session's number of partitions, and merges small ones down to about one per core.
+    Where that might leave too few, it is given a number, which it never merges.
+    """
+    spark = rows.sparkSession
+    needed, usual = partitions_for(spark, n_rows), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    # A join would shuffle again if both sides came in fewer partitions than usual.
+    return rows.repartition(max(needed, usual), *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of few partitions out to all cores, ahead of work that is heavy for its compressed size."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

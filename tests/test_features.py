@@ -138,3 +138,16 @@ def test_stored_category_codes_encode_later_rows_alike(spark, small, small_dir,
     assembled = assemble_features(spark, small_dir, str(tmp_path))
     later = design_matrix(feature_columns(small.inputs(), year=2021), read_stored(spark, str(tmp_path)))
     assert_same_rows(later, assembled.where("calendar_year = 2021"))
+
+
+@pytest.mark.parametrize("join_needs_whole_key", ["true", "false"])
+def test_tasks_stay_within_the_row_limit_however_few_partitions_the_session_has(spark, small, join_needs_whole_key):
+    expected = feature_columns(small.inputs()).toArrow()
+    with (
+        setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", join_needs_whole_key),
+        setting(spark, "spark.sql.shuffle.partitions", 1),
+        setting(spark, MAX_TASK_ROWS, 2_500),
+    ):
+        features = feature_columns(small.inputs()).withColumn("task", F.spark_partition_id()).toArrow()
+    assert features["task"].to_pandas().value_counts().max() <= 2_500 < len(expected)
+    assert_same_rows(features.drop_columns("task"), expected)
