@@ -66,3 +66,18 @@ def test_bins_are_even_among_rare_values_beside_a_frequent_one(spark):
 def test_settings_out_of_range_are_refused(name):
     with pytest.raises(ConfigurationError, match=name):
         Boosting(**{name: -1})
+
+
+def test_inputs_that_neighbours_share_are_held_in_runs_and_give_the_same_trees(spark, monkeypatch):
+    histograms, held_bytes = boosting._histograms, []
+
+    def watched(blocks, *arguments):
+        held_bytes.append(blocks.map(lambda block: block[0].nbytes).sum())
+        return histograms(blocks, *arguments)
+
+    rows, settings = sales(spark, 2_000), Boosting(trees=2, max_depth=4)
+    scattered = fit_model(rows, settings, INPUTS)
+    monkeypatch.setattr(boosting, "_histograms", watched)
+    in_runs = fit_model(rows.sortWithinPartitions("max_allocation"), settings, INPUTS)
+    assert set(held_bytes) == {2_000}
+    assert_same_rows(in_runs.score(rows), scattered.score(rows))
