@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 
-from stockcast.runtime import max_task_rows, partitions_for, shared_folder
+from stockcast.runtime import max_task_rows, shared_folder
 
 # Tasks receive this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,6 +49,9 @@ _MIN_RUN_ROWS = 16
 # A task holds one block at a time, so it can take this many times the rows of a task that sorts them.
 _TASK_ROWS_FACTOR = 4
 
+# A pass over fewer rows than this takes less time than starting its task, which every tree level does anew.
+_MIN_PASS_ROWS = 500_000
+
 # Gains that differ by a smaller share than this, or means by a smaller amount, differ only by rounding.
 _ROUNDING = 1e-10
 
@@ -105,7 +108,8 @@ def _binned(examples: DataFrame, n_rows: int, thresholds: Sequence[np.ndarray])
 
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(n_rows / (cores * _TASK_ROWS_FACTOR * max_task_rows(spark)))
-    n_partitions = min(partitions_for(spark, n_rows), waves * cores)
+    worthwhile = max(math.ceil(n_rows / min(_MIN_PASS_ROWS, max_task_rows(spark))), 2)
+    n_partitions = min(worthwhile, waves * cores)
     return examples.mapInArrow(packed, "bins binary, labels binary").repartition(n_partitions).rdd.mapPartitions(joined)
 
 

@@ -9,7 +9,9 @@ from stockcast.errors import ConfigurationError
 from stockcast.model import boosting
 from stockcast.model.binning import split_thresholds
 from stockcast.model.demand import OUTPUT, Boosting, TrainingSet, fit_model, with_vector
+from stockcast.runtime import MAX_TASK_ROWS
 from stockcast.schemas import LABEL
+from tests.builders import setting
 from tests.comparison import assert_same_rows
 
 INPUTS = ["last_mo_sales", "max_allocation"]
@@ -81,3 +83,18 @@ def test_inputs_that_neighbours_share_are_held_in_runs_and_give_the_same_trees(s
     in_runs = fit_model(rows.sortWithinPartitions("max_allocation"), settings, INPUTS)
     assert set(held_bytes) == {2_000}
     assert_same_rows(in_runs.score(rows), scattered.score(rows))
+
+
+def test_small_fit_leaves_cores_to_others_and_a_large_one_keeps_its_tasks_bounded(spark, monkeypatch):
+    histograms, n_tasks = boosting._histograms, []
+
+    def watched(blocks, *arguments):
+        n_tasks.append(blocks.getNumPartitions())
+        return histograms(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_histograms", watched)
+    training, stump = TrainingSet.of(sales(spark, 100_000), INPUTS), Boosting(trees=1, max_depth=1)
+    training.fit(stump)
+    with setting(spark, MAX_TASK_ROWS, 5_000):
+        training.fit(stump)
+    assert n_tasks[0] == 2 and n_tasks[1] >= 5
