@@ -1,9 +1,9 @@
 """The thresholds at which trees may split each input."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.operators.sampling import uniform_draw
@@ -12,17 +12,28 @@ _MIN_LISTED_VALUES = 10_000
 
 
 def split_thresholds(rows: DataFrame, columns: Sequence[str], n_rows: int, bins: int, seed: int) -> list[np.ndarray]:
-    """For each column, ascending thresholds that cut it into at most ``bins`` bins of about equally many rows.
+    """For each column, ascending thresholds that cut it into at most ``bins`` bins of about equally many rows."""
+    counts = value_counts(rows, dict(enumerate(map(F.col, columns))))
+    return thresholds_from_counts(counts, len(columns), n_rows, bins, seed)
 
-    All rows are counted, but only some ``bins`` squared values of a column are collected: every frequent one,
+
+def value_counts(rows: DataFrame, inputs: Mapping[int, Column]) -> DataFrame:
+    """The ``count`` of rows per ``input`` number and ``value``."""
+    pairs = (F.struct(F.lit(index).alias("input"), value.alias("value")) for index, value in inputs.items())
+    return rows.select(F.inline(F.array(*pairs))).groupBy("input", "value").count()
+
+
+def thresholds_from_counts(counts: DataFrame, n_inputs: int, n_rows: int, bins: int, seed: int) -> list[np.ndarray]:
+    """The thresholds of each input, given its :func:`value_counts`.
+
+    All rows are counted, but only some ``bins`` squared values of an input are collected: every frequent one,
     and of the rare ones a repeatable draw that stands for them all.
     """
     rare_below = max(n_rows / max(bins**2, _MIN_LISTED_VALUES), 1.0)
-    counts = rows.select(F.posexplode(F.array(*columns)).alias("input", "value")).groupBy("input", "value").count()
     listed = counts.where(uniform_draw(["input", "value"], seed) * rare_below < F.col("count")).toArrow()
     inputs, values, n_equal = (column.to_numpy() for column in listed.sort_by("value").columns)
     weights = np.maximum(n_equal, rare_below)
-    return [_even_cuts(values[inputs == index], weights[inputs == index], bins) for index in range(len(columns))]
+    return [_even_cuts(values[inputs == index], weights[inputs == index], bins) for index in range(n_inputs)]
 
 
 def _even_cuts(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:

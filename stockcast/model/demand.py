@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from stockcast.errors import ConfigurationError
 from stockcast.functions.measures import finite
-from stockcast.model.binning import split_thresholds
+from stockcast.model.binning import thresholds_from_counts
 from stockcast.model.boosting import boost
 from stockcast.model.encoding import Encoder
 from stockcast.model.ensemble import as_spark_model
-from stockcast.runtime import staged
 from stockcast.schemas import LABEL, MODEL_INPUTS
 
 OUTPUT = "output"
@@ -80,22 +79,26 @@ class DemandModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded rows, stored once, on which any number of models can be fitted."""
+    """Labelled rows with their categories, on which any number of models can be fitted."""
 
     encoder: Encoder
-    examples: DataFrame
+    labelled: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, inputs: Sequence[str] = tuple(MODEL_INPUTS)) -> "TrainingSet":
-        """From the labelled ones among ``rows``, which are read twice and should be stored."""
+        """From the labelled ones among ``rows``, which are read several times and should be stored."""
         labelled = rows.where(finite(F.col(LABEL)).isNotNull()).select(LABEL, *inputs)
-        encoder = Encoder.fit(labelled, inputs)
-        return cls(encoder, staged(encoder.encode(labelled).select(LABEL, *encoder.columns), "examples"))
+        return cls(Encoder.fit(labelled, inputs), labelled)
+
+    @property
+    def examples(self) -> DataFrame:
+        """The label and the encoded inputs. A fit reads them once, so they aren't stored."""
+        return self.encoder.encode(self.labelled).select(LABEL, *self.encoder.columns)
 
     def fit(self, boosting: Boosting) -> DemandModel:
         """The first tree learns the label itself, and each later one a share of the error that is left."""
-        n_rows = self.encoder.n_rows
-        thresholds = split_thresholds(self.examples, self.encoder.columns, n_rows, boosting.bins, boosting.seed)
+        n_rows, counts = self.encoder.n_rows, self.encoder.value_counts(self.labelled)
+        thresholds = thresholds_from_counts(counts, len(self.encoder.inputs), n_rows, boosting.bins, boosting.seed)
         rates = [1.0] + [float(boosting.learning_rate)] * (boosting.trees - 1)
         trees = boost(self.examples, n_rows, thresholds, rates, boosting.max_depth, boosting.min_leaf_rows)
         columns = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": "tree_sum"}

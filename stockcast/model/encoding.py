@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from stockcast.errors import NoTrainingRowsError
 from stockcast.functions.measures import finite
+from stockcast.model.binning import value_counts
 from stockcast.operators.levels import MISSING_MEASURE, PRIOR_ROWS, LevelSizes, as_levels, with_level_values
+from stockcast.operators.panel import stack
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CATEGORICAL_INPUTS, DOUBLE, LABEL, TEXT, schema_of
+from stockcast.schemas import CATEGORICAL_INPUTS, DOUBLE, LABEL, LONG, TEXT, schema_of
 
-LEVEL_MEANS = schema_of(feature=TEXT, category=TEXT, mean=DOUBLE)
+LEVEL_MEANS = schema_of(feature=TEXT, category=TEXT, mean=DOUBLE, n=LONG)
 
 # Rounding keeps the order of the additions from breaking ties between levels.
 _MEAN_DECIMALS = 6
@@ -32,7 +34,7 @@ class Encoder:
     """What was learned about the categorical inputs from the training rows.
 
     Attributes:
-        means: the mean label per level, as ``LEVEL_MEANS`` rows.
+        means: the mean label and number of training rows per level, as ``LEVEL_MEANS`` rows.
         mean_sizes: the size of each input's part of ``means``, which decides how it is joined.
         mean_label: the overall mean, which stands in for a null or unseen level.
         n_rows: the number of training rows.
@@ -56,7 +58,7 @@ class Encoder:
             raise NoTrainingRowsError(f"no training row has a {LABEL} to learn from")
         *_, n_rows, total = by_input[_ALL_ROWS]
         mean = F.round((F.col("sum") + PRIOR_ROWS * total / n_rows) / (F.col("n") + PRIOR_ROWS), _MEAN_DECIMALS)
-        means = sums.where(F.col("feature") != _ALL_ROWS).select("feature", "category", mean.alias("mean"))
+        means = sums.where(F.col("feature") != _ALL_ROWS).select("feature", "category", mean.alias("mean"), "n")
         sizes = {name: by_input.get(name, (0, 0))[:2] for name in categorical}
         return cls(inputs, means, sizes, total / n_rows, n_rows)
 
@@ -70,9 +72,30 @@ class Encoder:
         joined = with_level_values(rows, self.means, self.mean_sizes, "mean")
         return joined.select(*rows.columns, *(self._encoded(name).alias(encoded_name(name)) for name in self.inputs))
 
+    def value_counts(self, training: DataFrame) -> DataFrame:
+        """How many of the rows that this encoder was fitted on have each encoded ``value`` of each ``input``.
+
+        The levels have been counted already, so only the measures are read, and no row is joined.
+        """
+        measures = {index: self._encoded(name) for index, name in enumerate(self.inputs) if name not in self.mean_sizes}
+        parts = [value_counts(training, measures)] if measures else []
+        return stack([*parts, self._level_counts()] if self.mean_sizes else parts)
+
+    @property
+    def _unknown_level(self) -> Column:
+        return F.lit(round(self.mean_label, _MEAN_DECIMALS))
+
+    def _level_counts(self) -> DataFrame:
+        """All rows start at the value of an unknown level, from where each level moves its own to its mean."""
+        every_input = self.means.sparkSession.tvf.explode(F.lit(list(self.mean_sizes)))
+        starts = every_input.select("*", self._unknown_level, F.lit(self.n_rows)).toDF("feature", "value", "n")
+        moves = self.means.select("feature", F.stack(F.lit(2), self._unknown_level, -F.col("n"), "mean", "n"))
+        index = (F.array_position(F.lit(list(self.inputs)), F.col("feature")) - 1).cast("int").alias("input")
+        return starts.union(moves).groupBy(index, "value").agg(F.sum("n").alias("count")).where(F.col("count") > 0)
+
     def _encoded(self, name: str) -> Column:
         if name in self.mean_sizes:
-            return F.coalesce(f"{name}_mean", F.lit(round(self.mean_label, _MEAN_DECIMALS)))
+            return F.coalesce(f"{name}_mean", self._unknown_level)
         return encoded_measure(F.col(name))
 
 

@@ -10,7 +10,8 @@ from stockcast.errors import NoTrainingRowsError, UnknownModelError
 from stockcast.functions.measures import cap_at, predicted_units
 from stockcast.jobs.scoring import forecast
 from stockcast.jobs.training import train
-from stockcast.model.demand import OUTPUT, Boosting, fit_model
+from stockcast.model.binning import split_thresholds, thresholds_from_counts
+from stockcast.model.demand import OUTPUT, Boosting, TrainingSet, fit_model
 from stockcast.model.encoding import Encoder
 from stockcast.model.forecast import forecast_pending, plan_reservations
 from stockcast.model.recursion import forecast_recursively
@@ -224,3 +225,20 @@ def test_reservations_count_each_cell_once(spark):
     forecasts = [(11, 1, 2021, 1, 99), (13, 1, 2021, 1, 2), (13, 1, 2021, 1, 4)]
     predicted = frame(spark, forecasts, extended(CELL_KEY, prediction=DOUBLE))
     assert listed(plan_reservations(frame(spark, ledger, LEDGER), predicted)) == [(1, 2021, 1, 2, 1, 1, 25, 4, 29)]
+
+
+@pytest.mark.parametrize("inputs", [["productsku", "last_mo_sales", "color", "fit"], ["color"], ["last_mo_sales"]])
+def test_thresholds_are_those_of_the_encoded_rows_without_joining_or_storing_them(spark, inputs, capsys):
+    rows = spark.range(30_000).selectExpr(
+        "id div 2 AS productsku",
+        "if(id % 5 = 0, NULL, sin(id)) AS last_mo_sales",
+        "CAST(nullif(greatest(id % 50, 9), 9) AS STRING) AS color",
+        "CAST(NULL AS STRING) AS fit",
+        f"sqrt(id % 997) AS {LABEL}",
+    )
+    training = TrainingSet.of(rows, inputs)
+    assert training.examples.inputFiles() == []
+    counts = training.encoder.value_counts(rows)
+    assert "Join" not in plan_of(counts, capsys)
+    expected = split_thresholds(training.examples, training.encoder.columns, 30_000, bins=16, seed=0)
+    np.testing.assert_equal(thresholds_from_counts(counts, len(inputs), 30_000, bins=16, seed=0), expected)
