@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockcast.errors import NoTrainingRowsError
 from stockcast.functions.measures import finite
 from stockcast.model.binning import value_counts
-from stockcast.operators.levels import MISSING_MEASURE, PRIOR_ROWS, LevelSizes, as_levels, with_level_values
+from stockcast.operators.levels import MISSING_MEASURE, PRIOR_ROWS, LevelSizes, level_totals, with_level_values
 from stockcast.operators.panel import stack
 from stockcast.runtime import checkpoint
 from stockcast.schemas import CATEGORICAL_INPUTS, DOUBLE, LABEL, LONG, TEXT, schema_of
@@ -50,8 +50,7 @@ class Encoder:
     def fit(cls, training: DataFrame, inputs: Sequence[str]) -> "Encoder":
         """From one pass over labelled rows. Raises :class:`NoTrainingRowsError` without any."""
         categorical = [name for name in inputs if name in CATEGORICAL_INPUTS]
-        levels = as_levels(training.withColumn(_ALL_ROWS, F.lit("")), [*categorical, _ALL_ROWS], LABEL)
-        sums = checkpoint(levels.groupBy("feature", "category").agg(F.count("*").alias("n"), F.sum(LABEL).alias("sum")))
+        sums = checkpoint(level_totals(training.withColumn(_ALL_ROWS, F.lit("")), [*categorical, _ALL_ROWS], LABEL))
         figures = sums.groupBy("feature").agg(F.count("*"), F.sum(F.octet_length("category")), F.sum("n"), F.sum("sum"))
         by_input = {row.feature: row[1:] for row in figures.collect()}
         if not by_input:

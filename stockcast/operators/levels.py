@@ -11,7 +11,7 @@ from stockcast.operators.joins import broadcast_if_small, fits_broadcast
 from stockcast.operators.ordering import with_ranks
 from stockcast.operators.splits import HOLDOUT, is_training
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CATEGORICAL_INPUTS, CELL, FEATURES, LABEL, MARKET, MODEL_INPUTS, MONTH
+from stockcast.schemas import CATEGORICAL_INPUTS, CELL, FEATURES, LABEL, MARKET, MODEL_INPUTS, MONTH, PRODUCT_ATTRIBUTES
 
 # Stands in for a missing logged measure; it lies below the logarithm of any quantity that isn't negative.
 MISSING_MEASURE = -1.0
@@ -29,6 +29,19 @@ def as_levels(rows: DataFrame, features: Sequence[str], *carried: str) -> DataFr
     return texts.unpivot(list(carried), list(features), "feature", "category").where(F.col("category").isNotNull())
 
 
+def level_totals(rows: DataFrame, features: Sequence[str], value: str) -> DataFrame:
+    """Per ``feature`` and ``category``, the number ``n`` of rows and their ``sum`` of ``value``.
+
+    A product's features have few combinations, and so have the others. Rows are first summed per combination
+    on either side, so a row is added up twice, not once per feature.
+    """
+    of_product = [name for name in features if name in ("productsku", *PRODUCT_ATTRIBUTES)]
+    sides = [side for side in (of_product, [name for name in features if name not in of_product]) if side]
+    combined = rows.groupingSets(sides, *features).agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+    by_level = as_levels(combined, features, "n", "sum").groupBy("feature", "category")
+    return by_level.agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+
+
 def level_sizes(levels: DataFrame) -> LevelSizes:
     """Measure a table of levels. Collects one row per feature."""
     sizes = levels.groupBy("feature").agg(F.count("*"), F.sum(F.octet_length("category")))

@@ -18,6 +18,7 @@ from stockcast.model.recursion import forecast_recursively
 from stockcast.model.registry import ModelRegistry
 from stockcast.operators import joins, states
 from stockcast.operators.features import RAW_ALLOCATION, RAW_CONSUMPTION, derive_features
+from stockcast.operators.levels import as_levels, level_totals
 from stockcast.operators.splits import is_pending, is_training
 from stockcast.operators.windows import POSITION
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
@@ -242,3 +243,12 @@ def test_thresholds_are_those_of_the_encoded_rows_without_joining_or_storing_the
     assert "Join" not in plan_of(counts, capsys)
     expected = split_thresholds(training.examples, training.encoder.columns, 30_000, bins=16, seed=0)
     np.testing.assert_equal(thresholds_from_counts(counts, len(inputs), 30_000, bins=16, seed=0), expected)
+
+
+def test_levels_are_totalled_from_combinations_as_if_row_by_row(rough, capsys):
+    rows = checkpoint(derive_features(rough.inputs()).where(is_training()))
+    totals = level_totals(rows, CATEGORICAL_INPUTS, LABEL)
+    *_, first_expansion = (line for line in plan_of(totals, capsys).splitlines() if "Expand" in line)
+    assert "category" not in first_expansion
+    by_level = as_levels(rows, CATEGORICAL_INPUTS, LABEL).groupBy("feature", "category")
+    assert_same_rows(totals, by_level.agg(F.count("*").alias("n"), F.sum(LABEL).alias("sum")))
