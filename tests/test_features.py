@@ -8,7 +8,7 @@ from stockcast.functions.calendar import Period
 from stockcast.operators.features import feature_columns, paired_evenly
 from stockcast.operators.levels import design_matrix
 from stockcast.operators.ordering import SLICE
-from stockcast.operators.panel import stack_feeds, with_reports
+from stockcast.operators.panel import Inputs, stack_feeds, with_reports
 from stockcast.operators.splits import HOLDOUT, assign_sets, is_training
 from stockcast.plans.features import assemble_features
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
@@ -151,3 +151,18 @@ def test_tasks_stay_within_the_row_limit_however_few_partitions_the_session_has(
         features = feature_columns(small.inputs()).withColumn("task", F.spark_partition_id()).toArrow()
     assert features["task"].to_pandas().value_counts().max() <= 2_500 < len(expected)
     assert_same_rows(features.drop_columns("task"), expected)
+
+
+def test_scoped_retailers_too_many_to_broadcast_leave_the_windows_spread_over_tasks(spark, small):
+    plain = small.inputs()
+    copies = F.explode(F.lit([1, 2]))
+    tables = (plain.ledger, plain.products, plain.retailers, plain.feeds)
+    scoped = Inputs(*(table.withColumn("request_id", copies) for table in tables), scope=["request_id"])
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.shuffle.partitions", 1),
+        setting(spark, MAX_TASK_ROWS, 2_500),
+    ):
+        features = feature_columns(scoped).withColumn("task", F.spark_partition_id()).toArrow()
+    assert features["task"].to_pandas().value_counts().max() < len(features) / 2
+    assert_same_rows(features.drop_columns("task"), feature_columns(plain).select(copies.alias("request_id"), "*"))
