@@ -1,12 +1,14 @@
 """Trees grown from summed histograms: the same as Spark ML's, from less memory and fewer visits to the rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from stockcast.errors import ConfigurationError
-from stockcast.model import boosting
+from stockcast.model import boosting, demand
 from stockcast.model.binning import split_thresholds
 from stockcast.model.demand import OUTPUT, Boosting, TrainingSet, fit_model, with_vector
 from stockcast.runtime import MAX_TASK_ROWS
@@ -98,3 +100,14 @@ def test_small_fit_leaves_cores_to_others_and_a_large_one_keeps_its_tasks_bounde
     with setting(spark, MAX_TASK_ROWS, 5_000):
         training.fit(stump)
     assert n_tasks[0] == 2 and n_tasks[1] >= 5
+
+
+def test_candidates_that_bin_alike_share_their_blocks_and_fit_as_they_would_alone(spark, monkeypatch):
+    monkeypatch.setattr(demand, "binned_blocks", binning := Mock(wraps=demand.binned_blocks))
+    rows = sales(spark, 2_000)
+    training = TrainingSet.of(rows, INPUTS)
+    candidates = [Boosting(trees=2, max_depth=depth, bins=bins) for depth, bins in [(1, 16), (3, 16), (2, 8)]]
+    models = training.fit_all(candidates)
+    assert binning.call_count == 2
+    for model, candidate in zip(models, candidates, strict=True):
+        assert_same_rows(model.score(rows), training.fit(candidate).score(rows))
