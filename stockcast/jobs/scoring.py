@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockcast.documents.layout import REQUEST_KEYS
 from stockcast.documents.requests import bad_requests, decode_requests, request_inputs, request_table
 from stockcast.documents.responses import EMPTY_RESULT, decode_responses, error_document, pack_results, result_rows
-from stockcast.jobs.training import ensure_trained
+from stockcast.jobs.training import staged_features, train
 from stockcast.model.demand import DemandModel
 from stockcast.model.forecast import forecast_pending
 from stockcast.model.registry import DEFAULT_MODEL, ModelRegistry, StoredModel
@@ -28,8 +28,14 @@ def model_and_features(
     version: int | None = None,
     year: int | None = None,
 ) -> tuple[StoredModel, DataFrame]:
-    """A stored model, by default the latest, and the features of all years or of one, as that model expects them."""
-    version = ensure_trained(catalog, registry, name) if version is None else version
+    """A stored model, by default the latest, and the features of all years or of one, as that model expects them.
+
+    If there is no model yet, one is trained, and the features that were staged for it are used again.
+    """
+    if version is None and not (version := registry.latest_version(name)):
+        features = staged_features(catalog)
+        model = train(catalog, registry, name, features=features).model
+        return model, features if year is None else features.where(F.col("calendar_year") == year)
     month_offset = registry.describe(name, version)["month_offset"]
     model, features = together(
         catalog.spark,

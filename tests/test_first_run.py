@@ -7,9 +7,10 @@ import pytest
 from stockcast.jobs import training
 from stockcast.model.demand import Boosting, fit_model
 from stockcast.operators import features
-from stockcast.plans.dataset import MODEL_FOLDER
+from stockcast.plans.dataset import MODEL_FOLDER, dataset
 from stockcast.plans.streams import stream_model_rollover
 from tests.builders import setting
+from tests.comparison import assert_same_rows
 
 STUMP = Boosting(trees=1, max_depth=2)
 
@@ -27,3 +28,12 @@ def test_rollover_fits_both_versions_on_one_feature_table(spark, small_dir, n_de
     answers = stream_model_rollover(spark, small_dir, STUMP)
     assert {row.model_version for row in answers.collect()} == {1, 2}
     assert n_derivations() == 1
+
+
+@pytest.mark.parametrize("year", [None, 2020])
+def test_first_scoring_reuses_the_training_features_and_equals_a_later_one(spark, small_dir, n_derivations, year):
+    model, rows = dataset(spark, small_dir).model_and_features(year)
+    assert n_derivations() == 1
+    later_model, later_rows = dataset(spark, small_dir).model_and_features(year)
+    assert later_model.version == model.version == 1
+    assert_same_rows(model.score(rows), later_model.score(later_rows))
