@@ -1,14 +1,14 @@
 """Gradient-boosted trees that learn ln(1 + consumption) from the feature table."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockcast.errors import ConfigurationError
@@ -16,9 +16,10 @@ from stockcast.functions.measures import finite
 from stockcast.model.binning import thresholds_from_counts
 from stockcast.model.boosting import binned_blocks, boost
 from stockcast.model.encoding import Encoder
-from stockcast.model.ensemble import as_spark_model
+from stockcast.model.ensemble import as_spark_model, saved_nodes
+from stockcast.model.forest import Forest
 from stockcast.runtime import concurrently
-from stockcast.schemas import LABEL, MODEL_INPUTS
+from stockcast.schemas import DOUBLE, LABEL, MODEL_INPUTS
 
 OUTPUT = "output"
 
@@ -49,11 +50,13 @@ class DemandModel:
     """Fitted trees together with the categories that they were fitted with.
 
     Attributes:
+        trees: the trees as Spark ML stores them. Rows are scored with their :meth:`forest`.
         month_offset: the offset of the features that it learned from, and must be scored on.
     """
 
     encoder: Encoder
     trees: GBTRegressionModel
+    nodes: Sequence[tuple[int, Row]] = field(repr=False)
     boosting: Boosting
     month_offset: int = field(default=0, kw_only=True)
 
@@ -65,10 +68,14 @@ class DemandModel:
     def n_training(self) -> int:
         return self.encoder.n_rows
 
+    def forest(self) -> Forest:
+        """The trees as arrays. Their size is fixed by the boosting settings, not by the data."""
+        return Forest.of(self.nodes, self.trees.treeWeights, self.boosting.max_depth)
+
     def thresholds_on(self, name: str) -> list[float]:
         """The ascending values at which any tree splits an input. There are fewer than it has bins."""
-        splits = re.findall(r"If \(feature (\d+) <= (\S+)\)", self.trees.toDebugString)
-        return sorted({float(value) for index, value in splits if self.encoder.inputs[int(index)] == name})
+        inputs = self.encoder.inputs
+        return self.forest().thresholds_on(inputs.index(name)).tolist() if name in inputs else []
 
     def score(self, rows: DataFrame, name: str = OUTPUT) -> DataFrame:
         """Add the model's output, on the ln(1 + x) scale, to every row."""
@@ -76,8 +83,13 @@ class DemandModel:
 
     def score_encoded(self, encoded: DataFrame, name: str = OUTPUT) -> DataFrame:
         """Like :meth:`score`, for rows that have been through this model's encoder."""
-        scored = self.trees.transform(with_vector(encoded, self.encoder))
-        return scored.withColumnRenamed(self.trees.getPredictionCol(), name).drop(_VECTOR)
+        forest = self.forest()
+
+        @F.arrow_udf(DOUBLE)
+        def tree_sum(*inputs: pa.Array) -> pa.Array:
+            return pa.array(forest.outputs(np.array([column.to_numpy() for column in inputs]).T))
+
+        return encoded.withColumn(name, tree_sum(*self.encoder.columns))
 
 
 @dataclass(frozen=True)
@@ -118,8 +130,9 @@ class TrainingSet:
         rates = [1.0] + [float(boosting.learning_rate)] * (boosting.trees - 1)
         trees = boost(blocks, thresholds, rates, boosting.max_depth, boosting.min_leaf_rows)
         columns = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": "tree_sum"}
-        fitted = as_spark_model(self.labelled.sparkSession, trees, rates, thresholds, columns)
-        return DemandModel(self.encoder, fitted, boosting)
+        nodes = saved_nodes(trees, thresholds)
+        fitted = as_spark_model(self.labelled.sparkSession, nodes, rates, len(thresholds), columns)
+        return DemandModel(self.encoder, fitted, nodes, boosting)
 
 
 def fit_model(

@@ -1,4 +1,4 @@
-"""Hands fitted trees to Spark ML, which scores, evaluates and stores them."""
+"""Hands fitted trees to Spark ML, in whose form they are stored."""
 
 import json
 import math
@@ -8,40 +8,46 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from stockcast.model.boosting import Tree
 from stockcast.runtime import scratch_folder, together
 from stockcast.sources import files
 
 _TREES = "treeID int, metadata string, weights double"
-_NODES = """treeID int, nodeData struct<
+NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
     leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+_Node = Row("id", "prediction", "impurity", "impurityStats", "rawCount", "gain", "leftChild", "rightChild", "split")
+_Split = Row("featureIndex", "leftCategoriesOrThreshold", "numCategories")
 
 # The release whose layout of a saved model is written here. Later releases go on reading it.
 _LAYOUT_VERSION = "4.1.0"
 
 
+def saved_nodes(trees: Sequence[Tree], thresholds: Sequence[np.ndarray]) -> list[tuple[int, Row]]:
+    """All nodes as ``NODES`` rows."""
+    return [(number, node) for number, tree in enumerate(trees) for node in _nodes_of(tree, thresholds)]
+
+
 def as_spark_model(
     spark: SparkSession,
-    trees: Sequence[Tree],
+    nodes: list[tuple[int, Row]],
     weights: Sequence[float],
-    thresholds: Sequence[np.ndarray],
+    n_inputs: int,
     params: Mapping[str, object],
 ) -> GBTRegressionModel:
     """The weighted sum of the trees. Spark ML takes trees only in its saved form, so they pass through a folder."""
     folder = scratch_folder(spark, "trees")
-    summary = _metadata("GBTRegressionModel", params, numFeatures=len(thresholds), numTrees=len(trees))
+    summary = _metadata("GBTRegressionModel", params, numFeatures=n_inputs, numTrees=len(weights))
     listed = [(number, _metadata("DecisionTreeRegressionModel", {}), weight) for number, weight in enumerate(weights)]
-    nodes = [(number, node) for number, tree in enumerate(trees) for node in _saved_nodes(tree, thresholds)]
 
     def write(name: str, rows: list[tuple], schema: str) -> None:
         spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema).write.parquet(f"{folder}/{name}")
 
     files.create_text(spark, f"{folder}/metadata/part-00000", summary)
-    together(spark, lambda: write("treesMetadata", listed, _TREES), lambda: write("data", nodes, _NODES))
+    together(spark, lambda: write("treesMetadata", listed, _TREES), lambda: write("data", nodes, NODES))
     return GBTRegressionModel.load(folder)
 
 
@@ -52,12 +58,12 @@ def _metadata(kind: str, params: Mapping[str, object], **sizes: int) -> str:
     return json.dumps(identity | origin | settings | sizes)
 
 
-def _saved_nodes(tree: Tree, thresholds: Sequence[np.ndarray]) -> Iterator[tuple]:
+def _nodes_of(tree: Tree, thresholds: Sequence[np.ndarray]) -> Iterator[Row]:
     """Neither fitting nor scoring needs a node's own variance or sum of squares, so both are given as NaN."""
     for number, node in enumerate(tree):
         figures = number, node.mean, math.nan, [float(node.n_rows), node.mean * node.n_rows, math.nan], node.n_rows
         if node.split is None:
-            yield *figures, -1.0, -1, -1, (-1, [], -1)
+            yield _Node(*figures, -1.0, -1, -1, _Split(-1, [], -1))
         else:
             index, last_bin, left = node.split
-            yield *figures, node.gain, left, left + 1, (index, [float(thresholds[index][last_bin])], -1)
+            yield _Node(*figures, node.gain, left, left + 1, _Split(index, [float(thresholds[index][last_bin])], -1))

@@ -1,8 +1,14 @@
-"""Fitted trees as NumPy arrays, to trace a forecast back to its inputs, which Spark ML cannot do."""
+"""Fitted trees as NumPy arrays, with which a task scores or explains a whole batch of rows at once.
+
+Following one row through a hundred trees takes hundreds of unpredictable branches. Here the 32 ways through a
+tree's top five levels are the bits of one word. An input's value rules some ways out, in all trees by a single
+lookup, and a row takes the leftmost way that is left (QuickScorer; Lucchese et al., 2015).
+"""
 
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -11,13 +17,23 @@ from pyspark.sql import Row
 # Tasks receive this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_TOP_LEVELS = 5
+_WAYS = 2**_TOP_LEVELS
+_ALL_WAYS = np.uint32(2**_WAYS - 1)
+
+# The words of this many rows stay in the CPU's cache.
+_SLICE_ROWS = 256
+
 
 @dataclass(frozen=True)
 class Forest:
     """The nodes of all trees, numbered through. A leaf is its own left and right child.
 
+    Its methods take ``inputs`` as a matrix of finite numbers, with one column per input.
+
     Attributes:
         value: a node's mean label or gradient, times its tree's weight.
+        feature: the input that a node splits on, or -1 for a leaf.
         threshold: numbers up to it go left.
     """
 
@@ -29,19 +45,18 @@ class Forest:
     depth: int
 
     @classmethod
-    def of(cls, nodes: Sequence[Row], weights: Sequence[float], depth: int) -> "Forest":
-        """From the node rows that Spark ML saves for a tree ensemble."""
-        nodes = sorted(nodes, key=lambda node: (node.treeID, node.id))
-        number = {(node.treeID, node.id): index for index, node in enumerate(nodes)}
+    def of(cls, saved: Sequence[tuple[int, Row]], weights: Sequence[float], depth: int) -> "Forest":
+        """From the tree numbers and nodes that Spark ML saves for a tree ensemble."""
+        number = {(tree, node.id): index for index, (tree, node) in enumerate(saved)}
         children = [
-            [number.get((node.treeID, child), index) for child in (node.leftChild, node.rightChild)]
-            for index, node in enumerate(nodes)
+            [number.get((tree, child), index) for child in (node.leftChild, node.rightChild)]
+            for index, (tree, node) in enumerate(saved)
         ]
         return cls(
             roots=np.array([number[tree, 0] for tree in range(len(weights))]),
-            value=np.array([node.prediction * weights[node.treeID] for node in nodes]),
-            feature=np.array([max(node.split.featureIndex, 0) for node in nodes]),
-            threshold=np.array([(node.split.leftCategoriesOrThreshold or [0.0])[0] for node in nodes]),
+            value=np.array([node.prediction * weights[tree] for tree, node in saved]),
+            feature=np.array([node.split.featureIndex for _, node in saved]),
+            threshold=np.array([(node.split.leftCategoriesOrThreshold or [0.0])[0] for _, node in saved]),
             children=np.array(children),
             depth=depth,
         )
@@ -51,21 +66,65 @@ class Forest:
         """The output before any input has been looked at."""
         return float(self.value[self.roots].sum())
 
+    def thresholds_on(self, index: int) -> np.ndarray:
+        """The ascending values at which any tree splits an input."""
+        return np.unique(self.threshold[self.feature == index])
+
+    def outputs(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row, the sum of its leaves."""
+        sums = np.empty(len(inputs))
+        for rows, leaves in self._leaves(inputs):
+            sums[rows] = self.value.take(leaves, mode="clip").sum(axis=1)
+        return sums
+
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """For each row and input, how far the splits on that input moved the output from the base."""
         first_slot = np.arange(0, inputs.size, inputs.shape[1])[:, None]
-        moved = np.zeros(inputs.size)
-        levels = list(self._paths(inputs))
-        for upper, lower in zip(levels, levels[1:]):
+        moved, upper = np.zeros(inputs.size), np.tile(self.roots, (len(inputs), 1))
+        for _ in range(self.depth):
+            lower = self._descend(inputs, upper)
             step = self.value[lower] - self.value[upper]
-            moved += np.bincount((first_slot + self.feature[upper]).ravel(), step.ravel(), inputs.size)
+            moved += np.bincount((first_slot + self.feature[upper].clip(0)).ravel(), step.ravel(), inputs.size)
+            upper = lower
         return moved.reshape(inputs.shape)
 
-    def _paths(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """Level by level, the node that each row has reached in each tree."""
-        nodes = np.tile(self.roots, (len(inputs), 1))
-        yield nodes
-        for _ in range(self.depth):
-            values = np.take_along_axis(inputs, self.feature[nodes], axis=1)
-            nodes = self.children[nodes, np.where(values <= self.threshold[nodes], 0, 1)]
-            yield nodes
+    def _leaves(self, inputs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slice by slice, the leaf that each row reaches in each tree."""
+        exits = self._top[-1]
+        before_first = np.arange(0, exits.size, _WAYS) - 1
+        lookups = [(table, cuts.searchsorted(inputs[:, index])) for index, (cuts, table) in self._open_ways.items()]
+        for start in range(0, len(inputs), _SLICE_ROWS):
+            rows = slice(start, start + _SLICE_ROWS)
+            ways = np.full((len(inputs[rows]), len(self.roots)), _ALL_WAYS)
+            for table, intervals in lookups:
+                ways &= table.take(intervals[rows], axis=0, mode="clip")
+            nodes = exits.take(before_first + np.bitwise_count(ways ^ (ways - 1)), mode="clip")
+            for _ in range(_TOP_LEVELS, self.depth):
+                nodes = self._descend(inputs[rows], nodes)
+            yield rows, nodes
+
+    def _descend(self, inputs: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        values = np.take_along_axis(inputs, self.feature[nodes], axis=1)
+        return self.children[nodes, np.where(values <= self.threshold[nodes], 0, 1)]
+
+    @cached_property
+    def _top(self) -> list[np.ndarray]:
+        """Each tree's nodes from left to right, for the top levels and the one below them."""
+        levels = [self.roots[:, None]]
+        for _ in range(_TOP_LEVELS):
+            levels.append(self.children[levels[-1]].reshape(len(self.roots), -1))
+        return levels
+
+    @cached_property
+    def _open_ways(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Per input, its thresholds, and the ways of each tree that stay open once so many of them are exceeded."""
+        nodes, tables = np.hstack(self._top[:-1]), {}
+        widths = [_WAYS >> level for level in range(_TOP_LEVELS)]
+        left = np.uint32([(2 ** (width // 2) - 1) << first for width in widths for first in range(0, _WAYS, width)])
+        for index in np.setdiff1d(self.feature[nodes], -1):
+            trees, places = splitting = np.nonzero(self.feature[nodes] == index)
+            cuts, ranks = np.unique(self.threshold[nodes[splitting]], return_inverse=True)
+            table = np.full((len(cuts) + 1, len(self.roots)), _ALL_WAYS)
+            np.bitwise_and.at(table, (ranks + 1, trees), ~left[places])
+            tables[index] = cuts, np.bitwise_and.accumulate(table)
+        return tables

@@ -5,12 +5,12 @@ from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from stockcast.errors import UnknownModelError
 from stockcast.model.demand import Boosting, DemandModel
 from stockcast.model.encoding import LEVEL_MEANS, Encoder
-from stockcast.model.forest import Forest
+from stockcast.model.ensemble import NODES
 from stockcast.sources.journal import Journal
 
 DEFAULT_MODEL = "demand"
@@ -26,12 +26,6 @@ class StoredModel(DemandModel):
     version: int
     folder: str
 
-    def forest(self) -> Forest:
-        """The trees as arrays. Their size is fixed by the boosting settings, not by the data."""
-        saved = self.encoder.means.sparkSession.read.parquet(f"{self.folder}/trees/data")
-        nodes = saved.select("treeID", "nodeData.*").collect()
-        return Forest.of(nodes, self.trees.treeWeights, self.boosting.max_depth)
-
 
 @dataclass(frozen=True)
 class ModelRegistry:
@@ -87,9 +81,11 @@ class ModelRegistry:
             raise UnknownModelError(f"version {entry['version']} of '{name}' has an older format; train it again")
         folder = f"{self.root}/{name}/{entry['folder']}"
         means = self.spark.read.schema(LEVEL_MEANS).parquet(f"{folder}/level_means")
+        trees, nodes = _load_trees(self.spark.sparkContext.applicationId, f"{folder}/trees")
         return StoredModel(
             encoder=Encoder(means=means, **entry["encoder"]),
-            trees=_load_trees(self.spark.sparkContext.applicationId, f"{folder}/trees"),
+            trees=trees,
+            nodes=nodes,
             boosting=Boosting(**entry["boosting"]),
             month_offset=entry["month_offset"],
             version=entry["version"],
@@ -101,6 +97,6 @@ class ModelRegistry:
 
 
 @lru_cache(maxsize=8)
-def _load_trees(application_id: str, path: str) -> GBTRegressionModel:
+def _load_trees(application_id: str, path: str) -> tuple[GBTRegressionModel, list[Row]]:
     """Stored trees never change and take several Spark jobs to read, so an application reads them once."""
-    return GBTRegressionModel.load(path)
+    return GBTRegressionModel.load(path), SparkSession.active().read.schema(NODES).parquet(f"{path}/data").collect()
