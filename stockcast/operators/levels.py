@@ -11,7 +11,17 @@ from stockcast.operators.joins import broadcast_if_small, fits_broadcast
 from stockcast.operators.ordering import with_ranks
 from stockcast.operators.splits import HOLDOUT, is_training
 from stockcast.runtime import checkpoint
-from stockcast.schemas import CATEGORICAL_INPUTS, CELL, FEATURES, LABEL, MARKET, MODEL_INPUTS, MONTH, PRODUCT_ATTRIBUTES
+from stockcast.schemas import (
+    CATEGORICAL_INPUTS,
+    CELL,
+    FEATURES,
+    LABEL,
+    MARKET,
+    MODEL_INPUTS,
+    MONTH,
+    PRODUCT_ATTRIBUTES,
+    TEXT,
+)
 
 # Stands in for a missing logged measure; it lies below the logarithm of any quantity that isn't negative.
 MISSING_MEASURE = -1.0
@@ -51,19 +61,23 @@ def level_sizes(levels: DataFrame) -> LevelSizes:
 def with_level_values(rows: DataFrame, levels: DataFrame, sizes: LevelSizes, value: str) -> DataFrame:
     """Add ``<feature>_<value>`` for each feature in ``sizes``, null where the row's level isn't listed.
 
-    The features that are small enough share one broadcast table, which Spark then builds only once.
+    Levels are matched as they stand in the rows, so no key is built per row. A broadcast with text keys takes a
+    whole memory page however short it is, so the small text features share one, which Spark builds only once.
     """
-    small = [name for name, (count, text) in sizes.items() if fits_broadcast(count * len(sizes), 3, text * len(sizes))]
-    listed = levels.where(F.col("feature").isin(small)).select(F.concat_ws(":", "feature", "category"), value)
+    texts = [name for name in sizes if FEATURES[name].dataType == TEXT]
+    n_texts = len(texts)
+    texts = [name for name in texts if fits_broadcast(sizes[name][0] * n_texts, n_texts + 1, sizes[name][1] * n_texts)]
+    by_feature = F.array(*(F.max(F.when(F.col("feature") == name, F.col(value))) for name in texts)).alias("_values")
+    shared = levels.where(F.col("feature").isin(texts)).groupBy(F.col("category").alias("_level")).agg(by_feature)
     for feature, (n_levels, text_bytes) in sizes.items():
-        name = f"{feature}_{value}"
-        if feature in small:
-            level = F.concat(F.lit(f"{feature}:"), F.col(feature).cast("string"))
-            rows = rows.join(F.broadcast(listed.toDF("_level", name)), level == F.col("_level"), "left").drop("_level")
+        name, matches = f"{feature}_{value}", F.col(feature) == F.col("_level")
+        if feature in texts:
+            matched = rows.join(F.broadcast(shared), matches, "left")
+            rows = matched.withColumn(name, F.get("_values", texts.index(feature))).drop("_level", "_values")
         else:
-            level = F.col("category").try_cast(FEATURES[feature].dataType).alias(feature)
+            level = F.col("category").try_cast(FEATURES[feature].dataType).alias("_level")
             own = levels.where(F.col("feature") == feature).select(level, F.col(value).alias(name))
-            rows = rows.join(broadcast_if_small(own, n_levels, text_bytes), feature, "left")
+            rows = rows.join(broadcast_if_small(own, n_levels, text_bytes), matches, "left").drop("_level")
     return rows
 
 

@@ -18,7 +18,7 @@ from stockcast.model.recursion import forecast_recursively
 from stockcast.model.registry import ModelRegistry
 from stockcast.operators import joins, states
 from stockcast.operators.features import RAW_ALLOCATION, RAW_CONSUMPTION, derive_features
-from stockcast.operators.levels import as_levels, level_totals
+from stockcast.operators.levels import as_levels, level_totals, with_level_values
 from stockcast.operators.splits import is_pending, is_training
 from stockcast.operators.windows import POSITION
 from stockcast.runtime import MAX_TASK_ROWS, checkpoint
@@ -252,3 +252,12 @@ def test_levels_are_totalled_from_combinations_as_if_row_by_row(rough, capsys):
     assert "category" not in first_expansion
     by_level = as_levels(rows, CATEGORICAL_INPUTS, LABEL).groupBy("feature", "category")
     assert_same_rows(totals, by_level.agg(F.count("*").alias("n"), F.sum(LABEL).alias("sum")))
+
+
+def test_levels_are_matched_without_building_keys_and_equal_texts_keep_to_their_feature(spark, capsys):
+    listing = [("retailer", "7", 1), ("color", "7", 2), ("color", "slim", 3), ("fit", "slim", 4)]
+    levels = spark.createDataFrame(listing, "feature string, category string, code int")
+    rows = spark.createDataFrame([(7, "7", "7"), (8, "slim", "slim"), (9, None, "")], ["retailer", "color", "fit"])
+    coded = with_level_values(rows, levels, dict.fromkeys(rows.columns, (2, 5)), "code")
+    assert "concat" not in plan_of(coded, capsys)
+    assert listed(coded.drop("color", "fit")) == [(7, 1, 2, None), (8, None, 3, 4), (9, None, None, None)]
