@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockcast.jobs.training import staged_features
 from stockcast.model.demand import OUTPUT, Boosting, fit_model, with_vector
+from stockcast.model.evaluation import learning_curve
 from stockcast.model.forest import Forest
+from stockcast.operators.splits import HOLDOUT, is_labelled, is_training
 from tests.builders import plan_of
 from tests.test_boosting import INPUTS, sales
 
@@ -35,3 +38,16 @@ def test_contributions_are_looked_up_per_leaf_and_equal_the_steps_on_the_way_the
                 node = child
     monkeypatch.delattr(Forest, "_descend")
     np.testing.assert_allclose(forest.contributions(inputs), expected, atol=1e-12)
+
+
+def test_learning_curve_is_summed_in_batches_and_equals_that_of_spark_ml(small, small_model, monkeypatch):
+    features, encoder, trees = staged_features(small), small_model.encoder, small_model.trees
+    squares = [
+        trees.evaluateEachIteration(with_vector(encoder.encode(features.where(inside)), encoder), "squared")
+        for inside in (is_training(), HOLDOUT.contains() & is_labelled())
+    ]
+    monkeypatch.delattr(type(trees), "evaluateEachIteration")
+    curve = learning_curve(features, boosting=small_model.boosting).orderBy("n_trees").drop("n_trees")
+    np.testing.assert_allclose(curve.collect(), np.sqrt(squares).T, rtol=1e-9)
+    without_holdout = learning_curve(features.where(is_training()), boosting=Boosting(trees=1, max_depth=1))
+    assert without_holdout.first().holdout_log_rmse is None
