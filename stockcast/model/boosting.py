@@ -12,7 +12,7 @@ same trees; the order affects only the cost.
 
 import math
 import sys
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
 from types import SimpleNamespace
@@ -46,6 +46,9 @@ _HISTOGRAMS_PER_MERGE = 64
 # Runs that are shorter than this on average cost more to find on each pass than they save.
 _MIN_RUN_ROWS = 16
 
+# With no more nodes than this, a block's sums per run and node are no more numerous than its rows.
+_NODES_AT_ONCE = _MIN_RUN_ROWS
+
 # A task holds one block at a time, so it can take this many times the rows of a task that sorts them.
 _TASK_ROWS_FACTOR = 4
 
@@ -170,35 +173,56 @@ def _best_split(histogram: np.ndarray, min_leaf_rows: int) -> tuple[int, int, fl
 
 def _histograms(blocks: RDD, splits: Splits, nodes: Sequence[int], shape: tuple[int, int]) -> np.ndarray:
     """Per node, input and bin, the sum of the residuals plus 1j for each row, so that one addition gives both."""
+    (n_inputs, n_bins), width = shape, len(nodes) * shape[1]
+    first_bins = dict(zip(nodes, np.arange(0, width, n_bins, dtype=np.min_scalar_type(width))))
 
     def summed(partition: Iterable[Block]) -> Iterator[np.ndarray]:
-        histograms = np.zeros((len(nodes), *shape), complex)
-        by_node = dict(zip(nodes, histograms))
+        side_by_side = np.zeros((n_inputs, width), complex)
         for block in partition:
-            for node, inside in _members(splits, block, by_node):
-                _add_rows(by_node[node], _part(block, np.flatnonzero(inside)) if node else block)
-        yield histograms
+            if not splits:
+                _add_rows(side_by_side, block)
+                continue
+            for members in batched(_members(splits, block, first_bins), _NODES_AT_ONCE):
+                _add_members(side_by_side, block, {first_bins[node]: inside for node, inside in members})
+        yield side_by_side.reshape(n_inputs, len(nodes), n_bins).swapaxes(0, 1)
 
     depth = max(math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)), 1)
     return blocks.mapPartitions(summed).treeReduce(np.add, depth)
 
 
-def _part(block: Block, rows: np.ndarray) -> Block:
-    """The block with only the given ascending rows, which may leave runs empty."""
+def _add_rows(histogram: np.ndarray, block: Block) -> None:
     bins, residuals, inputs, runs = block
-    shortened = Runs(inputs=runs.inputs, bins=runs.bins, edges=rows.searchsorted(runs.edges))
-    return bins.take(rows, axis=1, mode="clip"), residuals.take(rows, mode="clip"), inputs, shortened
+    terms = residuals + 1j
+    _add_terms(histogram, inputs, bins, terms)
+    _add_terms(histogram, runs.inputs, runs.bins, np.add.reduceat(terms, runs.edges[:-1]))
 
 
-def _add_rows(histogram: np.ndarray, block: Block) -> None:
+def _add_members(side_by_side: np.ndarray, block: Block, members: Mapping[np.integer, np.ndarray]) -> None:
+    """Add the rows of several nodes, picked out of the block together.
+
+    Args:
+        members: for each node, where its bins start in ``side_by_side``, and whether each row reaches it.
+    """
     bins, residuals, inputs, runs = block
-    terms = residuals + 1j
+    first_bins, marks = np.array(list(members)), np.zeros(len(residuals), np.uint8)
+    for mark, inside in enumerate(members.values(), 1):
+        marks += inside.view(np.uint8) * mark
+    rows = np.flatnonzero(marks > 0)
+    owners, terms = marks[rows] - 1, residuals[rows] + 1j
+    offsets = first_bins.take(owners, mode="clip")
+    _add_terms(side_by_side, inputs, (column[rows] + offsets for column in bins), terms)
+
+    run_terms = np.zeros((len(runs.edges) - 1) * len(members), complex)
+    run_starts = np.arange(0, len(run_terms), len(members))
+    np.add.at(run_terms, run_starts.repeat(np.diff(rows.searchsorted(runs.edges))) + owners, terms)
+    filled = np.flatnonzero(run_terms.imag > 0)
+    filled_runs, owners = np.divmod(filled, len(members))
+    _add_terms(side_by_side, runs.inputs, runs.bins.take(filled_runs, axis=1) + first_bins[owners], run_terms[filled])
+
+
+def _add_terms(histogram: np.ndarray, inputs: Sequence[int], bins: Iterable[np.ndarray], terms: np.ndarray) -> None:
     for index, column in zip(inputs, bins):
         np.add.at(histogram[index], column.astype(np.intp), terms)
-    filled = np.flatnonzero(runs.edges[:-1] < runs.edges[1:])
-    run_terms = np.add.reduceat(terms, runs.edges[filled])
-    for index, column in zip(runs.inputs, runs.bins.take(filled, axis=1).astype(np.intp)):
-        np.add.at(histogram[index], column, run_terms)
 
 
 def _members(splits: Splits, block: Block, nodes: Container[int]) -> Iterator[tuple[int, np.ndarray]]:

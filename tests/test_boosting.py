@@ -111,3 +111,39 @@ def test_candidates_that_bin_alike_share_their_blocks_and_fit_as_they_would_alon
     assert binning.call_count == 2
     for model, candidate in zip(models, candidates, strict=True):
         assert_same_rows(model.score(rows), training.fit(candidate).score(rows))
+
+
+def level_of_a_full_tree(depth, n_bins):
+    """The histograms of a level's left children over one block, and the same counted row by row."""
+    draw = np.random.default_rng(depth)
+    bins = draw.integers(n_bins, size=(8, 4_000)).astype(np.min_scalar_type(n_bins - 1))
+    bins[::2] = bins[::2, :100].repeat(40, axis=1)
+    residuals = draw.normal(size=4_000)
+    splits = {node: ((node + 1).bit_length(), n_bins // 2, 2 * node + 1) for node in range(2**depth - 1)}
+    nodes = list(range(2**depth - 1, 2 ** (depth + 1) - 1, 2))
+    expected = np.zeros((len(nodes), 8, n_bins), complex)
+    for row, residual in zip(bins.T, residuals):
+        node = 0
+        while node in splits:
+            index, last_bin, left = splits[node]
+            node = left + int(row[index] > last_bin)
+        if node in nodes:
+            expected[nodes.index(node), range(8), row] += residual + 1j
+    block = boosting._block(bins, residuals)
+    blocks = Mock(getNumPartitions=lambda: 1, mapPartitions=lambda task: Mock(treeReduce=lambda *_: sum(task([block]))))
+    return boosting._histograms(blocks, splits, nodes, (8, n_bins)), expected
+
+
+@pytest.mark.parametrize(("depth", "n_bins"), [(1, 256), (3, 64), (4, 255), (7, 1_100)])
+def test_nodes_summed_together_each_get_their_own_rows(depth, n_bins):
+    np.testing.assert_allclose(*level_of_a_full_tree(depth, n_bins), atol=1e-10)
+
+
+def test_a_block_is_searched_no_more_often_for_eight_nodes_than_for_one(monkeypatch):
+    def searches(depth):
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "flatnonzero", search := Mock(wraps=np.flatnonzero))
+            level_of_a_full_tree(depth, 255)
+        return search.call_count
+
+    assert searches(4) == searches(1)
