@@ -22,6 +22,19 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, text_bytes: int = 0) -> Dat
     return F.broadcast(rows) if fits_broadcast(n_rows, len(rows.columns), text_bytes) else rows
 
 
+def as_lookup(table: DataFrame, n_rows: int, text_bytes: int = 0) -> DataFrame:
+    """Have a join hold ``table``, whose keys are distinct, and stream the other side past it without a sort.
+
+    A task holds the whole table if that may be broadcast, and otherwise one shuffle partition of it. Where even
+    that is too much, the join is left to sort both sides, which can spill.
+    """
+    n_columns, n_partitions = len(table.columns), int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(n_rows, n_columns, text_bytes):
+        return F.broadcast(table)
+    part_fits = fits_broadcast(math.ceil(n_rows / n_partitions), n_columns, math.ceil(text_bytes / n_partitions))
+    return table.hint("shuffle_hash") if part_fits else table
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way grouping compares them: null equals null."""
     aliases = {key: f"_group_{key}" for key in keys}

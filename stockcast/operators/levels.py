@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.calendar import Period
 from stockcast.functions.logic import ascending
-from stockcast.operators.joins import broadcast_if_small, fits_broadcast
+from stockcast.operators.joins import as_lookup, fits_broadcast
 from stockcast.operators.ordering import with_ranks
 from stockcast.operators.splits import HOLDOUT, is_training
 from stockcast.runtime import checkpoint
@@ -79,7 +79,7 @@ def with_level_values(rows: DataFrame, levels: DataFrame, sizes: LevelSizes, val
         else:
             level = F.col("category").try_cast(FEATURES[feature].dataType).alias("_level")
             own = levels.where(F.col("feature") == feature).select(level, F.col(value).alias(name))
-            rows = rows.join(broadcast_if_small(own, *sizes[feature]), matches, "left").drop("_level")
+            rows = rows.join(as_lookup(own, *sizes[feature]), matches, "left").drop("_level")
     return rows.select(*columns)
 
 
